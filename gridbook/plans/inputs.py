@@ -1,0 +1,45 @@
+"""The tables of a data folder in the forms that jobs take: records, ZIP files, a database."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gridbook.database import Database, TableDefinition
+from gridbook.sources.archives import save_archives
+from gridbook.sources.files import scan_files
+from gridbook.sources.records import Records
+from gridbook.sources.tables import STORED_TABLES, declared_specs, kept_solar, read_table, table_path
+from gridbook.workspace import concurrently, new_folder
+
+
+def export_records(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] | None = None, carry: Sequence[str] = ()
+) -> Records:
+    """The records of ``export_files``, of all declared tables or of just these."""
+    return scan_files(read_table(spark, data_dir, "export_files"), declared_specs(spark, data_dir), tables, carry)
+
+
+def archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads in ``export_archives`` as ZIP files in the shared folder, by ``archive_id`` and ``path``."""
+    folder = new_folder(spark, "downloads")
+    files = save_archives(read_table(spark, data_dir, "export_archives"), folder)
+    folder.remove_at_exit()
+    return files
+
+
+def registry_database(spark: SparkSession, data_dir: str, copied: bool = False) -> Database:
+    """A database of the kept solar rows and the stored tables, which are attached in place unless ``copied``."""
+    database = Database.fresh(spark)
+
+    def add_table(name: str) -> None:
+        stored = name in STORED_TABLES
+        rows = read_table(spark, data_dir, name) if stored else kept_solar(spark, data_dir)
+        definition = TableDefinition.of_frame(name, rows, STORED_TABLES[name].key if stored else "unit_no")
+        if stored and not copied:
+            database.create(definition, attached=table_path(data_dir, name))
+        else:
+            database.create(definition)
+            database.append(name, rows)
+
+    concurrently(spark, add_table, ["solar_units", *STORED_TABLES])
+    return database
