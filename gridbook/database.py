@@ -17,6 +17,7 @@ import json
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -99,7 +100,7 @@ class Database:
         self._attached: dict[str, str | None] = {}
 
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {literal(str(self.location))}")
-        if name and str(SharedPath(spark, spark.catalog.getDatabase(name).locationUri)) != str(self.location):
+        if name and str(SharedPath(spark, unquote(spark.catalog.getDatabase(name).locationUri))) != str(self.location):
             raise GridbookError(f"the catalog already has a database {name} in another place")
         concurrently(spark, self._register, self.tables())
 

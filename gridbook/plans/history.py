@@ -97,12 +97,16 @@ def ignored_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 IGNORED_UPDATES_SQL = f"""
-WITH cells AS {_CELLS_SQL}
-SELECT a.column_name, count(*) FILTER (a.cell != b.cell) AS changed,
-    count(b.cell) FILTER (a.cell IS NULL) AS filled, count(a.cell) FILTER (b.cell IS NULL) AS cleared,
-    count(*) FILTER (a.cell IS NOT DISTINCT FROM b.cell) AS unchanged
-FROM (SELECT min(row_id) AS old_id, max(row_id) AS new_id FROM solar_units WHERE unit_no IS NOT NULL GROUP BY unit_no)
-JOIN cells a ON a.row_id = old_id JOIN cells b ON b.row_id = new_id AND b.column_name = a.column_name GROUP BY ALL
+WITH cells AS {_CELLS_SQL},
+ends AS (
+    SELECT old_id, a.column_name, a.cell AS old_cell, b.cell AS new_cell
+    FROM (SELECT min(row_id) AS old_id, max(row_id) AS new_id FROM solar_units WHERE unit_no NOTNULL GROUP BY unit_no)
+    JOIN cells a ON a.row_id = old_id JOIN cells b ON b.row_id = new_id AND b.column_name = a.column_name)
+SELECT column_name, count(*) FILTER (old_cell != new_cell) AS changed,
+    count(new_cell) FILTER (old_cell IS NULL) AS filled, count(old_cell) FILTER (new_cell IS NULL) AS cleared,
+    count(old_id) FILTER (old_cell IS NOT DISTINCT FROM new_cell) AS unchanged
+FROM (DESCRIBE SELECT * EXCLUDE (row_id, export_date, unit_no) FROM solar_units) LEFT JOIN ends USING (column_name)
+GROUP BY ALL
 """
 
 
