@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from urllib.parse import unquote
@@ -98,6 +98,7 @@ class Database:
         self.name = name or "gridbook_" + hashlib.sha256(str(self.location).encode()).hexdigest()[:16]
         self._definitions: dict[str, TableDefinition] = {}
         self._attached: dict[str, str | None] = {}
+        self._versions: dict[str, int] = {}
 
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {literal(str(self.location))}")
         if name and str(SharedPath(spark, unquote(spark.catalog.getDatabase(name).locationUri))) != str(self.location):
@@ -137,21 +138,14 @@ class Database:
 
     def create(self, definition: TableDefinition, attached: str | None = None) -> None:
         """Create a table unless it exists: an empty one, or a read-only one over the Parquet at ``attached``."""
-        name = definition.name
-        if self.has(name):
-            if not self.definition(name).can_hold(definition):
-                raise SpecError(f"table {name} exists with other columns or another key")
-            return
-        (self.location / name / _version_name(0)).make_folder()
-        content = json.dumps({**asdict(definition), "attached": attached}, indent=2)
-        (self.location / name).add_text_file(DEFINITION_FILE, content)
-        self._attached[name], self._definitions[name] = attached, definition
-        self._register(name)
+        if self._define(definition, attached):
+            self._register(definition.name)
 
-    def create_all(self, definitions: Iterable[TableDefinition]) -> None:
-        """Create tables in the given order, so that none exists before those it refers to."""
-        for definition in definitions:
-            self.create(definition)
+    def create_all(self, definitions: Sequence[TableDefinition]) -> None:
+        """Create the absent tables. They enter the catalog in the given order, parents before their children."""
+        for definition, is_new in zip(definitions, concurrently(self.spark, self._define, definitions)):
+            if is_new:
+                self._register(definition.name)
 
     def read(self, name: str, origin: bool = False, batch: str | None = None) -> DataFrame:
         """The table, or one ``batch`` of it, unaffected by later writes. ``origin`` adds the origin column."""
@@ -192,10 +186,12 @@ class Database:
         """
         if batch and batch in self.batches(name):
             return
-        target = self.location / name / _version_name(self._version(name) + 1)
+        version = self._version(name) + 1
+        target = self.location / name / _version_name(version)
         draft = (self.location / name).unique_child("_draft")
         self._write(name, rows, draft / (batch or "batch"))
         draft.move_to(target)
+        self._versions[name] = version
         self.spark.sql(f"ALTER TABLE {self.identifier(name)} SET LOCATION {literal(str(target))}")
 
     def save(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
@@ -215,8 +211,25 @@ class Database:
 
         concurrently(self.spark, analyze_table, self.tables())
 
+    def _define(self, definition: TableDefinition, attached: str | None = None) -> bool:
+        """Store a definition and return true, unless the table has one that fits already."""
+        name = definition.name
+        if self.has(name):
+            if not self.definition(name).can_hold(definition):
+                raise SpecError(f"table {name} exists with other columns or another key")
+            return False
+        (self.location / name / _version_name(0)).make_folder()
+        content = json.dumps({**asdict(definition), "attached": attached}, indent=2)
+        (self.location / name).add_text_file(DEFINITION_FILE, content)
+        self._attached[name], self._versions[name], self._definitions[name] = attached, 0, definition
+        return True
+
     def _version(self, name: str) -> int:
-        return max(int(folder.removeprefix("version-")) for folder in (self.location / name).names())
+        """The newest version. The folder is listed only if it has a newer one than was last seen."""
+        folder, seen = self.location / name, self._versions.get(name)
+        if seen is None or (folder / _version_name(seen + 1)).exists():
+            self._versions[name] = max(int(version.removeprefix("version-")) for version in folder.names())
+        return self._versions[name]
 
     def _data(self, name: str) -> SharedPath:
         attached = self._attached[self.definition(name).name]

@@ -28,7 +28,7 @@ from gridbook.paths import SharedPath
 from gridbook.sources.archives import find_archives, list_members, scan_members
 from gridbook.sources.records import PARSING_COLUMNS, ParseOptions
 from gridbook.specs import SpecList
-from gridbook.workspace import scratch_folder, stage
+from gridbook.workspace import materialize, scratch_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -157,8 +157,8 @@ def _load_step(
     scratch: SharedPath,
 ) -> None:
     members = stage(list_members(archives, specs), scratch)
-    refusals = _refusals(members, specs)
-    parsed = scan_members(members.join(refusals, "archive_id", "left_anti"), specs, options=options)
+    refusals = materialize(_refusals(members, specs))
+    parsed = scan_members(members, specs, options=options, skipped=refusals)
     rows = stage(parsed.frame.drop(*PARSING_COLUMNS), scratch)
 
     # Written out, the stops have a known size: Spark broadcasts them if they are few and splits hot archives if not.

@@ -25,7 +25,7 @@ LARGE_DATABASE_BYTES = 1 << 30
 
 def create_tables(database: Database, specs: Sequence[TableSpec], types: StoredTypes = DECLARED_TYPES) -> None:
     """Create each declared table that is absent, so that it exists even if it stays empty."""
-    database.create_all(TableDefinition.of_spec(spec, types) for spec in specs)
+    database.create_all([TableDefinition.of_spec(spec, types) for spec in specs])
 
 
 def store_records(

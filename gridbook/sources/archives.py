@@ -75,9 +75,11 @@ def scan_members(
     specs: SpecList,
     tables: Sequence[str] | None = None,
     options: ParseOptions = ParseOptions(),
+    skipped: DataFrame | None = None,
 ) -> Records:
-    """Read listed members of archive files into typed records. With ``tables``, other members stay packed.
+    """Read listed members of archive files into typed records.
 
+    Members stay packed if their table is not among ``tables`` or their ``archive_id`` is ``skipped``.
     Only the listing is shuffled: each task fetches its members from storage, so one huge archive is
     spread over the cluster as evenly as many small ones.
     """
@@ -90,6 +92,8 @@ def scan_members(
     wanted = members.where(f"name_fault IS NULL AND {in_tables(layout.tables)}")
     xml_bytes = wanted.selectExpr("coalesce(sum(CAST(member_bytes AS double)), 0)").first()[0]
     tasks = max(members.sparkSession.sparkContext.defaultParallelism, min(int(xml_bytes / TASK_BYTES), MAX_TASKS))
+    if skipped is not None:
+        wanted = wanted.join(skipped, "archive_id", "left_anti")
     spread = wanted.repartition(tasks, "archive_id", F.expr(f"bytes_before div {NEIGHBOUR_BYTES}"))
     rows = expand_rows(
         spread.sortWithinPartitions("archive_id", "member_no"),

@@ -61,7 +61,7 @@ class RecordLayout:
                 row_tag=spec.row_tag,
                 places={name: self.place_of[column] for name, column in self.column_of[table_no].items()},
                 width=len(self.place_of),
-                repeatable=frozenset(field.name for field in spec.fields if field.xsd_type == "string"),
+                repeatable={field.name for field in spec.fields if field.xsd_type == "string"},
                 padding=XML_WHITESPACE if options.indented else "",
             )
             for table_no, spec in self.tables.items()

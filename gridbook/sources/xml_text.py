@@ -3,12 +3,21 @@
 Spark's own XML reader cannot do this step: it ignores the document element and text between
 elements, numbers no records, and accepts documents that are not well-formed. Everything that follows,
 from types to keys, is done by Spark expressions in ``records``.
+
+Most records are *plain*: declared fields in declared order, holding text without markup. A pattern
+lifts those out several times faster than a parser would, and the parser sees a numbered mark in their
+place. Unless every mark then turns up as a child of the document element, the document is parsed
+again in full, so the shortcut never changes a result.
 """
 
+import codecs
+import re
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager
-from itertools import islice
-from typing import BinaryIO, NamedTuple
+from itertools import count, islice
+from operator import itemgetter
+from typing import BinaryIO
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
@@ -20,33 +29,42 @@ ROW_SCHEMA = (
 # XML cannot hold this character, even escaped, so it can separate the texts of a record.
 SEPARATOR = "\x1f"
 XML_WHITESPACE = " \t\r\n"
-READ_BYTES = 1 << 16
+# Text that a parser would pass on unchanged.
+PLAIN_TEXT = r"[^<>&\x00-\x08\x0b-\x1f￾￿]+"
+MARK = f"plain-{uuid.uuid4().hex}"
+READ_BYTES = 1 << 18
 HELD_RECORDS = 200_000
 
+Opener = Callable[[], AbstractContextManager[BinaryIO]]
+
 
 class DocumentFault(Exception):
     """A whole document is unusable. The arguments are the fault and a message for people."""
 
 
-class DocumentShape(NamedTuple):
-    """What the documents of one table must look like, and at which place each field's text goes."""
+class _NeedsFullParse(Exception):
+    """What looked like plain records may not be any."""
+
 
-    root_tag: str
-    row_tag: str
-    places: Mapping[str, int]
-    width: int
-    repeatable: frozenset[str]
-    padding: str
+class DocumentShape:
+    """What the documents of one table must look like, and at which of ``width`` places each field's text goes."""
+
+    def __init__(
+        self, root_tag: str, row_tag: str, places: Mapping[str, int], width: int, repeatable: set[str], padding: str
+    ):
+        self.root_tag, self.row_tag, self.places, self.width = root_tag, row_tag, places, width
+        self.repeatable, self.padding = repeatable, padding
+        fields = "".join(f"(?:<{name}>({PLAIN_TEXT})</{name}>|)" for name in map(re.escape, places))
+        # The last group is always empty. It fills the places of other tables' fields, and ends the tuple.
+        self.plain_record = re.compile(f"<{row_tag}>{fields}</{row_tag}>()")
+        group_at = {place: group for group, place in enumerate(places.values())}
+        self.in_places = itemgetter(*(group_at.get(place, -1) for place in range(width)), -1)
 
     def is_stray(self, text: str | None) -> bool:
         return bool(text and text.strip(self.padding))
 
 
-def document_rows(
-    open_stream: Callable[[], AbstractContextManager[BinaryIO]],
-    shape: DocumentShape,
-    encoding: str | None = None,
-) -> Iterator[tuple]:
+def document_rows(open_stream: Opener, shape: DocumentShape, encoding: str | None = None, lift: bool = True) -> Iterator[tuple]:
     """Rows of ``ROW_SCHEMA``: one with ``record_no`` 0 for the document, then one per record unless it is faulty.
 
     A fault may show in the last byte, so records are held back until then. To bound memory, those
@@ -54,26 +72,25 @@ def document_rows(
     """
     try:
         with open_stream() as stream:
-            elements = _record_elements(stream, shape, encoding)
-            held = [_record_row(no, element, shape) for no, element in enumerate(islice(elements, HELD_RECORDS), 1)]
-            count = len(held) + sum(1 for _ in elements)
-    except DocumentFault as fault:
-        yield faulty_document_row(*fault.args)
+            rows = _record_rows(stream, shape, encoding, lift)
+            held = list(islice(rows, HELD_RECORDS))
+            records = len(held) + sum(1 for _ in rows)
+    except (DocumentFault, _NeedsFullParse) as fault:
+        yield from document_rows(open_stream, shape, encoding, lift=False) if lift else [faulty_document_row(*fault.args)]
         return
 
-    yield 0, count, None, None, None, None
+    yield 0, records, None, None, None, None
     yield from held
-    if count > len(held):
+    if records > len(held):
         with open_stream() as stream:
-            for no, element in islice(enumerate(_record_elements(stream, shape, encoding), 1), len(held), None):
-                yield _record_row(no, element, shape)
+            yield from islice(_record_rows(stream, shape, encoding, lift), len(held), None)
 
 
 def faulty_document_row(fault: str, detail: str) -> tuple:
     return 0, 0, fault, detail, None, None
 
 
-def _record_elements(stream: BinaryIO, shape: DocumentShape, encoding: str | None) -> Iterator[Element]:
+def _record_rows(stream: BinaryIO, shape: DocumentShape, encoding: str | None, lift: bool) -> Iterator[tuple]:
     """The children of the document element, which are dropped from the tree as soon as they are complete."""
     builder = TreeBuilder()
     document = builder.start("document", {})
@@ -83,48 +100,83 @@ def _record_elements(stream: BinaryIO, shape: DocumentShape, encoding: str | Non
     parser.StartElementHandler, parser.EndElementHandler = builder.start, builder.end
     parser.CharacterDataHandler = builder.data
 
-    stray = finished = False
+    lifted: dict[str, list[str]] = {}
+    chunks = iter(lambda: stream.read(READ_BYTES), b"")
+    if lift:
+        chunks = _without_plain_records(chunks, shape, lifted)
+        parser.XmlDeclHandler = _require_unicode
+
+    numbers, stray, finished = count(1), False, False
     while not finished:
-        data = stream.read(READ_BYTES)
-        finished = not data
+        data = next(chunks, None)
+        finished = data is None
         try:
-            parser.Parse(data, finished)
+            parser.Parse(data or b"", finished)
         except (expat.ExpatError, LookupError, ValueError) as error:
             raise DocumentFault("malformed", str(error)) from error
         for root in document:
             complete = root[:] if finished else root[:-1]
             del root[: len(complete)]
-            stray = stray or any(record.tail and shape.is_stray(record.tail) for record in complete)
-            yield from complete
+            for child in complete:
+                stray = stray or shape.is_stray(child.tail)
+                if not lift or child.tag != MARK:
+                    yield _record_row(next(numbers), child, shape)
+                elif child.get("no") in lifted:
+                    yield from [(next(numbers), None, None, None, texts, None) for texts in lifted.pop(child.get("no"))]
+                else:
+                    raise _NeedsFullParse
 
     root = document[0]
+    if lifted:
+        raise _NeedsFullParse
     if root.tag != shape.root_tag:
         raise DocumentFault("wrong_root", f"the document is a <{root.tag}>, not a <{shape.root_tag}>")
     if stray or shape.is_stray(root.text):
         raise DocumentFault("stray_text", "there is text between the records")
 
 
+def _require_unicode(version: str, encoding: str | None, standalone: int) -> None:
+    if encoding and not encoding.upper().startswith(("UTF-8", "UTF-16")):
+        raise _NeedsFullParse
+
+
+def _without_plain_records(chunks: Iterator[bytes], shape: DocumentShape, lifted: dict[str, list[str]]) -> Iterator[bytes]:
+    """The chunks with a mark for each run of plain records, whose texts go to ``lifted`` under its number."""
+    decoder, marks = None, count()
+    for data in chunks:
+        if decoder is None:
+            codec = {codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}.get(data[:2], "utf-8")
+            decoder = codecs.getincrementaldecoder(codec)()
+        try:
+            text = decoder.decode(data)
+        except UnicodeError as error:
+            raise _NeedsFullParse from error
+        rest, end = [], 0
+        for record in shape.plain_record.finditer(text):
+            if record.start() > end or not rest:
+                no = str(next(marks))
+                run = lifted[no] = []
+                rest += text[end : record.start()], f"<{MARK} no='{no}'/>"
+            run.append(SEPARATOR.join(shape.in_places(record.groups(""))))
+            end = record.end()
+        yield "".join([*rest, text[end:]]).encode(codec)
+    if decoder and decoder.getstate()[0]:
+        raise _NeedsFullParse
+
+
 def _record_row(record_no: int, record: Element, shape: DocumentShape) -> tuple:
-    """``field_tags`` is filled only for irregular records, where the texts do not tell which elements there were."""
+    """A parsed record. Unlike a plain one it has ``field_tags``, as its texts do not tell which elements there were."""
     if record.tag != shape.row_tag:
         return record_no, None, "wrong_tag", f"the record is a <{record.tag}>, not a <{shape.row_tag}>", None, None
 
-    texts = [""] * shape.width
-    place_of = shape.places.get
-    regular = not record.text
-    for field in record:
-        place, text = place_of(field.tag), field.text
-        if place is None or not text:
-            regular = False
-            continue
-        if texts[place] or field.tail or len(field):
-            regular = False
-        texts[place] += text
-
-    if regular:
-        return record_no, None, None, None, SEPARATOR.join(texts), None
-    fault, detail = next(_structure_faults(record, shape), (None, None))
-    return record_no, None, fault, detail, SEPARATOR.join(texts), [field.tag for field in record]
+    texts, tags = [""] * shape.width, [field.tag for field in record]
+    suspect = record.text
+    for field, place in zip(record, map(shape.places.get, tags)):
+        suspect = suspect or place is None or texts[place] or field.tail or len(field)
+        if place is not None and field.text:
+            texts[place] += field.text
+    fault, detail = next(_structure_faults(record, shape), (None, None)) if suspect else (None, None)
+    return record_no, None, fault, detail, SEPARATOR.join(texts), tags
 
 
 def _structure_faults(record: Element, shape: DocumentShape) -> Iterator[tuple[str, str]]:
