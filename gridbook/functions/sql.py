@@ -1,4 +1,4 @@
-"""Quoting for the SQL expressions that are generated from table declarations."""
+"""Building blocks for the SQL expressions that are generated from table declarations."""
 
 import json
 from collections.abc import Iterable
@@ -25,3 +25,13 @@ def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     """The value of the first ``(condition, value)`` pair whose condition holds."""
     whens = " ".join(f"WHEN {condition} THEN {value}" for condition, value in branches)
     return f"CASE {whens} ELSE {otherwise} END" if whens else otherwise
+
+
+def null_flags(columns: Iterable[str]) -> str:
+    """An array that tells which of ``columns`` are null."""
+    return f"CAST(array({', '.join(f'{quoted(column)} IS NULL' for column in columns)}) AS array<boolean>)"
+
+
+def filled_count(columns: Iterable[str]) -> str:
+    """The number of ``columns`` that are not null."""
+    return f"size(array_remove({null_flags(columns)}, true))"

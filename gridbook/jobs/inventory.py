@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from gridbook.database import ORIGIN, Database
-from gridbook.functions.sql import literal, quoted
-from gridbook.operators.profiling import filled_fields, value_statistics
+from gridbook.functions.sql import filled_count, literal, quoted
+from gridbook.operators.profiling import value_statistics
 from gridbook.operators.rows import small_frame, union_all
 from gridbook.workspace import concurrently
 
@@ -43,7 +43,7 @@ def stored_rows(database: Database, names: Sequence[str], columns: Sequence[str]
             f"{literal(name)} AS table_name",
             f"{ORIGIN}.*",
             f"CAST({quoted(table.key) if table.key else 'NULL'} AS string) AS key_text",
-            f"{filled_fields(list(table.columns))} AS filled_fields",
+            f"{filled_count(table.columns)} AS filled_fields",
             *(quoted(column) for column in columns if column in table.columns),
         )
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.database import Database, TableDefinition
-from gridbook.functions.sql import quoted
 from gridbook.operators.dedup import first_per_key
 from gridbook.workspace import concurrently
 
@@ -16,13 +15,9 @@ def keep_first_rows(rows: DataFrame, database: Database, name: str, key: str, or
 
     Rows without a key cannot be stored. They go to the log table ``<name>_null_keys`` for review.
     """
-    others = ", ".join(quoted(column) for column in rows.columns if column != key)
-    winners = (
-        rows.where(f"{key} IS NOT NULL")
-        .groupBy(key)
-        .agg(F.expr(f"min_by(struct({others}), {order}) AS winner"), F.expr("count(*) - 1 AS ignored_rows"))
-        .select(key, "winner.*", "ignored_rows")
-    )
+    keyed = rows.where(f"{key} IS NOT NULL")
+    repeats = keyed.groupBy(key).agg(F.expr("count(*) - 1 AS ignored_rows"))
+    winners = first_per_key(keyed, [key], [order]).join(repeats.hint("merge"), key)
     database.logs.save(f"{name}_null_keys", rows.where(f"{key} IS NULL"))
     return database.save(name, winners, key)
 

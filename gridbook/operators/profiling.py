@@ -16,11 +16,6 @@ SKETCH_BITS = 12
 SKETCHES_PER_MERGE = 256
 
 
-def filled_fields(columns: Sequence[str]) -> str:
-    """SQL for the number of ``columns`` that are not null in a row."""
-    return f"size(array_remove(array({', '.join(f'{quoted(column)} IS NULL' for column in columns)}), true))"
-
-
 def _as_texts(rows: DataFrame) -> list[str]:
     """SQL for each column as a text that is equal just where the values are. Adding zero turns -0.0 into 0.0."""
     return [f"CAST({quoted(f.name)}{' + 0' if isinstance(f.dataType, FractionalType) else ''} AS string)" for f in rows.schema]

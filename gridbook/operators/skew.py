@@ -65,12 +65,12 @@ def salted_join(
 def pairing_join(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], tolerated: int = PAIRED_ROWS_PER_SALT
 ) -> DataFrame:
-    """An inner many-to-many join that spreads the pairs of a hot key over the cluster."""
+    """An inner many-to-many join that spreads its pairs over the cluster, also those of one hot key."""
     hot = hot_buckets(rows, keys, tolerated)
-    if not hot:
-        return rows.join(other, list(keys))
-    rows, other = _salted(rows, other, keys, hot)
-    # A stated number of partitions keeps Spark from merging small inputs that will have large outputs.
+    if hot:
+        rows, other = _salted(rows, other, keys, hot)
+        keys = [*keys, "_salt"]
+    # Spark would run small inputs in few tasks, not knowing that they have large outputs.
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys, "_salt").join(other, [*keys, "_salt"]).drop("_salt")
+    return other.join(rows.repartition(tasks, *keys).hint("merge"), list(keys)).drop("_salt")

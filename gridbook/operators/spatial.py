@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.functions.geo import distance
+from gridbook.operators.components import connected_components
 from gridbook.operators.dedup import first_per_key
 from gridbook.operators.rows import union_all
 from gridbook.operators.skew import pairing_join, salted_join
@@ -46,7 +47,7 @@ def near_pairs(probes: DataFrame, targets: DataFrame, radius: float, equal: Sequ
         low, high = (f"floor((probe.{axis} {sign} {reach}D) / {side}D)" for sign in "-+")
         visits = visits.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
     residents = _in_cells(targets, side).selectExpr(f"struct({', '.join(targets.columns)}) AS target", *equal, *CELL)
-    chord_squared = " + ".join(f"pow(probe.{axis} - target.{axis}, 2)" for axis in AXES)
+    chord_squared = " + ".join(f"(probe.{a} - target.{a}) * (probe.{a} - target.{a})" for a in AXES)
     return (
         pairing_join(residents, visits, [*equal, *CELL])
         .where(f"{chord_squared} <= {reach**2}D")
@@ -102,38 +103,60 @@ def _nearest_within(probes: DataFrame, targets: DataFrame, radius: float) -> Dat
     return first_per_key(closest, ["id"], ["nearest_id"]).drop("least")
 
 
-def proximity_edges(points: DataFrame, radius: float, crowd: int = 24) -> DataFrame:
+def proximity_edges(points: DataFrame, radius: float, crowd: int = 16) -> DataFrame:
     """Edges ``(a, b)`` that connect the same groups of points as all pairs within ``radius`` would.
 
     Cells are so small that their points are all within reach of each other. A cell with more than
-    ``crowd`` points is therefore one ``group``, represented by one delegate. If the distance between
-    two delegates leaves open whether their cells touch, just those cells are divided and tried again.
+    ``crowd`` points is therefore one ``group``, and needs only an edge from each point to one delegate.
     """
     points, side = points.select(*POINT), radius / 2
     if _crowded_cells(points, side, crowd).isEmpty():
-        return near_pairs(points, points, radius).selectExpr("probe.id AS a", "target.id AS b").where("a < b")
+        return _all_edges(points, radius)
 
     points = stage(_delegated(points, side, crowd).selectExpr("*", "delegate AS group"))
+    among_others = _all_edges(points.where("spread = 0").select(*POINT), radius)
+    return union_all([points.selectExpr("group AS a", "id AS b"), among_others, _group_edges(points, radius, side)])
+
+
+def _group_edges(points: DataFrame, radius: float, side: float) -> DataFrame:
+    """Edges from crowded cells to whatever they reach.
+
+    The distance between two delegates mostly settles whether their cells touch. If it does not, and the
+    cells are not connected in some other way, just those cells are divided and tried again.
+    """
     delegates = points.where("id = delegate").select(*POINT, "spread", "group")
-    pairs = stage(near_pairs(delegates, delegates, radius + 2 * _spread(side)).where("probe.id < target.id"))
-    edges = [points.selectExpr("group AS a", "id AS b")]
-    points = first_per_key(points, POSITION, ["id"])
+    pairs = near_pairs(delegates.where("spread > 0"), delegates, radius + 2 * _spread(side))
+    pairs = pairs.where("target.spread = 0 OR probe.id < target.id")
+    points, edges = first_per_key(points, POSITION, ["id"]), []
     while True:
-        pairs = pairs.selectExpr("*", "probe.group AS a", "target.group AS b")
+        pairs = stage(pairs.selectExpr("*", "probe.group AS a", "target.group AS b").where(_may_touch(radius)))
         edges.append(pairs.where(f"distance_m <= {radius}D").select("a", "b").distinct())
-        doubtful = pairs.where(f"distance_m > {radius}D AND distance_m <= {radius}D + probe.spread + target.spread")
-        doubtful = doubtful.join(edges[-1], ["a", "b"], "left_anti").select("probe", "target")
+        connected = stage(connected_components(union_all(edges)))
+        doubtful = stage(
+            pairs.join(connected.toDF("a", "with_a"), "a", "left")
+            .join(connected.toDF("b", "with_b"), "b", "left")
+            .where("(with_a = with_b) IS NOT TRUE")
+            .select("probe", "target")
+        )
         if doubtful.isEmpty():
             return union_all(edges)
 
         side /= REFINEMENT
         crowded = points.where("spread > 0").selectExpr(*POINT, "group", "delegate AS parent")
-        points = stage(_delegated(crowded, side, crowd if side > FINEST_CELL_M else 2**62))
+        points = stage(_delegated(crowded, side, 1 if side > FINEST_CELL_M else 2**62))
         parts = points.where("id = delegate").selectExpr("parent", f"struct({', '.join(delegates.columns)}) AS part")
         for end in ("probe", "target"):
             doubtful = doubtful.selectExpr("*", f"{end}.id AS parent").join(parts, "parent", "left")
             doubtful = doubtful.withColumn(end, F.coalesce("part", end)).select("probe", "target")
-        pairs = stage(doubtful.selectExpr("*", f"{distance('probe', 'target')} AS distance_m"))
+        pairs = doubtful.selectExpr("*", f"{distance('probe', 'target')} AS distance_m")
+
+
+def _may_touch(radius: float) -> str:
+    return f"distance_m <= {radius}D + probe.spread + target.spread"
+
+
+def _all_edges(points: DataFrame, radius: float) -> DataFrame:
+    return near_pairs(points, points, radius).selectExpr("probe.id AS a", "target.id AS b").where("a < b")
 
 
 def _spread(side: float) -> float:

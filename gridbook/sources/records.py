@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from gridbook.functions.conversion import DECLARED_TYPES, FlagReading, StoredTypes, converted
 from gridbook.functions.routing import table_name
-from gridbook.functions.sql import case, constant, literal, quoted
+from gridbook.functions.sql import case, constant, filled_count, literal, null_flags, quoted
 from gridbook.operators.dedup import first_per_key
 from gridbook.sources.xml_text import SEPARATOR, XML_WHITESPACE, DocumentShape
 from gridbook.specs import FieldSpec, SpecList
@@ -71,18 +71,16 @@ class RecordLayout:
         """SQL for the text from which ``column`` was converted; empty if the field had none."""
         return f"texts[{self.place_of[column]}]"
 
-    def conversion(self, texts: str, flags: FlagReading) -> str:
-        """SQL for a one-element array that holds the ``typed`` columns and the first ``bad_place``, if any.
+    def conversion(self, flags: FlagReading) -> str:
+        """An SQL generator of the shared columns, and of the number of ``given_texts``.
 
-        The lambdas name their argument, so each text is converted once however often later filters use
-        it. They also keep the conversions out of a single generated method, which would be too long
-        for the JVM to compile and ran at half the speed.
+        As a generator it runs once per record, however often later filters use its columns. The lambda
+        keeps dozens of conversions out of one generated method, which would be too long for the JVM
+        to compile and ran at half the speed.
         """
-        types = self.column_types
-        values = ", ".join(f"{converted(self.text(c), types[c], flags)} AS {c}" for c in types)
-        failures = [(f"typed.{c} IS NULL AND {self.text(c)} != ''", str(self.place_of[c])) for c in types]
-        checked = f"struct(typed AS typed, {case(failures)} AS bad_place)"
-        return f"transform(array({texts}), texts -> transform(array(struct({values})), typed -> {checked})[0])"
+        values = [f"{converted(self.text(c), xsd_type, flags)} AS {c}" for c, xsd_type in self.column_types.items()]
+        values.append("size(array_remove(texts, '')) AS given_texts")
+        return f"inline(transform(array({TEXTS}), texts -> struct({', '.join(values)})))"
 
     def stored(self, column: str, types: StoredTypes) -> str:
         """SQL for the value of ``column`` as a table with ``types`` holds it."""
@@ -134,24 +132,21 @@ class Records:
         fault = case(
             [
                 ("structure_fault IS NOT NULL OR record_no = 0", "structure_fault"),
-                ("bad_place IS NOT NULL", "'bad_value'"),
-                (f"{keyed} AND key_text IS NULL", "'null_key'"),
+                (f"{filled_count(layout.column_types)} < given_texts", "'bad_value'"),
+                (f"{keyed} AND {layout.key_text()} IS NULL", "'null_key'"),
             ]
         )
-        expected = layout.field_lookup(layout.column_types, lambda f: f"{f.name} is not a valid {f.xsd_type}: ")
+        complaints = layout.field_lookup(layout.column_types, lambda f: f"{f.name} is not a valid {f.xsd_type}: ")
+        is_bad = f"text != '' AND {null_flags(layout.column_types)}[place]"
+        bad_texts = f"transform({TEXTS}, (text, place) -> IF({is_bad}, {complaints}[place] || text, NULL))"
         detail = case(
-            [
-                ("fault = 'bad_value'", f"concat({expected}[bad_place], texts[bad_place])"),
-                ("fault = 'null_key'", "'the key is missing'"),
-            ],
+            [("fault = 'bad_value'", f"array_join({bad_texts}, '; ')"), ("fault = 'null_key'", "'the key is missing'")],
             otherwise="structure_detail",
         )
         frame = (
-            rows.selectExpr("*", f"inline({layout.conversion(TEXTS, options.flags)})")
-            .selectExpr("* EXCEPT (packed_texts, typed)", f"{TEXTS} AS texts", "typed.*")
-            .selectExpr("*", f"{layout.key_text()} AS key_text")
-            .selectExpr("* EXCEPT (structure_fault)", f"{fault} AS fault")
-            .selectExpr("* EXCEPT (bad_place, key_text, structure_detail)", f"{detail} AS detail")
+            rows.selectExpr("*", layout.conversion(options.flags))
+            .selectExpr("* EXCEPT (structure_fault, given_texts)", f"explode(array({fault})) AS fault")
+            .selectExpr("* EXCEPT (structure_detail, packed_texts)", f"{detail} AS detail", f"{TEXTS} AS texts")
         )
         return cls(frame, layout, tuple(origin))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridbook.functions.conversion import SQL_TYPES
 from gridbook.functions.sql import case, literal
-from gridbook.operators.rows import expand_rows
+from gridbook.operators.rows import expand_rows, on_all_cores
 from gridbook.sources.zip_access import open_archive
 
 SCHEMA_BUNDLE = "xsd.zip"
@@ -54,33 +54,32 @@ def chosen_schemas(documents: DataFrame) -> DataFrame:
     ``fields``, each with its ``field_name``, ``xsd_type`` and the values ``allowed`` by enumeration.
     """
     candidates = documents.where(f"endswith(bundle_name, {literal(SCHEMA_BUNDLE)}) AND endswith(file_name, '.xsd')")
-    # Parsing comes before the join, so that outlines are shuffled rather than documents.
-    outlines = expand_rows(candidates, _outline, ["xsd_text"], OUTLINE_SCHEMA, ["xsd_id", "release_id", "bundle_name"])
-    chosen = outlines.join(chosen_bundles(documents), ["release_id", "bundle_name"], "left_semi")
+    place = ["xsd_id", "release_id", "bundle_name"]
+    outlines = expand_rows(on_all_cores(candidates), _outline, ["xsd_text"], OUTLINE_SCHEMA, carry=place)
 
     is_flag = "array_sort(array_distinct(e.allowed)) = array('0', '1')"
     xsd_type = f"regexp_replace(coalesce(e.type, IF({is_flag}, 'boolean', e.base), ''), '^xs:', '')"
-    known_types = ", ".join(map(literal, SQL_TYPES))
     problem = case(
         [
             ("problem IS NOT NULL", "problem"),
             ("root_tag IS NULL OR row_tag IS NULL OR exists(names, name -> name IS NULL)", "'an element has no name'"),
             ("size(names) = 0", "'there are no fields'"),
-            (f"exists(types, type -> type NOT IN ({known_types}))", "'a field has no known type'"),
+            (f"exists(types, t -> t NOT IN ({', '.join(map(literal, SQL_TYPES))}))", "'a field has no known type'"),
         ]
     )
     # A name that is declared twice keeps its first place and its last type.
-    field = """struct(
-        name AS field_name,
-        element_at(types, -CAST(array_position(reverse(names), name) AS int)) AS xsd_type,
-        flatten(filter(elements, e -> e.name = name).allowed) AS allowed)"""
-    return chosen.selectExpr("*", "elements.name AS names", f"transform(elements, e -> {xsd_type}) AS types").selectExpr(
-        "xsd_id",
-        "release_id",
-        f"{problem} AS problem",
-        "root_tag",
-        "row_tag",
-        f"transform(array_distinct(names), name -> {field}) AS fields",
+    fields = """IF(size(array_distinct(names)) = size(names),
+        zip_with(elements, types, (e, t) -> struct(e.name AS field_name, t AS xsd_type, e.allowed AS allowed)),
+        transform(array_distinct(names), name -> struct(
+            name AS field_name,
+            element_at(types, -CAST(array_position(reverse(names), name) AS int)) AS xsd_type,
+            flatten(filter(elements, e -> e.name = name).allowed) AS allowed)))"""
+    # The join comes last, so that fields are shuffled rather than documents.
+    return (
+        outlines.selectExpr("*", "elements.name AS names", f"transform(elements, e -> {xsd_type}) AS types")
+        .selectExpr(*place, "root_tag", "row_tag", f"inline(array(struct({problem} AS problem, {fields} AS fields)))")
+        .join(chosen_bundles(documents), ["release_id", "bundle_name"])
+        .drop("bundle_name")
     )
 
 
@@ -99,16 +98,25 @@ def _outline(document: str | bytes) -> Iterable[tuple]:
         top = ElementTree.fromstring(document).find(f"{XS}element")
     except (ElementTree.ParseError, LookupError, ValueError) as error:
         return [(f"not well-formed: {error}", None, None, [])]
-    row = None if top is None else top.find(f"{XS}complexType/{XS}sequence/{XS}element")
+    row = _first(top, "complexType", "sequence", "element") if top is not None else None
     if row is None:
         return [("there is no row element", None, None, [])]
 
-    groups = row.findall(f"{XS}complexType/{XS}sequence") or row.findall(f"{XS}complexType/{XS}choice")
+    group = _first(row, "complexType", "sequence")
+    group = _first(row, "complexType", "choice") if group is None else group
     elements = []
-    for element in groups[0].findall(f"{XS}element") if groups else []:
+    for element in [] if group is None else group.findall(f"{XS}element"):
         base, allowed = None, []
-        restriction = element.find(f"{XS}simpleType/{XS}restriction") if len(element) else None
+        restriction = _first(element, "simpleType", "restriction") if len(element) else None
         if restriction is not None:
             base, allowed = restriction.get("base"), [e.get("value") for e in restriction.findall(f"{XS}enumeration")]
         elements.append((element.get("name"), element.get("type"), base, allowed))
     return [(None, top.get("name"), row.get("name"), elements)]
+
+
+def _first(start: ElementTree.Element, *path: str) -> ElementTree.Element | None:
+    """The first schema element that ``path`` leads to."""
+    found = [start]
+    for tag in path:
+        found = [child for parent in found for child in parent.findall(XS + tag)]
+    return found[0] if found else None

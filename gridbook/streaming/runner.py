@@ -18,6 +18,7 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE = {
     STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -76,7 +77,7 @@ def in_deliveries(rows: DataFrame, deliveries: int, arrival: Sequence[str] = ())
     """Add the number of each row's ``delivery``. With ``arrival`` the cuts are sampled, so use the result only once."""
     if not arrival:
         return rows.selectExpr("*", f"pmod(xxhash64(*), {deliveries}) AS delivery")
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // deliveries or 1
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = rows.repartitionByRange(ranges * deliveries, *arrival)
     return ranged.withColumn("delivery", F.expr(f"spark_partition_id() div {ranges}"))
 
