@@ -48,12 +48,11 @@ def matches(text: str, pattern: str) -> str:
 
 
 def converted(text: str, xsd_type: str, flags: FlagReading = FlagReading.MEANING) -> str:
-    """The value of the expression ``text`` in ``xsd_type``: null if it is empty or does not fit."""
+    """The value of the expression ``text`` in ``xsd_type``: null if it does not fit."""
     if xsd_type == "string":
-        return f"IF({text} = '', NULL, {text})"
+        return text
     if xsd_type == "boolean":
-        value = "true" if flags == FlagReading.PRESENCE else f"{text} NOT IN ('0', 'false')"
-        return f"IF({text} != '', {value}, NULL)"
+        return f"{text} != ''" if flags == FlagReading.PRESENCE else f"{text} NOT IN ('0', 'false')"
 
     value = f"try_cast({text} AS {SQL_TYPES[xsd_type]})"
     if xsd_type in INTEGER_TYPES:
@@ -65,7 +64,7 @@ def converted(text: str, xsd_type: str, flags: FlagReading = FlagReading.MEANING
         value = f"CAST(try_cast({text} AS double) AS {SQL_TYPES[xsd_type]})"
     else:
         fits = matches(text, DAY if xsd_type == "date" else MOMENT)
-    return f"IF({text} != '' AND {fits}, {value}, NULL)"
+    return f"IF({fits}, {value}, NULL)"
 
 
 class StoredType(NamedTuple):

@@ -26,7 +26,7 @@ from gridbook.operators.ordering import in_sequence
 from gridbook.operators.rows import union_all
 from gridbook.paths import SharedPath
 from gridbook.sources.archives import find_archives, list_members, scan_members
-from gridbook.sources.records import PARSING_COLUMNS, ParseOptions
+from gridbook.sources.records import ParseOptions
 from gridbook.specs import SpecList
 from gridbook.workspace import materialize, scratch_folder, stage
 
@@ -159,7 +159,7 @@ def _load_step(
     members = stage(list_members(archives, specs), scratch)
     refusals = materialize(_refusals(members, specs))
     parsed = scan_members(members, specs, options=options, skipped=refusals)
-    rows = stage(parsed.frame.drop(*PARSING_COLUMNS), scratch)
+    rows = stage(parsed.without_texts().frame, scratch)
 
     # Written out, the stops have a known size: Spark broadcasts them if they are few and splits hot archives if not.
     stops = stage(_stops(rows), scratch)

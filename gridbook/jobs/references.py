@@ -15,7 +15,7 @@ from gridbook.functions.routing import table_name
 from gridbook.functions.sql import case, constant
 from gridbook.operators.rows import union_all
 from gridbook.operators.skew import salted_join
-from gridbook.sources.records import PARSING_COLUMNS, RecordLayout, Records
+from gridbook.sources.records import RecordLayout, Records
 from gridbook.specs import SpecList
 from gridbook.workspace import materialize, stage
 
@@ -88,7 +88,7 @@ def remove_orphans(kept: Records) -> tuple[Records, DataFrame]:
     ``field_name``. After the first pass, each looks only at the values that the one before took away.
     """
     links, origin = _Links(kept.layout), list(kept.origin)
-    kept = replace(kept, frame=stage(kept.frame.drop(*PARSING_COLUMNS)))
+    kept = replace(kept, frame=stage(kept.without_texts().frame))
     values = materialize(links.values(kept))
     wanted, offered = values.where("link_no IS NOT NULL"), values.where("link_no IS NULL")
 

@@ -11,7 +11,7 @@ from gridbook.functions.sql import quoted
 from gridbook.operators.dedup import first_per_key, matching_few
 from gridbook.operators.rows import union_all
 from gridbook.paths import SharedPath
-from gridbook.sources.records import IS_SOUND, PARSING_COLUMNS, Records, origin_text
+from gridbook.sources.records import IS_SOUND, Records, origin_text
 from gridbook.specs import TableSpec
 from gridbook.workspace import concurrently, stage
 
@@ -44,8 +44,8 @@ def store_records(
 
     Returns the rows that belong in no table, the documents and the faulty records, from ``scratch``.
     """
-    offered = records.frame.selectExpr("*", TARGET, f"{records.identity(types)} AS identity")
-    new = first_per_key(offered.drop(*PARSING_COLUMNS), CLAIM, order or records.origin)
+    offered = records.without_texts().frame.selectExpr("*", TARGET, f"{records.identity(types)} AS identity")
+    new = first_per_key(offered, CLAIM, order or records.origin)
     claims = _stored_claims(records, database, once)
     if claims:
         known = union_all(claims)
@@ -62,9 +62,11 @@ def append_records(records: Records, database: Database, scratch: SharedPath, ty
     One Spark job cannot write several schemas, so the records are first sorted out into a folder per table.
     """
     spark, layout, folder = database.spark, records.layout, scratch.unique_child("new")
-    rows = records.frame if "target" in records.frame.columns else records.frame.selectExpr("*", TARGET)
-    rows.drop(*PARSING_COLUMNS).write.partitionBy("target").parquet(str(folder))
-    schema, parts = rows.drop("target", *PARSING_COLUMNS).schema, folder.names()
+    rows = records.without_texts().frame
+    if "target" not in rows.columns:
+        rows = rows.selectExpr("*", TARGET)
+    rows.write.partitionBy("target").parquet(str(folder))
+    schema, parts = rows.drop("target").schema, folder.names()
 
     def read_part(target: int) -> DataFrame:
         paths = [str(folder / part) for part in parts if part == f"target={target}"]

@@ -31,7 +31,7 @@ def sound_rows(records: Records, table: str, strict: bool = False) -> DataFrame:
 
 def unconvertible_values(records: Records) -> DataFrame:
     """Each text that makes its record a ``bad_value``, and whether it is ``out_of_range`` or of ``bad_form``."""
-    failed = "IF({value} IS NULL AND {text} != '', {text}, NULL)"
+    failed = "IF({value} IS NULL, {text}, NULL)"
     whole = f"xsd_type IN ({', '.join(map(literal, INTEGER_TYPES))}) AND {matches('value', WHOLE_NUMBER)}"
     return (
         records.where("fault = 'bad_value'")
@@ -62,7 +62,7 @@ def field_texts(records: Records, wanted: Callable[[FieldSpec], bool]) -> DataFr
     pieces = "IF(field_tags IS NULL, 1, size(filter(field_tags, tag -> tag = field_name)))"
     return (
         records.sound()
-        .cells(wanted, "nullif({text}, '')", [*records.origin, "field_tags"])
+        .cells(wanted, "{text}", [*records.origin, "field_tags"])
         .selectExpr(*records.origin, *FIELD, "value AS field_text", f"{pieces} AS pieces", "length(value) AS char_count")
     )
 

@@ -4,13 +4,18 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 ROWS_PER_BATCH = 4096
 
+# XML cannot hold this character, even escaped, so it can stand between texts that came from XML.
+SEPARATOR = "\x1f"
+
 
 def _arrays(rows: Sequence[tuple], types: Sequence[pa.DataType]) -> list[pa.Array]:
     columns = zip(*rows) if rows else [()] * len(types)
@@ -30,15 +35,20 @@ def expand_rows(
     arguments: Sequence[str],
     schema: str,
     carry: Sequence[str],
+    texts: Sequence[str] | None = None,
 ) -> DataFrame:
     """Replace each row by the tuples of ``schema`` that ``expand`` yields for the SQL ``arguments``.
 
     The ``carry`` columns are repeated in front without leaving Arrow. Output is handed on in small
     batches while ``expand`` is still running, so one row may expand to any number of rows.
+
+    ``texts`` names further string columns. A tuple holds them in one last value, each ended by
+    ``SEPARATOR`` and empty for null, which is far lighter than a Python object per column.
     """
     added = StructType.fromDDL(schema)
-    output = StructType([frame.schema[name] for name in carry] + added.fields)
-    types, names, carried = [pa.int32(), *to_arrow_schema(added).types], output.names, len(carry)
+    packed = [StructField(name, StringType()) for name in texts or ()]
+    output = StructType([frame.schema[name] for name in carry] + added.fields + packed)
+    types, names, carried = [pa.int32(), *to_arrow_schema(added).types, pa.string()], output.names, len(carry)
 
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -49,6 +59,8 @@ def expand_rows(
             )
             while chunk := list(islice(rows, ROWS_PER_BATCH)):
                 positions, *columns = _arrays(chunk, types)
+                if texts is not None:
+                    columns[-1:] = _unpacked(columns[-1], len(texts))
                 repeated = [column.take(positions) for column in batch.columns[:carried]]
                 yield pa.RecordBatch.from_arrays(repeated + columns, names)
 
@@ -56,6 +68,13 @@ def expand_rows(
     return frame.selectExpr(*carry, *inputs).mapInArrow(expand_batches, output)
 
 
+def _unpacked(packed: pa.Array, width: int) -> list[pa.Array]:
+    pieces = pc.split_pattern(packed.fill_null(SEPARATOR * width), SEPARATOR).flatten()
+    places = np.arange(len(pieces)).reshape(len(packed), width + 1).T
+    is_empty = pc.binary_length(pieces).to_numpy() == 0
+    return [pieces.take(pa.array(column, mask=is_empty[column])) for column in places[:width]]
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores. Large inputs are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

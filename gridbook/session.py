@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load generates code for every declared table, which overflows the default cache of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, which the conversions of very wide tables can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 

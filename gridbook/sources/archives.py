@@ -101,5 +101,6 @@ def scan_members(
         arguments=["table_no", "path", "member_no"],
         schema=ROW_SCHEMA,
         carry=["archive_id", "member_no", "member_name", "table_no"],
+        texts=layout.text_columns,
     )
     return Records.from_texts(rows, layout, ARCHIVE_ORIGIN, options)

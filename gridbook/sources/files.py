@@ -45,5 +45,6 @@ def scan_files(
         arguments=["table_no", "name_fault", "CAST(xml_text AS binary)"],
         schema=ROW_SCHEMA,
         carry=["file_id", *carry, "table_no"],
+        texts=layout.text_columns,
     )
     return Records.from_texts(rows, layout, FILE_ORIGIN, options)

@@ -15,17 +15,14 @@ from pyspark.sql import DataFrame
 
 from gridbook.functions.conversion import DECLARED_TYPES, FlagReading, StoredTypes, converted
 from gridbook.functions.routing import table_name
-from gridbook.functions.sql import case, constant, filled_count, literal, null_flags, quoted
+from gridbook.functions.sql import case, constant, literal, quoted
 from gridbook.operators.dedup import first_per_key
-from gridbook.sources.xml_text import SEPARATOR, XML_WHITESPACE, DocumentShape
+from gridbook.operators.rows import SEPARATOR
+from gridbook.sources.xml_text import XML_WHITESPACE, DocumentShape
 from gridbook.specs import FieldSpec, SpecList
 from gridbook.workspace import materialize
 
 IS_SOUND = "record_no > 0 AND fault IS NULL"
-TEXTS = f"split(packed_texts, {literal(SEPARATOR)})"
-
-# Columns that only checks need. They are dropped before records are written anywhere.
-PARSING_COLUMNS = ("texts", "field_tags")
 
 
 @dataclass(frozen=True)
@@ -53,6 +50,7 @@ class RecordLayout:
                 self.column_of[table_no][field.name] = column
                 self.column_types[column] = field.xsd_type
         self.place_of = {column: place for place, column in enumerate(self.column_types)}
+        self.text_columns = [f"{column}_text" for column in self.column_types]
 
     def shapes(self, options: ParseOptions) -> dict[int, DocumentShape]:
         return {
@@ -67,21 +65,6 @@ class RecordLayout:
             for table_no, spec in self.tables.items()
         }
 
-    def text(self, column: str) -> str:
-        """SQL for the text from which ``column`` was converted; empty if the field had none."""
-        return f"texts[{self.place_of[column]}]"
-
-    def conversion(self, flags: FlagReading) -> str:
-        """An SQL generator of the shared columns, and of the number of ``given_texts``.
-
-        As a generator it runs once per record, however often later filters use its columns. The lambda
-        keeps dozens of conversions out of one generated method, which would be too long for the JVM
-        to compile and ran at half the speed.
-        """
-        values = [f"{converted(self.text(c), xsd_type, flags)} AS {c}" for c, xsd_type in self.column_types.items()]
-        values.append("size(array_remove(texts, '')) AS given_texts")
-        return f"inline(transform(array({TEXTS}), texts -> struct({', '.join(values)})))"
-
     def stored(self, column: str, types: StoredTypes) -> str:
         """SQL for the value of ``column`` as a table with ``types`` holds it."""
         return types[self.column_types[column]].template.format(column)
@@ -117,7 +100,8 @@ def in_tables(table_nos: Iterable[int]) -> str:
 class Records:
     """A row per document (``record_no`` 0, with its number of ``records``) and a row per record.
 
-    Rows carry ``table_no``, ``fault`` and ``detail``; records also the shared columns and their raw ``texts``.
+    Rows carry ``table_no``, ``fault`` and ``detail``; records also the shared columns, each with its
+    ``<column>_text``.
     ``origin`` names the columns that identify a row, in the order in which rows are loaded.
     """
 
@@ -128,31 +112,37 @@ class Records:
     @classmethod
     def from_texts(cls, rows: DataFrame, layout: RecordLayout, origin: Sequence[str], options: ParseOptions) -> Records:
         """Convert the rows that ``xml_text`` yields, and add the faults that depend on types and keys."""
+        types = layout.column_types
+        values = [f"{converted(f'{column}_text', types[column], options.flags)} AS {column}" for column in types]
+        fallible = [column for column in types if types[column] not in ("string", "boolean")]
+        is_bad = [f"({column} IS NULL AND {column}_text IS NOT NULL)" for column in fallible]
         keyed = in_tables(table_no for table_no, spec in layout.tables.items() if spec.key)
         fault = case(
             [
-                ("structure_fault IS NOT NULL OR record_no = 0", "structure_fault"),
-                (f"{filled_count(layout.column_types)} < given_texts", "'bad_value'"),
+                ("text_fault IS NOT NULL OR record_no = 0", "text_fault"),
+                (" OR ".join(is_bad) or "false", "'bad_value'"),
                 (f"{keyed} AND {layout.key_text()} IS NULL", "'null_key'"),
             ]
         )
-        complaints = layout.field_lookup(layout.column_types, lambda f: f"{f.name} is not a valid {f.xsd_type}: ")
-        is_bad = f"text != '' AND {null_flags(layout.column_types)}[place]"
-        bad_texts = f"transform({TEXTS}, (text, place) -> IF({is_bad}, {complaints}[place] || text, NULL))"
-        detail = case(
-            [("fault = 'bad_value'", f"array_join({bad_texts}, '; ')"), ("fault = 'null_key'", "'the key is missing'")],
-            otherwise="structure_detail",
-        )
+        complaints = layout.field_lookup(fallible, lambda field: f"{field.name} is not a valid {field.xsd_type}: ")
+        bad_texts = ", ".join(f"IF({column} IS NULL, {column}_text, NULL)" for column in fallible)
+        listed = f"array_join(zip_with({complaints}, array({bad_texts}), (complaint, text) -> complaint || text), '; ')"
+        detail = case([("fault = 'bad_value'", listed), ("fault = 'null_key'", "'the key is missing'")], "text_detail")
+        # Spark would copy all conversions into each filter on the fault, but it moves no filter below a generator.
         frame = (
-            rows.selectExpr("*", layout.conversion(options.flags))
-            .selectExpr("* EXCEPT (structure_fault, given_texts)", f"explode(array({fault})) AS fault")
-            .selectExpr("* EXCEPT (structure_detail, packed_texts)", f"{detail} AS detail", f"{TEXTS} AS texts")
+            rows.selectExpr("*", *values)
+            .selectExpr("* EXCEPT (text_fault)", f"explode(array({fault})) AS fault")
+            .selectExpr("* EXCEPT (text_detail)", f"{detail} AS detail")
         )
         return cls(frame, layout, tuple(origin))
 
     def where(self, condition: str) -> Records:
         return replace(self, frame=self.frame.where(condition))
 
+    def without_texts(self) -> Records:
+        """Drop the columns that only checks need, before records are written anywhere."""
+        return replace(self, frame=self.frame.drop("field_tags", *self.layout.text_columns))
+
     def sound(self) -> Records:
         """The records without a fault, repeated keys included."""
         return self.where(IS_SOUND)
@@ -205,7 +195,7 @@ class Records:
         columns = sorted(
             {layout.column_of[no][f.name] for no, spec in layout.tables.items() for f in spec.fields if wanted(f)}
         )
-        values = [value.format(value=column, text=layout.text(column)) for column in columns]
+        values = [value.format(value=column, text=f"{column}_text") for column in columns]
         nothing = value.format(value=literal(None), text=literal(None))
         names = layout.field_lookup(columns, lambda field: field.name if wanted(field) else None)
         xsd_types = layout.field_lookup(columns, lambda field: field.xsd_type)

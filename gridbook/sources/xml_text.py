@@ -21,13 +21,11 @@ from typing import BinaryIO
 from xml.etree.ElementTree import Element, TreeBuilder
 from xml.parsers import expat
 
-ROW_SCHEMA = (
-    "record_no bigint, records bigint, structure_fault string, structure_detail string, "
-    "packed_texts string, field_tags array<string>"
-)
+from gridbook.operators.rows import SEPARATOR
+
+# A row has these columns, followed by its packed texts.
+ROW_SCHEMA = "record_no bigint, records bigint, text_fault string, text_detail string, field_tags array<string>"
 
-# XML cannot hold this character, even escaped, so it can separate the texts of a record.
-SEPARATOR = "\x1f"
 XML_WHITESPACE = " \t\r\n"
 # Text that a parser would pass on unchanged.
 PLAIN_TEXT = r"[^<>&\x00-\x08\x0b-\x1f￾￿]+"
@@ -55,7 +53,7 @@ class DocumentShape:
         self.root_tag, self.row_tag, self.places, self.width = root_tag, row_tag, places, width
         self.repeatable, self.padding = repeatable, padding
         fields = "".join(f"(?:<{name}>({PLAIN_TEXT})</{name}>|)" for name in map(re.escape, places))
-        # The last group is always empty. It fills the places of other tables' fields, and ends the tuple.
+        # The last group is always empty. It fills the places of other tables' fields, and ends the texts.
         self.plain_record = re.compile(f"<{row_tag}>{fields}</{row_tag}>()")
         group_at = {place: group for group, place in enumerate(places.values())}
         self.in_places = itemgetter(*(group_at.get(place, -1) for place in range(width)), -1)
@@ -122,7 +120,7 @@ def _record_rows(stream: BinaryIO, shape: DocumentShape, encoding: str | None, l
                 if not lift or child.tag != MARK:
                     yield _record_row(next(numbers), child, shape)
                 elif child.get("no") in lifted:
-                    yield from [(next(numbers), None, None, None, texts, None) for texts in lifted.pop(child.get("no"))]
+                    yield from [(next(numbers), None, None, None, None, texts) for texts in lifted.pop(child.get("no"))]
                 else:
                     raise _NeedsFullParse
 
@@ -169,14 +167,14 @@ def _record_row(record_no: int, record: Element, shape: DocumentShape) -> tuple:
     if record.tag != shape.row_tag:
         return record_no, None, "wrong_tag", f"the record is a <{record.tag}>, not a <{shape.row_tag}>", None, None
 
-    texts, tags = [""] * shape.width, [field.tag for field in record]
+    texts, tags = [""] * (shape.width + 1), [field.tag for field in record]
     suspect = record.text
     for field, place in zip(record, map(shape.places.get, tags)):
         suspect = suspect or place is None or texts[place] or field.tail or len(field)
         if place is not None and field.text:
             texts[place] += field.text
     fault, detail = next(_structure_faults(record, shape), (None, None)) if suspect else (None, None)
-    return record_no, None, fault, detail, SEPARATOR.join(texts), tags
+    return record_no, None, fault, detail, tags, SEPARATOR.join(texts)
 
 
 def _structure_faults(record: Element, shape: DocumentShape) -> Iterator[tuple[str, str]]:

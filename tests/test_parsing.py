@@ -5,6 +5,8 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gridbook.errors import IntegrityError
 from gridbook.functions.conversion import PLAIN_TYPES, FlagReading, converted
@@ -16,9 +18,10 @@ from gridbook.sources.records import ParseOptions, RecordLayout
 from tests.support.compare import assert_rows, rows_of
 from tests.support.documents import OWNERS, PLANTS, SPECS, document, files_frame
 
+OWNER_SHAPE = RecordLayout(SPECS).shapes(ParseOptions())[0]
 CONVERSIONS = {
-    "string": {" a ": " a ", "": None},
-    "boolean": {"0": False, "false": False, "1": True, "False": True, "": None},
+    "string": {" a ": " a ", None: None},
+    "boolean": {"0": False, "false": False, "1": True, "False": True, None: None},
     "byte": {" +127\n": 127, "-128": -128, "128": None, "1.0": None, "1e1": None, " ": None, "５": None},
     "nonNegativeInteger": {str(2**64 - 1): Decimal(2**64 - 1), str(2**64): None, "-1": None, "-0": Decimal(0)},
     "float": {".5": 0.5, "-2.E1": -20.0, "1,5": None, "1f": None, "NaN": None},
@@ -87,15 +90,40 @@ def test_strict_reading_names_the_file(spark):
         sound_rows(scan_files(files, SPECS, carry=["file_name"]), "Plant", strict=True)
 
 
-def owner_rows(text: str) -> list[tuple]:
-    shape = RecordLayout(SPECS).shapes(ParseOptions())[0]
-    return list(xml_text.document_rows(lambda: io.BytesIO(text.encode("utf-16")), shape))
+def owner_rows(content: bytes, lift: bool = True) -> list[tuple]:
+    """The rows of a document, without the tags that only fully parsed records have."""
+    rows = xml_text.document_rows(lambda: io.BytesIO(content), OWNER_SHAPE, lift=lift)
+    return [(*row[:4], row[5]) for row in rows]
 
 
 def test_documents_larger_than_the_buffers_give_the_same_rows(monkeypatch):
-    text = document(OWNERS, *({"id": no, "name": f"<![CDATA[</Owner><Owner>]]>&amp;𝟚{no}"} for no in range(50)))
-    whole = owner_rows(text)
-    monkeypatch.setattr(xml_text, "READ_BYTES", 7)
+    names = ["𝟚", "<![CDATA[</Owner><Owner>]]>&amp;", "ö"] * 17
+    content = document(OWNERS, *({"id": no, "name": name} for no, name in enumerate(names))).encode("utf-16")
+    whole = owner_rows(content)
+    monkeypatch.setattr(xml_text, "READ_BYTES", 201)
     monkeypatch.setattr(xml_text, "HELD_RECORDS", 10)
-    assert len(whole) == 51 and owner_rows(text) == whole
-    assert [row[:3] for row in owner_rows(text[:-1])] == [(0, 0, "malformed")]
+    assert len(whole) == 52 and owner_rows(content) == whole
+    assert [row[:3] for row in owner_rows(content[:-2])] == [(0, 0, "malformed")]
+
+
+PIECES = st.sampled_from(
+    ["<Owner><id>1</id></Owner>", "<Owner></Owner>", "<Owner/>", " ", "<", "&e;"]
+    + [f"<Owner><id>2</id><name>{name}</name></Owner>" for name in ("ä𝟚", "--", "]]>", "\r\n", "\x01", "\uffff", "?")]
+)
+WRAPPERS = st.sampled_from(["{}"] * 4 + ["<!--{}-->", "<![CDATA[{}]]>", "<?pi {}?>", "<Owner>{}</Owner>", "<a b='{}'/>"])
+CONTENT = st.recursive(PIECES, lambda inner: st.builds(str.format, WRAPPERS, st.lists(inner, max_size=4).map("".join)))
+FRAMES = [
+    "<Owners>{0}</Owners>",
+    "<Owners>{0}</Owners>{1}",
+    "<?xml version='1.0' encoding='ISO-8859-1'?><Owners>{0}</Owners>",
+    "<?xml version='1.0' encoding='UTF-16'?><Owners>{0}{1}</Owners>",
+    '<!DOCTYPE Owners [<!ENTITY e "{1}">]><Owners>{0}&e;</Owners>',
+    "{0}",
+]
+
+
+@settings(max_examples=1500, deadline=None, database=None, derandomize=True)
+@given(st.sampled_from(FRAMES), CONTENT, CONTENT, st.sampled_from(["utf-8", "utf-16", "utf-16-be"]), st.booleans())
+def test_lifting_plain_records_changes_no_result(frame, body, other, codec, cut_off):
+    content = frame.format(body, other).encode(codec) + b"\xc3" * cut_off
+    assert owner_rows(content) == owner_rows(content, lift=False)
