@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridbook.workspace import materialize
+from gridbook.workspace import materialize, stage
 
 # A fifth of the units is kept out of training to measure the models on.
 HELD_OUT = "right(unit_no, 1) IN ('0', '5')"
@@ -47,7 +47,7 @@ def _peer_estimates(units: DataFrame, peers: PeerGroups, choose: Callable[[DataF
         .groupBy("level", "peer_group", "target")
         .agg(F.expr("count(*) AS units"))
     )
-    model = materialize(choose(seen).where(f"support >= {SMALLEST_GROUP} OR level = {len(peers)}").select("peer_group", "answer"))
+    model = stage(choose(seen).where(f"support >= {SMALLEST_GROUP} OR level = {len(peers)}").select("peer_group", "answer"))
 
     asked = units.where(f"stated IS NULL OR {HELD_OUT}")
     for name in levels:

@@ -14,14 +14,17 @@ import gridbook.plans
 from gridbook.database import Database
 from gridbook.errors import GridbookError, refuse_any
 from gridbook.functions.conversion import DECLARED_TYPES, PLAIN_TYPES, FlagReading
+from gridbook.jobs.audit import broken_constraints
 from gridbook.jobs.census import write_census
 from gridbook.jobs.derive_specs import DERIVED_SPECS, LIST_DRIFT, derive_specs
-from gridbook.jobs.export import export_database
+from gridbook.jobs.export import export_database, restore_database
 from gridbook.jobs.load_archives import load_archives
+from gridbook.jobs.load_files import load_files, load_summary
 from gridbook.operators.rows import small_frame
 from gridbook.paths import SharedPath
 from gridbook.session import build_session
 from gridbook.sources.census import read_census_csv
+from gridbook.sources.files import read_xml_folder
 from gridbook.sources.pages import first_links
 from gridbook.sources.records import ParseOptions
 from gridbook.sources.schemas import unpack_documentation
@@ -44,6 +47,16 @@ def all_plans() -> dict[str, Plan]:
     }
 
 
+def _parse_options(args: argparse.Namespace) -> ParseOptions:
+    return ParseOptions(FlagReading(args.flags), args.indented)
+
+
+def _existing_database(spark: SparkSession, location: str) -> Database:
+    if not SharedPath(spark, location).names():
+        raise GridbookError(f"there is no database at {location}")
+    return Database(spark, location)
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load export archives into a database, and fail if any did not load completely."""
     load_archives(
@@ -53,24 +66,42 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         args.census,
         steps=args.steps,
         types=PLAIN_TYPES if args.plain_types else DECLARED_TYPES,
-        options=ParseOptions(FlagReading(args.flags), args.indented),
+        options=_parse_options(args),
         raise_on_failure=True,
     )
 
 
+def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a folder of XML files in name order, setting faulty files and records aside."""
+    database, specs = Database(spark, args.database, args.name), read_specs(spark, args.specs)
+    files = read_xml_folder(spark, args.folder)
+    load_files(files, specs, database, file_order=["file_name", "file_id"], once=True, options=_parse_options(args))
+    load_summary(database, specs).show(len(specs), truncate=False)
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each archive that appears in a download folder."""
-    database, options = Database(spark, args.database, args.name), ParseOptions(FlagReading(args.flags), args.indented)
+    database, options = Database(spark, args.database, args.name), _parse_options(args)
     specs, run = read_specs(spark, args.specs), Run(args.checkpoint, args.interval)
     load_arriving_archives(args.folder, specs, database, run, options=options).awaitTermination()
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export a database to any of a CSV folder, a Parquet folder and another database."""
-    if not SharedPath(spark, args.database).exists():
-        raise GridbookError(f"there is no database at {args.database}")
-    target = Database(spark, args.target) if args.target else None
-    export_database(Database(spark, args.database), args.csv_dir, args.parquet_dir, target)
+    source = _existing_database(spark, args.database)
+    export_database(source, args.csv_dir, args.parquet_dir, Database(spark, args.target) if args.target else None)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild a database from an exported CSV or Parquet folder."""
+    restore_database(args.folder, Database(spark, args.database))
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fail if a database breaks its keys or references."""
+    database = _existing_database(spark, args.database)
+    broken = broken_constraints(database.read_all(), map(database.definition, database.tables()))
+    refuse_any(broken, f"{args.database} breaks constraints")
 
 
 def _derive_specs(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,9 +148,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     load, watch, derive = command("load", _load), command("watch", _watch), command("derive-specs", _derive_specs)
-    for declared in (load, watch, derive):
+    loose = command("load-files", _load_files)
+    for declared in (load, loose, watch, derive):
         declared.add_argument("--specs", required=True, help="the table declarations: a YAML index or Parquet")
-    for loading in (load, watch):
+    for loading in (load, loose, watch):
         loading.add_argument("--database", required=True, help="the folder of the database")
         loading.add_argument("--name", help="the name of the database in Spark's catalog")
         loading.add_argument("--flags", choices=[r.value for r in FlagReading], default="meaning", help="how to read flags")
@@ -128,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--census", help="a Parquet file with the census")
     load.add_argument("--steps", type=int, default=1, help="the number of commits to divide the load into")
     load.add_argument("--plain-types", action="store_true", help="store only text, integers and doubles")
+    loose.add_argument("folder", help="a folder of XML files")
     watch.add_argument("folder", help="the download folder")
     watch.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
     watch.add_argument("--interval", help="for example '10 minutes'; without it, stop after catching up")
@@ -140,6 +173,12 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--parquet-dir", help="a folder for Parquet files")
     export.add_argument("--target", help="the folder of another database")
 
+    restore = command("restore", _restore)
+    restore.add_argument("folder", help="a folder that export has written")
+    restore.add_argument("--database", required=True, help="the folder of the new database")
+
+    command("audit", _audit).add_argument("database", help="the folder of the database")
+
     census = command("census", _census)
     census.add_argument("csv", help="the census file")
     census.add_argument("--output", required=True, help="a new Parquet folder")

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, ShortType
 
 from gridbook.database import Database
+from gridbook.functions.routing import table_name
 from gridbook.functions.sql import literal, quoted
 from gridbook.operators.rows import union_all
 from gridbook.operators.skew import salted_join
+from gridbook.sources.files import FILE_ORIGIN, scan_files
 from gridbook.sources.schemas import chosen_bundles, chosen_schemas, schema_fields
 from gridbook.specs import SpecList
 from gridbook.workspace import concurrently, materialize
@@ -76,6 +78,32 @@ def derive_specs(documents: DataFrame, specs: SpecList, database: Database) -> D
     return database.read(RELEASES)
 
 
+def newest_specs(database: Database) -> SpecList:
+    """The specs of the highest release that ``derive_specs`` has saved; empty if there is none."""
+    saved = database.read(DERIVED_SPECS)
+    return SpecList.from_frame(saved.where(F.col("release_id") == saved.selectExpr("max(release_id)").scalar()))
+
+
+def adoption_effects(files: DataFrame, current: SpecList, proposed: SpecList) -> DataFrame:
+    """How many records of each table would be judged differently under the ``proposed`` specs, and how.
+
+    A verdict is a record fault or ``sound``. Only the tables whose spec would change are parsed.
+    """
+    changed = [spec.row_tag for spec in proposed if spec.row_tag in current.names and spec not in current]
+
+    def verdicts(specs: SpecList, name: str) -> DataFrame:
+        records = scan_files(files, specs, changed).frame.where("record_no > 0")
+        return records.select(*FILE_ORIGIN, table_name(specs), F.expr(f"coalesce(fault, 'sound') AS {name}"))
+
+    return (
+        verdicts(current, "current_verdict")
+        .join(verdicts(proposed, "proposed_verdict").hint("merge"), [*FILE_ORIGIN, "table_name"])
+        .where("current_verdict != proposed_verdict")
+        .groupBy("table_name", "current_verdict", "proposed_verdict")
+        .agg(F.expr("count(*) AS records"))
+    )
+
+
 def _root_findings(documents: DataFrame, specs: SpecList) -> DataFrame:
     """One row per release and root tag, declared or found, with its ``finding`` and the release's ``outcome``."""
     schemas = chosen_schemas(documents)

@@ -4,6 +4,7 @@ import json
 import logging
 import time
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from typing import NamedTuple
 
@@ -94,32 +95,44 @@ def export_files(source: Database, folder: object, file_format: str) -> list[str
     return names
 
 
+def restore_database(folder: object, target: Database) -> list[str]:
+    """Rebuild the tables of an exported folder, with their keys and references, and return their names."""
+    _, definitions = _manifest(SharedPath(target.spark, folder))
+    return _fill(target, definitions, read_export(target.spark, folder).__getitem__)
+
+
 def read_export(spark: SparkSession, folder: object) -> dict[str, DataFrame]:
     """The tables of an exported folder. Parquet files speak for themselves; CSV gets the recorded types."""
     folder = SharedPath(spark, folder)
-    manifest = json.loads((folder / MANIFEST_FILE).read_text())
-    file_format = manifest["format"]
+    file_format, definitions = _manifest(folder)
 
     def read_table(table: TableDefinition) -> tuple[str, DataFrame]:
         reader = spark.read.format(file_format).options(**_read_options(file_format))
         return table.name, (reader.schema(table.schema) if file_format == "csv" else reader).load(str(folder / table.name))
 
-    return dict(concurrently(spark, read_table, [TableDefinition(**table) for table in manifest["tables"]]))
+    return dict(concurrently(spark, read_table, definitions))
 
 
 def copy_tables(source: Database, target: Database) -> list[str]:
-    """Copy all tables with their definitions, and return their names. None may have content in ``target``."""
-    names = source.tables()
+    """Copy all tables with their definitions and the origins of their rows, and return their names."""
+    return _fill(target, list(map(source.definition, source.tables())), lambda name: source.read(name, origin=True))
+
+
+def _fill(target: Database, tables: Sequence[TableDefinition], rows_of: Callable[[str], DataFrame]) -> list[str]:
+    names = [table.name for table in tables]
     occupied = [name for name in names if target.has(name) and target.batches(name)]
     if occupied:
         raise GridbookError(f"{target.location} already holds {', '.join(occupied)}")
+    target.create_all(tables)
+    concurrently(target.spark, lambda name: target.append(name, rows_of(name)), names)
+    return names
 
-    def copy_table(name: str) -> None:
-        target.create(source.definition(name))
-        target.append(name, source.read(name, origin=True))
 
-    concurrently(source.spark, copy_table, names)
-    return names
+def _manifest(folder: SharedPath) -> tuple[str, list[TableDefinition]]:
+    if not (folder / MANIFEST_FILE).exists():
+        raise GridbookError(f"{folder} holds no complete export")
+    manifest = json.loads((folder / MANIFEST_FILE).read_text())
+    return manifest["format"], [TableDefinition(**table) for table in manifest["tables"]]
 
 
 def _read_options(file_format: str) -> dict[str, str]:

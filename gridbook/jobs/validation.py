@@ -7,19 +7,33 @@ from pyspark.sql import functions as F
 
 from gridbook.errors import refuse_any
 from gridbook.functions.conversion import INTEGER_TYPES, WHOLE_NUMBER, FlagReading, converted, matches
-from gridbook.functions.routing import table_name
+from gridbook.functions.routing import NAME_FAULTS, table_name
 from gridbook.functions.sql import constant, literal, quoted
 from gridbook.operators.rows import small_frame
+from gridbook.sources.archives import ARCHIVE_ORIGIN, list_members, scan_members
 from gridbook.sources.records import Records
-from gridbook.specs import FieldSpec
+from gridbook.specs import FieldSpec, SpecList
+from gridbook.workspace import materialize
 
 FIELD = ["table_name", "field_name"]
 
 
-def faults(records: Records) -> DataFrame:
-    """Every faulty file, with ``record_no`` 0, and every faulty record. The records must carry ``file_name``."""
+def faults(records: Records, name_column: str = "file_name") -> DataFrame:
+    """Every faulty document, with ``record_no`` 0, and every faulty record. They must carry the ``name_column``."""
     faulty = records.frame.where("fault IS NOT NULL")
-    return faulty.select(*records.origin, "file_name", table_name(records.layout.specs), "fault", "detail")
+    return faulty.select(*records.origin, name_column, table_name(records.layout.specs), "fault", "detail")
+
+
+def archive_faults(archives: DataFrame, specs: SpecList) -> DataFrame:
+    """The ``faults`` of all members of archive files, and each ``unreadable`` archive with ``member_no`` 0."""
+    members = materialize(list_members(archives, specs))
+    unusable = (
+        members.selectExpr("*", "0L AS record_no", "IF(member_no = 0, 'unreadable', name_fault) AS fault")
+        .where("unreadable IS NOT NULL OR member_no > 0 AND name_fault IS NOT NULL")
+        .withColumn("detail", F.expr(f"coalesce(unreadable, {constant(NAME_FAULTS, 'map<string, string>')}[fault])"))
+        .select(*ARCHIVE_ORIGIN, "member_name", table_name(specs), "fault", "detail")
+    )
+    return unusable.unionByName(faults(scan_members(members, specs), "member_name"))
 
 
 def sound_rows(records: Records, table: str, strict: bool = False) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridbook.database import Database
+from gridbook.database import Database, TableDefinition
+from gridbook.jobs.audit import broken_constraints
 from gridbook.jobs.references import linked_tables, orphan_values, remove_orphans
 from gridbook.jobs.store import append_records, create_tables
-from gridbook.jobs.validation import faults, key_problems, unconvertible_values, unexpected_fields
-from gridbook.plans.inputs import export_records
+from gridbook.jobs.validation import archive_faults, faults, key_problems, unconvertible_values, unexpected_fields
+from gridbook.plans.inputs import archive_files, export_records
 from gridbook.sources.files import scan_files
-from gridbook.sources.tables import declared_specs, read_table
+from gridbook.sources.tables import KEPT_SOLAR_SQL, STORED_TABLES, declared_specs, kept_solar, read_table
 from gridbook.workspace import scratch_folder
 
 
@@ -17,6 +18,11 @@ def fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Database.fresh(spark).save("violations", faults(export_records(spark, data_dir, carry=["file_name"])))
 
 
+def archive_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fault in every archive, where a strict load shows only the first."""
+    return archive_faults(archive_files(spark, data_dir), declared_specs(spark, data_dir))
+
+
 def bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text that does not fit its declared type."""
     return unconvertible_values(export_records(spark, data_dir))
@@ -56,3 +62,31 @@ def cascade_orphan_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_folder(spark) as scratch:
         append_records(remaining, database, scratch)
     return database.logs.save("removed_orphans", removed)
+
+
+def database_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values in the existing database that break a key or a reference of the specs."""
+    tables = {table.row_tag: read_table(spark, data_dir, name) for name, table in STORED_TABLES.items()}
+    tables["SolarUnit"] = kept_solar(spark, data_dir)
+    return broken_constraints(tables, map(TableDefinition.of_spec, declared_specs(spark, data_dir)))
+
+
+_CELLS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{row_tag}' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM {rows})
+    UNPIVOT INCLUDE NULLS (value_text FOR column_name IN (COLUMNS(*)))"""
+    for row_tag, rows in [("SolarUnit", KEPT_SOLAR_SQL), *((t.row_tag, name) for name, t in STORED_TABLES.items())]
+)
+DATABASE_AUDIT_SQL = f"""
+WITH counted AS (SELECT *, count(*) AS row_count FROM ({_CELLS_SQL}) GROUP BY ALL),
+fields AS (SELECT row_tag, unnest(field_list, recursive := true) FROM table_specs)
+SELECT table_name, column_name, CASE WHEN value_text IS NULL THEN 'null_key' ELSE 'repeated_key' END AS rule,
+    value_text, row_count
+FROM counted JOIN table_specs ON row_tag = table_name AND key_field = column_name
+WHERE value_text IS NULL OR row_count > 1
+UNION ALL
+SELECT c.table_name, c.column_name, 'orphan', c.value_text, c.row_count
+FROM counted c JOIN fields ON row_tag = c.table_name AND field_name = c.column_name
+ANTI JOIN counted p ON p.table_name = ref_table AND p.column_name = ref_field AND p.value_text = c.value_text
+WHERE c.value_text IS NOT NULL AND ref_table IN {("SolarUnit", *(table.row_tag for table in STORED_TABLES.values()))}
+"""

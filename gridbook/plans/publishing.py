@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridbook.database import Database
 from gridbook.functions.sql import literal
-from gridbook.jobs.export import export_database, publish_archives, read_export
+from gridbook.jobs.export import export_database, publish_archives, read_export, restore_database
 from gridbook.jobs.inventory import record_statistics
 from gridbook.operators.profiling import compare_tables, exact_value_counts, null_counts
 from gridbook.operators.rows import small_frame, union_all
@@ -74,6 +74,17 @@ COPY_DATABASE_SQL = " UNION ALL ".join(
 )
 
 
+def restore_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the database from its CSV export. Returns a row-by-row comparison of each table with its original."""
+    source, folder, restored = registry_database(spark, data_dir), new_folder(spark, "csv"), Database.fresh(spark)
+    export_database(source, csv_dir=folder)
+    restore_database(folder, restored)
+    return compare_tables(source.read_all(), restored.read_all())
+
+
+RESTORE_FROM_CSV_SQL = COPY_DATABASE_SQL
+
+
 def export_chosen_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export to no target, to Parquet only and to all three. Returns each step's time and the rows it left."""
     source, folder, copy = registry_database(spark, data_dir), new_folder(spark, "exports"), Database.fresh(spark)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridbook.database import Database
-from gridbook.jobs.derive_specs import derive_specs, field_drift, list_drift, unlisted_codes
+from gridbook.jobs.derive_specs import adoption_effects, derive_specs, field_drift, list_drift, newest_specs, unlisted_codes
 from gridbook.jobs.validation import infer_flag_fields
 from gridbook.plans.inputs import export_records
 from gridbook.sources.schemas import chosen_schemas, schema_fields
@@ -30,6 +30,13 @@ def spec_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_drift(read_table(spark, data_dir, "xsd_files"), declared_specs(spark, data_dir))
 
 
+def spec_adoption_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exported records that the specs of the newest usable release would rescue, reject or fault differently."""
+    declared, database = declared_specs(spark, data_dir), Database.fresh(spark)
+    derive_specs(read_table(spark, data_dir, "xsd_files"), declared, database)
+    return adoption_effects(read_table(spark, data_dir, "export_files"), declared, newest_specs(database))
+
+
 def enumeration_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in the unit tables that no published schema allows, with the rows that hold them."""
     tables = {"SolarUnit": read_table(spark, data_dir, "solar_units"), "WindUnit": read_table(spark, data_dir, "wind_units")}

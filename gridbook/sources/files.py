@@ -1,18 +1,27 @@
-"""Unpacked export files: rows of ``file_id``, ``file_name`` and the decoded ``xml_text``."""
+"""Unpacked export files: rows of ``file_id``, ``file_name`` and ``xml_text``, decoded or as raw bytes."""
 
 import io
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from gridbook.functions.routing import routed
+from gridbook.functions.routing import NAME_FAULTS, routed
 from gridbook.operators.rows import expand_rows, on_all_cores
 from gridbook.sources.records import ParseOptions, RecordLayout, Records, in_tables
 from gridbook.sources.xml_text import ROW_SCHEMA, document_rows, faulty_document_row
 from gridbook.specs import SpecList
 
 FILE_ORIGIN = ("file_id", "record_no")
-NAME_FAULTS = {"no_spec": "no declared table matches the name", "not_xml": "the name does not end in .xml"}
+
+
+def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The non-empty files in a folder, of up to 2 GB each. A ``file_id`` stands for a path and a modification time."""
+    return spark.read.load(folder, format="binaryFile").selectExpr(
+        "xxhash64(path, modificationTime) AS file_id",
+        "modificationTime AS received_at",
+        "substring_index(path, '/', -1) AS file_name",
+        "content AS xml_text",
+    )
 
 
 def scan_files(
@@ -29,12 +38,13 @@ def scan_files(
     """
     layout = RecordLayout(specs, tables)
     shapes = layout.shapes(options)
+    # Once a text is decoded, the encoding named in its declaration no longer applies.
+    encoding = "utf-8" if dict(files.dtypes)["xml_text"] == "string" else None
 
     def read_file(table_no: int | None, name_fault: str | None, content: bytes) -> Iterable[tuple]:
         if name_fault:
             return [faulty_document_row(name_fault, NAME_FAULTS[name_fault])]
-        # The text is decoded already, so an encoding named in its declaration no longer applies.
-        return document_rows(lambda: io.BytesIO(content), shapes[table_no], encoding="utf-8")
+        return document_rows(lambda: io.BytesIO(content), shapes[table_no], encoding)
 
     documents = routed(files.selectExpr(*dict.fromkeys(["file_id", "file_name", "xml_text", *carry])), specs, "file_name")
     if tables is not None:

@@ -59,7 +59,7 @@ class Feed:
 
     @classmethod
     def of_rows(cls, rows: DataFrame, deliveries: int, arrival: Sequence[str] = ()) -> Feed:
-        """Cut rows into Parquet deliveries: consecutive runs by the ``arrival`` columns, or else at random."""
+        """Cut rows into Parquet deliveries: consecutive runs by the ``arrival`` columns, or else in turns."""
         feed = cls.empty(rows.sparkSession, rows.schema)
         in_deliveries(rows, deliveries, arrival).write.partitionBy("delivery").parquet(str(feed.waiting))
         return feed
@@ -74,10 +74,10 @@ class Feed:
 
 
 def in_deliveries(rows: DataFrame, deliveries: int, arrival: Sequence[str] = ()) -> DataFrame:
-    """Add the number of each row's ``delivery``. With ``arrival`` the cuts are sampled, so use the result only once."""
+    """Add the number of each row's ``delivery``. It may differ between evaluations, so use the result only once."""
     if not arrival:
-        return rows.selectExpr("*", f"pmod(xxhash64(*), {deliveries}) AS delivery")
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.selectExpr("*", f"monotonically_increasing_id() % {deliveries} AS delivery")
+    ranges = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
     ranged = rows.repartitionByRange(ranges * deliveries, *arrival)
     return ranged.withColumn("delivery", F.expr(f"spark_partition_id() div {ranges}"))
 

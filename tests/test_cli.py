@@ -49,6 +49,21 @@ def test_watching_goes_on_where_a_load_ended(spark, database, tmp_path):
     assert_rows(database.read("Move").select("plant"), zip("ab"))
 
 
+def test_loose_files_are_loaded_restored_and_audited(spark, database, tmp_path, capsys):
+    SPECS.to_frame(spark).write.parquet(str(tmp_path / "specs"))
+    (tmp_path / "xml").mkdir()
+    for name, text in full_export("Söhne", "ab"):
+        (tmp_path / "xml" / name).write_bytes(text.replace("<no>b", "<no>B").encode("utf-16"))
+    for _ in range(2):
+        assert run("load-files", tmp_path / "xml", "--specs", tmp_path / "specs", "--database", database.location) == 0
+    assert_rows(database.read("Owner"), [(1, "Söhne")])
+
+    assert run("export", database.location, "--parquet-dir", tmp_path / "parquet") == 0
+    assert run("restore", tmp_path / "parquet", "--database", tmp_path / "restored") == 0
+    assert run("audit", tmp_path / "restored") == 1
+    assert "table_name=Move, column_name=plant, rule=orphan, value_text=b, row_count=1" in capsys.readouterr().err
+
+
 def test_find_link_and_run(spark, sample_dir, tmp_path, capsys):
     (tmp_path / "page.html").write_text('<a href="help.html">\n<a href="https://example.org/export_1.zip">')
     assert run("find-link", tmp_path / "page.html") == 0

@@ -71,6 +71,14 @@ def test_fault_report(spark, registry):
     assert_rows(integrity.fault_report(spark, registry.path).where("detail != ''").drop("detail"), expected)
 
 
+def test_archive_fault_report(spark, registry):
+    expected = [(a.archive_id, 0, 0, None, None, "unreadable") for a in registry.archives if "unreadable" in a.ending]
+    for m in (member for archive in registry.archives for member in archive.members):
+        found = [(0, m.fault), *((record.no, record.fault) for record in m.records)]
+        expected += [(m.source.archive_id, m.member_no, no, m.name, m.table, fault) for no, fault in found if fault]
+    assert_rows(integrity.archive_fault_report(spark, registry.path).where("detail != ''").drop("detail"), expected)
+
+
 def test_bad_values(spark, registry):
     expected = []
     for record in (record for record in registry.records if record.fault == "bad_value"):

@@ -4,6 +4,7 @@ from collections import Counter
 
 from gridbook.plans import schemas
 from tests.support.compare import assert_rows
+from tests.support.model import Registry
 
 
 def findings(registry, chosen) -> set[tuple]:
@@ -67,3 +68,15 @@ def test_enumeration_violations(spark, registry):
         if type(value) is int and (row_tag, name) in restricted and (row_tag, name, str(value)) not in allowed
     )
     assert_rows(schemas.enumeration_violations(spark, registry.path), [(*code, n) for code, n in violations.items()])
+
+
+def test_spec_adoption_trial(spark, registry):
+    releases = [chosen for _, chosen in sorted(registry.releases.items()) if chosen and all(s.types for s in chosen)]
+    usable = [chosen for chosen in releases if not findings(registry, chosen)]
+    derived = {schema.root_tag: schema.types for chosen in usable[-1:] for schema in chosen}
+    adopted = Registry(registry.folder)
+    for spec in adopted.specs:
+        spec.types = derived.get(spec.root_tag, spec.types)
+    pairs = zip(registry.records, adopted.records)
+    changes = Counter((a.table, a.fault or "sound", b.fault or "sound") for a, b in pairs if a.fault != b.fault)
+    assert_rows(schemas.spec_adoption_trial(spark, registry.path), [(*change, n) for change, n in changes.items()])
