@@ -38,24 +38,34 @@ def anomaly_ranking(units: DataFrame) -> DataFrame:
     score is the length of a unit's vector of deviations, in standard deviations.
     """
     measured = ", ".join(f"nanvl(CAST({measure} AS double), NULL)" for measure, _ in MEASURES.values())
-    units = materialize(units.selectExpr("technology", "unit_no", f"{PEERS} AS peers", f"array({measured}) AS measured"))
+    units = materialize(
+        units.selectExpr("technology", "unit_no", f"{PEERS} AS peers", f"array({measured}) AS measured")
+    )
 
-    quartiles = (f"approx_percentile(measured[{place}], array(0.25, 0.5, 0.75), 1000)" for place in range(len(MEASURES)))
+    quartiles = (
+        f"approx_percentile(measured[{place}], array(0.25, 0.5, 0.75), 1000)" for place in range(len(MEASURES))
+    )
     usual = materialize(
         units.groupingSets([["technology", "peers"], ["technology"]], "technology", "peers")
         .agg(F.expr(f"array({', '.join(quartiles)}) AS quartiles"), F.expr("count(*) AS units"))
         .where(f"peers IS NULL OR units >= {SMALLEST_GROUP}")
     )
     least_spreads = constant([spread for _, spread in MEASURES.values()], "array<double>")
-    deviations = f"""transform(coalesce(quartiles, fallback), (q, i) ->
-        coalesce(nanvl(abs(measured[i] - q[1]) / greatest((q[2] - q[0]) / {QUARTILE_SPAN}D, {least_spreads}[i]), NULL), 0))"""
+    spread = f"greatest((q[2] - q[0]) / {QUARTILE_SPAN}D, {least_spreads}[i])"
+    deviation = f"coalesce(nanvl(abs(measured[i] - q[1]) / {spread}, NULL), 0)"
+    deviations = f"transform(coalesce(quartiles, fallback), (q, i) -> {deviation})"
     reason = f"{constant(list(MEASURES), 'array<string>')}[array_position(deviations, array_max(deviations)) - 1]"
     # Peer groups are bounded by a 16-bit site code per technology, so the model can be broadcast.
     scored = (
         units.join(F.broadcast(usual.select("peers", "quartiles")), "peers", "left")
         .join(F.broadcast(usual.where("peers IS NULL").selectExpr("technology", "quartiles AS fallback")), "technology")
         .selectExpr("technology", "unit_no", f"{deviations} AS deviations")
-        .selectExpr("technology", "unit_no", "-sqrt(aggregate(deviations, 0D, (sum, d) -> sum + d * d)) AS falling", f"{reason} AS main_reason")
+        .selectExpr(
+            "technology",
+            "unit_no",
+            "-sqrt(aggregate(deviations, 0D, (sum, d) -> sum + d * d)) AS falling",
+            f"{reason} AS main_reason",
+        )
     )
     ranked = in_sequence(scored, [], ["falling", "technology", "unit_no"], "rank_no")
     return ranked.selectExpr("technology", "unit_no", "-falling AS anomaly_score", "main_reason", "rank_no")

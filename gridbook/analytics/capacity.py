@@ -31,9 +31,12 @@ def monthly_growth(units: DataFrame) -> DataFrame:
     """Power added, retired and installed per technology and month, quiet months included."""
     events = "stack(2, commissioned_on, true, decommissioned_on, false) AS (day, added)"
     so_far = "OVER (PARTITION BY technology ORDER BY month)"
+    running_units = f"sum(added_units - retired_units) {so_far}"
     last_quiet_month = f"coalesce(add_months(lead(month) {so_far}, -1), month)"
     return (
-        units.where("commissioned_on IS NOT NULL AND gross_kw > 0 AND (decommissioned_on < commissioned_on) IS NOT TRUE")
+        units.where(
+            "commissioned_on IS NOT NULL AND gross_kw > 0 AND (decommissioned_on < commissioned_on) IS NOT TRUE"
+        )
         .selectExpr("technology", "gross_kw", events)
         .where("day IS NOT NULL")
         .groupBy("technology", F.expr("trunc(day, 'month') AS month"))
@@ -45,7 +48,7 @@ def monthly_growth(units: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "*",
-            f"IF(sum(added_units - retired_units) {so_far} > 0, sum(added_kw - retired_kw) {so_far}, 0) AS installed_kw",
+            f"IF({running_units} > 0, sum(added_kw - retired_kw) {so_far}, 0) AS installed_kw",
             f"CAST(months_between({last_quiet_month}, month) AS int) AS quiet_months",
         )
         .selectExpr("*", "explode(sequence(0, quiet_months)) AS later")
@@ -72,7 +75,11 @@ def by_region(units: DataFrame) -> DataFrame:
         .selectExpr("*", regions)
         .where("region_key IS NOT NULL")
         .groupBy("technology", "region_level", "region_key")
-        .agg(F.expr("sum(units) AS units"), F.expr("count(DISTINCT operator_no) AS operators"), total("gross_kw").alias("gross_kw"))
+        .agg(
+            F.expr("sum(units) AS units"),
+            F.expr("count(DISTINCT operator_no) AS operators"),
+            total("gross_kw").alias("gross_kw"),
+        )
     )
 
 
@@ -93,7 +100,9 @@ def largest_operators(units: DataFrame, actors: DataFrame, places: int = 10) ->
     return (
         leaders.join(states, "state_code")
         .join(names, "operator_no", "left")
-        .selectExpr("state_code", "rank_no", "operator_no", "company_name", "units", "watts", "watts / state_watts AS share")
+        .selectExpr(
+            "state_code", "rank_no", "operator_no", "company_name", "units", "watts", "watts / state_watts AS share"
+        )
     )
 
 

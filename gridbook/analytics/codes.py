@@ -20,7 +20,9 @@ def with_labels(units: DataFrame, catalog: DataFrame, labels: Mapping[str, str])
 
 def with_list_labels(units: DataFrame, catalog: DataFrame, coded: str, label: str) -> DataFrame:
     """Add the labels of a comma-separated list of codes, in code order. Each distinct list is decoded once."""
-    known = catalog.where("label IS NOT NULL").selectExpr("CAST(code AS string) AS entry", "struct(code, label) AS known")
+    known = catalog.where("label IS NOT NULL").selectExpr(
+        "CAST(code AS string) AS entry", "struct(code, label) AS known"
+    )
     decoded = (
         units.select(coded)
         .distinct()

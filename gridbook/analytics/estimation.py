@@ -37,9 +37,14 @@ def _peer_estimates(units: DataFrame, peers: PeerGroups, choose: Callable[[DataF
     ``choose`` reduces the ``units`` per ``peer_group`` and ``target`` to each group's ``answer`` and ``support``.
     """
     levels = [f"peers_{level}" for level in range(len(peers) + 1)]
-    groups = [f"xxhash64({level}, {', '.join(f'{t} IS NULL, {t}' for t in traits) or 0})" for level, traits in enumerate([*peers, []])]
+    groups = [
+        f"xxhash64({level}, {', '.join(f'{t} IS NULL, {t}' for t in traits) or 0})"
+        for level, traits in enumerate([*peers, []])
+    ]
     units = materialize(
-        units.selectExpr("unit_no", "stated", "target", "power_kw", *(f"{g} AS {name}" for g, name in zip(groups, levels)))
+        units.selectExpr(
+            "unit_no", "stated", "target", "power_kw", *(f"{g} AS {name}" for g, name in zip(groups, levels))
+        )
     )
     seen = (
         units.where(f"target IS NOT NULL AND NOT {HELD_OUT}")
@@ -47,13 +52,17 @@ def _peer_estimates(units: DataFrame, peers: PeerGroups, choose: Callable[[DataF
         .groupBy("level", "peer_group", "target")
         .agg(F.expr("count(*) AS units"))
     )
-    model = stage(choose(seen).where(f"support >= {SMALLEST_GROUP} OR level = {len(peers)}").select("peer_group", "answer"))
+    model = stage(
+        choose(seen).where(f"support >= {SMALLEST_GROUP} OR level = {len(peers)}").select("peer_group", "answer")
+    )
 
     asked = units.where(f"stated IS NULL OR {HELD_OUT}")
     for name in levels:
         asked = asked.join(model.toDF(name, f"{name}_answer"), name, "left")
     answers = [f"{name}_answer" for name in levels]
-    return asked.selectExpr("unit_no", "stated", "power_kw", f"coalesce({', '.join(answers)}) AS estimate", f"{answers[-1]} AS overall")
+    return asked.selectExpr(
+        "unit_no", "stated", "power_kw", f"coalesce({', '.join(answers)}) AS estimate", f"{answers[-1]} AS overall"
+    )
 
 
 def _commonest(seen: DataFrame) -> DataFrame:
@@ -64,7 +73,9 @@ def _commonest(seen: DataFrame) -> DataFrame:
 def _median(seen: DataFrame) -> DataFrame:
     group = "PARTITION BY level, peer_group"
     return (
-        seen.selectExpr("*", f"sum(units) OVER ({group} ORDER BY target) AS reached", f"sum(units) OVER ({group}) AS support")
+        seen.selectExpr(
+            "*", f"sum(units) OVER ({group} ORDER BY target) AS reached", f"sum(units) OVER ({group}) AS support"
+        )
         .where("2 * reached >= support")
         .groupBy("level", "peer_group", "support")
         .agg(F.expr("min(target) AS answer"))
@@ -97,7 +108,9 @@ def predict_modules(solar: DataFrame) -> DataFrame:
     target = "IF(module_count > 0, try_cast(round(200 * ln(try_divide(module_count, power_kw))) AS int), NULL)"
     units = _with_power(solar.where("gross_kw > 0")).selectExpr("*", "module_count AS stated", f"{target} AS target")
     modules = f"least(greatest(1D, nanvl(power_kw * exp(estimate / 200), 1D)), {2**31 - 1}D)"
-    return _peer_estimates(units, peers, _median).selectExpr("unit_no", "stated AS stated_modules", f"{modules} AS predicted_modules")
+    return _peer_estimates(units, peers, _median).selectExpr(
+        "unit_no", "stated AS stated_modules", f"{modules} AS predicted_modules"
+    )
 
 
 def module_error(predictions: DataFrame) -> DataFrame:

@@ -27,13 +27,16 @@ def unit_links(units: DataFrame, locations: DataFrame) -> DataFrame:
     known_locations = locations.selectExpr("location_no", "true AS location_known")
     claims = [
         salted_join(listed, known_units, ["unit_no"], "left").selectExpr("*", "true AS listed"),
-        salted_join(units.where("location_no IS NOT NULL"), known_locations, ["location_no"], "left").selectExpr("*", "true AS named"),
+        salted_join(
+            units.where("location_no IS NOT NULL"), known_locations, ["location_no"], "left"
+        ).selectExpr("*", "true AS named"),
     ]
+    link = "CASE WHEN count(named) = 0 THEN 'listed_only' WHEN count(listed) = 0 THEN 'named_only' ELSE 'both' END"
     return (
         union_all(claims)
         .groupBy("location_no", "unit_no")
         .agg(
-            F.expr("CASE WHEN count(named) = 0 THEN 'listed_only' WHEN count(listed) = 0 THEN 'named_only' ELSE 'both' END AS link"),
+            F.expr(f"{link} AS link"),
             F.expr("count(coalesce(named, unit_known)) > 0 AS unit_known"),
             F.expr("count(coalesce(listed, location_known)) > 0 AS location_known"),
         )
@@ -48,7 +51,9 @@ def electrical_sites(locations: DataFrame) -> DataFrame:
     edges = salted_join(uses, points.where("users > 1"), ["point_no"]).selectExpr("location_no AS a", "owner AS b")
     owned = points.groupBy(F.expr("owner AS location_no")).agg(F.expr("count(*) AS points"))
     totals = {"site_no": "min(location_no)", "site_locations": "count(*)", "site_points": "coalesce(sum(points), 0)"}
-    return linked_groups(locations.select("location_no").join(owned, "location_no", "left"), "location_no", edges, totals)
+    return linked_groups(
+        locations.select("location_no").join(owned, "location_no", "left"), "location_no", edges, totals
+    )
 
 
 def latest_operators(changes: DataFrame, actors: DataFrame) -> DataFrame:
@@ -126,7 +131,9 @@ def power_by_voltage(units: DataFrame, locations: DataFrame, points: DataFrame,
     level = ["grid_no", "voltage_level"]
     reached = materialize(salted_join(_listed(locations, "point_nos", "point_no"), points, ["point_no"]))
     feeding = (
-        union_all([units.selectExpr("location_no", "net_kw", "true AS is_unit"), reached.select("location_no", "point_no")])
+        union_all(
+            [units.selectExpr("location_no", "net_kw", "true AS is_unit"), reached.select("location_no", "point_no")]
+        )
         .groupBy("location_no")
         .agg(F.expr("count(is_unit) AS units"), F.try_divide(total("net_kw"), F.count("point_no")).alias("share_kw"))
         .where("units > 0")

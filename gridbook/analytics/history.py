@@ -72,7 +72,8 @@ def staleness(rows: DataFrame) -> DataFrame:
     facts, outcomes = _facts(rows), ["changed", "filled", "cleared", "unchanged"]
     state = f"struct({', '.join(map(quoted, facts))})"
     pattern = ", ".join(
-        f"CASE WHEN first.{c} <=> last.{c} THEN 3Y WHEN last.{c} IS NULL THEN 2Y WHEN first.{c} IS NULL THEN 1Y ELSE 0Y END"
+        f"CASE WHEN first.{c} <=> last.{c} THEN 3Y WHEN last.{c} IS NULL THEN 2Y "
+        f"WHEN first.{c} IS NULL THEN 1Y ELSE 0Y END"
         for c in map(quoted, facts)
     )
     # Units fall into few patterns of outcomes, which are counted before they are unfolded into columns.
@@ -82,7 +83,9 @@ def staleness(rows: DataFrame) -> DataFrame:
         .agg(F.expr(f"min_by({state}, row_id) AS first"), F.expr(f"max_by({state}, row_id) AS last"))
         .groupBy(F.expr(f"array({pattern}) AS pattern"))
         .count()
-        .selectExpr(f"explode(map_from_arrays({constant(facts, 'array<string>')}, pattern)) AS (column_name, outcome)", "count")
+        .selectExpr(
+            f"explode(map_from_arrays({constant(facts, 'array<string>')}, pattern)) AS (column_name, outcome)", "count"
+        )
     )
     every_column = small_frame(rows.sparkSession, zip(facts), "column_name string")
     totals = (F.expr(f"sum(IF(outcome = {code}, count, 0)) AS {name}") for code, name in enumerate(outcomes))

@@ -22,7 +22,9 @@ def common_columns(records: Records) -> DataFrame:
     def merged(name: str) -> str:
         sources: Mapping[int, str] = {table_no: columns[name] for table_no, columns in layout.column_of.items()}
         agreed = len({layout.column_types[column] for column in sources.values()}) == 1
-        values = ((f"table_no = {no}", column if agreed else f"CAST({column} AS string)") for no, column in sources.items())
+        values = (
+            (f"table_no = {no}", column if agreed else f"CAST({column} AS string)") for no, column in sources.items()
+        )
         return f"{case(values)} AS {quoted(name)}"
 
     shared = [name for name in first.field_names if all(name in other.field_names for other in others)]
@@ -54,6 +56,10 @@ def reconcile_subsidies(plants: DataFrame, solar: DataFrame) -> DataFrame:
     return (
         salted_join(listed, solar.select("unit_no", "gross_kw"), ["unit_no"], "left")
         .groupBy("subsidy_no", "installed_kw")
-        .agg(F.expr("count(unit_no) AS listed_units"), F.expr("count(gross_kw) AS found_units"), total("gross_kw").alias("unit_kw"))
+        .agg(
+            F.expr("count(unit_no) AS listed_units"),
+            F.expr("count(gross_kw) AS found_units"),
+            total("gross_kw").alias("unit_kw"),
+        )
         .selectExpr("*", f"{verdict} AS verdict")
     )

@@ -46,11 +46,15 @@ def cluster_mixes(mixes: DataFrame, clusters: int = 5, seed: int = 1) -> DataFra
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
     """Each cluster's number of municipalities and its mean mix."""
-    return clustered.groupBy("cluster_no").agg(F.expr("count(*) AS municipalities"), *(F.avg(s).alias(s) for s in SHARES))
+    return clustered.groupBy("cluster_no").agg(
+        F.expr("count(*) AS municipalities"), *(F.avg(s).alias(s) for s in SHARES)
+    )
 
 
 def _assigned(mixes: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
-    squares = (" + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(SHARES, centre)) for centre in centres)
+    squares = (
+        " + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(SHARES, centre)) for centre in centres
+    )
     return mixes.selectExpr("*", f"CAST(array({', '.join(squares)}) AS array<double>) AS distances").selectExpr(
         *mixes.columns,
         "CAST(array_position(distances, array_min(distances)) - 1 AS int) AS cluster_no",

@@ -28,7 +28,7 @@ def implausible_units(units: DataFrame, rules: Mapping[str, str] = PLAUSIBILITY_
 
 
 def gap_flags(checked: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """For each table and text column in ``checked``, how its values agree with its not-available flag ``<column>_nv``."""
+    """For each table and text column in ``checked``, how it agrees with its not-available flag ``<column>_nv``."""
 
     def counts(column: str) -> str:
         present, flagged = f"(trim({column}) != '') IS TRUE", f"CAST({column}_nv AS boolean) IS TRUE"
@@ -49,7 +49,9 @@ def delays_by_year(units: DataFrame) -> DataFrame:
     """Days from commissioning to registration, per year. The exact quantiles are read off a histogram of days."""
     year = "PARTITION BY commissioned_year"
     return (
-        units.selectExpr("year(commissioned_on) AS commissioned_year", "datediff(registered_on, commissioned_on) AS days")
+        units.selectExpr(
+            "year(commissioned_on) AS commissioned_year", "datediff(registered_on, commissioned_on) AS days"
+        )
         .where("days IS NOT NULL")
         .groupBy("commissioned_year", "days")
         .count()
@@ -67,7 +69,11 @@ def delays_by_year(units: DataFrame) -> DataFrame:
 
 def twice_registered(units: DataFrame) -> DataFrame:
     """Units that equal another in operator, postcode, start and power, each with the one registered first."""
-    plants = materialize(units.select("unit_no", "registered_on", *SAME_PLANT).where(" AND ".join(f"{c} IS NOT NULL" for c in SAME_PLANT)))
+    plants = materialize(
+        units.select("unit_no", "registered_on", *SAME_PLANT).where(
+            " AND ".join(f"{c} IS NOT NULL" for c in SAME_PLANT)
+        )
+    )
     groups = (
         plants.groupBy(*SAME_PLANT)
         .agg(

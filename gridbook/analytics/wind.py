@@ -34,10 +34,14 @@ def parks(turbines: DataFrame, radius_m: float = 500) -> DataFrame:
     """Each placed turbine with its park: all turbines that steps of at most the radius lead to."""
     points = _points(turbines, "gross_kw")
     totals = {"park_no": "min(unit_no)", "park_units": "count(*)", "park_kw": "coalesce(sum(gross_kw), 0)"}
-    return linked_groups(points.selectExpr("id AS unit_no", "gross_kw"), "unit_no", proximity_edges(points, radius_m), totals)
+    return linked_groups(
+        points.selectExpr("id AS unit_no", "gross_kw"), "unit_no", proximity_edges(points, radius_m), totals
+    )
 
 
-def replacements(turbines: DataFrame, radius_m: float = 1000, days_before: int = 365, days_after: int = 730) -> DataFrame:
+def replacements(
+    turbines: DataFrame, radius_m: float = 1000, days_before: int = 365, days_after: int = 730
+) -> DataFrame:
     """Pairs of a retired turbine and a stronger one nearby that started around the time of the shutdown."""
 
     def period(day: str, shift: int) -> str:
@@ -73,7 +77,9 @@ def canonical_models(turbines: DataFrame, catalog: DataFrame) -> DataFrame:
 
     votes = spellings.where("maker IS NOT NULL").groupBy("series", "maker").agg(F.expr("sum(units) AS units"))
     votes = materialize(votes.where("series IS NOT NULL"))
-    usual = votes.groupBy("series").agg(F.expr("IF(2 * max(units) > sum(units), max_by(maker, units), NULL) AS usual_maker"))
+    usual = votes.groupBy("series").agg(
+        F.expr("IF(2 * max(units) > sum(units), max_by(maker, units), NULL) AS usual_maker")
+    )
     slips = (
         close_pairs(votes.selectExpr("struct(units, series) AS id", "maker AS block", "series AS text"))
         .where(f"edits = 1 AND length(other_id.series) > 2 AND other_id.units >= {SLIP_RATIO} * id.units")
@@ -85,7 +91,12 @@ def canonical_models(turbines: DataFrame, catalog: DataFrame) -> DataFrame:
         WHEN inferred THEN 'maker_inferred' ELSE 'normalised' END"""
     return (
         salted_join(spellings, usual, ["series"], "left")
-        .withColumns({"inferred": F.expr("maker IS NULL AND usual_maker IS NOT NULL"), "maker": F.coalesce("maker", "usual_maker")})
+        .withColumns(
+            {
+                "inferred": F.expr("maker IS NULL AND usual_maker IS NOT NULL"),
+                "maker": F.coalesce("maker", "usual_maker"),
+            }
+        )
         .join(corrections, ["maker", "series"], "left")
         .join(makers, "maker", "left")
         .selectExpr(
@@ -102,7 +113,7 @@ def canonical_models(turbines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _read_names(turbines: DataFrame, makers: DataFrame) -> DataFrame:
-    """Each distinct spelling with its ``series``, ``size`` and ``rated_kw``, and its ``maker`` if the catalog has it."""
+    """Each distinct spelling with its ``series``, ``size`` and ``rated_kw``, and its ``maker`` if known."""
     parts = r"r'(\p{L}+)?[^\p{L}\d]*0*(\d+)(?:[^\p{L}\d.,]+(\d+(?:[.,]\d+)?))?'"
     rating = f"try_cast(replace(regexp_extract(name, {parts}, 3), ',', '.') AS double)"
     return (

@@ -154,7 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     for loading in (load, loose, watch):
         loading.add_argument("--database", required=True, help="the folder of the database")
         loading.add_argument("--name", help="the name of the database in Spark's catalog")
-        loading.add_argument("--flags", choices=[r.value for r in FlagReading], default="meaning", help="how to read flags")
+        loading.add_argument(
+            "--flags", choices=[r.value for r in FlagReading], default="meaning", help="how to read flags"
+        )
         loading.add_argument("--indented", action="store_true", help="permit white space between elements")
     load.add_argument("archives", nargs="+", help="ZIP files, or folders of them")
     load.add_argument("--census", help="a Parquet file with the census")

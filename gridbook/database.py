@@ -239,7 +239,9 @@ class Database:
 
     def _register(self, name: str) -> None:
         options = {"recursiveFileLookup": "true"}
-        self.spark.sql(self.definition(name).create_statement(self.identifier(name), "parquet", self._data(name), options))
+        self.spark.sql(
+            self.definition(name).create_statement(self.identifier(name), "parquet", self._data(name), options)
+        )
 
     def _write(self, name: str, rows: DataFrame, folder: SharedPath) -> None:
         columns = self.definition(name).columns

@@ -26,4 +26,5 @@ def distance(a: str, b: str) -> str:
         return f"pow(sin(radians(CAST({b}.{angle} AS double) - CAST({a}.{angle} AS double)) / 2), 2)"
 
     narrowing = f"cos(radians(CAST({a}.latitude AS double))) * cos(radians(CAST({b}.latitude AS double)))"
-    return f"2 * {EARTH_RADIUS_M} * asin(sqrt(least(1, {haversine('latitude')} + {narrowing} * {haversine('longitude')})))"
+    combined = f"{haversine('latitude')} + {narrowing} * {haversine('longitude')}"
+    return f"2 * {EARTH_RADIUS_M} * asin(sqrt(least(1, {combined})))"

@@ -67,12 +67,21 @@ def derive_specs(documents: DataFrame, specs: SpecList, database: Database) -> D
         findings.where("outcome = 'saved'")
         .select("release_id", "root_tag", "latest.row_tag", "latest.fields")
         .join(_declared(findings, specs), "root_tag")
-        .selectExpr("release_id", "spec_no", "root_tag", "row_tag", "key_field", f"transform(fields, f -> {field}) AS field_list")
+        .selectExpr(
+            "release_id",
+            "spec_no",
+            "root_tag",
+            "row_tag",
+            "key_field",
+            f"transform(fields, f -> {field}) AS field_list",
+        )
     )
     tables = {
         DERIVED_SPECS: saved,
         LIST_DRIFT: _drift(findings),
-        RELEASES: outcomes.select("release_id", "schema_files", "broken_files", "outcome", "specs_saved", "fields_saved"),
+        RELEASES: outcomes.select(
+            "release_id", "schema_files", "broken_files", "outcome", "specs_saved", "fields_saved"
+        ),
     }
     concurrently(database.spark, lambda name: database.save(name, tables[name]), tables)
     return database.read(RELEASES)
@@ -112,7 +121,8 @@ def _root_findings(documents: DataFrame, specs: SpecList) -> DataFrame:
         "release_id", "bundle_name", F.explode(F.lit([spec.root_tag for spec in specs])).alias("root_tag")
     )
     finding = """CASE
-        WHEN declared IS NULL THEN 'add' WHEN schema_files = 0 THEN 'remove' WHEN lacks_key THEN 'key_not_a_field' END"""
+        WHEN declared IS NULL THEN 'add' WHEN schema_files = 0 THEN 'remove'
+        WHEN lacks_key THEN 'key_not_a_field' END"""
     roots = materialize(
         union_all([schemas, expected])
         .join(keys, "root_tag", "left")
@@ -133,7 +143,9 @@ def _root_findings(documents: DataFrame, specs: SpecList) -> DataFrame:
 
 
 def _drift(findings: DataFrame) -> DataFrame:
-    return findings.where("outcome = 'drift' AND finding IS NOT NULL").select("release_id", "root_tag", "finding", "key_field")
+    return findings.where("outcome = 'drift' AND finding IS NOT NULL").select(
+        "release_id", "root_tag", "finding", "key_field"
+    )
 
 
 def unlisted_codes(documents: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -148,7 +160,9 @@ def unlisted_codes(documents: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
     def codes(name: str, rows: DataFrame) -> DataFrame:
         columns = [f.name for f in rows.schema if isinstance(f.dataType, (ByteType, ShortType, IntegerType))]
         pairs = ", ".join(f"{literal(column)}, CAST({quoted(column)} AS bigint)" for column in columns)
-        return rows.selectExpr(f"{literal(name)} AS table_name", f"stack({len(columns)}, {pairs}) AS (field_name, code)")
+        return rows.selectExpr(
+            f"{literal(name)} AS table_name", f"stack({len(columns)}, {pairs}) AS (field_name, code)"
+        )
 
     return (
         union_all(codes(*table) for table in tables.items())

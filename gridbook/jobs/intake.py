@@ -27,7 +27,9 @@ def table_coverage(files: DataFrame, specs: SpecList, strict: bool = False) -> D
         routed(files, specs, "file_name")
         .groupBy("export_date")
         .agg(F.expr(f"array({counts}) AS counts"))
-        .selectExpr("export_date", "array_min(counts) > 0 AS export_complete", "posexplode(counts) AS (table_no, files)")
+        .selectExpr(
+            "export_date", "array_min(counts) > 0 AS export_complete", "posexplode(counts) AS (table_no, files)"
+        )
         .select("export_date", table_name(specs), "files", F.expr("files > 0 AS covered"), "export_complete")
     )
     if strict:

@@ -11,7 +11,9 @@ from gridbook.operators.rows import small_frame, union_all
 from gridbook.workspace import concurrently
 
 STATISTICS = "column_statistics"
-COLUMN_SCHEMA = "table_name string, column_name string, column_no int, column_type string, is_key boolean, refers_to string"
+COLUMN_SCHEMA = (
+    "table_name string, column_name string, column_no int, column_type string, is_key boolean, refers_to string"
+)
 
 
 def describe_tables(database: Database) -> DataFrame:

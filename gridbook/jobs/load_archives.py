@@ -117,7 +117,9 @@ def load_in_steps(
             yield database.logs.read(OUTCOMES.name)
 
 
-def register_deliveries(files: DataFrame, database: Database, order: Sequence[str] = ("modified_at", "path")) -> DataFrame:
+def register_deliveries(
+    files: DataFrame, database: Database, order: Sequence[str] = ("modified_at", "path")
+) -> DataFrame:
     """Give archive files their lasting ``archive_id``: new ones are numbered on by ``order``.
 
     A file is known by ``path`` and ``modified_at``, so a fresh download under an old name is a new delivery.

@@ -53,10 +53,18 @@ class _Links:
         entry_type = "struct<link_no: int, target_no: int, value_text: string>"
         by_table = []
         for table_no, spec in self.layout.tables.items():
-            uses = [(no, link.target_no, link.field_name) for no, link in enumerate(self.links) if link.table_no == table_no]
-            uses += [("NULL", self.targets[spec.row_tag, f], f) for f in spec.field_names if (spec.row_tag, f) in self.targets]
+            uses = [
+                (no, link.target_no, link.field_name) for no, link in enumerate(self.links) if link.table_no == table_no
+            ]
+            uses += [
+                ("NULL", self.targets[spec.row_tag, f], f)
+                for f in spec.field_names
+                if (spec.row_tag, f) in self.targets
+            ]
             column_of = self.layout.column_of[table_no]
-            entries = [f"CAST(({link_no}, {target_no}, {column_of[f]}) AS {entry_type})" for link_no, target_no, f in uses]
+            entries = [
+                f"CAST(({link_no}, {target_no}, {column_of[f]}) AS {entry_type})" for link_no, target_no, f in uses
+            ]
             by_table.append((f"table_no = {table_no}", f"array({', '.join(entries)})"))
         values = f"inline({case(by_table, otherwise=f'CAST(array() AS array<{entry_type}>)')})"
         return records.frame.selectExpr(*records.origin, "table_no", values).where("value_text IS NOT NULL")
@@ -77,7 +85,9 @@ def orphan_values(kept: Records) -> DataFrame:
         counted.selectExpr("*", "bool_or(link_no IS NULL) OVER (PARTITION BY target_no, value_text) AS offered")
         .where("NOT offered")
         .select("*", table_name(kept.layout.specs))
-        .selectExpr("table_name", links.attribute("field_name"), "value_text", links.attribute("ref_table"), "row_count")
+        .selectExpr(
+            "table_name", links.attribute("field_name"), "value_text", links.attribute("ref_table"), "row_count"
+        )
     )
 
 

@@ -56,7 +56,9 @@ def store_records(
     return append_records(replace(records, frame=new.drop("identity")), database, scratch, types)
 
 
-def append_records(records: Records, database: Database, scratch: SharedPath, types: StoredTypes = DECLARED_TYPES) -> DataFrame:
+def append_records(
+    records: Records, database: Database, scratch: SharedPath, types: StoredTypes = DECLARED_TYPES
+) -> DataFrame:
     """Append all sound records to their tables, without looking at keys, and return the other rows from ``scratch``.
 
     One Spark job cannot write several schemas, so the records are first sorted out into a folder per table.

@@ -60,7 +60,9 @@ def unexpected_fields(records: Records) -> DataFrame:
     declared = constant([spec.field_names for spec in specs], "array<array<string>>")
     return (
         records.frame.where("field_tags IS NOT NULL")
-        .select("*", table_name(specs), F.expr(f"explode(array_except(field_tags, {declared}[table_no])) AS field_name"))
+        .select(
+            "*", table_name(specs), F.expr(f"explode(array_except(field_tags, {declared}[table_no])) AS field_name")
+        )
         .groupBy(*FIELD)
         .agg(
             F.expr("count(*) AS records"),
@@ -77,7 +79,9 @@ def field_texts(records: Records, wanted: Callable[[FieldSpec], bool]) -> DataFr
     return (
         records.sound()
         .cells(wanted, "{text}", [*records.origin, "field_tags"])
-        .selectExpr(*records.origin, *FIELD, "value AS field_text", f"{pieces} AS pieces", "length(value) AS char_count")
+        .selectExpr(
+            *records.origin, *FIELD, "value AS field_text", f"{pieces} AS pieces", "length(value) AS char_count"
+        )
     )
 
 

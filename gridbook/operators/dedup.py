@@ -27,4 +27,6 @@ def matching_few(known: DataFrame, offered: DataFrame, keys: Sequence[str], few:
     if offered.count() > few:
         return known
     hashed = f"xxhash64({', '.join(keys)}) AS _hash"
-    return known.selectExpr("*", hashed).join(F.broadcast(offered.selectExpr(hashed)), "_hash", "left_semi").drop("_hash")
+    return known.selectExpr("*", hashed).join(
+        F.broadcast(offered.selectExpr(hashed)), "_hash", "left_semi"
+    ).drop("_hash")

@@ -18,7 +18,10 @@ SKETCHES_PER_MERGE = 256
 
 def _as_texts(rows: DataFrame) -> list[str]:
     """SQL for each column as a text that is equal just where the values are. Adding zero turns -0.0 into 0.0."""
-    return [f"CAST({quoted(f.name)}{' + 0' if isinstance(f.dataType, FractionalType) else ''} AS string)" for f in rows.schema]
+    return [
+        f"CAST({quoted(f.name)}{' + 0' if isinstance(f.dataType, FractionalType) else ''} AS string)"
+        for f in rows.schema
+    ]
 
 
 def distinct_row_counts(tables: Tables) -> DataFrame:
@@ -80,7 +83,9 @@ def exact_value_counts(tables: Tables) -> DataFrame:
 
     def cells(name: str, rows: DataFrame) -> DataFrame:
         pairs = ", ".join(f"{literal(column)}, {text}" for column, text in zip(rows.columns, _as_texts(rows)))
-        return rows.selectExpr(f"{literal(name)} AS table_name", f"stack({len(rows.columns)}, {pairs}) AS (column_name, value)")
+        return rows.selectExpr(
+            f"{literal(name)} AS table_name", f"stack({len(rows.columns)}, {pairs}) AS (column_name, value)"
+        )
 
     spark = next(iter(tables.values())).sparkSession
     declared = ((name, column, 0) for name, rows in tables.items() for column in rows.columns)
@@ -124,14 +129,14 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float, error
     partitions are merged in two levels, so that no task receives all of them.
     """
     tracked, reported = int(8 / error), int(1 / (share - error)) + 1
-    measures = [
-        F.expr(f"struct({literal(c)} AS column_name, count({c}) AS filled, approx_top_k_accumulate({c}, {tracked}) AS sketch)")
+    parts = ", ".join(
+        f"({literal(c)} AS column_name, count({c}) AS filled, approx_top_k_accumulate({c}, {tracked}) AS sketch)"
         for c in columns
-    ]
+    )
     return (
         rows.selectExpr(*columns, f"spark_partition_id() div {SKETCHES_PER_MERGE} AS _merge")
         .groupBy("_merge")
-        .agg(F.array(*measures).alias("parts"))
+        .agg(F.expr(f"array({parts}) AS parts"))
         .selectExpr("inline(parts)")
         .groupBy("column_name")
         .agg(F.expr("sum(filled) AS filled_rows"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))

@@ -15,7 +15,7 @@ from gridbook.operators.components import connected_components
 from gridbook.operators.dedup import first_per_key
 from gridbook.operators.rows import union_all
 from gridbook.operators.skew import pairing_join, salted_join
-from gridbook.workspace import materialize, stage
+from gridbook.workspace import stage
 
 AXES = ("x", "y", "z")
 CELL = [f"cell_{axis}" for axis in AXES]
@@ -37,7 +37,7 @@ def _crowded_cells(points: DataFrame, side: float, crowd: int) -> DataFrame:
 
 
 def near_pairs(probes: DataFrame, targets: DataFrame, radius: float, equal: Sequence[str] = ()) -> DataFrame:
-    """Each ``probe`` and ``target`` row at most ``radius`` metres apart and ``equal`` in some columns, with ``distance_m``.
+    """The ``probe`` and ``target`` rows within ``radius`` metres and ``equal`` in some columns, with ``distance_m``.
 
     Cells are twice the radius wide, so a probe needs to visit at most two along each axis.
     """

@@ -49,7 +49,8 @@ WITH lives AS (
         date_trunc('month', commissioned_on)::DATE AS started, date_trunc('month', decommissioned_on)::DATE AS ended
     FROM {UNITS_SQL} WHERE gross_kw > 0 AND commissioned_on <= coalesce(decommissioned_on, commissioned_on)),
 months AS (
-    SELECT technology, unnest(generate_series(min(started), max(coalesce(ended, started)), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT technology,
+        unnest(generate_series(min(started), max(coalesce(ended, started)), INTERVAL 1 MONTH))::DATE AS month_start
     FROM lives GROUP BY technology)
 SELECT technology, month_start, count(*) FILTER (started = month_start) AS added_units,
     coalesce(sum(kw) FILTER (started = month_start), 0) AS added_kw,
@@ -85,7 +86,8 @@ SELECT state_code, row_number() OVER (PARTITION BY state_code ORDER BY watts DES
     operator_no, company_name, units, watts, watts / sum(watts) OVER (PARTITION BY state_code) AS share
 FROM (
     SELECT state_code, operator_no, count(*) AS units, sum(round(gross_kw::DOUBLE * 1000)::BIGINT)::BIGINT AS watts
-    FROM {UNITS_SQL} WHERE state_code IS NOT NULL AND operator_no IS NOT NULL AND gross_kw::DOUBLE >= 0.001 GROUP BY ALL)
+    FROM {UNITS_SQL} WHERE state_code IS NOT NULL AND operator_no IS NOT NULL AND gross_kw::DOUBLE >= 0.001
+    GROUP BY ALL)
 LEFT JOIN market_actors ON actor_no = operator_no QUALIFY rank_no <= 10
 """
 
@@ -117,13 +119,17 @@ def decoded_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The solar units with catalog labels in place of their codes."""
     catalog = read_table(spark, data_dir, "catalog_values")
     solar = kept_solar(spark, data_dir).select("unit_no", "land_types", *LABEL_COLUMNS)
-    labelled = codes.with_labels(codes.with_list_labels(solar, catalog, "land_types", "land_labels"), catalog, LABEL_COLUMNS)
+    labelled = codes.with_labels(
+        codes.with_list_labels(solar, catalog, "land_types", "land_labels"), catalog, LABEL_COLUMNS
+    )
     return labelled.select("unit_no", *LABEL_COLUMNS.values(), "land_labels")
 
 
+_LABELS_SQL = [f"(SELECT label FROM catalog_values WHERE code = {c}) AS {name}" for c, name in LABEL_COLUMNS.items()]
 DECODED_UNITS_SQL = f"""
-SELECT unit_no, {", ".join(f"(SELECT label FROM catalog_values WHERE code = {c}) AS {name}" for c, name in LABEL_COLUMNS.items())},
-    (SELECT string_agg(label, ', ' ORDER BY code) FROM catalog_values WHERE list_contains(entries, code::VARCHAR)) AS land_labels
+SELECT unit_no, {", ".join(_LABELS_SQL)},
+    (SELECT string_agg(label, ', ' ORDER BY code) FROM catalog_values
+        WHERE list_contains(entries, code::VARCHAR)) AS land_labels
 FROM (SELECT *, [trim(e, ' ') FOR e IN string_split(land_types, ',')] AS entries FROM {KEPT_SOLAR_SQL})
 """
 
@@ -131,7 +137,9 @@ FROM (SELECT *, [trim(e, ' ') FOR e IN string_split(land_types, ',')] AS entries
 def code_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solar units and power per coded value, with its label and category."""
     categories = export_records(spark, data_dir, ["CatalogCategory"]).kept().table("CatalogCategory")
-    return codes.usage(kept_solar(spark, data_dir), read_table(spark, data_dir, "catalog_values"), categories, CODED_COLUMNS)
+    return codes.usage(
+        kept_solar(spark, data_dir), read_table(spark, data_dir, "catalog_values"), categories, CODED_COLUMNS
+    )
 
 
 def solar_storage_pairing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ CENSUS_ROWS_SQL = """(
     FROM named)"""
 VALID_CENSUS_SQL = f"""(
     SELECT ags, municipality, population FROM {CENSUS_ROWS_SQL}
-    QUALIFY count(ags) OVER (PARTITION BY ags) = 1 AND municipality IS NOT NULL AND population BETWEEN 0 AND 4294967295)"""
+    QUALIFY count(ags) OVER (PARTITION BY ags) = 1 AND municipality IS NOT NULL AND population BETWEEN 0
+        AND 4294967295)"""
 
 
 def census_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,8 @@ CENSUS_CHECKED_LOAD_SQL = f"""
 SELECT line_no, rule, ags FROM (
     SELECT line_no, ags, unnest([
         CASE WHEN ags IS NULL THEN 'null_key' END, CASE WHEN lines > 1 THEN 'repeated_key' END,
-        CASE WHEN municipality IS NULL THEN 'null_municipality' END, CASE WHEN population IS NULL THEN 'null_population' END,
+        CASE WHEN municipality IS NULL THEN 'null_municipality' END,
+        CASE WHEN population IS NULL THEN 'null_population' END,
         CASE WHEN population < 0 OR population > 4294967295 THEN 'out_of_range' END]) AS rule
     FROM (SELECT *, count(ags) OVER (PARTITION BY ags) AS lines FROM {CENSUS_ROWS_SQL}))
 WHERE rule IS NOT NULL
@@ -68,8 +70,12 @@ WHERE rule IS NOT NULL
 def census_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
     """The valid municipalities with the lowest keys."""
     first = valid_census(census_rows(read_table(spark, data_dir, "census_lines"))).orderBy("ags").limit(rows)
-    numbered = first.selectExpr("posexplode(array_sort(collect_list(struct(ags, municipality, population)))) AS (place, entry)")
+    numbered = first.selectExpr(
+        "posexplode(array_sort(collect_list(struct(ags, municipality, population)))) AS (place, entry)"
+    )
     return numbered.selectExpr("place + 1 AS row_no", "entry.*")
 
 
-CENSUS_PREVIEW_SQL = f"SELECT row_number() OVER (ORDER BY ags)::INT AS row_no, * FROM {VALID_CENSUS_SQL} ORDER BY ags LIMIT 20"
+CENSUS_PREVIEW_SQL = f"""
+SELECT row_number() OVER (ORDER BY ags)::INT AS row_no, * FROM {VALID_CENSUS_SQL} ORDER BY ags LIMIT 20
+"""

@@ -7,7 +7,8 @@ from gridbook.operators.rows import union_all
 from gridbook.plans.inputs import export_records
 from gridbook.sources.tables import UNITS_SQL, all_units, read_table
 
-LATEST_CHANGE_FIRST_SQL = "changed_at DESC NULLS LAST, registered_at DESC NULLS LAST, new_grid_operator_no DESC NULLS LAST"
+LATEST_CHANGE_FIRST_SQL = """
+    changed_at DESC NULLS LAST, registered_at DESC NULLS LAST, new_grid_operator_no DESC NULLS LAST"""
 
 
 def location_unit_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,8 @@ LOCATION_UNIT_LINKS_SQL = f"""
 WITH units AS {UNITS_SQL},
 listed AS (
     SELECT DISTINCT *, true AS is_listed
-    FROM (SELECT location_no, trim(unnest(string_split(unit_nos, ',')), ' ') AS unit_no FROM grid_locations) WHERE unit_no != ''),
+    FROM (SELECT location_no, trim(unnest(string_split(unit_nos, ',')), ' ') AS unit_no FROM grid_locations)
+    WHERE unit_no != ''),
 named AS (SELECT DISTINCT location_no, unit_no, true AS is_named FROM units WHERE location_no IS NOT NULL)
 SELECT location_no, unit_no,
     CASE WHEN is_listed AND is_named THEN 'both' WHEN is_listed THEN 'listed_only' ELSE 'named_only' END AS link,
@@ -36,18 +38,23 @@ def connected_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONNECTED_LOCATIONS_SQL = """
 WITH RECURSIVE uses AS (
-    FROM (SELECT location_no, trim(unnest(string_split(point_nos, ',')), ' ') AS point_no FROM grid_locations) WHERE point_no != ''),
+    FROM (SELECT location_no, trim(unnest(string_split(point_nos, ',')), ' ') AS point_no FROM grid_locations)
+    WHERE point_no != ''),
 reach(location_no, other_no) AS (
     SELECT location_no, location_no FROM grid_locations
-    UNION SELECT r.location_no, b.location_no FROM reach r JOIN uses a ON a.location_no = other_no JOIN uses b USING (point_no))
-SELECT r.location_no, min(other_no) AS site_no, count(DISTINCT other_no) AS site_locations, count(DISTINCT point_no) AS site_points
+    UNION SELECT r.location_no, b.location_no
+    FROM reach r JOIN uses a ON a.location_no = other_no JOIN uses b USING (point_no))
+SELECT r.location_no, min(other_no) AS site_no, count(DISTINCT other_no) AS site_locations,
+    count(DISTINCT point_no) AS site_points
 FROM reach r LEFT JOIN uses ON uses.location_no = other_no GROUP BY ALL
 """
 
 
 def latest_grid_operator(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid operator to which each unit was last assigned."""
-    return grid.latest_operators(read_table(spark, data_dir, "grid_changes"), read_table(spark, data_dir, "market_actors"))
+    return grid.latest_operators(
+        read_table(spark, data_dir, "grid_changes"), read_table(spark, data_dir, "market_actors")
+    )
 
 
 LATEST_GRID_OPERATOR_SQL = f"""
@@ -67,10 +74,12 @@ def grid_operator_year_end(spark: SparkSession, data_dir: str) -> DataFrame:
 GRID_OPERATOR_YEAR_END_SQL = f"""
 WITH in_force AS (
     FROM (
-        SELECT *, unnest(generate_series(year(changed_at), (SELECT max(year(changed_at)) FROM grid_changes)))::INT AS report_year
+        SELECT *, unnest(generate_series(year(changed_at),
+            (SELECT max(year(changed_at)) FROM grid_changes)))::INT AS report_year
         FROM grid_changes)
     QUALIFY row_number() OVER (PARTITION BY unit_no, report_year ORDER BY {LATEST_CHANGE_FIRST_SQL}) = 1)
-SELECT report_year, new_grid_operator_no AS grid_operator_no, count(*) AS units, coalesce(sum(gross_kw::DOUBLE), 0) AS gross_kw
+SELECT report_year, new_grid_operator_no AS grid_operator_no, count(*) AS units,
+    coalesce(sum(gross_kw::DOUBLE), 0) AS gross_kw
 FROM {UNITS_SQL} JOIN in_force USING (unit_no)
 WHERE new_grid_operator_no IS NOT NULL AND year(commissioned_on) <= report_year
     AND (decommissioned_on IS NULL OR year(decommissioned_on) > report_year)

@@ -24,11 +24,14 @@ def first_row_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the earliest loaded row of each unit as a table. Returns it with the number of rows ignored."""
     rows = read_table(spark, data_dir, "solar_units")
     winners = keep_first_rows(rows, Database.fresh(spark), "solar_units", "unit_no", "row_id")
-    return winners.select("unit_no", "row_id", "export_date", "updated_at", "operator_no", "gross_kw", "unit_name", "ignored_rows")
+    return winners.select(
+        "unit_no", "row_id", "export_date", "updated_at", "operator_no", "gross_kw", "unit_name", "ignored_rows"
+    )
 
 
 FIRST_ROW_WINS_SQL = """
-SELECT unit_no, row_id, export_date, updated_at, operator_no, gross_kw, unit_name, count(*) OVER unit - 1 AS ignored_rows
+SELECT unit_no, row_id, export_date, updated_at, operator_no, gross_kw, unit_name,
+    count(*) OVER unit - 1 AS ignored_rows
 FROM solar_units WHERE unit_no IS NOT NULL WINDOW unit AS (PARTITION BY unit_no) QUALIFY row_id = min(row_id) OVER unit
 """
 
@@ -38,7 +41,9 @@ def upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, database = read_table(spark, data_dir, "solar_units"), Database.fresh(spark)
     database.create(TableDefinition.of_frame("solar_units", rows, "unit_no"))
     for export_date in rows.selectExpr("array_sort(collect_set(export_date))").first()[0]:
-        upsert(rows.where(rows.export_date == export_date), database, "solar_units", "unit_no", ["updated_at", "row_id"])
+        upsert(
+            rows.where(rows.export_date == export_date), database, "solar_units", "unit_no", ["updated_at", "row_id"]
+        )
     return database.read("solar_units").select(
         "unit_no", "row_id", "updated_at", "operator_no", "operating_status", "decommissioned_on", "gross_kw"
     )
@@ -69,7 +74,8 @@ changes AS (
     FROM pairs JOIN cells a ON a.row_id = old_id JOIN cells b ON b.row_id = new_id AND b.column_name = a.column_name
     WHERE a.cell IS DISTINCT FROM b.cell GROUP BY new_id)
 SELECT export_date, unit_no,
-    CASE WHEN old_id IS NULL THEN 'added' WHEN new_id IS NULL THEN 'removed' ELSE 'changed' END AS difference, changed_columns
+    CASE WHEN old_id IS NULL THEN 'added' WHEN new_id IS NULL THEN 'removed' ELSE 'changed' END AS difference,
+    changed_columns
 FROM pairs LEFT JOIN changes USING (new_id) WHERE old_id IS NULL OR new_id IS NULL OR changed_columns IS NOT NULL
 """
 
@@ -83,7 +89,8 @@ def unit_history(spark: SparkSession, data_dir: str) -> DataFrame:
 UNIT_HISTORY_SQL = f"""
 WITH {_EXPORTS_SQL},
 runs AS (
-    SELECT *, day_no - row_number() OVER (PARTITION BY unit_no, operator_no, operating_status, gross_kw ORDER BY day_no) AS run
+    SELECT *, day_no - row_number() OVER (PARTITION BY unit_no, operator_no, operating_status,
+        gross_kw ORDER BY day_no) AS run
     FROM exports JOIN days USING (export_date))
 SELECT unit_no, row_number() OVER (PARTITION BY unit_no ORDER BY min(day_no))::INT AS version_no,
     operator_no, operating_status, gross_kw, min(export_date) AS valid_from, last(next_date ORDER BY day_no) AS valid_to
@@ -124,7 +131,8 @@ def apply_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPLY_DELETIONS_SQL = f"""
-SELECT technology, unit_no, operator_no, operating_status, gross_kw FROM {UNITS_SQL} ANTI JOIN deleted_units USING (unit_no)
+SELECT technology, unit_no, operator_no, operating_status, gross_kw FROM {UNITS_SQL}
+ANTI JOIN deleted_units USING (unit_no)
 """
 
 

@@ -11,7 +11,8 @@ from gridbook.sources.tables import declared_specs, read_table
 from gridbook.workspace import materialize
 
 ROUTED_FILES_SQL = """(
-    SELECT f.*, spec_no, row_tag AS table_name FROM export_files f LEFT JOIN table_specs ON starts_with(file_name, root_tag)
+    SELECT f.*, spec_no, row_tag AS table_name FROM export_files f
+    LEFT JOIN table_specs ON starts_with(file_name, root_tag)
     QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY spec_no) = 1)"""
 
 
@@ -31,7 +32,9 @@ def archive_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     listing = materialize(list_members(read_table(spark, data_dir, "export_archives"), specs))
     unreadable = listing.where("unreadable IS NOT NULL").selectExpr("archive_id", "unreadable AS detail")
     Database.fresh(spark).save("unreadable_archives", unreadable, "archive_id")
-    return listing.where("member_no > 0").select("archive_id", "member_no", "member_name", "member_bytes", table_name(specs))
+    return listing.where("member_no > 0").select(
+        "archive_id", "member_no", "member_name", "member_bytes", table_name(specs)
+    )
 
 
 def file_routing(spark: SparkSession, data_dir: str) -> DataFrame:

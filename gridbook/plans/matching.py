@@ -24,7 +24,8 @@ def nearest_turbine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NEAREST_TURBINE_SQL = f"""
 WITH {_TURBINES_SQL},
-tied AS (FROM distances WHERE distance_m <= 5000 QUALIFY distance_m <= min(distance_m) OVER (PARTITION BY unit_no) + 1e-6)
+tied AS (FROM distances WHERE distance_m <= 5000
+    QUALIFY distance_m <= min(distance_m) OVER (PARTITION BY unit_no) + 1e-6)
 SELECT unit_no, other_no AS nearest_unit_no, distance_m,
     CASE WHEN rotor_diameter_m > 0 THEN distance_m / rotor_diameter_m END AS rotor_spacing
 FROM turbines LEFT JOIN tied USING (unit_no) QUALIFY row_number() OVER (PARTITION BY unit_no ORDER BY other_no) = 1
@@ -62,7 +63,9 @@ WHERE distance_m <= 1000 AND b.gross_kw > a.gross_kw AND gap_days BETWEEN -365 A
 
 def turbine_model_harmonisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a turbine model with its canonical manufacturer and model."""
-    return wind.canonical_models(read_table(spark, data_dir, "wind_units"), read_table(spark, data_dir, "catalog_values"))
+    return wind.canonical_models(
+        read_table(spark, data_dir, "wind_units"), read_table(spark, data_dir, "catalog_values")
+    )
 
 
 def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,12 +81,15 @@ def company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 COMPANY_GROUPS_SQL = f"""
 WITH RECURSIVE holdings AS (
     FROM (
-        SELECT actor_no, unnest([1, 2, 3]) AS kind, translate(replace(unnest([vat_no, email, phone]), ' ', ''), {_UPPER_SQL}) AS held
+        SELECT actor_no, unnest([1, 2, 3]) AS kind,
+            translate(replace(unnest([vat_no, email, phone]), ' ', ''), {_UPPER_SQL}) AS held
         FROM market_actors)
     WHERE held != '' QUALIFY count(*) OVER (PARTITION BY kind, held) <= 25),
 reach(actor_no, member_no) AS (
     SELECT actor_no, actor_no FROM market_actors
-    UNION SELECT r.actor_no, b.actor_no FROM reach r JOIN holdings a ON a.actor_no = member_no JOIN holdings b USING (kind, held))
-SELECT actor_no, min(member_no) AS group_no, count(DISTINCT member_no) AS group_actors, coalesce(sum(gross_kw::DOUBLE), 0) AS group_kw
+    UNION SELECT r.actor_no, b.actor_no
+    FROM reach r JOIN holdings a ON a.actor_no = member_no JOIN holdings b USING (kind, held))
+SELECT actor_no, min(member_no) AS group_no, count(DISTINCT member_no) AS group_actors,
+    coalesce(sum(gross_kw::DOUBLE), 0) AS group_kw
 FROM reach LEFT JOIN {UNITS_SQL} ON operator_no = member_no GROUP BY actor_no HAVING group_actors > 1
 """

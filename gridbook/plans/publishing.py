@@ -34,7 +34,10 @@ def archive_to_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_archives(archive_files(spark, data_dir), specs, database, folder / "csv", folder / "parquet")
     return union_all(
         exact_value_counts(read_export(spark, folder / file_format)).selectExpr(
-            "table_name", "column_name AS field_name", f"'{file_format}' AS file_format", "* EXCEPT (table_name, column_name)"
+            "table_name",
+            "column_name AS field_name",
+            f"'{file_format}' AS file_format",
+            "* EXCEPT (table_name, column_name)",
         )
         for file_format in ("csv", "parquet")
     )
@@ -98,7 +101,9 @@ def export_chosen_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     def written_rows(run_name: str, target: str) -> DataFrame:
         tables = copy.read_all() if target == "database" else read_export(spark, folder / run_name / target)
         rows = union_all(table.select() for table in tables.values())
-        return rows.selectExpr(f"{literal(run_name)} AS run_name", f"{literal(target)} AS target", "count(*) AS row_count")
+        return rows.selectExpr(
+            f"{literal(run_name)} AS run_name", f"{literal(target)} AS target", "count(*) AS row_count"
+        )
 
     log = small_frame(spark, steps, "run_name string, target string, step_no int, table_count int, seconds double")
     counts = union_all(written_rows(run_name, target) for run_name, target, *_ in steps)

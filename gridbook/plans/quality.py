@@ -37,9 +37,12 @@ def not_available_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 NOT_AVAILABLE_FLAGS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name,
-        count(*) FILTER (present AND NOT flagged) AS given, count(*) FILTER (flagged AND NOT present) AS declared_missing,
-        count(*) FILTER (NOT present AND NOT flagged) AS silently_missing, count(*) FILTER (present AND flagged) AS contradictory
-    FROM (SELECT regexp_matches(coalesce({column}, ''), '[^ ]') AS present, coalesce({column}_nv::INT, 0) != 0 AS flagged
+        count(*) FILTER (present AND NOT flagged) AS given,
+        count(*) FILTER (flagged AND NOT present) AS declared_missing,
+        count(*) FILTER (NOT present AND NOT flagged) AS silently_missing,
+        count(*) FILTER (present AND flagged) AS contradictory
+    FROM (SELECT regexp_matches(coalesce({column}, ''), '[^ ]') AS present,
+        coalesce({column}_nv::INT, 0) != 0 AS flagged
         FROM {rows})"""
     for table, rows, column in [
         ("solar_units", KEPT_SOLAR_SQL, "house_no"),
@@ -58,8 +61,10 @@ def registration_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 REGISTRATION_DELAY_SQL = f"""
 SELECT year(commissioned_on)::INT AS commissioned_year, count(*) AS units,
     count(*) FILTER (delay < 0) AS early_units, count(*) FILTER (delay > 30) AS late_units,
-    list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_days, list(delay ORDER BY delay)[(9 * count(*) + 9) // 10] AS p90_days
-FROM (SELECT *, (registered_on - commissioned_on)::INT AS delay FROM {KEPT_SOLAR_SQL}) WHERE delay IS NOT NULL GROUP BY 1
+    list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_days,
+    list(delay ORDER BY delay)[(9 * count(*) + 9) // 10] AS p90_days
+FROM (SELECT *, (registered_on - commissioned_on)::INT AS delay FROM {KEPT_SOLAR_SQL}) WHERE delay IS NOT NULL
+GROUP BY 1
 """
 
 

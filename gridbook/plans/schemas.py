@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridbook.database import Database
-from gridbook.jobs.derive_specs import adoption_effects, derive_specs, field_drift, list_drift, newest_specs, unlisted_codes
+from gridbook.jobs.derive_specs import (
+    adoption_effects,
+    derive_specs,
+    field_drift,
+    list_drift,
+    newest_specs,
+    unlisted_codes,
+)
 from gridbook.jobs.validation import infer_flag_fields
 from gridbook.plans.inputs import export_records
 from gridbook.sources.schemas import chosen_schemas, schema_fields
@@ -12,7 +19,9 @@ from gridbook.sources.tables import declared_specs, read_table
 
 def xsd_to_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the specs of each release that agrees with the declared list. Returns every release's outcome."""
-    return derive_specs(read_table(spark, data_dir, "xsd_files"), declared_specs(spark, data_dir), Database.fresh(spark))
+    return derive_specs(
+        read_table(spark, data_dir, "xsd_files"), declared_specs(spark, data_dir), Database.fresh(spark)
+    )
 
 
 def xsd_field_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +48,9 @@ def spec_adoption_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enumeration_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in the unit tables that no published schema allows, with the rows that hold them."""
-    tables = {"SolarUnit": read_table(spark, data_dir, "solar_units"), "WindUnit": read_table(spark, data_dir, "wind_units")}
+    tables = {
+        "SolarUnit": read_table(spark, data_dir, "solar_units"), "WindUnit": read_table(spark, data_dir, "wind_units")
+    }
     return unlisted_codes(read_table(spark, data_dir, "xsd_files"), tables)
 
 

@@ -17,7 +17,9 @@ DELIVERIES = 3
 
 # A replayed archive is named <microseconds received>_<archive_id>.zip, which preserves its place in the queue.
 _ARCHIVE_NAME = "concat(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', received_at), '_', archive_id, '.zip')"
-_RECEIVED, _ARCHIVE_ID = (f"CAST(regexp_extract(path, '(-?[0-9]+)_(-?[0-9]+)[.]zip$', {group}) AS bigint)" for group in (1, 2))
+_RECEIVED, _ARCHIVE_ID = (
+    f"CAST(regexp_extract(path, '(-?[0-9]+)_(-?[0-9]+)[.]zip$', {group}) AS bigint)" for group in (1, 2)
+)
 
 
 def stream_insert_or_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +36,15 @@ def stream_archive_load(spark: SparkSession, data_dir: str, deliveries: int = 2)
     downloads = in_deliveries(read_table(spark, data_dir, "export_archives"), deliveries, ["received_at", "archive_id"])
     save_archives(downloads, feed.waiting, f"concat('delivery=', delivery, '/', {_ARCHIVE_NAME})")
     arrival = [_RECEIVED, _ARCHIVE_ID]
-    replay(spark, [feed], deliveries, lambda run: load_arriving_archives(str(feed.watched), specs, database, run, arrival))
+    replay(
+        spark, [feed], deliveries, lambda run: load_arriving_archives(str(feed.watched), specs, database, run, arrival)
+    )
     return database.logs.read(OUTCOMES.name).selectExpr(
-        f"{_ARCHIVE_ID} AS archive_id", "archive_id AS arrival_no", "outcome", "rows_added", "records_read - rows_added AS rows_ignored"
+        f"{_ARCHIVE_ID} AS archive_id",
+        "archive_id AS arrival_no",
+        "outcome",
+        "rows_added",
+        "records_read - rows_added AS rows_ignored",
     )
 
 
@@ -44,13 +52,19 @@ def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running figures on the files received per day and table."""
     specs, database = declared_specs(spark, data_dir), Database.fresh(spark)
     feed = Feed.of_rows(read_table(spark, data_dir, "export_files"), DELIVERIES)
-    replay(spark, [feed], DELIVERIES, lambda run: count_daily_files(feed.stream(spark), specs, database, "daily_files", run))
+    replay(
+        spark,
+        [feed],
+        DELIVERIES,
+        lambda run: count_daily_files(feed.stream(spark), specs, database, "daily_files", run),
+    )
     return database.read("daily_files")
 
 
 STREAM_DAILY_INGEST_SQL = f"""
 SELECT received_at::DATE AS received_on, table_name, count(*) AS files, sum(strlen(xml_text))::BIGINT AS xml_bytes,
-    count(*) FILTER (received_at::DATE - export_date >= 2) AS late_files, max(received_at::DATE - export_date)::INT AS max_delay_days
+    count(*) FILTER (received_at::DATE - export_date >= 2) AS late_files,
+    max(received_at::DATE - export_date)::INT AS max_delay_days
 FROM {ROUTED_FILES_SQL} GROUP BY ALL
 """
 
@@ -58,7 +72,9 @@ FROM {ROUTED_FILES_SQL} GROUP BY ALL
 def stream_changes_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of grid operator changes with each change stored once."""
     database, feed = Database.fresh(spark), Feed.of_rows(read_table(spark, data_dir, "grid_changes"), DELIVERIES)
-    replay(spark, [feed], DELIVERIES, lambda run: feeds.store_distinct(feed.stream(spark), database, "grid_changes", run))
+    replay(
+        spark, [feed], DELIVERIES, lambda run: feeds.store_distinct(feed.stream(spark), database, "grid_changes", run)
+    )
     return database.read("grid_changes")
 
 
@@ -82,8 +98,12 @@ GROUP BY ALL
 
 def stream_municipality_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running solar power per municipality, kept current while new versions of units replace old ones."""
-    columns = ["row_id", "unit_no", "updated_at", "municipality_key", "commissioned_on", "decommissioned_on", "gross_kw"]
-    database, feed = Database.fresh(spark), Feed.of_rows(read_table(spark, data_dir, "solar_units").select(columns), DELIVERIES)
+    columns = [
+        "row_id", "unit_no", "updated_at", "municipality_key", "commissioned_on", "decommissioned_on", "gross_kw"
+    ]
+    database, feed = Database.fresh(spark), Feed.of_rows(
+        read_table(spark, data_dir, "solar_units").select(columns), DELIVERIES
+    )
     replay(spark, [feed], DELIVERIES, lambda run: feeds.MUNICIPALITY_POWER.start(feed.stream(spark), database, run))
     return feeds.power_per_municipality(database)
 
@@ -99,7 +119,9 @@ WHERE commissioned_on IS NOT NULL AND decommissioned_on IS NULL GROUP BY ALL
 def stream_deleted_but_exported(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each solar row that was exported after the unit's deletion notice."""
     database = Database.fresh(spark)
-    rows = Feed.of_rows(read_table(spark, data_dir, "solar_units").select("row_id", "unit_no", "export_date"), DELIVERIES)
+    rows = Feed.of_rows(
+        read_table(spark, data_dir, "solar_units").select("row_id", "unit_no", "export_date"), DELIVERIES
+    )
     notices = Feed.of_rows(read_table(spark, data_dir, "deleted_units"), DELIVERIES)
     streams = rows.stream(spark), notices.stream(spark)
     replay(spark, [rows, notices], DELIVERIES, lambda run: feeds.alert_on_deleted(*streams, database, "alerts", run))

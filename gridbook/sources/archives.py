@@ -36,7 +36,9 @@ def find_archives(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
         entries = [files.get_file_info(path)]
         if not entries[0].is_file:
             below = files.get_file_info(FileSelector(path, recursive=True))
-            entries = [e for e in below if e.is_file and e.extension == "zip" and not HIDDEN.search(e.path[len(path) :])]
+            entries = [
+                e for e in below if e.is_file and e.extension == "zip" and not HIDDEN.search(e.path[len(path) :])
+            ]
         for entry in entries:
             # Hadoop knows milliseconds only, and a file must look the same to a stream.
             modified_at = entry.mtime_ns // 1_000_000 * 1000

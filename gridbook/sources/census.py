@@ -24,14 +24,16 @@ def read_census_csv(spark: SparkSession, path: str) -> DataFrame:
 def census_rows(lines: DataFrame) -> DataFrame:
     """The same, followed by ``line_no``, for a file held as ``line_no`` and ``line_text``. Nothing is validated."""
     first = lines.orderBy("line_no").first()
-    header = next(csv.reader([first.line_text.lstrip("﻿")], delimiter=";")) if first else list(SOURCE_COLUMNS)
+    header = next(csv.reader([first.line_text.lstrip("\ufeff")], delimiter=";")) if first else list(SOURCE_COLUMNS)
     missing = [name for name in SOURCE_COLUMNS if name not in header]
     if missing:
         raise GridbookError(f"the census header lacks {', '.join(missing)}")
 
     schema = ", ".join(f"column_{place} string" for place in range(len(header)))
     data = lines.where(f"line_no > {first.line_no}") if first else lines
-    fields = data.select("line_no", F.from_csv("line_text", schema, CSV_OPTIONS).alias("csv")).select("line_no", "csv.*")
+    fields = data.select(
+        "line_no", F.from_csv("line_text", schema, CSV_OPTIONS).alias("csv")
+    ).select("line_no", "csv.*")
     return _census_columns(fields, [f"column_{header.index(name)}" for name in SOURCE_COLUMNS], extra=["line_no"])
 
 

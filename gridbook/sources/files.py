@@ -46,7 +46,9 @@ def scan_files(
             return [faulty_document_row(name_fault, NAME_FAULTS[name_fault])]
         return document_rows(lambda: io.BytesIO(content), shapes[table_no], encoding)
 
-    documents = routed(files.selectExpr(*dict.fromkeys(["file_id", "file_name", "xml_text", *carry])), specs, "file_name")
+    documents = routed(
+        files.selectExpr(*dict.fromkeys(["file_id", "file_name", "xml_text", *carry])), specs, "file_name"
+    )
     if tables is not None:
         documents = documents.where(in_tables(layout.tables))
     rows = expand_rows(

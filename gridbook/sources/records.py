@@ -76,7 +76,10 @@ class RecordLayout:
             if spec.key:
                 tables_by_column[self.column_of[table_no][spec.key]].append(table_no)
         return case(
-            ((in_tables(nos), f"CAST({self.stored(column, types)} AS string)") for column, nos in tables_by_column.items()),
+            (
+                (in_tables(nos), f"CAST({self.stored(column, types)} AS string)")
+                for column, nos in tables_by_column.items()
+            ),
             otherwise=literal(None),
         )
 
@@ -200,7 +203,9 @@ class Records:
         names = layout.field_lookup(columns, lambda field: field.name if wanted(field) else None)
         xsd_types = layout.field_lookup(columns, lambda field: field.xsd_type)
         return (
-            self.frame.selectExpr(*extra, "table_no", f"posexplode(array({', '.join(values) or nothing})) AS (place, value)")
+            self.frame.selectExpr(
+                *extra, "table_no", f"posexplode(array({', '.join(values) or nothing})) AS (place, value)"
+            )
             .selectExpr("*", f"get({names}, place) AS field_name", f"get({xsd_types}, place) AS xsd_type")
             .where("value IS NOT NULL AND field_name IS NOT NULL")
             .select(*extra, table_name(layout.specs), "field_name", "xsd_type", "value")

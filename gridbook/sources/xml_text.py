@@ -28,7 +28,7 @@ ROW_SCHEMA = "record_no bigint, records bigint, text_fault string, text_detail s
 
 XML_WHITESPACE = " \t\r\n"
 # Text that a parser would pass on unchanged.
-PLAIN_TEXT = r"[^<>&\x00-\x08\x0b-\x1f￾￿]+"
+PLAIN_TEXT = r"[^<>&\x00-\x08\x0b-\x1f\ufffe\uffff]+"
 MARK = f"plain-{uuid.uuid4().hex}"
 READ_BYTES = 1 << 18
 HELD_RECORDS = 200_000
@@ -62,7 +62,9 @@ class DocumentShape:
         return bool(text and text.strip(self.padding))
 
 
-def document_rows(open_stream: Opener, shape: DocumentShape, encoding: str | None = None, lift: bool = True) -> Iterator[tuple]:
+def document_rows(
+    open_stream: Opener, shape: DocumentShape, encoding: str | None = None, lift: bool = True
+) -> Iterator[tuple]:
     """Rows of ``ROW_SCHEMA``: one with ``record_no`` 0 for the document, then one per record unless it is faulty.
 
     A fault may show in the last byte, so records are held back until then. To bound memory, those
@@ -74,7 +76,9 @@ def document_rows(open_stream: Opener, shape: DocumentShape, encoding: str | Non
             held = list(islice(rows, HELD_RECORDS))
             records = len(held) + sum(1 for _ in rows)
     except (DocumentFault, _NeedsFullParse) as fault:
-        yield from document_rows(open_stream, shape, encoding, lift=False) if lift else [faulty_document_row(*fault.args)]
+        yield from document_rows(
+            open_stream, shape, encoding, lift=False
+        ) if lift else [faulty_document_row(*fault.args)]
         return
 
     yield 0, records, None, None, None, None
@@ -138,7 +142,9 @@ def _require_unicode(version: str, encoding: str | None, standalone: int) -> Non
         raise _NeedsFullParse
 
 
-def _without_plain_records(chunks: Iterator[bytes], shape: DocumentShape, lifted: dict[str, list[str]]) -> Iterator[bytes]:
+def _without_plain_records(
+    chunks: Iterator[bytes], shape: DocumentShape, lifted: dict[str, list[str]]
+) -> Iterator[bytes]:
     """The chunks with a mark for each run of plain records, whose texts go to ``lifted`` under its number."""
     decoder, marks = None, count()
     for data in chunks:

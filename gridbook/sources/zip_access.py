@@ -24,7 +24,9 @@ DIRECTORY_SCHEMA = "member_no int, member_name string, member_bytes bigint, byte
 FETCH_BYTES = 1 << 20
 
 # What damaged, encrypted or exotic ZIP data raises.
-DAMAGE = (BadZipFile, EOFError, OSError, OverflowError, RuntimeError, ValueError, lzma.LZMAError, struct.error, zlib.error)
+DAMAGE = (
+    BadZipFile, EOFError, OSError, OverflowError, RuntimeError, ValueError, lzma.LZMAError, struct.error, zlib.error
+)
 
 
 class StorageFailure(Exception):
@@ -91,7 +93,9 @@ class _StoredFile(io.RawIOBase):
 
 def open_archive(source: str | bytes) -> ZipFile:
     """Open a ZIP file given by its path or by its content."""
-    return ZipFile(io.BufferedReader(_StoredFile(source), FETCH_BYTES) if isinstance(source, str) else io.BytesIO(source))
+    return ZipFile(
+        io.BufferedReader(_StoredFile(source), FETCH_BYTES) if isinstance(source, str) else io.BytesIO(source)
+    )
 
 
 def directory_rows(source: str | bytes) -> Iterator[tuple]:

@@ -110,7 +110,9 @@ class SpecList(Sequence[TableSpec]):
             TableSpec(
                 row.root_tag,
                 row.row_tag,
-                tuple(FieldSpec(f.field_name, f.xsd_type or "string", f.ref_table, f.ref_field) for f in row.field_list),
+                tuple(
+                    FieldSpec(f.field_name, f.xsd_type or "string", f.ref_table, f.ref_field) for f in row.field_list
+                ),
                 row.key_field,
             )
             for row in rows

@@ -53,7 +53,9 @@ class CurrentTotals:
         return (
             journal.selectExpr("stack(2, current, 1L, displaced, -1L) AS (facts, units)")
             .where("facts.counted")
-            .selectExpr(*(f"facts.{g}" for g in self.groups), "units", *(f"units * facts.{s} AS {s}" for s in self.sums))
+            .selectExpr(
+                *(f"facts.{g}" for g in self.groups), "units", *(f"units * facts.{s} AS {s}" for s in self.sums)
+            )
         )
 
     def _applier(self, database: Database) -> Callable[[DataFrame, int], None]:

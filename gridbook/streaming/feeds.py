@@ -64,7 +64,9 @@ def alert_on_deleted(
     )
     alerts = (
         exported.join(deleted, ["unit_no", "salt"])
-        .selectExpr("row_id", "unit_no", "export_date", "deleted_at", "datediff(export_date, to_date(deleted_at)) AS days_since")
+        .selectExpr(
+            "row_id", "unit_no", "export_date", "deleted_at", "datediff(export_date, to_date(deleted_at)) AS days_since"
+        )
         .where("days_since > 0")
     )
     return append_to_table(alerts, database, name, run)

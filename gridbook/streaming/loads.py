@@ -28,7 +28,9 @@ def load_arriving_files(
     """Insert-or-ignore a stream of export files. The record that was received first wins its key."""
 
     def load_batch(batch: DataFrame, _: int) -> None:
-        load_files(batch, specs, database, file_order=["received_at", "file_id"], once=True, analyze=False, options=options)
+        load_files(
+            batch, specs, database, file_order=["received_at", "file_id"], once=True, analyze=False, options=options
+        )
 
     create_tables(database, specs)
     return run.start(database.spark, files.writeStream.foreachBatch(load_batch))
@@ -55,11 +57,15 @@ def load_arriving_archives(
         # Spark's file source passes over empty files, but they are failed downloads and belong in the log.
         empty = find_archives(spark, folder).where("archive_bytes = 0").select(*batch.columns)
         files = batch.unionByName(empty).selectExpr("*", f"struct({', '.join(arrival)}) AS arrival")
-        load_archives(register_deliveries(files, database, ["arrival"]), specs, database, analyze=False, options=options)
+        load_archives(
+            register_deliveries(files, database, ["arrival"]), specs, database, analyze=False, options=options
+        )
 
     create_tables(database, specs)
     database.logs.create_all([DELIVERIES, OUTCOMES])
-    return run.start(spark, listing.selectExpr("path", "modificationTime AS modified_at").writeStream.foreachBatch(load_batch))
+    return run.start(
+        spark, listing.selectExpr("path", "modificationTime AS modified_at").writeStream.foreachBatch(load_batch)
+    )
 
 
 def count_daily_files(files: DataFrame, specs: SpecList, database: Database, name: str, run: Run) -> StreamingQuery:

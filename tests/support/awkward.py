@@ -11,7 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.support.documents import zipped
+from tests.support.documents import schema_document, zipped
 
 TYPED_TABLES = ("solar_units", "wind_units", "market_actors", "grid_locations", "deleted_units", "grid_changes")
 TABLES = (*TYPED_TABLES, "catalog_values", "census_lines", "export_files", "export_archives", "xsd_files", "pages")
@@ -38,7 +38,9 @@ POOLS = {
     "longitude": [8.0, 8.0, 8.003, 8.006, 7.997, 8.05, 180.0, -180.0, 179.998, -0.1, 200.0],
     "latitude": [50.0, 50.0, 50.0, 50.004, 49.996, 90.0, -33.1, 91.0],
     "gross_kw": [0.0, -4.0, 0.0625, 0.0005, 2.0, 2.0, 2.0, 14.99, 15.0, 100.0, 8.0e6],
-    "company_name": ["Müller GmbH", "MUELLER G.m.b.H.", "müller gmbh", "MÜLLER GMBH", "Miller AG", ". .", "𝟚a", "b", "ab"],
+    "company_name": [
+        "Müller GmbH", "MUELLER G.m.b.H.", "müller gmbh", "MÜLLER GMBH", "Miller AG", ". .", "𝟚a", "b", "ab"
+    ],
     "email": ["agent@example.org"] * 30 + ["AGENT@example.org ", " ", *(f"m{n}@example.org" for n in range(40))],
     "phone": ["", *(f"0 {n}" for n in range(150))],
     "vat_no": [" ", *(f"0{n}" for n in range(150))],
@@ -52,13 +54,17 @@ POOLS = {
 }
 
 # Field texts that fit their type, and texts that do not.
-WHOLE = (["1", "01", "+1", " 2\n", "0", "-0", "3", "127"], ["1.0", "1e1", " ", "+", "1 2", "５", "9" * 45, "-2147483649"])
+WHOLE = (
+    ["1", "01", "+1", " 2\n", "0", "-0", "3", "127"], ["1.0", "1e1", " ", "+", "1 2", "５", "9" * 45, "-2147483649"]
+)
 REAL = (["1.5", " -2e1 ", ".5", "3.", "+4E-1", "100", "-0", "0"], ["1,5", "1f", "1d", "0x1p3", "e", ".", "1e", " "])
 TEXTS = {
     **dict.fromkeys(["byte", "short", "int"], WHOLE),
     **dict.fromkeys(["float", "double", "decimal"], REAL),
     "nonNegativeInteger": (["0", "-0", str(2**64 - 1), "0" * 50 + "7", " +8 "], ["-1", str(2**64), "1.0", "1e3"]),
-    "date": (["2020-02-29", "0001-01-01", "9999-12-31"], ["2021-02-29", "2020", "2020-1-1", "0000-01-01", "2020-01-01\n"]),
+    "date": (
+        ["2020-02-29", "0001-01-01", "9999-12-31"], ["2021-02-29", "2020", "2020-1-1", "0000-01-01", "2020-01-01\n"]
+    ),
     "dateTime": (
         ["2021-03-28T02:30:00", "2020-01-01T00:00:00.9999999", "1500-01-01T10:00:00.5", "2020-01-01T00:00:00.0000001"],
         ["2020-01-01T25:00:00", "2020-01-01T10:00:60", "2020-02-30T00:00:00", "2020-01-01T00:00:00."],
@@ -66,7 +72,9 @@ TEXTS = {
     "boolean": (["0", "1", "false", "true", "False", " 0"], ["?"]),
     "string": (["0", "1", "2", "3", "1,2", " 1", "&#49;", "<![CDATA[</x>&]]>&amp;lt;", "a<!-- b -->&#13;\n𝟚"], [" "]),
 }
-FIELD_DAMAGE = ["{0}{0}", "{0} ", "{0}<extra/><Extra>1</Extra>", "<{1}>a<b/></{1}>", "<{1}/>{0}", "<{1}><![CDATA[]]></{1}>"]
+FIELD_DAMAGE = [
+    "{0}{0}", "{0} ", "{0}<extra/><Extra>1</Extra>", "<{1}>a<b/></{1}>", "<{1}/>{0}", "<{1}><![CDATA[]]></{1}>"
+]
 FILE_DAMAGE = ["", "{0}<more/>", "{0}&", "<Other> </Other>", "<{1}>\n</{1}>", "<{1}><x/> </{1}>", "<{1}> <x></{1}>"]
 CENSUS_LINES = [
     'value;"1_variable_attribute_label";time;1_variable_attribute_code',
@@ -120,14 +128,18 @@ class _Maker:
         root = spec["root_tag"]
         records = "".join(self.record(spec, damage) for _ in range(self.random.choice([0, 2, 5])))
         text = f"<{root} xmlns='urn:example'>{records}</{root}>\n"
-        names = [f"{root}.XML", f"old/{root}.xml", f"{root.lower()}.xml", ""] if self.chance(damage / 2) else [f"{root}_1.xml"]
-        return self.random.choice(names), self.random.choice(FILE_DAMAGE).format(text, root) if self.chance(damage) else text
+        names = [
+            f"{root}.XML", f"old/{root}.xml", f"{root.lower()}.xml", ""
+        ] if self.chance(damage / 2) else [f"{root}_1.xml"]
+        return self.random.choice(names), self.random.choice(
+            FILE_DAMAGE
+        ).format(text, root) if self.chance(damage) else text
 
     def files(self) -> list[dict]:
         files = []
         for file_id, spec in zip(self.random.sample(range(-9, 2**40), 75), self.specs * 5):
             name, text = self.document(spec, damage=0.12)
-            text = self.random.choice(["", "﻿", "<?xml version='1.0' encoding='UTF-16'?>"]) + text
+            text = self.random.choice(["", "\ufeff", "<?xml version='1.0' encoding='UTF-16'?>"]) + text
             dates = {"export_date": self.random.choice(EXPORT_DATES), "received_at": self.random.choice(MOMENTS)}
             files.append({"file_id": file_id, "file_name": name, "xml_text": text, **dates})
         return files
@@ -136,7 +148,10 @@ class _Maker:
         specs = self.specs[skipped:] + self.random.sample(self.specs[skipped:], 3)
         documents = [self.document(spec, damage) for spec in self.random.sample(specs, len(specs))]
         encodings = ["utf-8", "utf-8-sig", "utf-16", "utf-16-le", "utf-16-be"]
-        return zipped([*((name, text.encode(self.random.choice(encodings))) for name, text in documents), *extra], zipfile.ZIP_STORED)
+        return zipped(
+            [*((name, text.encode(self.random.choice(encodings))) for name, text in documents), *extra],
+            zipfile.ZIP_STORED,
+        )
 
     def archives(self) -> list[dict]:
         sound = self.archive()
@@ -146,7 +161,12 @@ class _Maker:
         contents.append(self.archive(extra=[("WindUnits.xml", "<?xml version='1.0' encoding='none'?><WindUnits/>")]))
         contents += [self.archive(damage=0.015) for _ in range(5)]
         return [
-            {"archive_id": archive_id, "archive_name": "../same.zip", "received_at": self.random.choice(MOMENTS), "zip_bytes": content}
+            {
+                "archive_id": archive_id,
+                "archive_name": "../same.zip",
+                "received_at": self.random.choice(MOMENTS),
+                "zip_bytes": content,
+            }
             for archive_id, content in zip(self.random.sample(range(-9, 200), len(contents)), contents)
         ]
 
@@ -161,13 +181,17 @@ class _Maker:
             name, kind = field["field_name"], field["xsd_type"] or "string"
             plain = f"<xs:element type='xs:{kind}' name='{name}'/>"
             forms = [restricted(name, kind, *values) for values in (["1", "0", "1"], ["1", "02"], [])]
-            forms += [f"<!-- {plain} -->{plain}", f"{plain}<xs:element name='new' type='int'/>{restricted(name, 'date')}"]
-            broken = [f"<xs:element name='{name}'/>", "<xs:element type='xs:int'/>", plain.replace(f"xs:{kind}", "xs:long"), "<"]
+            forms += [
+                f"<!-- {plain} -->{plain}", f"{plain}<xs:element name='new' type='int'/>{restricted(name, 'date')}"
+            ]
+            broken = [
+                f"<xs:element name='{name}'/>",
+                "<xs:element type='xs:int'/>",
+                plain.replace(f"xs:{kind}", "xs:long"),
+                "<",
+            ]
             fields.append(self.random.choice(broken if self.chance(damage) else forms if self.chance(0.1) else [plain]))
-        group = self.random.choice(["sequence", "choice"])
-        row = f"<xs:element name='{spec['row_tag']}'><xs:complexType><xs:{group}>{''.join(fields)}</xs:{group}></xs:complexType></xs:element>"
-        top = f"<xs:element name='{spec['root_tag']}'><xs:complexType><xs:sequence>{row}</xs:sequence></xs:complexType></xs:element>"
-        return f"<xs:schema xmlns:xs='http://www.w3.org/2001/XMLSchema'>{top}</xs:schema>"
+        return schema_document(spec["root_tag"], spec["row_tag"], fields, self.random.choice(["sequence", "choice"]))
 
     def documentation(self) -> list[dict]:
         first, *others = self.specs
@@ -180,8 +204,14 @@ class _Maker:
             (4, "XSD.zip", self.specs, 0),
             (5, "xsd.zip", [*self.specs, first | {"field_list": []}], 0),
         ]
-        files = [(release, bundle, "any.xsd", self.schema(spec, damage)) for release, bundle, specs, damage in bundles for spec in specs]
-        files += [(1, "b_xsd.zip", "draft.XSD", ""), (6, "xsd.zip", "readme.txt", ""), (7, "xsd.zip", "bare.xsd", "<a/>")]
+        files = [
+            (release, bundle, "any.xsd", self.schema(spec, damage))
+            for release, bundle, specs, damage in bundles
+            for spec in specs
+        ]
+        files += [
+            (1, "b_xsd.zip", "draft.XSD", ""), (6, "xsd.zip", "readme.txt", ""), (7, "xsd.zip", "bare.xsd", "<a/>")
+        ]
         return [dict(zip(self.schemas["xsd_files"].names, (xsd_id, *file))) for xsd_id, file in enumerate(files)]
 
     def tables(self) -> dict[str, list[dict]]:
@@ -190,7 +220,9 @@ class _Maker:
         return {
             "solar_units": self.solar_rows(),
             "wind_units": [self.row("wind_units", unit_no=no) for no in self.random.sample(UNITS, 80)],
-            "deleted_units": [self.row("deleted_units", unit_no=no) for no in ["U0", *self.random.sample(UNITS[1:], 20)]],
+            "deleted_units": [
+                self.row("deleted_units", unit_no=no) for no in ["U0", *self.random.sample(UNITS[1:], 20)]
+            ],
             "market_actors": [self.row("market_actors", actor_no=no) for no in ACTORS],
             "grid_locations": [self.row("grid_locations", location_no=no) for no in LOCATIONS],
             "grid_changes": self.random.choices([self.row("grid_changes") for _ in range(150)], k=200) + [{}, {}],

@@ -21,7 +21,16 @@ SPECS = SpecList([OWNERS, PLANTS, MOVES])
 
 def document(spec: TableSpec, *records: dict) -> str:
     bodies = ("".join(f"<{name}>{text}</{name}>" for name, text in record.items()) for record in records)
-    return f"<{spec.root_tag}>{''.join(f'<{spec.row_tag}>{body}</{spec.row_tag}>' for body in bodies)}</{spec.root_tag}>"
+    rows = "".join(f"<{spec.row_tag}>{body}</{spec.row_tag}>" for body in bodies)
+    return f"<{spec.root_tag}>{rows}</{spec.root_tag}>"
+
+
+def schema_document(root_tag: str, row_tag: str, fields: Iterable[str], group: str = "sequence") -> str:
+    content = "".join(fields)
+    for name, kind in ((row_tag, group), (root_tag, "sequence")):
+        holder = f"<xs:complexType><xs:{kind}>{content}</xs:{kind}></xs:complexType>"
+        content = f"<xs:element name='{name}'>{holder}</xs:element>"
+    return f"<xs:schema xmlns:xs='http://www.w3.org/2001/XMLSchema'>{content}</xs:schema>"
 
 
 def files_frame(spark, files: Iterable[tuple[str, str]], first_id: int = 1):

@@ -4,15 +4,12 @@ from gridbook.cli import main
 from gridbook.jobs.export import read_export
 from gridbook.specs import read_specs
 from tests.support.compare import assert_rows
-from tests.support.documents import SPECS, full_export, zipped
+from tests.support.documents import SPECS, full_export, schema_document, zipped
 
 
 def schema_of(spec) -> str:
-    def holding(name: str, content: str) -> str:
-        return f"<xs:element name='{name}'><xs:complexType><xs:sequence>{content}</xs:sequence></xs:complexType></xs:element>"
-
-    fields = "".join(f"<xs:element name='{field.name}' type='xs:{field.xsd_type}'/>" for field in spec.fields)
-    return f"<xs:schema xmlns:xs='http://www.w3.org/2001/XMLSchema'>{holding(spec.root_tag, holding(spec.row_tag, fields))}</xs:schema>"
+    fields = (f"<xs:element name='{field.name}' type='xs:{field.xsd_type}'/>" for field in spec.fields)
+    return schema_document(spec.root_tag, spec.row_tag, fields)
 
 
 def run(*arguments) -> int:
@@ -23,13 +20,17 @@ def test_from_documentation_and_download_to_csv(spark, tmp_path, capsys):
     declared, derived, docs = tmp_path / "declared", tmp_path / "derived", tmp_path / "docs.zip"
     SPECS.to_frame(spark).write.parquet(str(declared))
     for specs, status in ((SPECS[:2], 1), (SPECS, 0)):
-        docs.write_bytes(zipped([("a/xsd.zip", zipped((f"{s.root_tag}.xsd", schema_of(s).encode("utf-16")) for s in specs))]))
+        docs.write_bytes(
+            zipped([("a/xsd.zip", zipped((f"{s.root_tag}.xsd", schema_of(s).encode("utf-16")) for s in specs))])
+        )
         assert run("derive-specs", docs, "--specs", declared, "--output", derived) == status
     assert "root_tag=Moves, finding=remove" in capsys.readouterr().err
     assert list(read_specs(spark, str(derived))) == list(SPECS)
 
     census, database = tmp_path / "census", tmp_path / "registry"
-    (tmp_path / "flat.csv").write_text("﻿value;1_variable_attribute_code;1_variable_attribute_label\n5;010010000001;Au\n")
+    (tmp_path / "flat.csv").write_text(
+        "\ufeffvalue;1_variable_attribute_code;1_variable_attribute_label\n5;010010000001;Au\n"
+    )
     (tmp_path / "export.zip").write_bytes(zipped(full_export("owner", "ab")))
     assert run("census", tmp_path / "flat.csv", "--output", census) == 0
     assert run("load", tmp_path / "export.zip", "--specs", derived, "--database", database, "--census", census) == 0

@@ -18,7 +18,9 @@ from gridbook.workspace import new_folder, scratch_folder, stage
 from tests.support.compare import assert_rows
 
 NUMBERS = TableDefinition("Numbers", {"id": "bigint"}, "id")
-TEXTS = [None, "", "NULL", " a ", "a\rb", "a\r\nb", "\n", "a\\", '\\"', '"', '""', ",", "\0", "#a", "﻿a", "007", "屋𝟚"]
+TEXTS = [
+    None, "", "NULL", " a ", "a\rb", "a\r\nb", "\n", "a\\", '\\"', '"', '""', ",", "\0", "#a", "\ufeffa", "007", "屋𝟚"
+]
 
 
 def failing_rows(spark):
@@ -91,7 +93,9 @@ def test_exports_read_back_without_loss(spark, database, tmp_path):
     for tables in (read_export(spark, tmp_path / "csv"), read_export(spark, tmp_path / "parquet"), copy.read_all()):
         assert tables["Odd"].dtypes == rows.dtypes and tables["Numbers"].count() == 0
         assert_rows(tables["Odd"], rows.collect())
-    foreign = duckdb.read_csv(str(tmp_path / "csv/Odd/*.csv"), allow_quoted_nulls=False, lineterminator="\\n", quotechar='"', escapechar='"')
+    foreign = duckdb.read_csv(
+        str(tmp_path / "csv/Odd/*.csv"), allow_quoted_nulls=False, lineterminator="\\n", quotechar='"', escapechar='"'
+    )
     assert_rows(foreign.select("text").fetchall(), zip([*TEXTS, None, None]))
 
 
@@ -116,7 +120,9 @@ def test_exports_never_overwrite(spark, database, tmp_path):
 
 
 def test_the_census_loads_whole_or_not_at_all(spark, database, tmp_path):
-    lines = ["1_variable_attribute_code;1_variable_attribute_label;value", '010010000001;"Au; Ost";12', "010010000002;B;-"]
+    lines = [
+        "1_variable_attribute_code;1_variable_attribute_label;value", '010010000001;"Au; Ost";12', "010010000002;B;-"
+    ]
     (tmp_path / "census.csv").write_text("\n".join(lines))
     write_census(read_census_csv(spark, str(tmp_path / "census.csv")).toDF("a", "b", "c"), tmp_path / "census")
     assert pq.read_metadata(next((tmp_path / "census").glob("*.parquet"))).row_group(0).column(0).compression == "ZSTD"
@@ -132,7 +138,9 @@ def test_upserts_commute_and_repeat(spark, database):
     exports = [[("a", 2, 1), ("b", None, 2), (None, 9, 3)], [("a", 1, 4), ("b", 0, 5), ("b", 0, 6)]]
     for name, order in (("forward", [0, 1, 1]), ("backward", [1, 0])):
         for place in order:
-            upsert(small_frame(spark, exports[place], "key string, at int, id int"), database, name, "key", ["at", "id"])
+            upsert(
+                small_frame(spark, exports[place], "key string, at int, id int"), database, name, "key", ["at", "id"]
+            )
         assert_rows(database.read(name), [("a", 2, 1), ("b", 0, 6)])
 
 

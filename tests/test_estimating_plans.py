@@ -95,7 +95,9 @@ def test_municipality_profiles(spark, registry):
 
 def test_unit_anomaly_scores_rank_every_unit(spark, registry):
     found = sorted(models.unit_anomaly_scores(spark, registry.path).collect(), key=lambda row: row.rank_no)
-    units = [("solar", u.unit_no) for u in registry.kept_solar] + [("wind", u.unit_no) for u in registry.rows("wind_units")]
+    units = [("solar", u.unit_no) for u in registry.kept_solar] + [
+        ("wind", u.unit_no) for u in registry.rows("wind_units")
+    ]
     assert_rows([(row.technology, row.unit_no) for row in found], units)
     assert [row.rank_no for row in found] == list(range(1, len(units) + 1))
     scores = [row.anomaly_score for row in found]
@@ -105,4 +107,6 @@ def test_unit_anomaly_scores_rank_every_unit(spark, registry):
 def test_turbine_model_harmonisation_covers_every_spelling(spark, registry):
     spellings = Counter((u.manufacturer, u.model_name) for u in registry.rows("wind_units") if u.model_name is not None)
     found = matching.turbine_model_harmonisation(spark, registry.path)
-    assert_rows(found.select("manufacturer", "model_name", "units"), [(*spelling, n) for spelling, n in spellings.items()])
+    assert_rows(
+        found.select("manufacturer", "model_name", "units"), [(*spelling, n) for spelling, n in spellings.items()]
+    )

@@ -69,7 +69,9 @@ def test_archive_to_folders(spark, registry):
         records = [record for record in stored if record.table == spec.row_tag]
         for name in spec.types:
             values = [record[name] for record in records if record[name] is not None]
-            expected += [(spec.row_tag, name, kind, len(records), len(values), len(set(values))) for kind in ("csv", "parquet")]
+            expected += [
+                (spec.row_tag, name, kind, len(records), len(values), len(set(values))) for kind in ("csv", "parquet")
+            ]
     assert_rows(publishing.archive_to_folders(spark, registry.path), expected)
 
 
@@ -77,7 +79,9 @@ def test_files_to_database(spark, registry):
     expected = []
     for table in (spec.row_tag for spec in registry.specs):
         files = [file for file in registry.files if file.table == table]
-        records, sound, kept = sum(len(file.records) for file in files), len(registry.sound(table)), registry.kept(table)
+        records, sound, kept = sum(
+            len(file.records) for file in files
+        ), len(registry.sound(table)), registry.kept(table)
         rejected, filled = sum(bool(file.fault) for file in files), sum(len(record.texts) for record in kept)
         expected.append((table, len(files), rejected, records, records - sound, sound - len(kept), len(kept), filled))
     assert_rows(loading.files_to_database(spark, registry.path), expected)
@@ -88,7 +92,9 @@ def test_ingest_report(spark, registry):
     for file in registry.files:
         records, faulty = len(file.records), sum(bool(record.fault) for record in file.records)
         counts = records, faulty, records - faulty - stored[file], stored[file]
-        expected.append((file.source.file_id, file.table, len(file.source.xml_text.encode()), bool(file.fault), *counts))
+        expected.append(
+            (file.source.file_id, file.table, len(file.source.xml_text.encode()), bool(file.fault), *counts)
+        )
     assert_rows(intake.ingest_report(spark, registry.path), expected)
 
 
@@ -127,7 +133,9 @@ def database_columns(registry):
         content = registry.sql(f"SELECT * FROM {source}")
         rows = content.fetchall()
         for place, (name, kind) in enumerate(zip(content.columns, content.types)):
-            kind = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "int"}.get(str(kind), str(kind).lower())
+            kind = {
+                "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "int"
+            }.get(str(kind), str(kind).lower())
             yield table, name, place + 1, kind, [row[place] for row in rows]
 
 

@@ -23,9 +23,13 @@ def test_held_out_labels_and_row_order_change_no_prediction(spark, sample_dir, p
 
 
 def test_the_reports_measure_held_out_units(spark):
-    sectors = small_frame(spark, [(1, 1, 2), (2, 2, 2), (None, 1, 2)], "stated_sector int, predicted_sector int, commonest_sector int")
+    sectors = small_frame(
+        spark, [(1, 1, 2), (2, 2, 2), (None, 1, 2)], "stated_sector int, predicted_sector int, commonest_sector int"
+    )
     assert_rows(estimation.sector_accuracy(sectors), [(2, 1.0, 0.5)])
-    modules = small_frame(spark, [(10, 11.0), (10, 8.0), (1, 9.0), (0, 1.0)], "stated_modules int, predicted_modules double")
+    modules = small_frame(
+        spark, [(10, 11.0), (10, 8.0), (1, 9.0), (0, 1.0)], "stated_modules int, predicted_modules double"
+    )
     assert_rows(estimation.module_error(modules), [(3, 0.2)])
 
 
@@ -40,14 +44,19 @@ def test_planted_errors_rank_first(spark, sample_dir):
             "latitude": F.expr(f"IF({swapped}, longitude, latitude)"),
         }
     )
-    ranks = [row.rank_no for row in anomalies.anomaly_ranking(units).join(units.where("planted"), ["technology", "unit_no"]).collect()]
+    ranks = [
+        row.rank_no
+        for row in anomalies.anomaly_ranking(units).join(units.where("planted"), ["technology", "unit_no"]).collect()
+    ]
     assert len(ranks) > 15 and max(ranks) < 0.05 * units.count()
 
 
 @pytest.mark.parametrize("distinct", [1, 5, 6])
 def test_rare_mixes_still_get_their_clusters(spark, distinct):
     mixes = [(1.0, 0.0, 0.0, 0.0)] * 500 + [(1 - n / 1000, n / 1000, 0.0, 0.0) for n in range(distinct)]
-    clustered = profiles.cluster_mixes(small_frame(spark, mixes, ", ".join(f"{share} double" for share in profiles.SHARES)))
+    clustered = profiles.cluster_mixes(
+        small_frame(spark, mixes, ", ".join(f"{share} double" for share in profiles.SHARES))
+    )
     centres = profiles.cluster_centres(clustered).collect()
     assert sorted(centre.cluster_no for centre in centres) == list(range(min(5, distinct)))
     assert sum(centre.municipalities for centre in centres) == len(mixes)

@@ -54,7 +54,9 @@ def test_salting_refuses_keys_that_would_hash_differently(spark, skewed):
 
 def test_pairing_join_spreads_a_hot_key(skewed):
     other = skewed.toDF("other_id", "key")
-    per_task = pairing_join(skewed, other, ["key"], tolerated=20).selectExpr("spark_partition_id() AS task").groupBy("task")
+    per_task = pairing_join(
+        skewed, other, ["key"], tolerated=20
+    ).selectExpr("spark_partition_id() AS task").groupBy("task")
     sizes = [size for _, size in rows_of(per_task.count())]
     assert sum(sizes) == skewed.join(other, "key").count() and max(sizes) < sum(sizes) / 3
 
@@ -89,7 +91,9 @@ def test_components_of_chains_stars_and_loops(spark, last_edges):
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(501, 700)), (800, 800), (801, 802), (802, 801)]
     edges += [(chance.randrange(1000, 1300), chance.randrange(1000, 1300)) for _ in range(150)]
     found = defaultdict(set)
-    for node, component in rows_of(connected_components(small_frame(spark, [*edges, (None, 3)], "a int, b int"), last_edges)):
+    for node, component in rows_of(
+        connected_components(small_frame(spark, [*edges, (None, 3)], "a int, b int"), last_edges)
+    ):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == groups_of(edges)
     assert all(component in nodes for component, nodes in found.items())
@@ -97,28 +101,40 @@ def test_components_of_chains_stars_and_loops(spark, last_edges):
 
 def metres(a, b) -> float:
     sines = [math.sin(math.radians(q - p) / 2) ** 2 for p, q in zip(a, b)]
-    return 2 * 6_371_000 * math.asin(math.sqrt(sines[1] + math.cos(math.radians(a[1])) * math.cos(math.radians(b[1])) * sines[0]))
+    return 2 * 6_371_000 * math.asin(
+        math.sqrt(sines[1] + math.cos(math.radians(a[1])) * math.cos(math.radians(b[1])) * sines[0])
+    )
 
 
 @pytest.fixture(scope="module")
 def scatter(spark):
     """Dense clumps that nearly touch, lone points, stacked points, the date line and a pole."""
     chance = random.Random(2)
-    places = [(9.0, 50.0)] * 30 + [(180.0, 1.0), (-180.0, 1.0), (-179.999, 1.0), (0.0, 90.0), (77.0, 90.0), (77.0, 90.0)]
+    places = [(9.0, 50.0)] * 30 + [
+        (180.0, 1.0), (-180.0, 1.0), (-179.999, 1.0), (0.0, 90.0), (77.0, 90.0), (77.0, 90.0)
+    ]
     places += [(20.0, 10.0), (20.0078125, 10.0), (19.9921875, 10.0), (30.0, -5.0)]
     places += [(8 + chance.random() / 5, 49.99 + chance.random() / 30) for _ in range(60)]
     for clump in range(12):
         west = 8 + clump * 0.00835 + chance.random() * 0.0003
         places += [(west + chance.random() * 0.0015, 50 + chance.random() * 0.001) for _ in range(25)]
     places = [tuple(np.float32(place).tolist()) for place in chance.sample(places, len(places))]
-    points = placed(small_frame(spark, ((no, *place) for no, place in enumerate(places)), "id int, longitude float, latitude float"))
-    return points, [{other: metres(a, b) for other, b in enumerate(places) if other != no} for no, a in enumerate(places)]
+    points = placed(
+        small_frame(spark, ((no, *place) for no, place in enumerate(places)), "id int, longitude float, latitude float")
+    )
+    return points, [
+        {other: metres(a, b) for other, b in enumerate(places) if other != no} for no, a in enumerate(places)
+    ]
 
 
 def test_near_pairs_miss_nothing(scatter):
     points, distances = scatter
-    found = near_pairs(points, points, 700).where("probe.id != target.id").selectExpr("probe.id", "target.id AS other", "distance_m")
-    assert_rows(found, [(no, other, d) for no, others in enumerate(distances) for other, d in others.items() if d <= 700])
+    found = near_pairs(points, points, 700).where("probe.id != target.id").selectExpr(
+        "probe.id", "target.id AS other", "distance_m"
+    )
+    assert_rows(
+        found, [(no, other, d) for no, others in enumerate(distances) for other, d in others.items() if d <= 700]
+    )
 
 
 @pytest.mark.parametrize("crowd", [20, 1000])
@@ -135,7 +151,9 @@ def test_nearest_neighbours(scatter, crowd):
 @pytest.mark.parametrize("crowd", [2, 1000])
 def test_proximity_edges_connect_what_all_pairs_would(scatter, crowd):
     points, distances = scatter
-    linked = [(no, other) for no, others in enumerate(distances) for other, d in others.items() if d <= 500 and no < other]
+    linked = [
+        (no, other) for no, others in enumerate(distances) for other, d in others.items() if d <= 500 and no < other
+    ]
     edges = rows_of(proximity_edges(points, 500, crowd))
     assert groups_of(edges) == groups_of(linked)
     assert crowd > 2 or len(edges) < len(linked) / 4
@@ -166,7 +184,10 @@ def test_close_pairs_miss_nothing(spark, small_block, short_text):
                 at = chance.randint(0, len(text))
                 text[at : at + chance.randrange(2)] = chance.choices(letters, k=chance.randrange(2))
             texts.append("".join(text))
-    rows = [(no, "large" if no % 12 > 0 else "small", text) for no, text in zip(chance.sample(range(999), len(texts)), texts)]
+    rows = [
+        (no, "large" if no % 12 > 0 else "small", text)
+        for no, text in zip(chance.sample(range(999), len(texts)), texts)
+    ]
     found = close_pairs(small_frame(spark, rows, "id int, block string, text string"), small_block, short_text)
     assert_rows(found, pairs_by_brute_force(rows))
 
@@ -181,7 +202,8 @@ def test_similar_company_names(spark, registry):
 
 
 def test_frequent_values_among_more_than_a_sketch_tracks(spark):
-    value = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 199 = 0 THEN 'just' WHEN id % 260 = 1 THEN 'almost' ELSE string(id) END"
+    value = """CASE WHEN id % 3 = 0 THEN NULL WHEN id % 199 = 0 THEN 'just' WHEN id % 260 = 1 THEN 'almost'
+        ELSE string(id) END"""
     rows = spark.range(0, 300_000, 1, 6).selectExpr(f"{value} AS value", "string(NULL) AS blank")
     exact = Counter(value for value, _ in rows_of(rows) if value)
     ((column, found, filled, estimate),) = rows_of(frequent_values(rows, ["value", "blank"], share=0.005, error=0.001))

@@ -78,7 +78,9 @@ def test_the_gravest_fault_is_reported(spark):
 
 
 def test_options_permit_indentation_and_read_flags_by_presence(spark):
-    files = files_frame(spark, [("Plants.xml", "<Plants>\n <Plant>\n  <no> a </no>\n  <on>0</on>\n </Plant>\n</Plants>")])
+    files = files_frame(
+        spark, [("Plants.xml", "<Plants>\n <Plant>\n  <no> a </no>\n  <on>0</on>\n </Plant>\n</Plants>")]
+    )
     for flags, reading in ((FlagReading.MEANING, False), (FlagReading.PRESENCE, True)):
         records = scan_files(files, SPECS, options=ParseOptions(flags, indented=True))
         assert_rows(records.sound().table("Plant"), [(" a ", None, None, reading)])
@@ -110,7 +112,9 @@ PIECES = st.sampled_from(
     ["<Owner><id>1</id></Owner>", "<Owner></Owner>", "<Owner/>", " ", "<", "&e;"]
     + [f"<Owner><id>2</id><name>{name}</name></Owner>" for name in ("ä𝟚", "--", "]]>", "\r\n", "\x01", "\uffff", "?")]
 )
-WRAPPERS = st.sampled_from(["{}"] * 4 + ["<!--{}-->", "<![CDATA[{}]]>", "<?pi {}?>", "<Owner>{}</Owner>", "<a b='{}'/>"])
+WRAPPERS = st.sampled_from(
+    ["{}"] * 4 + ["<!--{}-->", "<![CDATA[{}]]>", "<?pi {}?>", "<Owner>{}</Owner>", "<a b='{}'/>"]
+)
 CONTENT = st.recursive(PIECES, lambda inner: st.builds(str.format, WRAPPERS, st.lists(inner, max_size=4).map("".join)))
 FRAMES = [
     "<Owners>{0}</Owners>",

@@ -19,7 +19,9 @@ def test_solar_xml_to_rows(spark, registry):
 
 def test_archive_table_scan(spark, registry):
     members = [member for archive in registry.archives for member in archive.members if member.table == "GridPoint"]
-    expected = [(m.source.archive_id, m.member_no, r.no, *r.values.values()) for m in members for r in m.records if not r.fault]
+    expected = [
+        (m.source.archive_id, m.member_no, r.no, *r.values.values()) for m in members for r in m.records if not r.fault
+    ]
     assert_rows(extraction.archive_table_scan(spark, registry.path), expected)
 
 
@@ -96,7 +98,12 @@ def test_undeclared_fields(spark, registry):
         for name in set(record.tags) - set(record.values):
             holders[record.table, name].append(record.source)
     expected = [
-        (*field, len(files), len({f.file_id for f in files}), *(pick(f.export_date for f in files) for pick in (min, max)))
+        (
+            *field,
+            len(files),
+            len({f.file_id for f in files}),
+            *(pick(f.export_date for f in files) for pick in (min, max)),
+        )
         for field, files in holders.items()
     ]
     assert_rows(integrity.undeclared_fields(spark, registry.path), expected)
@@ -112,7 +119,9 @@ def unmatched_fields(records):
 
 def test_reference_orphans(spark, registry):
     orphans = Counter((r.table, name, str(r[name]), parent) for r, name, parent in unmatched_fields(registry.kept()))
-    assert_rows(integrity.reference_orphans(spark, registry.path), [(*orphan, rows) for orphan, rows in orphans.items()])
+    assert_rows(
+        integrity.reference_orphans(spark, registry.path), [(*orphan, rows) for orphan, rows in orphans.items()]
+    )
 
 
 def test_cascade_orphan_removal(spark, registry):
@@ -131,7 +140,9 @@ def test_code_usage(spark, registry):
     catalog = {row.code: (row.label, categories.get(row.category_code)) for row in registry.rows("catalog_values")}
     powers = defaultdict(list)
     for unit in registry.kept_solar:
-        for name in ("check_status", "state_code", "operating_status", "feed_in_type", "site_type", "orientation", "usage_sector"):
+        for name in (
+            "check_status", "state_code", "operating_status", "feed_in_type", "site_type", "orientation", "usage_sector"
+        ):
             powers[name, vars(unit)[name]].append(unit.gross_kw)
     expected = [
         (name, code, *catalog.get(code, (None, None)), len(found), kilowatts(found))
@@ -167,7 +178,10 @@ def test_subsidy_reconciliation(spark, registry):
 
 def test_grid_voltage_capacity(spark, registry):
     points = {point.key: point for point in registry.kept("GridPoint")}
-    reach = {place.key: [points[no] for no in entries(place["point_nos"]) if no in points] for place in registry.kept("GridLocation")}
+    reach = {
+        place.key: [points[no] for no in entries(place["point_nos"]) if no in points]
+        for place in registry.kept("GridLocation")
+    }
     names, shares = {record.key: record["grid_name"] for record in registry.kept("Grid")}, defaultdict(list)
     for unit in registry.kept("SolarUnit", "StorageUnit", "WindUnit"):
         reached = reach.get(unit["location_no"], [])
@@ -176,5 +190,7 @@ def test_grid_voltage_capacity(spark, registry):
     expected = []
     for (grid_no, level), found in shares.items():
         at_points, of_units, powers = zip(*found)
-        expected.append((grid_no, level, names.get(grid_no), len(set(at_points)), len(set(of_units)), kilowatts(powers)))
+        expected.append(
+            (grid_no, level, names.get(grid_no), len(set(at_points)), len(set(of_units)), kilowatts(powers))
+        )
     assert_rows(grid.grid_voltage_capacity(spark, registry.path), expected)

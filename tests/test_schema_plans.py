@@ -13,7 +13,11 @@ def findings(registry, chosen) -> set[tuple]:
     return (
         {(root, "add", None) for root in found - set(keys)}
         | {(root, "remove", keys[root]) for root in set(keys) - found}
-        | {(s.root_tag, "key_not_a_field", keys[s.root_tag]) for s in chosen if keys.get(s.root_tag) not in (None, *s.types)}
+        | {
+            (s.root_tag, "key_not_a_field", keys[s.root_tag])
+            for s in chosen
+            if keys.get(s.root_tag) not in (None, *s.types)
+        }
     )
 
 
@@ -51,7 +55,9 @@ def test_xsd_to_specs(spark, registry):
     expected = []
     for release_id, chosen in registry.releases.items():
         broken = sum(not schema.types for schema in chosen or [])
-        outcome = "no_bundle" if chosen is None else "broken" if broken else "drift" if findings(registry, chosen) else "saved"
+        outcome = "no_bundle" if chosen is None else "broken" if broken else "drift" if findings(
+            registry, chosen
+        ) else "saved"
         saved = {schema.root_tag: len(schema.types) for schema in chosen} if outcome == "saved" else {}
         expected.append((release_id, len(chosen or []), broken, outcome, len(saved), sum(saved.values())))
     assert_rows(schemas.xsd_to_specs(spark, registry.path), expected)

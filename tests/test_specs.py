@@ -50,6 +50,8 @@ def test_derived_specs_keep_the_declared_order_keys_and_references(spark, sample
     assert saved and {row.release_id for row in written.collect()} == saved
 
     def outline(specs: SpecList) -> list:
-        return [(spec.root_tag, spec.key, [(f.name, f.ref_table) for f in spec.fields if f.ref_table]) for spec in specs]
+        return [
+            (spec.root_tag, spec.key, [(f.name, f.ref_table) for f in spec.fields if f.ref_table]) for spec in specs
+        ]
 
     assert outline(SpecList.from_frame(written.where(f"release_id = {min(saved)}"))) == outline(declared)

@@ -44,7 +44,9 @@ def test_distinct_rows_are_remembered_across_a_replay(spark, database, deliver):
         return feeds.store_distinct(stream, database, "once", run)
 
     schema = "key string, value int"
-    deliver(small_frame(spark, [("a", 1), (None, None)], schema), start, crashing_write("append", "once", afterwards=True))
+    deliver(
+        small_frame(spark, [("a", 1), (None, None)], schema), start, crashing_write("append", "once", afterwards=True)
+    )
     deliver(small_frame(spark, [("A", 1), ("a", 1), (None, None)], schema), start)
     assert_rows(database.read("once"), [("a", 1), ("A", 1), (None, None)])
     assert spark.conf.get(STATE_STORE, None) is None
