@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridbook.functions.sql import literal
+from gridbook.functions.sql import unpivoted
 from gridbook.functions.values import list_entries, total
-from gridbook.operators.skew import salted_join
+from gridbook.workspace import stage
 
 
 def with_labels(units: DataFrame, catalog: DataFrame, labels: Mapping[str, str]) -> DataFrame:
@@ -19,26 +19,28 @@ def with_labels(units: DataFrame, catalog: DataFrame, labels: Mapping[str, str])
 
 
 def with_list_labels(units: DataFrame, catalog: DataFrame, coded: str, label: str) -> DataFrame:
-    """Add the labels of a comma-separated list of codes, in code order. Each distinct list is decoded once."""
-    known = catalog.where("label IS NOT NULL").selectExpr(
-        "CAST(code AS string) AS entry", "struct(code, label) AS known"
-    )
+    """Add the labels of a comma-separated list of codes, in code order.
+
+    Each distinct list is decoded once. The decoded lists are written out, so Spark broadcasts them if they
+    are few and splits the hot lists if not.
+    """
+    known = catalog.selectExpr("CAST(code AS string) AS entry", "struct(code, label) AS known")
     decoded = (
         units.select(coded)
         .distinct()
         .withColumn("entry", F.explode(list_entries(coded)))
-        .join(known, "entry")
+        .join(known.where("known.label IS NOT NULL"), "entry")
         .groupBy(coded)
         .agg(F.expr(f"array_join(array_sort(collect_list(known)).label, ', ') AS {label}"))
     )
-    return salted_join(units, decoded, [coded], "left")
+    return units.join(stage(decoded), coded, "left")
 
 
 def usage(units: DataFrame, catalog: DataFrame, categories: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Units and power for each code that occurs in ``columns``, with its label and the name of its category."""
-    pairs = ", ".join(f"{literal(column)}, CAST({column} AS bigint)" for column in columns)
+    codes = {column: f"CAST({column} AS bigint)" for column in columns}
     return (
-        units.selectExpr("gross_kw", f"stack({len(columns)}, {pairs}) AS (field_name, code)")
+        units.selectExpr("gross_kw", unpivoted(codes, "field_name", "code"))
         .where("code IS NOT NULL")
         .groupBy("field_name", "code")
         .agg(F.expr("count(*) AS units"), total("gross_kw").alias("gross_kw"))

@@ -26,9 +26,8 @@ def spelling_variants(actors: DataFrame) -> DataFrame:
     """Pairs of companies in one postcode whose names, but for case, spaces and full stops, are within two edits."""
     plain_name = _plain("company_name", " .")
     names = actors.selectExpr("actor_no AS id", "postcode AS block", f"{plain_name} AS text")
-    return close_pairs(names.where("block IS NOT NULL AND text != ''")).toDF(
-        "actor_no", "other_actor_no", "postcode", "edits"
-    )
+    pairs = close_pairs(names.where("block IS NOT NULL AND text != ''"))
+    return pairs.toDF("actor_no", "other_actor_no", "postcode", "edits")
 
 
 def ownership_groups(actors: DataFrame, units: DataFrame) -> DataFrame:

@@ -31,30 +31,27 @@ def _with_power(units: DataFrame) -> DataFrame:
     return units.selectExpr("*", f"IF(gross_kw > 0, try_divide(gross_kw, {slip}), {cross_check}) AS power_kw")
 
 
+def _group_id(level: int, traits: Sequence[str]) -> str:
+    """SQL for the number of a peer group. The hash skips nulls, so whether a trait is null is hashed too."""
+    return f"xxhash64({', '.join([str(level), *(f'{trait} IS NULL, {trait}' for trait in traits)])})"
+
+
 def _peer_estimates(units: DataFrame, peers: PeerGroups, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add the ``estimate`` of ``target`` to the units that are ``asked`` for, from the units that are not held out.
 
     ``choose`` reduces the ``units`` per ``peer_group`` and ``target`` to each group's ``answer`` and ``support``.
     """
     levels = [f"peers_{level}" for level in range(len(peers) + 1)]
-    groups = [
-        f"xxhash64({level}, {', '.join(f'{t} IS NULL, {t}' for t in traits) or 0})"
-        for level, traits in enumerate([*peers, []])
-    ]
-    units = materialize(
-        units.selectExpr(
-            "unit_no", "stated", "target", "power_kw", *(f"{g} AS {name}" for g, name in zip(groups, levels))
-        )
-    )
+    groups = [f"{_group_id(level, traits)} AS {levels[level]}" for level, traits in enumerate([*peers, []])]
+    units = materialize(units.selectExpr("unit_no", "stated", "target", "power_kw", *groups))
     seen = (
         units.where(f"target IS NOT NULL AND NOT {HELD_OUT}")
         .selectExpr("target", f"posexplode(array({', '.join(levels)})) AS (level, peer_group)")
         .groupBy("level", "peer_group", "target")
         .agg(F.expr("count(*) AS units"))
     )
-    model = stage(
-        choose(seen).where(f"support >= {SMALLEST_GROUP} OR level = {len(peers)}").select("peer_group", "answer")
-    )
+    trusted = choose(seen).where(f"support >= {SMALLEST_GROUP} OR level = {len(peers)}")
+    model = stage(trusted.select("peer_group", "answer"))
 
     asked = units.where(f"stated IS NULL OR {HELD_OUT}")
     for name in levels:

@@ -22,14 +22,11 @@ def _listed(locations: DataFrame, list_column: str, name: str) -> DataFrame:
 def unit_links(units: DataFrame, locations: DataFrame) -> DataFrame:
     """Each pair of a location and a unit that the location lists, the unit names, or ``both``."""
     units = materialize(units.select("unit_no", "location_no"))
-    listed = _listed(locations, "unit_nos", "unit_no")
-    known_units = units.selectExpr("unit_no", "true AS unit_known")
-    known_locations = locations.selectExpr("location_no", "true AS location_known")
+    listed = _listed(locations, "unit_nos", "unit_no").selectExpr("*", "true AS listed")
+    named = units.where("location_no IS NOT NULL").selectExpr("*", "true AS named")
     claims = [
-        salted_join(listed, known_units, ["unit_no"], "left").selectExpr("*", "true AS listed"),
-        salted_join(
-            units.where("location_no IS NOT NULL"), known_locations, ["location_no"], "left"
-        ).selectExpr("*", "true AS named"),
+        salted_join(listed, units.selectExpr("unit_no", "true AS unit_known"), ["unit_no"], "left"),
+        salted_join(named, locations.selectExpr("location_no", "true AS location_known"), ["location_no"], "left"),
     ]
     link = "CASE WHEN count(named) = 0 THEN 'listed_only' WHEN count(listed) = 0 THEN 'named_only' ELSE 'both' END"
     return (
@@ -51,9 +48,8 @@ def electrical_sites(locations: DataFrame) -> DataFrame:
     edges = salted_join(uses, points.where("users > 1"), ["point_no"]).selectExpr("location_no AS a", "owner AS b")
     owned = points.groupBy(F.expr("owner AS location_no")).agg(F.expr("count(*) AS points"))
     totals = {"site_no": "min(location_no)", "site_locations": "count(*)", "site_points": "coalesce(sum(points), 0)"}
-    return linked_groups(
-        locations.select("location_no").join(owned, "location_no", "left"), "location_no", edges, totals
-    )
+    members = locations.select("location_no").join(owned, "location_no", "left")
+    return linked_groups(members, "location_no", edges, totals)
 
 
 def latest_operators(changes: DataFrame, actors: DataFrame) -> DataFrame:
@@ -130,10 +126,9 @@ def power_by_voltage(units: DataFrame, locations: DataFrame, points: DataFrame,
     """
     level = ["grid_no", "voltage_level"]
     reached = materialize(salted_join(_listed(locations, "point_nos", "point_no"), points, ["point_no"]))
+    units = units.selectExpr("location_no", "net_kw", "true AS is_unit")
     feeding = (
-        union_all(
-            [units.selectExpr("location_no", "net_kw", "true AS is_unit"), reached.select("location_no", "point_no")]
-        )
+        union_all([units, reached.select("location_no", "point_no")])
         .groupBy("location_no")
         .agg(F.expr("count(is_unit) AS units"), F.try_divide(total("net_kw"), F.count("point_no")).alias("share_kw"))
         .where("units > 0")

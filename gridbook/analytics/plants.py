@@ -1,7 +1,5 @@
 """Reports that span the unit tables of several technologies and their subsidies."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,12 +18,11 @@ def common_columns(records: Records) -> DataFrame:
     first, *others = layout.tables.values()
 
     def merged(name: str) -> str:
-        sources: Mapping[int, str] = {table_no: columns[name] for table_no, columns in layout.column_of.items()}
-        agreed = len({layout.column_types[column] for column in sources.values()}) == 1
-        values = (
-            (f"table_no = {no}", column if agreed else f"CAST({column} AS string)") for no, column in sources.items()
-        )
-        return f"{case(values)} AS {quoted(name)}"
+        sources = {table_no: columns[name] for table_no, columns in layout.column_of.items()}
+        if len({layout.column_types[column] for column in sources.values()}) > 1:
+            sources = {table_no: f"CAST({column} AS string)" for table_no, column in sources.items()}
+        by_table = case((f"table_no = {table_no}", value) for table_no, value in sources.items())
+        return f"{by_table} AS {quoted(name)}"
 
     shared = [name for name in first.field_names if all(name in other.field_names for other in others)]
     return records.frame.select(table_name(layout.specs), *(F.expr(merged(name)) for name in shared))

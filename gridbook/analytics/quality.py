@@ -69,11 +69,8 @@ def delays_by_year(units: DataFrame) -> DataFrame:
 
 def twice_registered(units: DataFrame) -> DataFrame:
     """Units that equal another in operator, postcode, start and power, each with the one registered first."""
-    plants = materialize(
-        units.select("unit_no", "registered_on", *SAME_PLANT).where(
-            " AND ".join(f"{c} IS NOT NULL" for c in SAME_PLANT)
-        )
-    )
+    complete = " AND ".join(f"{column} IS NOT NULL" for column in SAME_PLANT)
+    plants = materialize(units.where(complete).select("unit_no", "registered_on", *SAME_PLANT))
     groups = (
         plants.groupBy(*SAME_PLANT)
         .agg(

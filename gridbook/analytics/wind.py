@@ -34,9 +34,8 @@ def parks(turbines: DataFrame, radius_m: float = 500) -> DataFrame:
     """Each placed turbine with its park: all turbines that steps of at most the radius lead to."""
     points = _points(turbines, "gross_kw")
     totals = {"park_no": "min(unit_no)", "park_units": "count(*)", "park_kw": "coalesce(sum(gross_kw), 0)"}
-    return linked_groups(
-        points.selectExpr("id AS unit_no", "gross_kw"), "unit_no", proximity_edges(points, radius_m), totals
-    )
+    members = points.selectExpr("id AS unit_no", "gross_kw")
+    return linked_groups(members, "unit_no", proximity_edges(points, radius_m), totals)
 
 
 def replacements(

@@ -38,7 +38,7 @@ Plan = Callable[[SparkSession, str], DataFrame]
 def all_plans() -> dict[str, Plan]:
     """The functions of ``gridbook.plans`` by name."""
     found = pkgutil.iter_modules(gridbook.plans.__path__, "gridbook.plans.")
-    modules = [importlib.import_module(module.name) for module in found if module.name != "gridbook.plans.inputs"]
+    modules = [importlib.import_module(module.name) for module in found if module.name != "gridbook.plans.wiring"]
     return {
         name: function
         for module in modules

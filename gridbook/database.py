@@ -26,7 +26,7 @@ from gridbook.functions.conversion import DECLARED_TYPES, StoredTypes
 from gridbook.functions.sql import literal, quoted
 from gridbook.paths import SharedPath
 from gridbook.specs import TABLE_NAME, TableSpec
-from gridbook.workspace import concurrently, new_folder
+from gridbook.workspace import concurrently, output_folder
 
 DEFINITION_FILE = "_definition.json"
 WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
@@ -53,7 +53,7 @@ class TableDefinition:
     @classmethod
     def of_spec(cls, spec: TableSpec, types: StoredTypes = DECLARED_TYPES) -> TableDefinition:
         columns = {f.name: types[f.xsd_type].sql_type for f in spec.fields}
-        references = {f.name: f"{f.ref_table}.{f.ref_field}" for f in spec.fields if f.ref_table and f.ref_field}
+        references = {f.name: f.target for f in spec.fields if f.target}
         return cls(spec.row_tag, columns, spec.key, references)
 
     @classmethod
@@ -108,7 +108,7 @@ class Database:
     @classmethod
     def fresh(cls, spark: SparkSession) -> Database:
         """An empty database in the session's shared folder."""
-        return cls(spark, new_folder(spark, "database"))
+        return cls(spark, output_folder(spark, "database"))
 
     @cached_property
     def logs(self) -> Database:
@@ -200,13 +200,17 @@ class Database:
         self.replace(name, rows)
         return self.read(name)
 
-    def analyze(self, all_columns: bool = False) -> None:
-        """Give Spark's optimizer every table's size, with statistics on its join columns or on all."""
+    def analyze(self, columns: bool | None = None) -> None:
+        """Record every table's rows and bytes in the catalog, which takes only the files' footers.
+
+        Statistics on ``columns`` take a full scan. By default they are gathered only if the session's
+        cost-based optimizer is on, as nothing else reads them.
+        """
+        if columns is None:
+            columns = self.spark.conf.get("spark.sql.cbo.enabled") == "true"
 
         def analyze_table(name: str) -> None:
-            table = self.definition(name)
-            columns = [c for c in table.columns if all_columns or c == table.key or c in table.references]
-            scope = f"FOR COLUMNS {', '.join(map(quoted, columns))}" if columns else ""
+            scope = "FOR ALL COLUMNS" if columns else ""
             self.spark.sql(f"ANALYZE TABLE {self.identifier(name)} COMPUTE STATISTICS {scope}")
 
         concurrently(self.spark, analyze_table, self.tables())
@@ -238,10 +242,8 @@ class Database:
         return self.location / name / _version_name(self._version(name))
 
     def _register(self, name: str) -> None:
-        options = {"recursiveFileLookup": "true"}
-        self.spark.sql(
-            self.definition(name).create_statement(self.identifier(name), "parquet", self._data(name), options)
-        )
+        table, options = self.definition(name), {"recursiveFileLookup": "true"}
+        self.spark.sql(table.create_statement(self.identifier(name), "parquet", self._data(name), options))
 
     def _write(self, name: str, rows: DataFrame, folder: SharedPath) -> None:
         columns = self.definition(name).columns

@@ -1,7 +1,7 @@
 """Building blocks for the SQL expressions that are generated from table declarations."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 
 def quoted(name: str) -> str:
@@ -30,3 +30,9 @@ def case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
 def filled_count(columns: Iterable[str]) -> str:
     """The number of ``columns`` that are not null."""
     return f"size(array_remove(array({', '.join(f'{quoted(column)} IS NULL' for column in columns)}), true))"
+
+
+def unpivoted(values: Mapping[str, str], name_column: str, value_column: str) -> str:
+    """A generator of one row for each name and expression in ``values``."""
+    pairs = ", ".join(f"{literal(name)}, {value}" for name, value in values.items())
+    return f"stack({len(values)}, {pairs}) AS ({name_column}, {value_column})"

@@ -8,7 +8,7 @@ from pyspark.sql.types import ByteType, IntegerType, ShortType
 
 from gridbook.database import Database
 from gridbook.functions.routing import table_name
-from gridbook.functions.sql import literal, quoted
+from gridbook.functions.sql import literal, quoted, unpivoted
 from gridbook.operators.rows import union_all
 from gridbook.operators.skew import salted_join
 from gridbook.sources.files import FILE_ORIGIN, scan_files
@@ -143,9 +143,8 @@ def _root_findings(documents: DataFrame, specs: SpecList) -> DataFrame:
 
 
 def _drift(findings: DataFrame) -> DataFrame:
-    return findings.where("outcome = 'drift' AND finding IS NOT NULL").select(
-        "release_id", "root_tag", "finding", "key_field"
-    )
+    drifted = findings.where("outcome = 'drift' AND finding IS NOT NULL")
+    return drifted.select("release_id", "root_tag", "finding", "key_field")
 
 
 def unlisted_codes(documents: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -159,10 +158,8 @@ def unlisted_codes(documents: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
 
     def codes(name: str, rows: DataFrame) -> DataFrame:
         columns = [f.name for f in rows.schema if isinstance(f.dataType, (ByteType, ShortType, IntegerType))]
-        pairs = ", ".join(f"{literal(column)}, CAST({quoted(column)} AS bigint)" for column in columns)
-        return rows.selectExpr(
-            f"{literal(name)} AS table_name", f"stack({len(columns)}, {pairs}) AS (field_name, code)"
-        )
+        values = {column: f"CAST({quoted(column)} AS bigint)" for column in columns}
+        return rows.selectExpr(f"{literal(name)} AS table_name", unpivoted(values, "field_name", "code"))
 
     return (
         union_all(codes(*table) for table in tables.items())

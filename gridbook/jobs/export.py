@@ -89,13 +89,10 @@ def export_files(source: Database, folder: object, file_format: str) -> list[str
 
     concurrently(spark, export_table, names)
     tables, options = [source.definition(name) for name in names], _read_options(file_format)
-    statements = [
-        table.create_statement(quoted(table.name), file_format, folder / table.name, options) for table in tables
-    ]
+    statements = (t.create_statement(quoted(t.name), file_format, folder / t.name, options) for t in tables)
+    manifest = {"format": file_format, "tables": list(map(asdict, tables))}
     folder.add_text_file(STATEMENTS_FILE, "".join(f"{statement};\n" for statement in statements))
-    folder.add_text_file(
-        MANIFEST_FILE, json.dumps({"format": file_format, "tables": list(map(asdict, tables))}, indent=2)
-    )
+    folder.add_text_file(MANIFEST_FILE, json.dumps(manifest, indent=2))
     return names
 
 
@@ -112,9 +109,9 @@ def read_export(spark: SparkSession, folder: object) -> dict[str, DataFrame]:
 
     def read_table(table: TableDefinition) -> tuple[str, DataFrame]:
         reader = spark.read.format(file_format).options(**_read_options(file_format))
-        return table.name, (
-            reader.schema(table.schema) if file_format == "csv" else reader
-        ).load(str(folder / table.name))
+        if file_format == "csv":
+            reader = reader.schema(table.schema)
+        return table.name, reader.load(str(folder / table.name))
 
     return dict(concurrently(spark, read_table, definitions))
 

@@ -1,93 +1,42 @@
-"""Declared references between tables: finding values that point nowhere, and removing their rows.
+"""Declared references between exported tables: finding values that point nowhere, and removing their records.
 
-All references are checked in one join. Values are compared as text, which is exact for strings and
-makes integers of different widths equal by value.
+All references are checked together. Values are compared as text, which is exact for strings and makes
+integers of different widths equal by value.
 """
 
 from dataclasses import replace
-from itertools import count
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.functions.routing import table_name
-from gridbook.functions.sql import case, constant
+from gridbook.functions.sql import case, constant, literal
 from gridbook.operators.rows import union_all
-from gridbook.operators.skew import salted_join
-from gridbook.sources.records import RecordLayout, Records
+from gridbook.sources.records import Records
 from gridbook.specs import SpecList
-from gridbook.workspace import materialize, stage
-
-VALUE = ["target_no", "value_text"]
-
-
-class Link(NamedTuple):
-    """A referring field. Fields that refer to the same column share a ``target_no``."""
-
-    table_no: int
-    field_name: str
-    ref_table: str
-    target_no: int
-
-
-class _Links:
-    """The references of a layout, numbered in declared order."""
-
-    def __init__(self, layout: RecordLayout):
-        self.layout = layout
-        self.targets: dict[tuple[str, str], int] = {}
-        self.links = [
-            Link(table_no, f.name, f.ref_table, self.targets.setdefault((f.ref_table, f.ref_field), len(self.targets)))
-            for table_no, spec in layout.tables.items()
-            for f in spec.fields
-            if f.ref_table
-        ]
-
-    def attribute(self, name: str) -> str:
-        """SQL for an attribute of the link in the column ``link_no``."""
-        return f"{constant([getattr(link, name) for link in self.links], 'array<string>')}[link_no] AS {name}"
-
-    def values(self, records: Records) -> DataFrame:
-        """One row per value that a record refers to, with its ``link_no``, or offers to others, without one."""
-        entry_type = "struct<link_no: int, target_no: int, value_text: string>"
-        by_table = []
-        for table_no, spec in self.layout.tables.items():
-            uses = [
-                (no, link.target_no, link.field_name) for no, link in enumerate(self.links) if link.table_no == table_no
-            ]
-            uses += [
-                ("NULL", self.targets[spec.row_tag, f], f)
-                for f in spec.field_names
-                if (spec.row_tag, f) in self.targets
-            ]
-            column_of = self.layout.column_of[table_no]
-            entries = [
-                f"CAST(({link_no}, {target_no}, {column_of[f]}) AS {entry_type})" for link_no, target_no, f in uses
-            ]
-            by_table.append((f"table_no = {table_no}", f"array({', '.join(entries)})"))
-        values = f"inline({case(by_table, otherwise=f'CAST(array() AS array<{entry_type}>)')})"
-        return records.frame.selectExpr(*records.origin, "table_no", values).where("value_text IS NOT NULL")
+from gridbook.workspace import stage
+
+VALUE = ["target", "value_text"]
+USES_TYPE = "array<struct<field_no: int, target: string, value_text: string>>"
 
 
 def linked_tables(specs: SpecList) -> list[str]:
     """The tables that refer to others or are referred to."""
     parents = {field.ref_table for spec in specs for field in spec.fields}
-    return [spec.row_tag for spec in specs if spec.row_tag in parents or any(field.ref_table for field in spec.fields)]
+    children = specs.having(lambda field: field.ref_table is not None)
+    return [name for name in specs.names if name in parents or name in children]
 
 
 def orphan_values(kept: Records) -> DataFrame:
     """Per referring field, each value that no record of the referred table has, and the rows that hold it."""
-    links = _Links(kept.layout)
+    specs = kept.layout.specs
+    field_name, ref_table = _field_attribute(specs, "name"), _field_attribute(specs, "ref_table")
     # After this count a value has one row per field that uses it, however hot it is.
-    counted = links.values(kept).groupBy(*VALUE, "table_no", "link_no").agg(F.expr("count(*) AS row_count"))
+    counted = _uses(kept).groupBy(*VALUE, "table_no", "field_no").agg(F.expr("count(*) AS row_count"))
     return (
-        counted.selectExpr("*", "bool_or(link_no IS NULL) OVER (PARTITION BY target_no, value_text) AS offered")
+        counted.selectExpr("*", "bool_or(field_no IS NULL) OVER (PARTITION BY target, value_text) AS offered")
         .where("NOT offered")
-        .select("*", table_name(kept.layout.specs))
-        .selectExpr(
-            "table_name", links.attribute("field_name"), "value_text", links.attribute("ref_table"), "row_count"
-        )
+        .select(table_name(specs), field_name.alias("field_name"), "value_text", ref_table, "row_count")
     )
 
 
@@ -96,27 +45,52 @@ def remove_orphans(kept: Records) -> tuple[Records, DataFrame]:
 
     Returns the remaining records, and the removed ones with their ``round_no`` and first unmatched
     ``field_name``. After the first pass, each looks only at the values that the one before took away.
+    Those are written out, so Spark broadcasts them while they are few and splits hot values if not.
     """
-    links, origin = _Links(kept.layout), list(kept.origin)
+    specs, origin = kept.layout.specs, list(kept.origin)
     kept = replace(kept, frame=stage(kept.without_texts().frame))
-    values = materialize(links.values(kept))
-    wanted, offered = values.where("link_no IS NOT NULL"), values.where("link_no IS NULL")
+    uses = stage(_uses(kept))
+    wanted, offered = uses.where("field_no IS NOT NULL"), uses.where("field_no IS NULL")
 
     waves: list[DataFrame] = []
     doubtful, standing = wanted, offered
-    for round_no in count(1):
-        missing = doubtful.select(*VALUE).distinct().join(standing, VALUE, "left_anti")
-        unmatched = salted_join(wanted, missing, VALUE, "left_semi")
+    while not waves or not waves[-1].isEmpty():
+        missing = stage(doubtful.select(*VALUE).distinct().join(standing, VALUE, "left_anti"))
+        unmatched = wanted.join(missing, VALUE, "left_semi")
         if waves:
             unmatched = unmatched.join(union_all(waves), origin, "left_anti")
-        wave = unmatched.groupBy(*origin, "table_no").agg(F.expr("min(link_no) AS link_no"))
-        waves.append(stage(wave.withColumn("round_no", F.lit(round_no))))
-        if waves[-1].isEmpty():
-            break
+        wave = unmatched.groupBy(*origin, "table_no").agg(F.expr("min(field_no) AS field_no"))
+        waves.append(stage(wave.withColumn("round_no", F.lit(len(waves) + 1))))
         doubtful = offered.join(waves[-1], origin, "left_semi")
         standing = offered.join(union_all(waves), origin, "left_anti")
 
     removed = union_all(waves)
     remaining = replace(kept, frame=kept.frame.join(removed, origin, "left_anti"))
-    field_name = F.expr(links.attribute("field_name"))
-    return remaining, removed.select(table_name(kept.layout.specs), *origin, "round_no", field_name)
+    field_name = _field_attribute(specs, "name").alias("field_name")
+    return remaining, removed.select(table_name(specs), *origin, "round_no", field_name)
+
+
+def _uses(records: Records) -> DataFrame:
+    """One row per value that a record wants from a ``target`` column, or offers as one: then ``field_no`` is null."""
+    layout = records.layout
+    targets = {field.target for spec in layout.tables.values() for field in spec.fields}
+
+    def uses_of(table_no: int) -> str:
+        spec, uses = layout.tables[table_no], []
+        for field_no, field in enumerate(spec.fields):
+            value = f"CAST({layout.column_of[table_no][field.name]} AS string)"
+            own_name = f"{spec.row_tag}.{field.name}"
+            if field.target:
+                uses.append(f"({field_no}, {literal(field.target)}, {value})")
+            if own_name in targets:
+                uses.append(f"(NULL, {literal(own_name)}, {value})")
+        return f"CAST(array({', '.join(uses)}) AS {USES_TYPE})"
+
+    by_table = case([(f"table_no = {no}", uses_of(no)) for no in layout.tables], f"CAST(NULL AS {USES_TYPE})")
+    return records.frame.selectExpr(*records.origin, "table_no", f"inline({by_table})").where("value_text IS NOT NULL")
+
+
+def _field_attribute(specs: SpecList, attribute: str) -> Column:
+    """An attribute of the field that the columns ``table_no`` and ``field_no`` stand for."""
+    values = [[getattr(field, attribute) for field in spec.fields] for spec in specs]
+    return F.expr(f"{constant(values, 'array<array<string>>')}[table_no][field_no]").alias(attribute)

@@ -13,7 +13,7 @@ from gridbook.operators.rows import union_all
 from gridbook.paths import SharedPath
 from gridbook.sources.records import IS_SOUND, Records, origin_text
 from gridbook.specs import TableSpec
-from gridbook.workspace import concurrently, stage
+from gridbook.workspace import concurrently, scratch_folder, stage
 
 NO_TABLE = -1
 TARGET = f"IF({IS_SOUND}, table_no, {NO_TABLE}) AS target"
@@ -53,22 +53,21 @@ def store_records(
             new = stage(new, scratch)
             known = matching_few(known, new, CLAIM)
         new = new.join(known, CLAIM, "left_anti")
-    return append_records(replace(records, frame=new.drop("identity")), database, scratch, types)
+    return _append_by_target(replace(records, frame=new.drop("identity")), database, scratch, types)
 
 
-def append_records(
-    records: Records, database: Database, scratch: SharedPath, types: StoredTypes = DECLARED_TYPES
-) -> DataFrame:
-    """Append all sound records to their tables, without looking at keys, and return the other rows from ``scratch``.
+def append_records(records: Records, database: Database) -> None:
+    """Append the sound records to their tables without looking at keys, for records that are already reduced."""
+    targeted = replace(records, frame=records.without_texts().frame.selectExpr("*", TARGET))
+    with scratch_folder(database.spark) as scratch:
+        _append_by_target(targeted, database, scratch, DECLARED_TYPES)
 
-    One Spark job cannot write several schemas, so the records are first sorted out into a folder per table.
-    """
+
+def _append_by_target(records: Records, database: Database, scratch: SharedPath, types: StoredTypes) -> DataFrame:
+    """One Spark job cannot write several schemas, so the rows are first sorted out into a folder per table."""
     spark, layout, folder = database.spark, records.layout, scratch.unique_child("new")
-    rows = records.without_texts().frame
-    if "target" not in rows.columns:
-        rows = rows.selectExpr("*", TARGET)
-    rows.write.partitionBy("target").parquet(str(folder))
-    schema, parts = rows.drop("target").schema, folder.names()
+    records.frame.write.partitionBy("target").parquet(str(folder))
+    schema, parts = records.frame.drop("target").schema, folder.names()
 
     def read_part(target: int) -> DataFrame:
         paths = [str(folder / part) for part in parts if part == f"target={target}"]

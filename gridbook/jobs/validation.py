@@ -11,7 +11,7 @@ from gridbook.functions.routing import NAME_FAULTS, table_name
 from gridbook.functions.sql import constant, literal, quoted
 from gridbook.operators.rows import small_frame
 from gridbook.sources.archives import ARCHIVE_ORIGIN, list_members, scan_members
-from gridbook.sources.records import Records
+from gridbook.sources.records import Records, can_misfit
 from gridbook.specs import FieldSpec, SpecList
 from gridbook.workspace import materialize
 
@@ -49,7 +49,7 @@ def unconvertible_values(records: Records) -> DataFrame:
     whole = f"xsd_type IN ({', '.join(map(literal, INTEGER_TYPES))}) AND {matches('value', WHOLE_NUMBER)}"
     return (
         records.where("fault = 'bad_value'")
-        .cells(lambda field: field.xsd_type != "string", failed, records.origin)
+        .cells(can_misfit, failed, records.origin)
         .selectExpr("* EXCEPT (value)", "value AS raw_text", f"IF({whole}, 'out_of_range', 'bad_form') AS problem")
     )
 
@@ -60,10 +60,8 @@ def unexpected_fields(records: Records) -> DataFrame:
     declared = constant([spec.field_names for spec in specs], "array<array<string>>")
     return (
         records.frame.where("field_tags IS NOT NULL")
-        .select(
-            "*", table_name(specs), F.expr(f"explode(array_except(field_tags, {declared}[table_no])) AS field_name")
-        )
-        .groupBy(*FIELD)
+        .selectExpr("*", f"explode(array_except(field_tags, {declared}[table_no])) AS field_name")
+        .groupBy(table_name(specs), "field_name")
         .agg(
             F.expr("count(*) AS records"),
             F.expr("count(DISTINCT file_id) AS files"),

@@ -1,4 +1,4 @@
-"""One row per key."""
+"""One row per key, within a batch and against a stored table."""
 
 from collections.abc import Sequence
 
@@ -27,6 +27,5 @@ def matching_few(known: DataFrame, offered: DataFrame, keys: Sequence[str], few:
     if offered.count() > few:
         return known
     hashed = f"xxhash64({', '.join(keys)}) AS _hash"
-    return known.selectExpr("*", hashed).join(
-        F.broadcast(offered.selectExpr(hashed)), "_hash", "left_semi"
-    ).drop("_hash")
+    offered_hashes = F.broadcast(offered.selectExpr(hashed))
+    return known.selectExpr("*", hashed).join(offered_hashes, "_hash", "left_semi").drop("_hash")

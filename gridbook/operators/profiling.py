@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, FractionalType, NumericType, StringType
 
-from gridbook.functions.sql import literal, quoted
+from gridbook.functions.sql import literal, quoted, unpivoted
 from gridbook.operators.rows import small_frame, union_all
 
 Tables = Mapping[str, DataFrame]
@@ -16,18 +16,18 @@ SKETCH_BITS = 12
 SKETCHES_PER_MERGE = 256
 
 
-def _as_texts(rows: DataFrame) -> list[str]:
+def _as_texts(rows: DataFrame) -> dict[str, str]:
     """SQL for each column as a text that is equal just where the values are. Adding zero turns -0.0 into 0.0."""
-    return [
-        f"CAST({quoted(f.name)}{' + 0' if isinstance(f.dataType, FractionalType) else ''} AS string)"
-        for f in rows.schema
-    ]
+    zero = {field.name: " + 0" if isinstance(field.dataType, FractionalType) else "" for field in rows.schema}
+    return {column: f"CAST({quoted(column)}{zero[column]} AS string)" for column in rows.columns}
 
 
 def distinct_row_counts(tables: Tables) -> DataFrame:
     """``table_name``, ``row_count`` and ``distinct_rows`` of each table that has rows, from one aggregation."""
     contents = (
-        rows.selectExpr(f"{literal(name)} AS table_name", f"to_json(array({', '.join(_as_texts(rows))})) AS content")
+        rows.selectExpr(
+            f"{literal(name)} AS table_name", f"to_json(array({', '.join(_as_texts(rows).values())})) AS content"
+        )
         for name, rows in tables.items()
     )
     repeats = union_all(contents).groupBy("table_name", "content").count()
@@ -82,10 +82,7 @@ def exact_value_counts(tables: Tables) -> DataFrame:
     """
 
     def cells(name: str, rows: DataFrame) -> DataFrame:
-        pairs = ", ".join(f"{literal(column)}, {text}" for column, text in zip(rows.columns, _as_texts(rows)))
-        return rows.selectExpr(
-            f"{literal(name)} AS table_name", f"stack({len(rows.columns)}, {pairs}) AS (column_name, value)"
-        )
+        return rows.selectExpr(f"{literal(name)} AS table_name", unpivoted(_as_texts(rows), "column_name", "value"))
 
     spark = next(iter(tables.values())).sparkSession
     declared = ((name, column, 0) for name, rows in tables.items() for column in rows.columns)

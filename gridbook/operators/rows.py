@@ -76,9 +76,9 @@ def _unpacked(packed: pa.Array, width: int) -> list[pa.Array]:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores. Large inputs are not shuffled."""
+    """Spread a scan whose splits would leave half of the cores idle. Large inputs are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

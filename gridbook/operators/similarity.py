@@ -34,11 +34,10 @@ def close_pairs(rows: DataFrame, small_block: int = SMALL_BLOCK, short_text: int
     """For rows of ``id``, ``block`` and ``text``: each ``id`` < ``other_id`` of one block within two ``edits``."""
     rows = materialize(rows.selectExpr("id", "block", "text", "length(text) AS size"))
     large_blocks = rows.groupBy("block").agg(F.expr(f"count(*) > {small_block} AS large")).where("large")
+    others = rows.toDF("other_id", "block", "other_text", "other_size")
     if large_blocks.isEmpty():
-        others = rows.toDF("other_id", "block", "other_text", "other_size")
-        return _within_edits(
-            rows.join(others, "block").where("id < other_id")
-        ).select("id", "other_id", "block", "edits")
+        candidates = rows.join(others, "block").where("id < other_id")
+        return _within_edits(candidates).select("id", "other_id", "block", "edits")
 
     # Equal texts are searched once, and pairs of texts become pairs of rows at the end.
     texts = materialize(salted_join(rows.drop("id").distinct(), large_blocks, ["block"], "left", measured_on=rows))
@@ -50,11 +49,9 @@ def close_pairs(rows: DataFrame, small_block: int = SMALL_BLOCK, short_text: int
     similar = _within_edits(candidates).select("block", "text", "other_text", "edits").distinct()
     equal = texts.selectExpr("block", "text", "text AS other_text", "0 AS edits")
 
-    half = pairing_join(rows.drop("size"), similar.unionByName(equal), ["block", "text"])
+    half = materialize(pairing_join(rows.drop("size"), similar.unionByName(equal), ["block", "text"]))
     return (
-        pairing_join(
-            materialize(half), rows.selectExpr("id AS other_id", "block", "text AS other_text"), ["block", "other_text"]
-        )
+        pairing_join(half, others, ["block", "other_text"])
         .where("edits > 0 OR id < other_id")
         .selectExpr("least(id, other_id) AS id", "greatest(id, other_id) AS other_id", "block", "edits")
     )

@@ -6,7 +6,7 @@ from gridbook.analytics import capacity, codes, plants
 from gridbook.database import Database
 from gridbook.jobs.census import valid_census
 from gridbook.plans.census import VALID_CENSUS_SQL
-from gridbook.plans.inputs import export_records
+from gridbook.plans.wiring import export_records
 from gridbook.sources.census import census_rows
 from gridbook.sources.tables import KEPT_SOLAR_SQL, UNITS_SQL, all_units, kept_solar, read_table
 

@@ -9,7 +9,7 @@ from gridbook.errors import IntegrityError
 from gridbook.jobs.census import census_violations, load_census, read_census, valid_census, write_census
 from gridbook.sources.census import census_rows
 from gridbook.sources.tables import read_table
-from gridbook.workspace import new_folder
+from gridbook.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ VALID_CENSUS_SQL = f"""(
 
 def census_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the census, keyed as the registry keys municipalities, as compressed Parquet and read it back."""
-    path = new_folder(spark, "census")
+    path = output_folder(spark, "census")
     write_census(census_rows(read_table(spark, data_dir, "census_lines")).drop("line_no"), path)
     return read_census(spark, path)
 
@@ -45,7 +45,7 @@ CENSUS_BUILD_SQL = f"SELECT ags, municipality, population FROM {CENSUS_ROWS_SQL}
 
 def census_checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the census whole or, if that is refused, its valid rows. Returns each line and rule that it breaks."""
-    path, database = new_folder(spark, "census"), Database.fresh(spark)
+    path, database = output_folder(spark, "census"), Database.fresh(spark)
     write_census(census_rows(read_table(spark, data_dir, "census_lines")), path)
     try:
         load_census(database, path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridbook.analytics.plants import common_columns
 from gridbook.jobs.validation import compare_flag_readings, field_texts, is_flag, sound_rows
-from gridbook.plans.inputs import archive_files, export_records
+from gridbook.plans.wiring import archive_files, export_records
 from gridbook.sources.archives import list_members, scan_members
 from gridbook.sources.files import scan_files
 from gridbook.sources.tables import declared_specs, read_table

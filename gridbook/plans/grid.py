@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridbook.analytics import grid
 from gridbook.operators.rows import union_all
-from gridbook.plans.inputs import export_records
+from gridbook.plans.wiring import export_records
 from gridbook.sources.tables import UNITS_SQL, all_units, read_table
 
 LATEST_CHANGE_FIRST_SQL = """

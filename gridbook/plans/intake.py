@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridbook.database import Database
 from gridbook.functions.routing import table_name
 from gridbook.jobs.intake import load_order, meter_files, route_files, table_coverage
+from gridbook.plans.wiring import report
 from gridbook.sources.archives import list_members
 from gridbook.sources.pages import first_links
 from gridbook.sources.tables import declared_specs, read_table
@@ -31,7 +31,7 @@ def archive_member_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = declared_specs(spark, data_dir)
     listing = materialize(list_members(read_table(spark, data_dir, "export_archives"), specs))
     unreadable = listing.where("unreadable IS NOT NULL").selectExpr("archive_id", "unreadable AS detail")
-    Database.fresh(spark).save("unreadable_archives", unreadable, "archive_id")
+    report("unreadable_archives", unreadable)
     return listing.where("member_no > 0").select(
         "archive_id", "member_no", "member_name", "member_bytes", table_name(specs)
     )

@@ -7,10 +7,9 @@ from gridbook.jobs.audit import broken_constraints
 from gridbook.jobs.references import linked_tables, orphan_values, remove_orphans
 from gridbook.jobs.store import append_records, create_tables
 from gridbook.jobs.validation import archive_faults, faults, key_problems, unconvertible_values, unexpected_fields
-from gridbook.plans.inputs import archive_files, export_records
+from gridbook.plans.wiring import archive_files, export_records
 from gridbook.sources.files import scan_files
 from gridbook.sources.tables import KEPT_SOLAR_SQL, STORED_TABLES, declared_specs, kept_solar, read_table
-from gridbook.workspace import scratch_folder
 
 
 def fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +59,7 @@ def cascade_orphan_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     remaining, removed = remove_orphans(export_records(spark, data_dir).kept())
     database = Database.fresh(spark)
     create_tables(database, remaining.layout.specs)
-    with scratch_folder(spark) as scratch:
-        append_records(remaining, database, scratch)
+    append_records(remaining, database)
     return database.logs.save("removed_orphans", removed)
 
 

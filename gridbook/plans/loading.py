@@ -13,7 +13,7 @@ from gridbook.jobs.load_files import load_files, load_summary
 from gridbook.jobs.store import create_tables
 from gridbook.operators.profiling import distinct_row_counts
 from gridbook.operators.rows import small_frame, union_all
-from gridbook.plans.inputs import archive_files
+from gridbook.plans.wiring import archive_files
 from gridbook.sources.census import census_rows
 from gridbook.sources.tables import STORED_TABLES, declared_specs, read_table
 from gridbook.workspace import concurrently, scratch_folder

@@ -1,30 +1,30 @@
-"""Models learned from the unit tables. Each writes a small report on itself to a new database."""
+"""Models learned from the unit tables. Each writes and logs a small report on itself."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridbook.analytics import anomalies, estimation, profiles
-from gridbook.database import Database
+from gridbook.plans.wiring import report
 from gridbook.sources.tables import all_units, kept_solar
 
 
 def predict_usage_sector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted usage sector of solar units that state none or were held out. Reports the held-out accuracy."""
     predictions = estimation.predict_sectors(kept_solar(spark, data_dir))
-    Database.fresh(spark).save("sector_accuracy", estimation.sector_accuracy(predictions))
+    report("sector_accuracy", estimation.sector_accuracy(predictions))
     return predictions.drop("commonest_sector")
 
 
 def impute_module_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated modules of solar units that state none or were held out. Reports the held-out error."""
     predictions = estimation.predict_modules(kept_solar(spark, data_dir))
-    Database.fresh(spark).save("module_error", estimation.module_error(predictions))
+    report("module_error", estimation.module_error(predictions))
     return predictions
 
 
 def municipality_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's mix of solar unit sizes and its cluster. Reports the clusters' centres and sizes."""
     clustered = profiles.cluster_mixes(profiles.size_mix(kept_solar(spark, data_dir)))
-    Database.fresh(spark).save("cluster_centres", profiles.cluster_centres(clustered), "cluster_no")
+    report("cluster_centres", profiles.cluster_centres(clustered))
     return clustered
 
 

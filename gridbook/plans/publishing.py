@@ -9,9 +9,9 @@ from gridbook.jobs.export import export_database, publish_archives, read_export,
 from gridbook.jobs.inventory import record_statistics
 from gridbook.operators.profiling import compare_tables, exact_value_counts, null_counts
 from gridbook.operators.rows import small_frame, union_all
-from gridbook.plans.inputs import archive_files, registry_database
+from gridbook.plans.wiring import archive_files, registry_database
 from gridbook.sources.tables import KEPT_SOLAR_SQL, STORED_TABLES, declared_specs
-from gridbook.workspace import new_folder
+from gridbook.workspace import output_folder
 
 _DATABASE_SQL = {"solar_units": KEPT_SOLAR_SQL, **{name: name for name in STORED_TABLES}}
 _DELICATE_COLUMNS = (
@@ -29,7 +29,7 @@ _DELICATE_COLUMNS = (
 
 def archive_to_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """From archives through a database to CSV and Parquet. Returns each field's counts in both sets of files."""
-    folder = new_folder(spark, "published")
+    folder = output_folder(spark, "published")
     specs, database = declared_specs(spark, data_dir), Database.fresh(spark)
     publish_archives(archive_files(spark, data_dir), specs, database, folder / "csv", folder / "parquet")
     return union_all(
@@ -45,7 +45,7 @@ def archive_to_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_database_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the database as CSV. Returns the solar columns that text could most easily damage, as read back."""
-    folder = new_folder(spark, "csv")
+    folder = output_folder(spark, "csv")
     export_database(registry_database(spark, data_dir), csv_dir=folder)
     return read_export(spark, folder)["solar_units"].select(*_DELICATE_COLUMNS)
 
@@ -55,7 +55,7 @@ EXPORT_DATABASE_CSV_SQL = f"SELECT {', '.join(_DELICATE_COLUMNS)} FROM {KEPT_SOL
 
 def export_database_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the database as Parquet. Returns each column's place, type and counts in the files."""
-    folder = new_folder(spark, "parquet")
+    folder = output_folder(spark, "parquet")
     export_database(registry_database(spark, data_dir), parquet_dir=folder)
     return null_counts(read_export(spark, folder))
 
@@ -79,7 +79,7 @@ COPY_DATABASE_SQL = " UNION ALL ".join(
 
 def restore_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the database from its CSV export. Returns a row-by-row comparison of each table with its original."""
-    source, folder, restored = registry_database(spark, data_dir), new_folder(spark, "csv"), Database.fresh(spark)
+    source, folder, restored = registry_database(spark, data_dir), output_folder(spark, "csv"), Database.fresh(spark)
     export_database(source, csv_dir=folder)
     restore_database(folder, restored)
     return compare_tables(source.read_all(), restored.read_all())
@@ -90,7 +90,7 @@ RESTORE_FROM_CSV_SQL = COPY_DATABASE_SQL
 
 def export_chosen_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export to no target, to Parquet only and to all three. Returns each step's time and the rows it left."""
-    source, folder, copy = registry_database(spark, data_dir), new_folder(spark, "exports"), Database.fresh(spark)
+    source, folder, copy = registry_database(spark, data_dir), output_folder(spark, "exports"), Database.fresh(spark)
     runs = {
         "none": {},
         "parquet": {"parquet_dir": folder / "parquet" / "parquet"},

@@ -12,7 +12,7 @@ from gridbook.jobs.derive_specs import (
     unlisted_codes,
 )
 from gridbook.jobs.validation import infer_flag_fields
-from gridbook.plans.inputs import export_records
+from gridbook.plans.wiring import export_records
 from gridbook.sources.schemas import chosen_schemas, schema_fields
 from gridbook.sources.tables import declared_specs, read_table
 

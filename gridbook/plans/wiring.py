@@ -1,15 +1,19 @@
-"""The tables of a data folder in the forms that jobs take: records, ZIP files, a database."""
+"""What plans share: the tables of a data folder in the forms that jobs take, and side reports."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridbook.database import Database, TableDefinition
+from gridbook.errors import EXAMPLES_SHOWN
 from gridbook.sources.archives import save_archives
 from gridbook.sources.files import scan_files
 from gridbook.sources.records import Records
 from gridbook.sources.tables import STORED_TABLES, declared_specs, kept_solar, read_table, table_path
-from gridbook.workspace import concurrently, new_folder
+from gridbook.workspace import concurrently, new_folder, output_folder
+
+log = logging.getLogger(__name__)
 
 
 def export_records(
@@ -43,3 +47,13 @@ def registry_database(spark: SparkSession, data_dir: str, copied: bool = False)
 
     concurrently(spark, add_table, ["solar_units", *STORED_TABLES])
     return database
+
+
+def report(name: str, findings: DataFrame) -> None:
+    """Write a plan's side findings as Parquet, and quote the first in the log."""
+    spark = findings.sparkSession
+    folder = str(output_folder(spark, name))
+    findings.write.parquet(folder)
+    if log.isEnabledFor(logging.INFO):
+        for row in spark.read.parquet(folder).take(EXAMPLES_SHOWN):
+            log.info("%s: %s", name, row.asDict())

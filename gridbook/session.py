@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM does not compile longer methods, which the conversions of very wide tables can reach.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python line of every expression costs several calls into the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

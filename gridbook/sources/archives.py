@@ -53,6 +53,8 @@ def save_archives(downloads: DataFrame, folder: SharedPath, file_name: str = "co
         write_file(path, content)
         yield (path,)
 
+    if folder.names():
+        raise FileExistsError(f"{folder} is not empty")
     folder.make_folder()
     placed = downloads.selectExpr("*", f"concat({literal(f'{folder}/')}, {file_name}) AS path")
     written = expand_rows(placed, write, ["path", "zip_bytes"], "path string", carry=[])

@@ -31,9 +31,7 @@ def census_rows(lines: DataFrame) -> DataFrame:
 
     schema = ", ".join(f"column_{place} string" for place in range(len(header)))
     data = lines.where(f"line_no > {first.line_no}") if first else lines
-    fields = data.select(
-        "line_no", F.from_csv("line_text", schema, CSV_OPTIONS).alias("csv")
-    ).select("line_no", "csv.*")
+    fields = data.withColumn("csv", F.from_csv("line_text", schema, CSV_OPTIONS)).select("line_no", "csv.*")
     return _census_columns(fields, [f"column_{header.index(name)}" for name in SOURCE_COLUMNS], extra=["line_no"])
 
 

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridbook.functions.routing import NAME_FAULTS, routed
+from gridbook.functions.sql import literal
 from gridbook.operators.rows import expand_rows, on_all_cores
 from gridbook.sources.records import ParseOptions, RecordLayout, Records, in_tables
 from gridbook.sources.xml_text import ROW_SCHEMA, document_rows, faulty_document_row
@@ -46,11 +47,12 @@ def scan_files(
             return [faulty_document_row(name_fault, NAME_FAULTS[name_fault])]
         return document_rows(lambda: io.BytesIO(content), shapes[table_no], encoding)
 
-    documents = routed(
-        files.selectExpr(*dict.fromkeys(["file_id", "file_name", "xml_text", *carry])), specs, "file_name"
-    )
+    needed = dict.fromkeys(["file_id", "file_name", "xml_text", *carry])
+    documents = routed(files.selectExpr(*needed), specs, "file_name")
     if tables is not None:
-        documents = documents.where(in_tables(layout.tables))
+        # The prefixes follow from the routing, but only in this form do they reach the scan and skip row groups.
+        prefixes = [f"startswith(file_name, {literal(spec.root_tag)})" for spec in layout.tables.values()]
+        documents = documents.where(f"({' OR '.join(prefixes) or 'false'}) AND {in_tables(layout.tables)}")
     rows = expand_rows(
         on_all_cores(documents),
         read_file,

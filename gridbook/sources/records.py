@@ -65,6 +65,12 @@ class RecordLayout:
             for table_no, spec in self.tables.items()
         }
 
+    def columns_holding(self, wanted: Callable[[FieldSpec], bool]) -> list[str]:
+        """The columns that hold a ``wanted`` field in some table."""
+        return sorted(
+            {self.column_of[no][f.name] for no, spec in self.tables.items() for f in spec.fields if wanted(f)}
+        )
+
     def stored(self, column: str, types: StoredTypes) -> str:
         """SQL for the value of ``column`` as a table with ``types`` holds it."""
         return types[self.column_types[column]].template.format(column)
@@ -75,13 +81,8 @@ class RecordLayout:
         for table_no, spec in self.tables.items():
             if spec.key:
                 tables_by_column[self.column_of[table_no][spec.key]].append(table_no)
-        return case(
-            (
-                (in_tables(nos), f"CAST({self.stored(column, types)} AS string)")
-                for column, nos in tables_by_column.items()
-            ),
-            otherwise=literal(None),
-        )
+        texts = {column: f"CAST({self.stored(column, types)} AS string)" for column in tables_by_column}
+        return case([(in_tables(tables_by_column[column]), texts[column]) for column in texts], literal(None))
 
     def field_lookup(self, columns: Collection[str], label: Callable[[FieldSpec], str | None]) -> str:
         """SQL for an array with the ``label`` of the field that each of ``columns`` holds in a row's table."""
@@ -104,8 +105,7 @@ class Records:
     """A row per document (``record_no`` 0, with its number of ``records``) and a row per record.
 
     Rows carry ``table_no``, ``fault`` and ``detail``; records also the shared columns, each with its
-    ``<column>_text``.
-    ``origin`` names the columns that identify a row, in the order in which rows are loaded.
+    ``<column>_text``. ``origin`` names the columns that identify a row, in the order in which rows load.
     """
 
     frame: DataFrame
@@ -117,25 +117,11 @@ class Records:
         """Convert the rows that ``xml_text`` yields, and add the faults that depend on types and keys."""
         types = layout.column_types
         values = [f"{converted(f'{column}_text', types[column], options.flags)} AS {column}" for column in types]
-        fallible = [column for column in types if types[column] not in ("string", "boolean")]
-        is_bad = [f"({column} IS NULL AND {column}_text IS NOT NULL)" for column in fallible]
-        keyed = in_tables(table_no for table_no, spec in layout.tables.items() if spec.key)
-        fault = case(
-            [
-                ("text_fault IS NOT NULL OR record_no = 0", "text_fault"),
-                (" OR ".join(is_bad) or "false", "'bad_value'"),
-                (f"{keyed} AND {layout.key_text()} IS NULL", "'null_key'"),
-            ]
-        )
-        complaints = layout.field_lookup(fallible, lambda field: f"{field.name} is not a valid {field.xsd_type}: ")
-        bad_texts = ", ".join(f"IF({column} IS NULL, {column}_text, NULL)" for column in fallible)
-        listed = f"array_join(zip_with({complaints}, array({bad_texts}), (complaint, text) -> complaint || text), '; ')"
-        detail = case([("fault = 'bad_value'", listed), ("fault = 'null_key'", "'the key is missing'")], "text_detail")
         # Spark would copy all conversions into each filter on the fault, but it moves no filter below a generator.
         frame = (
             rows.selectExpr("*", *values)
-            .selectExpr("* EXCEPT (text_fault)", f"explode(array({fault})) AS fault")
-            .selectExpr("* EXCEPT (text_detail)", f"{detail} AS detail")
+            .selectExpr("* EXCEPT (text_fault)", f"explode(array({_fault(layout)})) AS fault")
+            .selectExpr("* EXCEPT (text_detail)", f"{_detail(layout)} AS detail")
         )
         return cls(frame, layout, tuple(origin))
 
@@ -195,17 +181,13 @@ class Records:
         for which it is null are left out. The columns named in ``extra`` are kept.
         """
         layout = self.layout
-        columns = sorted(
-            {layout.column_of[no][f.name] for no, spec in layout.tables.items() for f in spec.fields if wanted(f)}
-        )
-        values = [value.format(value=column, text=f"{column}_text") for column in columns]
-        nothing = value.format(value=literal(None), text=literal(None))
+        columns = layout.columns_holding(wanted)
+        values = ", ".join(value.format(value=column, text=f"{column}_text") for column in columns)
+        values = values or value.format(value=literal(None), text=literal(None))
         names = layout.field_lookup(columns, lambda field: field.name if wanted(field) else None)
         xsd_types = layout.field_lookup(columns, lambda field: field.xsd_type)
         return (
-            self.frame.selectExpr(
-                *extra, "table_no", f"posexplode(array({', '.join(values) or nothing})) AS (place, value)"
-            )
+            self.frame.selectExpr(*extra, "table_no", f"posexplode(array({values})) AS (place, value)")
             .selectExpr("*", f"get({names}, place) AS field_name", f"get({xsd_types}, place) AS xsd_type")
             .where("value IS NOT NULL AND field_name IS NOT NULL")
             .select(*extra, table_name(layout.specs), "field_name", "xsd_type", "value")
@@ -215,3 +197,28 @@ class Records:
 def origin_text(columns: Iterable[str]) -> str:
     """SQL for an origin as one text. It holds a character that XML cannot, so it never equals a key."""
     return f"concat_ws({literal(SEPARATOR)}, {', '.join(f'CAST({column} AS string)' for column in columns)})"
+
+
+def can_misfit(field: FieldSpec) -> bool:
+    """Whether there are texts that do not fit the field's type."""
+    return field.xsd_type not in ("string", "boolean")
+
+
+def _fault(layout: RecordLayout) -> str:
+    misfits = [f"({column} IS NULL AND {column}_text IS NOT NULL)" for column in layout.columns_holding(can_misfit)]
+    keyed = in_tables(table_no for table_no, spec in layout.tables.items() if spec.key)
+    return case(
+        [
+            ("text_fault IS NOT NULL OR record_no = 0", "text_fault"),
+            (" OR ".join(misfits) or "false", "'bad_value'"),
+            (f"{keyed} AND {layout.key_text()} IS NULL", "'null_key'"),
+        ]
+    )
+
+
+def _detail(layout: RecordLayout) -> str:
+    columns = layout.columns_holding(can_misfit)
+    complaints = layout.field_lookup(columns, lambda field: f"{field.name} is not a valid {field.xsd_type}: ")
+    misfits = ", ".join(f"IF({column} IS NULL, {column}_text, NULL)" for column in columns)
+    listed = f"array_join(zip_with({complaints}, array({misfits}), (complaint, text) -> complaint || text), '; ')"
+    return case([("fault = 'bad_value'", listed), ("fault = 'null_key'", "'the key is missing'")], "text_detail")

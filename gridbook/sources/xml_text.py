@@ -76,9 +76,10 @@ def document_rows(
             held = list(islice(rows, HELD_RECORDS))
             records = len(held) + sum(1 for _ in rows)
     except (DocumentFault, _NeedsFullParse) as fault:
-        yield from document_rows(
-            open_stream, shape, encoding, lift=False
-        ) if lift else [faulty_document_row(*fault.args)]
+        if lift:
+            yield from document_rows(open_stream, shape, encoding, lift=False)
+        else:
+            yield faulty_document_row(*fault.args)
         return
 
     yield 0, records, None, None, None, None

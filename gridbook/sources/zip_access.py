@@ -93,9 +93,9 @@ class _StoredFile(io.RawIOBase):
 
 def open_archive(source: str | bytes) -> ZipFile:
     """Open a ZIP file given by its path or by its content."""
-    return ZipFile(
-        io.BufferedReader(_StoredFile(source), FETCH_BYTES) if isinstance(source, str) else io.BytesIO(source)
-    )
+    if isinstance(source, str):
+        return ZipFile(io.BufferedReader(_StoredFile(source), FETCH_BYTES))
+    return ZipFile(io.BytesIO(source))
 
 
 def directory_rows(source: str | bytes) -> Iterator[tuple]:

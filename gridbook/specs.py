@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from gridbook.errors import SpecError
 from gridbook.functions.conversion import SQL_TYPES
@@ -42,6 +42,11 @@ class FieldSpec:
         if self.xsd_type not in SQL_TYPES:
             raise SpecError(f"field {self.name} has the unknown type {self.xsd_type!r}")
 
+    @property
+    def target(self) -> str | None:
+        """The ``table.column`` referred to."""
+        return f"{self.ref_table}.{self.ref_field}" if self.ref_table else None
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -106,17 +111,7 @@ class SpecList(Sequence[TableSpec]):
         rows = declared.orderBy("spec_no").take(MAX_TABLES + 1)
         if len(rows) > MAX_TABLES:
             raise SpecError(f"more than {MAX_TABLES} tables are declared")
-        return cls(
-            TableSpec(
-                row.root_tag,
-                row.row_tag,
-                tuple(
-                    FieldSpec(f.field_name, f.xsd_type or "string", f.ref_table, f.ref_field) for f in row.field_list
-                ),
-                row.key_field,
-            )
-            for row in rows
-        )
+        return cls(TableSpec(r.root_tag, r.row_tag, tuple(map(_stored_field, r.field_list)), r.key_field) for r in rows)
 
 
 def read_specs(spark: SparkSession, path: str) -> SpecList:
@@ -126,6 +121,10 @@ def read_specs(spark: SparkSession, path: str) -> SpecList:
     return SpecList.from_frame(spark.read.schema(SPEC_SCHEMA).parquet(path))
 
 
+def _stored_field(field: Row) -> FieldSpec:
+    return FieldSpec(field.field_name, field.xsd_type or "string", field.ref_table, field.ref_field)
+
+
 def _yaml_tables(spark: SparkSession, index_path: str) -> Iterable[TableSpec]:
     try:
         from yaml import safe_load

@@ -57,15 +57,13 @@ def load_arriving_archives(
         # Spark's file source passes over empty files, but they are failed downloads and belong in the log.
         empty = find_archives(spark, folder).where("archive_bytes = 0").select(*batch.columns)
         files = batch.unionByName(empty).selectExpr("*", f"struct({', '.join(arrival)}) AS arrival")
-        load_archives(
-            register_deliveries(files, database, ["arrival"]), specs, database, analyze=False, options=options
-        )
+        archives = register_deliveries(files, database, ["arrival"])
+        load_archives(archives, specs, database, analyze=False, options=options)
 
     create_tables(database, specs)
     database.logs.create_all([DELIVERIES, OUTCOMES])
-    return run.start(
-        spark, listing.selectExpr("path", "modificationTime AS modified_at").writeStream.foreachBatch(load_batch)
-    )
+    arrivals = listing.selectExpr("path", "modificationTime AS modified_at")
+    return run.start(spark, arrivals.writeStream.foreachBatch(load_batch))
 
 
 def count_daily_files(files: DataFrame, specs: SpecList, database: Database, name: str, run: Run) -> StreamingQuery:

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive lost executors."""
 
+import logging
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridbook.errors import GridbookError
 from gridbook.paths import SharedPath
 
+log = logging.getLogger(__name__)
+
 CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
@@ -37,6 +40,13 @@ def new_folder(spark: SparkSession, purpose: str) -> SharedPath:
     return SharedPath(spark, shared_folder(spark)).unique_child(purpose)
 
 
+def output_folder(spark: SparkSession, purpose: str) -> SharedPath:
+    """An unused path in the shared folder for results that stay. It is logged, so that they can be found."""
+    folder = new_folder(spark, purpose)
+    log.info("writing to %s", folder)
+    return folder
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[SharedPath]:
     """A new folder that is removed again when the block ends."""

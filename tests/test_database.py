@@ -47,7 +47,7 @@ def test_a_database_is_found_again_from_its_folder(spark, database):
     database.save("Numbers", spark.range(3), "id")
     database.logs.save("notes", spark.range(1))
     reopened = Database(spark, database.location, "found_again")
-    reopened.analyze()
+    reopened.analyze(columns=True)
     assert reopened.tables() == ["Numbers"] and reopened.definition("Numbers") == NUMBERS
     assert dict(spark.sql("DESCRIBE EXTENDED found_again.Numbers id").collect())["distinct_count"] == "3"
     with pytest.raises(GridbookError, match="another place"):
