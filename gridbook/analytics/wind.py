@@ -14,6 +14,9 @@ from gridbook.workspace import materialize
 # A series one edit away from another that is this many times as common is taken for a typing slip.
 SLIP_RATIO = 10
 
+# A rating below this in a model name is in megawatts, not kilowatts.
+MOST_MEGAWATTS = 30
+
 
 def _points(turbines: DataFrame, *columns: str) -> DataFrame:
     return placed(turbines.selectExpr("unit_no AS id", "longitude", "latitude", *columns))
@@ -74,11 +77,9 @@ def canonical_models(turbines: DataFrame, catalog: DataFrame) -> DataFrame:
     makers = catalog.where("label IS NOT NULL").selectExpr("try_cast(code AS int) AS maker", "label AS maker_name")
     spellings = materialize(_read_names(turbines, makers))
 
-    votes = spellings.where("maker IS NOT NULL").groupBy("series", "maker").agg(F.expr("sum(units) AS units"))
-    votes = materialize(votes.where("series IS NOT NULL"))
-    usual = votes.groupBy("series").agg(
-        F.expr("IF(2 * max(units) > sum(units), max_by(maker, units), NULL) AS usual_maker")
-    )
+    attributed = spellings.where("maker IS NOT NULL AND series IS NOT NULL")
+    votes = attributed.groupBy("series", "maker").agg(F.expr("sum(units) AS units"))
+    majority = F.expr("IF(2 * max(units) > sum(units), max_by(maker, units), NULL) AS usual_maker")
     slips = (
         close_pairs(votes.selectExpr("struct(units, series) AS id", "maker AS block", "series AS text"))
         .where(f"edits = 1 AND length(other_id.series) > 2 AND other_id.units >= {SLIP_RATIO} * id.units")
@@ -89,13 +90,9 @@ def canonical_models(turbines: DataFrame, catalog: DataFrame) -> DataFrame:
     method = """CASE WHEN size IS NULL THEN 'unparsed' WHEN meant IS NOT NULL THEN 'series_corrected'
         WHEN inferred THEN 'maker_inferred' ELSE 'normalised' END"""
     return (
-        salted_join(spellings, usual, ["series"], "left")
-        .withColumns(
-            {
-                "inferred": F.expr("maker IS NULL AND usual_maker IS NOT NULL"),
-                "maker": F.coalesce("maker", "usual_maker"),
-            }
-        )
+        salted_join(spellings, votes.groupBy("series").agg(majority), ["series"], "left")
+        .withColumn("inferred", F.expr("maker IS NULL AND usual_maker IS NOT NULL"))
+        .withColumn("maker", F.coalesce("maker", "usual_maker"))
         .join(corrections, ["maker", "series"], "left")
         .join(makers, "maker", "left")
         .selectExpr(
@@ -129,6 +126,6 @@ def _read_names(turbines: DataFrame, makers: DataFrame) -> DataFrame:
             r"trim(regexp_replace(name, r'[^\p{L}\d]+', ' ')) AS words",
             f"nullif(regexp_extract(name, {parts}, 1), '') AS series",
             f"nullif(regexp_extract(name, {parts}, 2), '') AS size",
-            f"IF({rating} < 30, 1000, 1) * {rating} AS rated_kw",
+            f"IF({rating} < {MOST_MEGAWATTS}, 1000, 1) * {rating} AS rated_kw",
         )
     )

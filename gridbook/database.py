@@ -95,6 +95,7 @@ class Database:
     def __init__(self, spark: SparkSession, location: object, name: str | None = None):
         self.spark = spark
         self.location = SharedPath(spark, location)
+        self._given_name = name
         self.name = name or "gridbook_" + hashlib.sha256(str(self.location).encode()).hexdigest()[:16]
         self._definitions: dict[str, TableDefinition] = {}
         self._attached: dict[str, str | None] = {}
@@ -112,8 +113,8 @@ class Database:
 
     @cached_property
     def logs(self) -> Database:
-        """Tables about this database, such as load outcomes. They are neither listed nor exported with it."""
-        return Database(self.spark, self.location / "_logs")
+        """Tables about this database, such as load outcomes: ``<name>_logs`` in SQL, and never exported."""
+        return Database(self.spark, self.location / "_logs", self._given_name and f"{self._given_name}_logs")
 
     def tables(self) -> list[str]:
         """The names of all tables, in their declared case."""

@@ -21,12 +21,17 @@ class IntegrityError(GridbookError):
         self.violations = violations
 
 
-def refuse_any(violations: DataFrame, problem: str) -> None:
-    """Raise an ``IntegrityError`` that quotes some of ``violations``, unless there are none."""
-    examples = violations.take(EXAMPLES_SHOWN + 1)
-    if not examples:
-        return
+def describe(findings: DataFrame, heading: str) -> str | None:
+    """A message that quotes the first of ``findings``, or None if there are none."""
+    examples = findings.take(EXAMPLES_SHOWN + 1)
     lines = [", ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in examples]
     if len(lines) > EXAMPLES_SHOWN:
         lines[-1] = "and more"
-    raise IntegrityError("\n  ".join([f"{problem}:", *lines]), violations)
+    return "\n  ".join([f"{heading}:", *lines]) if lines else None
+
+
+def refuse_any(violations: DataFrame, problem: str) -> None:
+    """Raise an ``IntegrityError`` that quotes some of ``violations``, unless there are none."""
+    message = describe(violations, problem)
+    if message:
+        raise IntegrityError(message, violations)

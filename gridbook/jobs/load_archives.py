@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.database import Database, TableDefinition
-from gridbook.errors import refuse_any
+from gridbook.errors import IntegrityError, describe
 from gridbook.functions.conversion import DECLARED_TYPES, StoredTypes
 from gridbook.functions.routing import table_name
 from gridbook.functions.sql import constant
@@ -74,8 +74,8 @@ def load_archives(
     ``archive_id`` and ``path``, which loads by id. Finished archives are skipped, so after any
     interruption the same call completes the load. ``steps`` divides the work into that many commits.
 
-    Returns the outcome of every archive that the database has seen. With ``raise_on_failure``, a given
-    archive that did not load completely raises an error after all have been tried.
+    Returns the outcome of every archive that the database has seen. Given archives that did not load
+    completely are logged after all have been tried, or with ``raise_on_failure`` raise an error then.
     """
     archives = _numbered(archives, database)
     for step, _ in enumerate(load_in_steps(archives, specs, database, steps, types, options), 1):
@@ -86,9 +86,12 @@ def load_archives(
         database.analyze()
 
     outcomes = database.logs.read(OUTCOMES.name)
-    if raise_on_failure:
-        failed = outcomes.where("outcome != 'loaded'").join(archives, "archive_id", "left_semi")
-        refuse_any(failed.select("path", "reason", "member_name", "record_no", "detail"), "archives did not load")
+    failed = outcomes.where("outcome != 'loaded'").join(archives, "archive_id", "left_semi")
+    failures = failed.select("path", "reason", "member_name", "record_no", "detail")
+    if message := describe(failures, "archives did not load completely"):
+        if raise_on_failure:
+            raise IntegrityError(message, failures)
+        log.warning(message)
     return outcomes
 
 

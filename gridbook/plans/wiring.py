@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridbook.database import Database, TableDefinition
-from gridbook.errors import EXAMPLES_SHOWN
+from gridbook.errors import describe
 from gridbook.sources.archives import save_archives
 from gridbook.sources.files import scan_files
 from gridbook.sources.records import Records
@@ -55,5 +55,4 @@ def report(name: str, findings: DataFrame) -> None:
     folder = str(output_folder(spark, name))
     findings.write.parquet(folder)
     if log.isEnabledFor(logging.INFO):
-        for row in spark.read.parquet(folder).take(EXAMPLES_SHOWN):
-            log.info("%s: %s", name, row.asDict())
+        log.info(describe(spark.read.parquet(folder), name) or f"{name}: none")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,26 +21,44 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+STATE_PARTITION_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
 class Run:
-    """Where a query keeps its checkpoint. It runs at every ``interval``, or without one until it has caught up."""
+    """Where a query keeps its checkpoint. It runs at every ``interval``, or without one until it has caught up.
+
+    Spark fixes the number of ``state_partitions`` at the first start; by default it is that of shuffles.
+    """
 
     checkpoint: object
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start ``writer``, with state in RocksDB unless the session has chosen a state store."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        defaults = {name: value for name, value in DISK_STATE.items() if spark.conf.get(name, None) is None}
-        try:
-            for name, value in defaults.items():
-                spark.conf.set(name, value)
+        settings = {name: spark.conf.get(name, None) or value for name, value in DISK_STATE.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query copies the session's settings when it starts.
+        with _temporarily(spark, settings):
             return writer.option("checkpointLocation", str(self.checkpoint)).trigger(**trigger).start()
-        finally:
-            for name in defaults:
+
+
+@contextmanager
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
                 spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @dataclass(frozen=True)
@@ -84,7 +103,9 @@ def in_deliveries(rows: DataFrame, deliveries: int, arrival: Sequence[str] = ())
 
 def replay(spark: SparkSession, feeds: Sequence[Feed], deliveries: int, start: Callable[[Run], StreamingQuery]) -> None:
     """Backfill through a streaming job: after each delivery it restarts from its checkpoint and catches up."""
-    run = Run(new_folder(spark, "stream"))
+    feed_bytes = sum(feed.waiting.size() for feed in feeds)
+    partitions = max(spark.sparkContext.defaultParallelism, feed_bytes // STATE_PARTITION_BYTES)
+    run = Run(new_folder(spark, "stream"), state_partitions=partitions)
     for number in range(deliveries):
         for feed in feeds:
             feed.deliver(number)
