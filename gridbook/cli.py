@@ -18,7 +18,7 @@ from gridbook.jobs.audit import broken_constraints
 from gridbook.jobs.census import write_census
 from gridbook.jobs.derive_specs import DERIVED_SPECS, LIST_DRIFT, derive_specs
 from gridbook.jobs.export import export_database, restore_database
-from gridbook.jobs.load_archives import load_archives
+from gridbook.jobs.load_archives import LoadOptions, load_archives
 from gridbook.jobs.load_files import load_files, load_summary
 from gridbook.operators.rows import small_frame
 from gridbook.paths import SharedPath
@@ -48,7 +48,12 @@ def all_plans() -> dict[str, Plan]:
 
 
 def _parse_options(args: argparse.Namespace) -> ParseOptions:
-    return ParseOptions(FlagReading(args.flags), args.indented)
+    return ParseOptions(FlagReading(args.flags), args.indented, args.drop_offsets)
+
+
+def _load_options(args: argparse.Namespace) -> LoadOptions:
+    types = PLAIN_TYPES if args.plain_types else DECLARED_TYPES
+    return LoadOptions(_parse_options(args), types, not args.partial, args.steps)
 
 
 def _existing_database(spark: SparkSession, location: str) -> Database:
@@ -59,16 +64,8 @@ def _existing_database(spark: SparkSession, location: str) -> Database:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load export archives into a database, and fail if any did not load completely."""
-    load_archives(
-        args.archives,
-        read_specs(spark, args.specs),
-        Database(spark, args.database, args.name),
-        args.census,
-        steps=args.steps,
-        types=PLAIN_TYPES if args.plain_types else DECLARED_TYPES,
-        options=_parse_options(args),
-        raise_on_failure=True,
-    )
+    database, specs = Database(spark, args.database, args.name), read_specs(spark, args.specs)
+    load_archives(args.archives, specs, database, args.census, options=_load_options(args), raise_on_failure=True)
 
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,7 +78,7 @@ def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load each archive that appears in a download folder."""
-    database, options = Database(spark, args.database, args.name), _parse_options(args)
+    database, options = Database(spark, args.database, args.name), _load_options(args)
     specs, run = read_specs(spark, args.specs), Run(args.checkpoint, args.interval)
     load_arriving_archives(args.folder, specs, database, run, options=options).awaitTermination()
 
@@ -104,6 +101,11 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     refuse_any(broken, f"{args.database} breaks constraints")
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the files that many small loads have left in a database."""
+    _existing_database(spark, args.database).compact()
+
+
 def _derive_specs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the specs that a documentation ZIP describes, if they agree with the declared list."""
     release = small_frame(spark, [(1, str(SharedPath(spark, args.documentation)))], "release_id bigint, path string")
@@ -158,10 +160,13 @@ def _parser() -> argparse.ArgumentParser:
             "--flags", choices=[r.value for r in FlagReading], default="meaning", help="how to read flags"
         )
         loading.add_argument("--indented", action="store_true", help="permit white space between elements")
+        loading.add_argument("--drop-offsets", action="store_true", help="ignore zone offsets on times")
+    for strict in (load, watch):
+        strict.add_argument("--steps", type=int, default=1, help="the number of commits to divide a load into")
+        strict.add_argument("--plain-types", action="store_true", help="store only text, integers and doubles")
+        strict.add_argument("--partial", action="store_true", help="accept archives that lack tables")
     load.add_argument("archives", nargs="+", help="ZIP files, or folders of them")
     load.add_argument("--census", help="a Parquet file with the census")
-    load.add_argument("--steps", type=int, default=1, help="the number of commits to divide the load into")
-    load.add_argument("--plain-types", action="store_true", help="store only text, integers and doubles")
     loose.add_argument("folder", help="a folder of XML files")
     watch.add_argument("folder", help="the download folder")
     watch.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")
@@ -179,7 +184,8 @@ def _parser() -> argparse.ArgumentParser:
     restore.add_argument("folder", help="a folder that export has written")
     restore.add_argument("--database", required=True, help="the folder of the new database")
 
-    command("audit", _audit).add_argument("database", help="the folder of the database")
+    for upkeep in (command("audit", _audit), command("compact", _compact)):
+        upkeep.add_argument("database", help="the folder of the database")
 
     census = command("census", _census)
     census.add_argument("csv", help="the census file")

@@ -169,6 +169,10 @@ class Database:
         """The names of the writes that make up the table."""
         return self._data(name).names()
 
+    def size(self, name: str) -> int:
+        """The bytes of the table's current version."""
+        return self._data(name).size()
+
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows in one step. Appending again under the same ``batch`` name adds nothing."""
         data = self._data(name)
@@ -185,15 +189,8 @@ class Database:
         Earlier versions stay in place for readers that are still at work. Nothing happens if the
         current version was already written under the same ``batch`` name.
         """
-        if batch and batch in self.batches(name):
-            return
-        version = self._version(name) + 1
-        target = self.location / name / _version_name(version)
-        draft = (self.location / name).unique_child("_draft")
-        self._write(name, rows, draft / (batch or "batch"))
-        draft.move_to(target)
-        self._versions[name] = version
-        self.spark.sql(f"ALTER TABLE {self.identifier(name)} SET LOCATION {literal(str(target))}")
+        if not batch or batch not in self.batches(name):
+            self._add_version(name, rows, batch or "batch")
 
     def save(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Store ``rows`` as the content of a table, creating it if needed, and return it as read back."""
@@ -201,6 +198,16 @@ class Database:
         self.replace(name, rows)
         return self.read(name)
 
+    def compact(self) -> None:
+        """Rewrite each table that consists of several writes as one. A replay of a stream's last batch stays void."""
+
+        def compact_table(name: str) -> None:
+            batches = [] if self._attached[name] else self.batches(name)
+            if len(batches) > 1:
+                self._add_version(name, self.read(name, origin=True), batches[-1])
+
+        concurrently(self.spark, compact_table, self.tables())
+
     def analyze(self, columns: bool | None = None) -> None:
         """Record every table's rows and bytes in the catalog, which takes only the files' footers.
 
@@ -229,6 +236,14 @@ class Database:
         self._attached[name], self._versions[name], self._definitions[name] = attached, 0, definition
         return True
 
+    def _add_version(self, name: str, rows: DataFrame, batch: str) -> None:
+        version = self._version(name) + 1
+        draft, target = (self.location / name).unique_child("_draft"), self.location / name / _version_name(version)
+        self._write(name, rows, draft / batch)
+        draft.move_to(target)
+        self._versions[name] = version
+        self.spark.sql(f"ALTER TABLE {self.identifier(name)} SET LOCATION {literal(str(target))}")
+
     def _version(self, name: str) -> int:
         """The newest version. The folder is listed only if it has a newer one than was last seen."""
         folder, seen = self.location / name, self._versions.get(name)

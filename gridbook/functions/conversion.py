@@ -30,6 +30,7 @@ WHOLE_NUMBER = r"\s*[+-]?\d+\s*"
 REAL_NUMBER = r"\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*"
 DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 MOMENT = DAY + r"T\d\d:\d\d:\d\d(?:\.\d+)?"
+OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
 
 class FlagReading(str, Enum):
@@ -47,8 +48,13 @@ def matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
-def converted(text: str, xsd_type: str, flags: FlagReading = FlagReading.MEANING) -> str:
-    """The value of the expression ``text`` in ``xsd_type``: null if it does not fit."""
+def converted(text: str, xsd_type: str, flags: FlagReading = FlagReading.MEANING, drop_offsets: bool = False) -> str:
+    """The value of the expression ``text`` in ``xsd_type``: null if it does not fit.
+
+    Times are stored without a zone, so one with an offset does not fit unless ``drop_offsets`` is set.
+    """
+    if xsd_type == "dateTime" and drop_offsets:
+        text = rf"regexp_replace({text}, r'{OFFSET}\z', '')"
     if xsd_type == "string":
         return text
     if xsd_type == "boolean":

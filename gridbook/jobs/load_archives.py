@@ -10,7 +10,7 @@ outside it. So all members are parsed at once, and load order only decides which
 
 import logging
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from gridbook.paths import SharedPath
 from gridbook.sources.archives import find_archives, list_members, scan_members
 from gridbook.sources.records import ParseOptions
 from gridbook.specs import SpecList
-from gridbook.workspace import materialize, scratch_folder, stage
+from gridbook.workspace import scratch_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -56,15 +56,23 @@ OUTCOMES = TableDefinition(
 Archives = str | Iterable[str] | DataFrame
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How archives are parsed and stored, whether they may lack tables, and in how many commits they load."""
+
+    parsing: ParseOptions = ParseOptions()
+    types: StoredTypes = field(default_factory=lambda: DECLARED_TYPES)
+    require_all_tables: bool = True
+    steps: int = 1
+
+
 def load_archives(
     archives: Archives,
     specs: SpecList,
     database: Database,
     census_path: str | None = None,
     *,
-    steps: int = 1,
-    types: StoredTypes = DECLARED_TYPES,
-    options: ParseOptions = ParseOptions(),
+    options: LoadOptions = LoadOptions(),
     analyze: bool = True,
     raise_on_failure: bool = False,
 ) -> DataFrame:
@@ -72,13 +80,13 @@ def load_archives(
 
     ``archives`` are paths of ZIP files or folders, which load oldest first, or a DataFrame of
     ``archive_id`` and ``path``, which loads by id. Finished archives are skipped, so after any
-    interruption the same call completes the load. ``steps`` divides the work into that many commits.
+    interruption the same call completes the load.
 
     Returns the outcome of every archive that the database has seen. Given archives that did not load
     completely are logged after all have been tried, or with ``raise_on_failure`` raise an error then.
     """
     archives = _numbered(archives, database)
-    for step, _ in enumerate(load_in_steps(archives, specs, database, steps, types, options), 1):
+    for step, _ in enumerate(load_in_steps(archives, specs, database, options), 1):
         log.info("committed step %d of the load into %s", step, database.location)
     if census_path:
         load_census(database, census_path, skip_invalid=True)
@@ -96,27 +104,22 @@ def load_archives(
 
 
 def load_in_steps(
-    archives: Archives,
-    specs: SpecList,
-    database: Database,
-    steps: int = 1,
-    types: StoredTypes = DECLARED_TYPES,
-    options: ParseOptions = ParseOptions(),
+    archives: Archives, specs: SpecList, database: Database, options: LoadOptions = LoadOptions()
 ) -> Iterator[DataFrame]:
     """Load unfinished archives and yield all outcomes after each commit. The caller may stop at any of them."""
-    create_tables(database, specs, types)
+    create_tables(database, specs, options.types)
     database.logs.create(OUTCOMES)
     archives = _numbered(archives, database)
     finished = database.logs.read(OUTCOMES.name)
 
-    for id_range in _id_ranges(archives, steps):
+    for id_range in _id_ranges(archives, options.steps):
         pending = archives.where(id_range)
         if finished.inputFiles():
             pending = pending.join(finished, "archive_id", "left_anti")
         first_id = pending.selectExpr("min(archive_id)").first()[0]
         if first_id is not None:
             with scratch_folder(database.spark) as scratch:
-                _load_step(pending, first_id, specs, database, types, options, scratch)
+                _load_step(pending, first_id, specs, database, options, scratch)
             yield database.logs.read(OUTCOMES.name)
 
 
@@ -144,7 +147,7 @@ def _numbered(archives: Archives, database: Database) -> DataFrame:
 
 def _id_ranges(archives: DataFrame, steps: int) -> list[str]:
     """Conditions that cut the archives into runs of about equal length, in load order."""
-    if steps == 1:
+    if steps <= 1:
         return ["true"]
     cuts = archives.agg(F.percentile_approx("archive_id", [step / steps for step in range(1, steps)])).first()[0] or []
     lower = ["true", *(f"archive_id > {cut}" for cut in cuts)]
@@ -153,17 +156,11 @@ def _id_ranges(archives: DataFrame, steps: int) -> list[str]:
 
 
 def _load_step(
-    archives: DataFrame,
-    first_id: int,
-    specs: SpecList,
-    database: Database,
-    types: StoredTypes,
-    options: ParseOptions,
-    scratch: SharedPath,
+    archives: DataFrame, first_id: int, specs: SpecList, database: Database, options: LoadOptions, scratch: SharedPath
 ) -> None:
     members = stage(list_members(archives, specs), scratch)
-    refusals = materialize(_refusals(members, specs))
-    parsed = scan_members(members, specs, options=options, skipped=refusals)
+    refusals = _refusals(members, specs, required=specs.names if options.require_all_tables else [])
+    parsed = scan_members(members, specs, options=options.parsing, skipped=refusals)
     rows = stage(parsed.without_texts().frame, scratch)
 
     # Written out, the stops have a known size: Spark broadcasts them if they are few and splits hot archives if not.
@@ -173,7 +170,7 @@ def _load_step(
         .where("stop IS NULL OR (table_no, member_no) < stop")
         .drop("stop", "member_name", "detail")
     )
-    loaded_members = store_records(replace(parsed, frame=loaded), database, scratch, once=True, types=types)
+    loaded_members = store_records(replace(parsed, frame=loaded), database, scratch, once=True, types=options.types)
 
     # Added rows are counted in the tables, where they also are if an interrupted attempt stored them.
     added = database.origins(specs.names).where(f"archive_id >= {first_id}")
@@ -187,7 +184,7 @@ def _load_step(
     database.logs.append(OUTCOMES.name, _outcomes(union_all(facts)))
 
 
-def _refusals(members: DataFrame, specs: SpecList) -> DataFrame:
+def _refusals(members: DataFrame, specs: SpecList, required: list[str]) -> DataFrame:
     """The archives that their directory alone rules out."""
     foreign = "min(struct(member_no, name_fault, member_name)) FILTER (WHERE member_no > 0 AND name_fault IS NOT NULL)"
     return (
@@ -196,7 +193,7 @@ def _refusals(members: DataFrame, specs: SpecList) -> DataFrame:
         .agg(
             F.expr("max(unreadable) AS unreadable"),
             F.expr(f"{foreign} AS misfit"),
-            F.expr(f"array_except({constant(specs.names, 'array<string>')}, collect_set(table_name)) AS missing"),
+            F.expr(f"array_except({constant(required, 'array<string>')}, collect_set(table_name)) AS missing"),
         )
         .where("unreadable IS NOT NULL OR misfit IS NOT NULL OR size(missing) > 0")
         .selectExpr(

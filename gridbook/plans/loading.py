@@ -8,7 +8,7 @@ from gridbook.functions.conversion import PLAIN_TYPES
 from gridbook.functions.sql import literal
 from gridbook.jobs.census import write_census
 from gridbook.jobs.inventory import describe_tables, stored_rows
-from gridbook.jobs.load_archives import load_archives, load_in_steps
+from gridbook.jobs.load_archives import LoadOptions, load_archives, load_in_steps
 from gridbook.jobs.load_files import load_files, load_summary
 from gridbook.jobs.store import create_tables
 from gridbook.operators.profiling import distinct_row_counts
@@ -37,12 +37,13 @@ def archive_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leave a load after its first commit and finish it from stored state alone. Returns what each archive gave."""
     specs, archives, database = declared_specs(spark, data_dir), archive_files(spark, data_dir), Database.fresh(spark)
-    next(load_in_steps(archives, specs, database, steps=2), None)
+    options = LoadOptions(steps=2)
+    next(load_in_steps(archives, specs, database, options), None)
 
     reopened = Database(spark, database.location)
-    load_archives(archives, specs, reopened, steps=2, analyze=False)
+    load_archives(archives, specs, reopened, options=options, analyze=False)
     # A scheduler may well start a finished load again. That finds nothing to do.
-    load_archives(archives, specs, reopened, steps=2, analyze=False)
+    load_archives(archives, specs, reopened, options=options, analyze=False)
     return (
         stored_rows(reopened, specs.names)
         .groupBy("table_name", "archive_id")
@@ -52,8 +53,8 @@ def archive_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archives into tables of only text, integer and real columns. Returns the Upgrade table."""
-    database = Database.fresh(spark)
-    load_archives(archive_files(spark, data_dir), declared_specs(spark, data_dir), database, types=PLAIN_TYPES)
+    specs, database = declared_specs(spark, data_dir), Database.fresh(spark)
+    load_archives(archive_files(spark, data_dir), specs, database, options=LoadOptions(types=PLAIN_TYPES))
     return database.read("Upgrade")
 
 

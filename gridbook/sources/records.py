@@ -27,10 +27,11 @@ IS_SOUND = "record_no > 0 AND fault IS NULL"
 
 @dataclass(frozen=True)
 class ParseOptions:
-    """``flags`` chooses the reading of booleans; ``indented`` permits white space between elements."""
+    """How booleans are read, and whether white space between elements and zone offsets on times are let pass."""
 
     flags: FlagReading = FlagReading.MEANING
     indented: bool = False
+    drop_offsets: bool = False
 
 
 class RecordLayout:
@@ -115,8 +116,10 @@ class Records:
     @classmethod
     def from_texts(cls, rows: DataFrame, layout: RecordLayout, origin: Sequence[str], options: ParseOptions) -> Records:
         """Convert the rows that ``xml_text`` yields, and add the faults that depend on types and keys."""
-        types = layout.column_types
-        values = [f"{converted(f'{column}_text', types[column], options.flags)} AS {column}" for column in types]
+        values = [
+            f"{converted(f'{column}_text', xsd_type, options.flags, options.drop_offsets)} AS {column}"
+            for column, xsd_type in layout.column_types.items()
+        ]
         # Spark would copy all conversions into each filter on the fault, but it moves no filter below a generator.
         frame = (
             rows.selectExpr("*", *values)

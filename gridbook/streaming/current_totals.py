@@ -5,17 +5,18 @@ a newer one replaces. So accepted versions go to an append-only journal, each wi
 displaces, and the totals move by the difference. A batch writes only what it changes.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridbook.database import Database, TableDefinition
-from gridbook.operators.dedup import matching_few
+from gridbook.database import Database
+from gridbook.operators.dedup import first_per_key, matching_few
 from gridbook.streaming.runner import Run
-from gridbook.streaming.sinks import batch_name
+from gridbook.streaming.sinks import batch_name, claim_table
 
 # Beyond this size it pays to look whether a batch is small before shuffling the journal.
 LARGE_JOURNAL_BYTES = 1 << 28
@@ -26,7 +27,8 @@ class CurrentTotals:
     """Keeps table ``name`` at the number of ``units`` and the SQL ``sums`` per SQL ``groups``.
 
     Per ``key`` the row that is greatest in the ``version`` columns is current, with nulls lowest. It
-    contributes if the SQL condition ``counted`` holds.
+    contributes if the SQL condition ``counted`` holds. Every ``compact_every`` batches the journal is
+    cut back to the current versions, so that it grows with the keys and not with time.
     """
 
     name: str
@@ -35,13 +37,14 @@ class CurrentTotals:
     groups: Mapping[str, str]
     sums: Mapping[str, str] = field(default_factory=dict)
     counted: str = "true"
+    compact_every: int = 100
 
     def start(self, rows: DataFrame, database: Database, run: Run) -> StreamingQuery:
         versions = self._versions(rows)
         journal = versions.selectExpr("*", "current AS displaced")
-        database.logs.create(TableDefinition.of_frame(self.name, journal))
-        database.create(TableDefinition.of_frame(self.name, self._movements(journal)))
-        return run.start(database.spark, versions.writeStream.foreachBatch(self._applier(database)))
+        claim_table(database.logs, self.name, journal, run)
+        claim_table(database, self.name, self._movements(journal), run)
+        return run.start(database.spark, versions.writeStream.foreachBatch(partial(self._apply, database)))
 
     def _versions(self, rows: DataFrame) -> DataFrame:
         facts = {**self.groups, **self.sums, "counted": self.counted}
@@ -58,28 +61,28 @@ class CurrentTotals:
             )
         )
 
-    def _applier(self, database: Database) -> Callable[[DataFrame, int], None]:
-        logs, name, key = database.logs, self.name, self.key
+    def _apply(self, database: Database, versions: DataFrame, batch_id: int) -> None:
+        """Every write is named and skipped if it exists, so a batch can be replayed after a failure at any point."""
+        logs, name, batch = database.logs, self.name, batch_name(batch_id)
+        if batch_id and batch_id % self.compact_every == 0:
+            logs.replace(name, first_per_key(logs.read(name), [self.key], ["current DESC"]), f"before-{batch}")
 
-        def apply_batch(versions: DataFrame, batch_id: int) -> None:
-            known = logs.read(name).selectExpr(key, "current AS stored")
-            if (logs.location / name).size() > LARGE_JOURNAL_BYTES:
-                known = matching_few(known, versions, [key])
-            accepted = (
-                versions.unionByName(known, allowMissingColumns=True)
-                .groupBy(key)
-                .agg(F.expr("max(current) AS current"), F.expr("max(stored) AS displaced"))
-                .where("displaced IS NULL OR current > displaced")
-            )
-            # Both writes are skipped if they exist, so a batch can be replayed after a failure between them.
-            logs.append(name, accepted, batch_name(batch_id))
-            totals = (
-                database.read(name)
-                .unionByName(self._movements(logs.read(name, batch=batch_name(batch_id))))
-                .groupBy(*self.groups)
-                .agg(*(F.sum(column).alias(column) for column in ["units", *self.sums]))
-                .where("units > 0")
-            )
-            database.replace(name, totals, batch_name(batch_id))
+        known = logs.read(name).selectExpr(self.key, "current AS stored")
+        if logs.size(name) > LARGE_JOURNAL_BYTES:
+            known = matching_few(known, versions, [self.key])
+        accepted = (
+            versions.unionByName(known, allowMissingColumns=True)
+            .groupBy(self.key)
+            .agg(F.expr("max(current) AS current"), F.expr("max(stored) AS displaced"))
+            .where("displaced IS NULL OR current > displaced")
+        )
+        logs.append(name, accepted, batch)
 
-        return apply_batch
+        totals = (
+            database.read(name)
+            .unionByName(self._movements(logs.read(name, batch=batch)))
+            .groupBy(*self.groups)
+            .agg(*(F.sum(column).alias(column) for column in ["units", *self.sums]))
+            .where("units > 0")
+        )
+        database.replace(name, totals, batch)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridbook.database import Database
 from gridbook.functions.routing import routed, table_name
 from gridbook.jobs.intake import XML_BYTES
-from gridbook.jobs.load_archives import DELIVERIES, OUTCOMES, load_archives, register_deliveries
+from gridbook.jobs.load_archives import DELIVERIES, OUTCOMES, LoadOptions, load_archives, register_deliveries
 from gridbook.jobs.load_files import load_files
 from gridbook.jobs.store import create_tables
 from gridbook.sources.archives import find_archives
@@ -42,7 +42,7 @@ def load_arriving_archives(
     database: Database,
     run: Run,
     arrival: Sequence[str] = ("modified_at", "path"),
-    options: ParseOptions = ParseOptions(),
+    options: LoadOptions = LoadOptions(),
 ) -> StreamingQuery:
     """Watch a folder and load each new ZIP file once by the strict rule, numbering them in order of arrival.
 
@@ -60,7 +60,7 @@ def load_arriving_archives(
         archives = register_deliveries(files, database, ["arrival"])
         load_archives(archives, specs, database, analyze=False, options=options)
 
-    create_tables(database, specs)
+    create_tables(database, specs, options.types)
     database.logs.create_all([DELIVERIES, OUTCOMES])
     arrivals = listing.selectExpr("path", "modificationTime AS modified_at")
     return run.start(spark, arrivals.writeStream.foreachBatch(load_batch))

@@ -1,7 +1,4 @@
-"""Exactly-once sinks into a database. A write is named after its batch, so a replayed batch changes nothing.
-
-A table belongs to one checkpoint: a query that starts afresh needs a fresh table too.
-"""
+"""Exactly-once sinks into a database. A write is named after its batch, so a replayed batch changes nothing."""
 
 from collections.abc import Callable
 
@@ -9,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gridbook.database import Database, TableDefinition
+from gridbook.errors import GridbookError
+from gridbook.paths import SharedPath
 from gridbook.streaming.runner import Run
 
 
@@ -16,6 +15,16 @@ def batch_name(batch_id: int) -> str:
     return f"stream-{batch_id:010d}"
 
 
+def claim_table(database: Database, name: str, rows: DataFrame, run: Run) -> None:
+    """Create the table for a stream of ``rows``, unless the same stream already has.
+
+    A query without its checkpoint counts batches from 0 again, and would take new ones for replays.
+    """
+    database.create(TableDefinition.of_frame(name, rows))
+    if database.batches(name) and not SharedPath(database.spark, run.checkpoint).names():
+        raise GridbookError(f"table {name} was not written by the stream with the checkpoint {run.checkpoint}")
+
+
 def append_to_table(rows: DataFrame, database: Database, name: str, run: Run) -> StreamingQuery:
     """Append a stream to table ``name``."""
     return _start(rows, database, name, run, "append", database.append)
@@ -36,5 +45,5 @@ def _start(
         else:
             write(name, batch, batch_name(batch_id))
 
-    database.create(TableDefinition.of_frame(name, stream))
+    claim_table(database, name, stream, run)
     return run.start(database.spark, stream.writeStream.outputMode(mode).foreachBatch(write_batch))

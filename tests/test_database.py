@@ -43,6 +43,16 @@ def test_named_writes_happen_once_and_show_in_sql(spark, database):
         assert_rows(spark.table(database.identifier("Numbers")), expected)
 
 
+def test_compaction_keeps_the_rows_and_the_last_batch_name(spark, database):
+    database.create(NUMBERS)
+    for number in range(3):
+        database.append("Numbers", spark.range(number, number + 1), f"stream-{number}")
+    database.compact()
+    database.append("Numbers", spark.range(2, 3), "stream-2")
+    assert database.batches("Numbers") == ["stream-2"]
+    assert_rows(database.read("Numbers"), zip(range(3)))
+
+
 def test_a_database_is_found_again_from_its_folder(spark, database):
     database.save("Numbers", spark.range(3), "id")
     database.logs.save("notes", spark.range(1))

@@ -9,7 +9,7 @@ from gridbook.errors import IntegrityError
 from gridbook.functions.conversion import PLAIN_TYPES
 from gridbook.jobs import store
 from gridbook.jobs.intake import table_coverage
-from gridbook.jobs.load_archives import OUTCOMES, load_archives
+from gridbook.jobs.load_archives import OUTCOMES, LoadOptions, load_archives
 from gridbook.jobs.load_files import load_files, quarantine
 from gridbook.jobs.references import remove_orphans
 from gridbook.jobs.validation import key_problems
@@ -52,16 +52,23 @@ def test_a_crashed_load_is_finished_without_loss_or_doubling(spark, database, do
 
 
 def test_a_new_download_under_an_old_name_is_loaded_and_its_fault_named(database, downloads):
-    path = downloads / "z.zip"
-    load_archives(str(path), SPECS, database, types=PLAIN_TYPES, raise_on_failure=True)
+    path, plain = downloads / "z.zip", LoadOptions(types=PLAIN_TYPES)
+    load_archives(str(path), SPECS, database, options=plain, raise_on_failure=True)
     path.write_bytes(zipped([*full_export("new", "c"), ("Plants_2.xml", document(PLANTS, {"no": "d"}, {"kw": 1}))]))
     with pytest.raises(IntegrityError, match=r"z\.zip, reason=null_key, member_name=Plants_2\.xml, record_no=2"):
-        load_archives(str(path), SPECS, database, types=PLAIN_TYPES, raise_on_failure=True)
+        load_archives(str(path), SPECS, database, options=plain, raise_on_failure=True)
     assert_rows(database.read("Plant").select("no"), zip("abc"))
     assert_rows(database.read("Move").select("plant"), zip("ab"))
     assert database.read("Owner").dtypes == [("id", "bigint"), ("name", "string")]
 
 
+def test_an_archive_may_lack_tables_if_permitted(database, tmp_path):
+    (tmp_path / "part.zip").write_bytes(zipped(full_export("old", "ab")[:1]))
+    options = LoadOptions(require_all_tables=False)
+    outcomes = load_archives(str(tmp_path / "part.zip"), SPECS, database, options=options, analyze=False)
+    assert_rows(outcomes.select(COUNTS), [(1, "loaded", 1, 2, 2)])
+
+
 def test_the_members_of_one_archive_are_read_by_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archives, "NEIGHBOUR_BYTES", 10)
     (tmp_path / "one.zip").write_bytes(zipped((f"Moves_{no}.xml", document(MOVES, {})) for no in range(40)))

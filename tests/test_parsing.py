@@ -16,7 +16,7 @@ from gridbook.sources import xml_text
 from gridbook.sources.files import scan_files
 from gridbook.sources.records import ParseOptions, RecordLayout
 from tests.support.compare import assert_rows, rows_of
-from tests.support.documents import OWNERS, PLANTS, SPECS, document, files_frame
+from tests.support.documents import MOVES, OWNERS, PLANTS, SPECS, document, files_frame
 
 OWNER_SHAPE = RecordLayout(SPECS).shapes(ParseOptions())[0]
 CONVERSIONS = {
@@ -86,6 +86,13 @@ def test_options_permit_indentation_and_read_flags_by_presence(spark):
         assert_rows(records.sound().table("Plant"), [(" a ", None, None, reading)])
 
 
+def test_offsets_are_dropped_on_request(spark):
+    times = ["2020-01-02T03:04:05Z", "2020-01-02T03:04:05-07:30", "2020-01-02T03:04:05", "2020-01-02T03:04:05 CET"]
+    files = files_frame(spark, [("Moves.xml", document(MOVES, *({"at": at} for at in times)))])
+    records = scan_files(files, SPECS, options=ParseOptions(drop_offsets=True))
+    assert_rows(records.sound().table("Move", ["at"]), [(datetime(2020, 1, 2, 3, 4, 5),)] * 3)
+
+
 def test_strict_reading_names_the_file(spark):
     files = files_frame(spark, [("Plants_7.xml", document(PLANTS, {"no": "a", "kw": "1,5"}))])
     with pytest.raises(IntegrityError, match="Plants_7.xml.*kw is not a valid float: 1,5"):

@@ -1,14 +1,16 @@
 """Streams that fail in the middle of a batch, which Spark then replays."""
 
 from contextlib import nullcontext
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridbook.errors import GridbookError
 from gridbook.jobs.load_files import FILE_LOG, quarantine
 from gridbook.operators.rows import small_frame
-from gridbook.streaming import feeds
+from gridbook.streaming import current_totals, feeds
 from gridbook.streaming.loads import load_arriving_files
 from gridbook.streaming.runner import STATE_STORE, Run
 from tests.support.compare import assert_rows
@@ -52,14 +54,22 @@ def test_distinct_rows_are_remembered_across_a_replay(spark, database, deliver):
     assert spark.conf.get(STATE_STORE, None) is None
 
 
-def test_totals_take_back_replaced_rows_exactly(spark, database, deliver):
+def test_a_stream_without_its_checkpoint_is_refused(spark, database, deliver):
+    rows = database.save("once", spark.range(1))
+    with pytest.raises(GridbookError, match="checkpoint"):
+        deliver(rows, lambda stream, run: feeds.store_distinct(stream, database, "once", run))
+
+
+def test_totals_take_back_replaced_rows_exactly(spark, database, deliver, monkeypatch):
+    monkeypatch.setattr(current_totals, "LARGE_JOURNAL_BYTES", 0)
+
     def versions(*rows):
         schema = "row_id int, unit_no string, updated_at timestamp_ntz, municipality_key string, gross_kw float"
         dated = [(*row, date(2020, 1, 1), None) for row in rows]
         return small_frame(spark, dated, f"{schema}, commissioned_on date, decommissioned_on date")
 
     def start(stream, run):
-        return feeds.MUNICIPALITY_POWER.start(stream, database, run)
+        return replace(feeds.MUNICIPALITY_POWER, compact_every=1).start(stream, database, run)
 
     old, new, table = datetime(2024, 1, 1), datetime(2025, 1, 1), feeds.MUNICIPALITY_POWER.name
     deliver(versions((1, "a", old, "x", 1e30), (2, "b", new, "x", 0.25), (3, "c", None, "y", 4.0)), start)
