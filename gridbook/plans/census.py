@@ -29,8 +29,8 @@ CENSUS_ROWS_SQL = """(
     FROM named)"""
 VALID_CENSUS_SQL = f"""(
     SELECT ags, municipality, population FROM {CENSUS_ROWS_SQL}
-    QUALIFY count(ags) OVER (PARTITION BY ags) = 1 AND municipality IS NOT NULL AND population BETWEEN 0
-        AND 4294967295)"""
+    QUALIFY count(ags) OVER (PARTITION BY ags) = 1 AND municipality IS NOT NULL
+        AND population BETWEEN 0 AND 4294967295)"""
 
 
 def census_build(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,8 +41,8 @@ KEY_VIOLATIONS_SQL = """
 WITH contents AS (SELECT DISTINCT * EXCLUDE (row_id) FROM solar_units)
 SELECT export_date, unit_no, CASE WHEN unit_no IS NULL THEN 'null_key' ELSE 'repeated_key' END AS rule,
     count(*) AS row_count,
-    (SELECT count(*) FROM contents c WHERE c.export_date = s.export_date AND c.unit_no IS NOT DISTINCT
-        FROM s.unit_no) AS versions,
+    (SELECT count(*) FROM contents c
+        WHERE c.export_date = s.export_date AND c.unit_no IS NOT DISTINCT FROM s.unit_no) AS versions,
     min(row_id) AS first_row_id, max(row_id) AS last_row_id
 FROM solar_units s GROUP BY export_date, unit_no HAVING unit_no IS NULL OR count(*) > 1
 """

@@ -95,27 +95,21 @@ def _merged_into_copies(spark: SparkSession, data_dir: str, names: list[str]) ->
 
 def repeat_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same load twice and count: keyed tables stay as they are, and a keyless one doubles."""
-    specs, files, database = declared_specs(spark, data_dir), read_table(
-        spark, data_dir, "export_files"
-    ), Database.fresh(spark)
+    specs, database = declared_specs(spark, data_dir), Database.fresh(spark)
+    files = read_table(spark, data_dir, "export_files")
     load_files(files, specs, database, analyze=False)
-    after_first = union_all(
-        rows.selectExpr(f"{literal(name)} AS table_name") for name, rows in database.read_all().items()
-    )
+    after_first = database.read_all()
     load_files(files, specs, database, analyze=False)
 
-    counts = [
-        small_frame(
-            spark, ((spec.row_tag, spec.key is not None) for spec in specs), "table_name string, keyed boolean"
-        ),
-        after_first.groupBy("table_name").agg(F.expr("count(*) AS rows_after_first")),
-        distinct_row_counts(database.read_all()).withColumnRenamed("row_count", "rows_after_second"),
-    ]
-    totals = (
-        F.expr(f"coalesce(sum({name}), 0) AS {name}")
-        for name in ("rows_after_first", "rows_after_second", "distinct_rows")
+    declared = [(spec.row_tag, spec.key is not None) for spec in specs]
+    first_rows = union_all(rows.selectExpr(f"{literal(name)} AS table_name") for name, rows in after_first.items())
+    second_counts = distinct_row_counts(database.read_all()).withColumnRenamed("row_count", "rows_after_second")
+    return (
+        small_frame(spark, declared, "table_name string, keyed boolean")
+        .join(first_rows.groupBy("table_name").agg(F.expr("count(*) AS rows_after_first")), "table_name", "left")
+        .join(second_counts, "table_name", "left")
+        .fillna(0)
     )
-    return union_all(counts).groupBy("table_name").agg(F.max("keyed").alias("keyed"), *totals)
 
 
 def create_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:

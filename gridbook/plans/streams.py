@@ -1,5 +1,7 @@
 """Backfills: stored tables replayed through the streaming jobs, which restart after every delivery."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridbook.database import Database
@@ -11,9 +13,7 @@ from gridbook.sources.archives import save_archives
 from gridbook.sources.tables import declared_specs, read_table
 from gridbook.streaming import feeds
 from gridbook.streaming.loads import count_daily_files, load_arriving_archives, load_arriving_files
-from gridbook.streaming.runner import Feed, in_deliveries, replay
-
-DELIVERIES = 3
+from gridbook.streaming.replay import Feed, replay
 
 # A replayed archive is named <microseconds received>_<archive_id>.zip, which preserves its place in the queue.
 _ARCHIVE_NAME = "concat(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', received_at), '_', archive_id, '.zip')"
@@ -25,20 +25,17 @@ _RECEIVED, _ARCHIVE_ID = (
 def stream_insert_or_ignore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export files in the order in which they were received. Returns the origin of every stored row."""
     specs, database = declared_specs(spark, data_dir), Database.fresh(spark)
-    feed = Feed.of_rows(read_table(spark, data_dir, "export_files"), DELIVERIES, arrival=["received_at", "file_id"])
-    replay(spark, [feed], DELIVERIES, lambda run: load_arriving_files(feed.stream(spark), specs, database, run))
+    feed = Feed.of_rows(read_table(spark, data_dir, "export_files"), arrival=["received_at", "file_id"])
+    replay(partial(load_arriving_files, feed.stream(), specs, database), feed)
     return stored_rows(database, specs.names).drop("archive_id", "member_no")
 
 
-def stream_archive_load(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+def stream_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archives as they appear in a download folder. Returns each one's place of arrival and outcome."""
-    specs, database, feed = declared_specs(spark, data_dir), Database.fresh(spark), Feed.empty(spark)
-    downloads = in_deliveries(read_table(spark, data_dir, "export_archives"), deliveries, ["received_at", "archive_id"])
+    specs, database, feed = declared_specs(spark, data_dir), Database.fresh(spark), Feed(spark, deliveries=2)
+    downloads = feed.divided(read_table(spark, data_dir, "export_archives"), ["received_at", "archive_id"])
     save_archives(downloads, feed.waiting, f"concat('delivery=', delivery, '/', {_ARCHIVE_NAME})")
-    arrival = [_RECEIVED, _ARCHIVE_ID]
-    replay(
-        spark, [feed], deliveries, lambda run: load_arriving_archives(str(feed.watched), specs, database, run, arrival)
-    )
+    replay(partial(load_arriving_archives, str(feed.watched), specs, database, arrival=[_RECEIVED, _ARCHIVE_ID]), feed)
     return database.logs.read(OUTCOMES.name).selectExpr(
         f"{_ARCHIVE_ID} AS archive_id",
         "archive_id AS arrival_no",
@@ -51,13 +48,8 @@ def stream_archive_load(spark: SparkSession, data_dir: str, deliveries: int = 2)
 def stream_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running figures on the files received per day and table."""
     specs, database = declared_specs(spark, data_dir), Database.fresh(spark)
-    feed = Feed.of_rows(read_table(spark, data_dir, "export_files"), DELIVERIES)
-    replay(
-        spark,
-        [feed],
-        DELIVERIES,
-        lambda run: count_daily_files(feed.stream(spark), specs, database, "daily_files", run),
-    )
+    feed = Feed.of_rows(read_table(spark, data_dir, "export_files"))
+    replay(partial(count_daily_files, feed.stream(), specs, database, "daily_files"), feed)
     return database.read("daily_files")
 
 
@@ -71,10 +63,8 @@ FROM {ROUTED_FILES_SQL} GROUP BY ALL
 
 def stream_changes_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of grid operator changes with each change stored once."""
-    database, feed = Database.fresh(spark), Feed.of_rows(read_table(spark, data_dir, "grid_changes"), DELIVERIES)
-    replay(
-        spark, [feed], DELIVERIES, lambda run: feeds.store_distinct(feed.stream(spark), database, "grid_changes", run)
-    )
+    database, feed = Database.fresh(spark), Feed.of_rows(read_table(spark, data_dir, "grid_changes"))
+    replay(partial(feeds.store_distinct, feed.stream(), database, "grid_changes"), feed)
     return database.read("grid_changes")
 
 
@@ -83,8 +73,8 @@ STREAM_CHANGES_ONCE_SQL = "SELECT DISTINCT * FROM grid_changes"
 
 def stream_current_grid_operators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units assigned to each grid operator, kept current while changes arrive out of order."""
-    database, feed = Database.fresh(spark), Feed.of_rows(read_table(spark, data_dir, "grid_changes"), DELIVERIES)
-    replay(spark, [feed], DELIVERIES, lambda run: feeds.OPERATOR_ASSIGNMENTS.start(feed.stream(spark), database, run))
+    database, feed = Database.fresh(spark), Feed.of_rows(read_table(spark, data_dir, "grid_changes"))
+    replay(partial(feeds.OPERATOR_ASSIGNMENTS.start, feed.stream(), database), feed)
     return feeds.units_per_operator(database)
 
 
@@ -98,13 +88,11 @@ GROUP BY ALL
 
 def stream_municipality_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running solar power per municipality, kept current while new versions of units replace old ones."""
-    columns = [
+    rows = read_table(spark, data_dir, "solar_units").select(
         "row_id", "unit_no", "updated_at", "municipality_key", "commissioned_on", "decommissioned_on", "gross_kw"
-    ]
-    database, feed = Database.fresh(spark), Feed.of_rows(
-        read_table(spark, data_dir, "solar_units").select(columns), DELIVERIES
     )
-    replay(spark, [feed], DELIVERIES, lambda run: feeds.MUNICIPALITY_POWER.start(feed.stream(spark), database, run))
+    database, feed = Database.fresh(spark), Feed.of_rows(rows)
+    replay(partial(feeds.MUNICIPALITY_POWER.start, feed.stream(), database), feed)
     return feeds.power_per_municipality(database)
 
 
@@ -119,12 +107,9 @@ WHERE commissioned_on IS NOT NULL AND decommissioned_on IS NULL GROUP BY ALL
 def stream_deleted_but_exported(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each solar row that was exported after the unit's deletion notice."""
     database = Database.fresh(spark)
-    rows = Feed.of_rows(
-        read_table(spark, data_dir, "solar_units").select("row_id", "unit_no", "export_date"), DELIVERIES
-    )
-    notices = Feed.of_rows(read_table(spark, data_dir, "deleted_units"), DELIVERIES)
-    streams = rows.stream(spark), notices.stream(spark)
-    replay(spark, [rows, notices], DELIVERIES, lambda run: feeds.alert_on_deleted(*streams, database, "alerts", run))
+    rows = Feed.of_rows(read_table(spark, data_dir, "solar_units").select("row_id", "unit_no", "export_date"))
+    notices = Feed.of_rows(read_table(spark, data_dir, "deleted_units"))
+    replay(partial(feeds.alert_on_deleted, rows.stream(), notices.stream(), database, "alerts"), rows, notices)
     return database.read("alerts")
 
 

@@ -1,18 +1,11 @@
-"""Starting streaming queries, and replaying stored tables through them."""
+"""Starting streaming queries."""
 
-from __future__ import annotations
-
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
-
-from gridbook.paths import SharedPath
-from gridbook.workspace import new_folder
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # State here never expires, because no row may be dropped as late. It belongs on disk, not on the heap.
@@ -21,7 +14,6 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-STATE_PARTITION_BYTES = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -59,54 +51,3 @@ def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
-
-
-@dataclass(frozen=True)
-class Feed:
-    """Deliveries that wait as ``delivery=<n>`` in one folder until they are moved to a watched one."""
-
-    waiting: SharedPath
-    watched: SharedPath
-    schema: StructType | None = None
-
-    @classmethod
-    def empty(cls, spark: SparkSession, schema: StructType | None = None) -> Feed:
-        folder = new_folder(spark, "feed")
-        (folder / "watched").make_folder()
-        folder.remove_at_exit()
-        return cls(folder / "waiting", folder / "watched", schema)
-
-    @classmethod
-    def of_rows(cls, rows: DataFrame, deliveries: int, arrival: Sequence[str] = ()) -> Feed:
-        """Cut rows into Parquet deliveries: consecutive runs by the ``arrival`` columns, or else in turns."""
-        feed = cls.empty(rows.sparkSession, rows.schema)
-        in_deliveries(rows, deliveries, arrival).write.partitionBy("delivery").parquet(str(feed.waiting))
-        return feed
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(self.schema).parquet(str(self.watched), recursiveFileLookup=True)
-
-    def deliver(self, number: int) -> None:
-        delivery = self.waiting / f"delivery={number}"
-        if delivery.exists():
-            delivery.move_to(self.watched / f"delivery-{number}")
-
-
-def in_deliveries(rows: DataFrame, deliveries: int, arrival: Sequence[str] = ()) -> DataFrame:
-    """Add the number of each row's ``delivery``. It may differ between evaluations, so use the result only once."""
-    if not arrival:
-        return rows.selectExpr("*", f"monotonically_increasing_id() % {deliveries} AS delivery")
-    ranges = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    ranged = rows.repartitionByRange(ranges * deliveries, *arrival)
-    return ranged.withColumn("delivery", F.expr(f"spark_partition_id() div {ranges}"))
-
-
-def replay(spark: SparkSession, feeds: Sequence[Feed], deliveries: int, start: Callable[[Run], StreamingQuery]) -> None:
-    """Backfill through a streaming job: after each delivery it restarts from its checkpoint and catches up."""
-    feed_bytes = sum(feed.waiting.size() for feed in feeds)
-    partitions = max(spark.sparkContext.defaultParallelism, feed_bytes // STATE_PARTITION_BYTES)
-    run = Run(new_folder(spark, "stream"), state_partitions=partitions)
-    for number in range(deliveries):
-        for feed in feeds:
-            feed.deliver(number)
-        start(run).awaitTermination()

@@ -128,12 +128,12 @@ class _Maker:
         root = spec["root_tag"]
         records = "".join(self.record(spec, damage) for _ in range(self.random.choice([0, 2, 5])))
         text = f"<{root} xmlns='urn:example'>{records}</{root}>\n"
-        names = [
-            f"{root}.XML", f"old/{root}.xml", f"{root.lower()}.xml", ""
-        ] if self.chance(damage / 2) else [f"{root}_1.xml"]
-        return self.random.choice(names), self.random.choice(
-            FILE_DAMAGE
-        ).format(text, root) if self.chance(damage) else text
+        name = f"{root}_1.xml"
+        if self.chance(damage / 2):
+            name = self.random.choice([f"{root}.XML", f"old/{root}.xml", f"{root.lower()}.xml", ""])
+        if self.chance(damage):
+            text = self.random.choice(FILE_DAMAGE).format(text, root)
+        return name, text
 
     def files(self) -> list[dict]:
         files = []

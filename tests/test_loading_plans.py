@@ -8,6 +8,7 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.model import first_wins
 
 DATABASE = {"solar_units": KEPT_SOLAR_SQL, **{name: name for name in STORED_TABLES}}
+SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "int"}
 
 
 def read_count(archive) -> int:
@@ -79,9 +80,8 @@ def test_files_to_database(spark, registry):
     expected = []
     for table in (spec.row_tag for spec in registry.specs):
         files = [file for file in registry.files if file.table == table]
-        records, sound, kept = sum(
-            len(file.records) for file in files
-        ), len(registry.sound(table)), registry.kept(table)
+        records = sum(len(file.records) for file in files)
+        sound, kept = len(registry.sound(table)), registry.kept(table)
         rejected, filled = sum(bool(file.fault) for file in files), sum(len(record.texts) for record in kept)
         expected.append((table, len(files), rejected, records, records - sound, sound - len(kept), len(kept), filled))
     assert_rows(loading.files_to_database(spark, registry.path), expected)
@@ -133,9 +133,7 @@ def database_columns(registry):
         content = registry.sql(f"SELECT * FROM {source}")
         rows = content.fetchall()
         for place, (name, kind) in enumerate(zip(content.columns, content.types)):
-            kind = {
-                "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz", "INTEGER": "int"
-            }.get(str(kind), str(kind).lower())
+            kind = SPARK_TYPES.get(str(kind), str(kind).lower())
             yield table, name, place + 1, kind, [row[place] for row in rows]
 
 

@@ -54,10 +54,8 @@ def test_salting_refuses_keys_that_would_hash_differently(spark, skewed):
 
 def test_pairing_join_spreads_a_hot_key(skewed):
     other = skewed.toDF("other_id", "key")
-    per_task = pairing_join(
-        skewed, other, ["key"], tolerated=20
-    ).selectExpr("spark_partition_id() AS task").groupBy("task")
-    sizes = [size for _, size in rows_of(per_task.count())]
+    pairs = pairing_join(skewed, other, ["key"], tolerated=20)
+    sizes = [size for _, size in rows_of(pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
     assert sum(sizes) == skewed.join(other, "key").count() and max(sizes) < sum(sizes) / 3
 
 

@@ -55,9 +55,10 @@ def test_xsd_to_specs(spark, registry):
     expected = []
     for release_id, chosen in registry.releases.items():
         broken = sum(not schema.types for schema in chosen or [])
-        outcome = "no_bundle" if chosen is None else "broken" if broken else "drift" if findings(
-            registry, chosen
-        ) else "saved"
+        if chosen is None:
+            outcome = "no_bundle"
+        else:
+            outcome = "broken" if broken else "drift" if findings(registry, chosen) else "saved"
         saved = {schema.root_tag: len(schema.types) for schema in chosen} if outcome == "saved" else {}
         expected.append((release_id, len(chosen or []), broken, outcome, len(saved), sum(saved.values())))
     assert_rows(schemas.xsd_to_specs(spark, registry.path), expected)

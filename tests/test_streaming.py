@@ -12,6 +12,7 @@ from gridbook.jobs.load_files import FILE_LOG, quarantine
 from gridbook.operators.rows import small_frame
 from gridbook.streaming import current_totals, feeds
 from gridbook.streaming.loads import load_arriving_files
+from gridbook.streaming.replay import Feed, replay
 from gridbook.streaming.runner import STATE_STORE, Run
 from tests.support.compare import assert_rows
 from tests.support.documents import SPECS, files_frame, full_export
@@ -32,6 +33,14 @@ def deliver(spark, tmp_path):
     return run_job
 
 
+def test_a_feed_delivers_consecutive_runs_even_through_ties(spark):
+    rows = spark.range(9, 0, -1).selectExpr("id", "timestamp_ntz'2025-01-01 00:00:00.5' AS received_at")
+    feed, batches = Feed.of_rows(rows, arrival=["received_at", "id"]), []
+    writer = feed.stream().writeStream.foreachBatch(lambda batch, _: batches.append({r.id for r in batch.collect()}))
+    replay(lambda run: run.start(spark, writer), feed)
+    assert batches == [{1, 2, 3}, {4, 5, 6}, {7, 8, 9}]
+
+
 def test_a_replayed_batch_of_files_adds_nothing(spark, database, deliver):
     files = files_frame(spark, [*full_export("late", "a"), *full_export("early", "a"), ("notes.txt", "")])
     files = files.selectExpr("*", "make_timestamp_ntz(2025, 1, 9 - int(file_id), 0, 0, 0) AS received_at")
