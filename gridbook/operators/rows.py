@@ -78,7 +78,11 @@ def _unpacked(packed: pa.Array, width: int) -> list[pa.Array]:
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan whose splits would leave half of the cores idle. Large inputs are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    splits = scan.rdd.getNumPartitions()
+    if cores < 2 * splits <= 4 * cores:
+        # Files are split by bytes, so with few row groups most splits are empty. Finding out reads no payload.
+        splits = scan.select().selectExpr("spark_partition_id()").distinct().count()
+    return scan.repartition(cores) if 2 * splits <= cores else scan
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Starting streaming queries."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class Run:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         # A query copies the session's settings when it starts.
-        with _temporarily(spark, settings):
+        with _STARTING, _temporarily(spark, settings):
             return writer.option("checkpointLocation", str(self.checkpoint)).trigger(**trigger).start()
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from gridbook.jobs.export import export_database, read_export
 from gridbook.jobs.maintenance import keep_first_rows, upsert
 from gridbook.operators.rows import small_frame
 from gridbook.sources.census import read_census_csv
-from gridbook.workspace import new_folder, scratch_folder, stage
+from gridbook.workspace import new_folder, scratch_folder, shared_folder, stage
 from tests.support.compare import assert_rows
 
 NUMBERS = TableDefinition("Numbers", {"id": "bigint"}, "id")
@@ -90,6 +91,12 @@ def test_intermediates_go_to_the_configured_folder(spark, tmp_path):
     assert not any(tmp_path.iterdir())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(GridbookError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_exports_read_back_without_loss(spark, database, tmp_path):
     values = 0.1, 1e-300, Decimal(2**64 - 1), date(1, 1, 1), datetime(2021, 3, 28, 2, 30, 0, 1), True
     schema = "text string, f float, d double, n decimal(20,0), day date, at timestamp_ntz, flag boolean"

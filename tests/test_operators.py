@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from gridbook.functions.geo import placed
@@ -13,7 +15,7 @@ from gridbook.operators.components import connected_components
 from gridbook.operators.dedup import first_per_key, matching_few
 from gridbook.operators.ordering import in_sequence
 from gridbook.operators.profiling import compare_tables, frequent_values
-from gridbook.operators.rows import small_frame
+from gridbook.operators.rows import on_all_cores, small_frame
 from gridbook.operators.similarity import close_pairs
 from gridbook.operators.skew import hot_buckets, pairing_join, salted_join
 from gridbook.operators.spatial import near_pairs, nearest_neighbours, proximity_edges
@@ -40,6 +42,15 @@ def test_first_per_key_prunes_before_the_shuffle(skewed, capsys):
     assert "row_number(), 1, Partial" in capsys.readouterr().out.partition("Exchange")[2]
 
 
+@pytest.mark.parametrize(("row_groups", "shuffled"), [(1, True), (200, False)])
+def test_only_scans_with_few_row_groups_are_spread(spark, tmp_path, capsys, row_groups, shuffled):
+    pq.write_table(pa.table({"id": range(100_000)}), tmp_path / "rows.parquet", row_group_size=100_000 // row_groups)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    on_all_cores(session.read.parquet(str(tmp_path / "rows.parquet"))).explain()
+    assert ("Exchange" in capsys.readouterr().out) == (shuffled and spark.sparkContext.defaultParallelism > 1)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, skewed, how):
     other = spark.range(300).selectExpr("id div 2 AS key", "id AS value")
