@@ -50,18 +50,26 @@ def linked_groups(members: DataFrame, key: str, edges: DataFrame, totals: Mappin
     return salted_join(labelled.select(key, "component"), groups, ["component"]).drop("component")
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Components of a bounded edge list: hook the higher root of each edge to the lower, then shorten paths."""
-    batches = list(batches)
-    if not batches:
-        return
-    ends = pa.concat_arrays([batch.column(side) for side in (0, 1) for batch in batches]).dictionary_encode()
-    pairs = ends.indices.to_numpy().reshape(2, -1)
-    root = np.arange(len(ends.dictionary))
+def lowest_linked(pairs: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of ``range(nodes)``, the lowest node that the 2 x n array ``pairs`` links it to, within one task.
+
+    The higher root of each edge is hooked to the lower, and paths are shortened, until no edge is left.
+    """
+    root = np.arange(nodes)
     while pairs.size:
         np.minimum.at(root, pairs.max(axis=0), pairs.min(axis=0))
         while not np.array_equal(root, root[root]):
             root = root[root]
         pairs = root[pairs]
         pairs = pairs[:, pairs[0] != pairs[1]]
+    return root
+
+
+def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components of a bounded edge list."""
+    batches = list(batches)
+    if not batches:
+        return
+    ends = pa.concat_arrays([batch.column(side) for side in (0, 1) for batch in batches]).dictionary_encode()
+    root = lowest_linked(ends.indices.to_numpy().reshape(2, -1), len(ends.dictionary))
     yield pa.RecordBatch.from_arrays([ends.dictionary, ends.dictionary.take(root)], ["node", "component"])

@@ -63,13 +63,16 @@ class SharedPath:
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._location)
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         stream = self._files.open(self._location)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def add_text_file(self, name: str, text: str) -> None:
         """Create a small file in this folder. It appears complete or not at all."""
         draft = self.unique_child("_draft")
