@@ -30,20 +30,31 @@ UNKNOWN_PENALTY = 10.0
 STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
-def encode_pieces(documents: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
+def encode_pieces(documents: DataFrame, model_path: str, text_col: str = "text", verify: bool = False) -> DataFrame:
     """Add the ``token_ids`` that the SentencePiece model at ``model_path`` gives each whole text, and ``n_tokens``.
 
-    No begin or end id is added. A null text has null ids and an empty one none; both have 0 tokens. Rows are
-    independent, so repeated rows get equal ids, and nothing is shuffled. Of equally good paths, the one with
-    the longer last piece wins. The search needs no more memory for a long text than for a short one.
+    No begin or end id is added. With ``verify``, the ids are decoded on the spot, and ``round_trip`` says whether
+    that gives the text again.
+
+    A null text has null ids and an empty one none; both have 0 tokens. Rows are independent, so repeated rows get
+    equal ids, and nothing is shuffled. Of equally good paths, the one with the longer last piece wins. The search
+    window is no longer for a long text than for a short one.
     """
     spark = documents.sparkSession
-    encode = batch_function(spark, PieceEncoder(read_vocabulary(spark, model_path)).encode, "array<int>")
-    return derive(
-        documents,
-        encode(F.make_valid_utf8(column(text_col).cast("string"))),
-        lambda ids: {"token_ids": ids, "n_tokens": F.coalesce(F.array_size(ids), F.lit(0)).cast("bigint")},
-    )
+    model_file = read_vocabulary(spark, model_path)
+    encoder, decoder = PieceEncoder(model_file), PieceDecoder(model_file) if verify else None
+    fields = {"token_ids": "array<int>", "n_tokens": "bigint"} | ({"round_trip": "boolean"} if verify else {})
+
+    def results(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        found = [ids, pc.list_value_length(ids).fill_null(0).cast(pa.int64())]
+        if decoder:
+            found.append(pc.equal(decoder.decode(ids), texts).fill_null(True))
+        return pa.StructArray.from_arrays(found, list(fields))
+
+    encode = batch_function(spark, results, ", ".join(map(" ".join, fields.items())))
+    text = F.make_valid_utf8(column(text_col).cast("string"))
+    return derive(documents, encode(text), lambda found: {name: found[name] for name in fields})
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:

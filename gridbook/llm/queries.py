@@ -11,7 +11,7 @@ from gridbook.llm.embeddings import dedup_embeddings
 from gridbook.llm.jaccard import group_near_duplicates
 from gridbook.llm.language import identify_language, train_language_model
 from gridbook.llm.mixing import mix_sources, word_count
-from gridbook.llm.pieces import decode_pieces, encode_pieces
+from gridbook.llm.pieces import encode_pieces
 from gridbook.llm.sharding import shuffle_into_shards
 from gridbook.llm.token_counts import count_tokens
 from gridbook.llm.urls import ALLOW, BLOCK, Rule, judge_urls, url_path
@@ -94,9 +94,8 @@ def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
-    model = vocabulary_path(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model)
-    return decoded.selectExpr("doc_id", "n_tokens", "token_ids", "decoded <=> text AS round_trip")
+    encoded = encode_pieces(read_table(spark, data_dir, "documents"), vocabulary_path(PIECE_MODEL), verify=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
 def cleaned_texts(spark: SparkSession, data_dir: str) -> DataFrame:
