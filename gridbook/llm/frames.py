@@ -1,6 +1,7 @@
 """Adding results to a caller's rows, whatever other columns those have."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from gridbook.functions.sql import quoted
 Results = Callable[[Column], Mapping[str, Column]]
 
 DIGEST_BYTES = 16
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def column(name: str) -> Column:
@@ -35,6 +37,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files when it ends. This suits steps that stage their results."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def derive(rows: DataFrame, value: Column, results: Results) -> DataFrame:
     """Add the columns that ``results`` makes of ``value``, which is computed once per row."""
     (name,) = spare_names(rows, "value")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridbook.llm.frames import column, digest, look_up, spare_names
+from gridbook.llm.frames import column, digest, look_up, releasing_shuffles, spare_names
 from gridbook.llm.prefixes import Similarity, prefix_profiles
 from gridbook.operators.components import connected_components, linked_groups
 from gridbook.operators.skew import pairing_join
@@ -60,12 +60,15 @@ def drop_near_duplicates(
     A tie goes to the text with the smallest digest, and of repeated rows one stays. Rows without words all stay.
     """
     identifier, key = column(id_col), digest(column(text_col))
-    groups = _text_groups(documents, _similarity(threshold, width), identifier, column(text_col))
+    with releasing_shuffles(documents.sparkSession):
+        groups = _text_groups(documents, _similarity(threshold, width), identifier, column(text_col))
     # Texts that stand alone need no look-up.
     crowded = stage(groups.where("rows > 1").select("key", "first"))
     first, place = spare_names(documents, "first", "place")
     marked = look_up(documents, key, crowded, lambda group: {first: group["first"]})
     leads = identifier.eqNullSafe(F.col(first)["id"]) & (key == F.col(first)["key"])
+    if documents.groupBy(identifier.alias("id")).count().where("count > 1").isEmpty():
+        return marked.where(F.col(first).isNull() | leads).drop(first)
     repeat = F.row_number().over(Window.partitionBy(F.col(first)["key"]).orderBy(identifier))
     leaders = marked.where(leads).withColumn(place, repeat).where(F.col(place) == 1).drop(place)
     return marked.where(F.col(first).isNull()).union(leaders).drop(first)
