@@ -4,17 +4,19 @@
 
     <database>/<table>/_definition.json       columns, key and references
     <database>/<table>/version-000000/<batch>/*.parquet
+    <database>/<table>/version-000001/...     a replacement, with the definition that holds from then on
 
 Rows are written to a hidden folder and then renamed into place, so a reader sees all of a write or
 none of it, and nothing is ever overwritten. Like Spark's streaming checkpoints, this needs a file
-system with atomic renames and one writer per table at a time.
+system with atomic renames. Jobs that read before they write hold a lease, so that they run one at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from urllib.parse import unquote
@@ -24,11 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 from gridbook.errors import GridbookError, SpecError
 from gridbook.functions.conversion import DECLARED_TYPES, StoredTypes
 from gridbook.functions.sql import literal, quoted
+from gridbook.lease import lease
+from gridbook.operators.rows import small_frame, union_all
 from gridbook.paths import SharedPath
 from gridbook.specs import TABLE_NAME, TableSpec
 from gridbook.workspace import concurrently, output_folder
 
 DEFINITION_FILE = "_definition.json"
+DRAFT = "_draft"
+TABLE_STATISTICS = "table_statistics"
+# The schemes of object stores that rename a folder file by file.
+WITHOUT_ATOMIC_RENAME = ("cos:", "gs:", "oss:", "s3:", "s3a:", "s3n:", "swift:", "wasb:", "wasbs:")
 WIDENINGS = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
 
 # Where a loaded row came from. This column is in the files but not in the table's schema.
@@ -64,6 +72,9 @@ class TableDefinition:
     def schema(self) -> str:
         return ", ".join(f"{quoted(name)} {sql_type}" for name, sql_type in self.columns.items())
 
+    def to_json(self, attached: str | None = None) -> str:
+        return json.dumps({**asdict(self), "attached": attached}, indent=2)
+
     def can_hold(self, other: TableDefinition) -> bool:
         """Whether rows of ``other`` fit without loss: the same key and columns, of the same or wider types."""
         return (self.key, list(self.columns)) == (other.key, list(other.columns)) and all(
@@ -89,17 +100,25 @@ def _version_name(number: int) -> str:
     return f"version-{number:06d}"
 
 
+def _require_atomic_rename(location: object) -> None:
+    if str(location).startswith(WITHOUT_ATOMIC_RENAME):
+        raise GridbookError(f"{location} is in a store without atomic renames; keep the database elsewhere and export")
+
+
 class Database:
     """Opens or creates the database at ``location``. Its tables can be queried in SQL as ``<name>.<table>``."""
 
     def __init__(self, spark: SparkSession, location: object, name: str | None = None):
         self.spark = spark
+        _require_atomic_rename(location)
         self.location = SharedPath(spark, location)
+        _require_atomic_rename(self.location)
         self._given_name = name
         self.name = name or "gridbook_" + hashlib.sha256(str(self.location).encode()).hexdigest()[:16]
         self._definitions: dict[str, TableDefinition] = {}
         self._attached: dict[str, str | None] = {}
         self._versions: dict[str, int] = {}
+        self._own_versions: set[str] = set()
 
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {literal(str(self.location))}")
         if name and str(SharedPath(spark, unquote(spark.catalog.getDatabase(name).locationUri))) != str(self.location):
@@ -116,6 +135,10 @@ class Database:
         """Tables about this database, such as load outcomes: ``<name>_logs`` in SQL, and never exported."""
         return Database(self.spark, self.location / "_logs", self._given_name and f"{self._given_name}_logs")
 
+    def writing(self) -> AbstractContextManager[None]:
+        """Hold the right to write for the length of a ``with`` block. This fails while another job holds it."""
+        return lease(self.location / "_leases", self.spark.sparkContext.applicationId)
+
     def tables(self) -> list[str]:
         """The names of all tables, in their declared case."""
         return [name for name in self.location.names() if self.has(name)]
@@ -123,7 +146,8 @@ class Database:
     def has(self, name: str) -> bool:
         stored = self.location / name / DEFINITION_FILE
         if name not in self._definitions and stored.exists():
-            content = json.loads(stored.read_text())
+            newer = self.location / name / _version_name(self._version(name)) / DEFINITION_FILE
+            content = json.loads((newer if newer.exists() else stored).read_text())
             self._attached[name] = content.pop("attached")
             self._definitions[name] = TableDefinition(**content)
         return name in self._definitions
@@ -178,19 +202,26 @@ class Database:
         data = self._data(name)
         target = data / batch if batch else data.unique_child("batch")
         if not target.exists():
-            draft = (self.location / name).unique_child("_draft")
-            self._write(name, rows, draft)
-            draft.move_to(target)
+            with self._drafting(name, target) as draft:
+                self._write(self.definition(name), rows, draft)
             self.spark.sql(f"REFRESH TABLE {self.identifier(name)}")
 
     def replace(self, name: str, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows``, which may be derived from the table, its next version in one step.
 
-        Earlier versions stay in place for readers that are still at work. Nothing happens if the
-        current version was already written under the same ``batch`` name.
+        Earlier versions stay in place for readers that are still at work, until ``prune``. Nothing
+        happens if the current version was already written under the same ``batch`` name.
         """
         if not batch or batch not in self.batches(name):
-            self._add_version(name, rows, batch or "batch")
+            self._add_version(self.definition(name), rows, batch or "batch")
+
+    def redefine(self, definition: TableDefinition, rows: DataFrame) -> None:
+        """Give an existing table another definition and the ``rows`` that fit it, both in one step."""
+        self._add_version(definition, rows, "batch")
+        self._definitions[definition.name] = definition
+        # The table is external, so this drops only its entry in the catalog.
+        self.spark.sql(f"DROP TABLE {self.identifier(definition.name)}")
+        self._register(definition.name)
 
     def save(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Store ``rows`` as the content of a table, creating it if needed, and return it as read back."""
@@ -204,24 +235,47 @@ class Database:
         def compact_table(name: str) -> None:
             batches = [] if self._attached[name] else self.batches(name)
             if len(batches) > 1:
-                self._add_version(name, self.read(name, origin=True), batches[-1])
+                self._add_version(self.definition(name), self.read(name, origin=True), batches[-1])
 
         concurrently(self.spark, compact_table, self.tables())
 
+    def dead_folders(self, keep: int = 0) -> list[SharedPath]:
+        """The drafts of unfinished writes, and each table's replaced versions but for the last ``keep``."""
+        dead = []
+        for name in self.tables():
+            oldest_kept = _version_name(max(self._version(name) - max(keep, 0), 0))
+            for entry in (self.location / name).names(hidden=True):
+                if entry.startswith(DRAFT) or _version_name(0) <= entry < oldest_kept:
+                    dead.append(self.location / name / entry)
+        return dead
+
+    def prune(self, keep: int = 0) -> None:
+        """Remove those ``dead_folders`` that this object wrote. Those of others may still be in use, and stay."""
+        for folder in self.dead_folders(keep):
+            if str(folder) in self._own_versions:
+                folder.remove()
+                self._own_versions.remove(str(folder))
+
     def analyze(self, columns: bool | None = None) -> None:
-        """Record every table's rows and bytes in the catalog, which takes only the files' footers.
+        """Store every table's rows and bytes with the database, which takes only the files' footers.
 
-        Statistics on ``columns`` take a full scan. By default they are gathered only if the session's
-        cost-based optimizer is on, as nothing else reads them.
+        Statistics on ``columns`` take a full scan and go to the catalog. By default they are gathered
+        only if the session's cost-based optimizer is on, as nothing else reads them there.
         """
         if columns is None:
             columns = self.spark.conf.get("spark.sql.cbo.enabled") == "true"
-
-        def analyze_table(name: str) -> None:
-            scope = "FOR ALL COLUMNS" if columns else ""
-            self.spark.sql(f"ANALYZE TABLE {self.identifier(name)} COMPUTE STATISTICS {scope}")
-
-        concurrently(self.spark, analyze_table, self.tables())
+        tables = self.read_all()
+        sizes = ((name, 0, self.size(name)) for name in tables)
+        facts = [small_frame(self.spark, sizes, "table_name string, row_count bigint, bytes bigint")]
+        facts += [tables[name].selectExpr(f"{literal(name)} AS table_name", "1L AS row_count") for name in tables]
+        self.logs.save(TABLE_STATISTICS, union_all(facts).groupBy("table_name").sum().toDF(*facts[0].columns))
+        if columns:
+            statement = "ANALYZE TABLE {} COMPUTE STATISTICS FOR ALL COLUMNS"
+            concurrently(self.spark, lambda name: self.spark.sql(statement.format(self.identifier(name))), tables)
+
+    def statistics(self) -> DataFrame:
+        """Each table's ``row_count`` and ``bytes`` at the last ``analyze``, in whichever session that was."""
+        return self.logs.read(TABLE_STATISTICS)
 
     def _define(self, definition: TableDefinition, attached: str | None = None) -> bool:
         """Store a definition and return true, unless the table has one that fits already."""
@@ -230,17 +284,31 @@ class Database:
             if not self.definition(name).can_hold(definition):
                 raise SpecError(f"table {name} exists with other columns or another key")
             return False
-        (self.location / name / _version_name(0)).make_folder()
-        content = json.dumps({**asdict(definition), "attached": attached}, indent=2)
-        (self.location / name).add_text_file(DEFINITION_FILE, content)
+        first = self.location / name / _version_name(0)
+        if not first.exists():
+            first.make_folder()
+            self._own_versions.add(str(first))
+        (self.location / name).add_text_file(DEFINITION_FILE, definition.to_json(attached))
         self._attached[name], self._versions[name], self._definitions[name] = attached, 0, definition
         return True
 
-    def _add_version(self, name: str, rows: DataFrame, batch: str) -> None:
-        version = self._version(name) + 1
-        draft, target = (self.location / name).unique_child("_draft"), self.location / name / _version_name(version)
-        self._write(name, rows, draft / batch)
-        draft.move_to(target)
+    @contextmanager
+    def _drafting(self, name: str, target: SharedPath) -> Iterator[SharedPath]:
+        """A hidden folder that becomes ``target`` if the block ends well, and is removed if not."""
+        draft = (self.location / name).unique_child(DRAFT)
+        try:
+            yield draft
+            draft.move_to(target)
+        finally:
+            draft.remove()
+
+    def _add_version(self, definition: TableDefinition, rows: DataFrame, batch: str) -> None:
+        name, version = definition.name, self._version(definition.name) + 1
+        target = self.location / name / _version_name(version)
+        with self._drafting(name, target) as draft:
+            self._write(definition, rows, draft / batch)
+            draft.add_text_file(DEFINITION_FILE, definition.to_json())
+        self._own_versions.add(str(target))
         self._versions[name] = version
         self.spark.sql(f"ALTER TABLE {self.identifier(name)} SET LOCATION {literal(str(target))}")
 
@@ -261,8 +329,8 @@ class Database:
         table, options = self.definition(name), {"recursiveFileLookup": "true"}
         self.spark.sql(table.create_statement(self.identifier(name), "parquet", self._data(name), options))
 
-    def _write(self, name: str, rows: DataFrame, folder: SharedPath) -> None:
-        columns = self.definition(name).columns
+    def _write(self, definition: TableDefinition, rows: DataFrame, folder: SharedPath) -> None:
+        name, columns = definition.name, definition.columns
         if self._attached[name]:
             raise GridbookError(f"table {name} is attached read-only")
         typed = [f"CAST({quoted(column)} AS {sql_type}) AS {quoted(column)}" for column, sql_type in columns.items()]

@@ -55,3 +55,11 @@ def stored_rows(database: Database, names: Sequence[str], columns: Sequence[str]
 def record_statistics(database: Database) -> DataFrame:
     """Profile every column of every table, store the result among the database's logs and return it."""
     return database.logs.save(STATISTICS, value_statistics(database.read_all()))
+
+
+def keep_up(database: Database) -> None:
+    """End a load: store fresh statistics on every column, and free the versions that this run has replaced."""
+    with database.writing():
+        record_statistics(database)
+        database.prune()
+        database.logs.prune()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,17 +37,24 @@ class SharedPath:
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, without those that Spark treats as hidden."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The sorted names in this folder. Those that Spark treats as ``hidden`` are left out unless asked for."""
         if not self.exists():
             return []
         found = (status.getPath().getName() for status in self._files.listStatus(self._location))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(name for name in found if hidden or not name.startswith(("_", ".")))
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def modified_at(self) -> float:
+        """When this was last changed or touched, in seconds since 1970."""
+        return self._files.getFileStatus(self._location).getModificationTime() / 1000
+
+    def touch(self) -> None:
+        self._files.setTimes(self._location, round(time.time() * 1000), -1)
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._location)
 

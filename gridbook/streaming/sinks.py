@@ -10,6 +10,9 @@ from gridbook.errors import GridbookError
 from gridbook.paths import SharedPath
 from gridbook.streaming.runner import Run
 
+# A stream removes the versions that it has replaced, but leaves slow readers the last few.
+KEPT_VERSIONS = 10
+
 
 def batch_name(batch_id: int) -> str:
     return f"stream-{batch_id:010d}"
@@ -44,6 +47,7 @@ def _start(
             batch.write.format("noop").mode("append").save()
         else:
             write(name, batch, batch_name(batch_id))
+            database.prune(KEPT_VERSIONS)
 
     claim_table(database, name, stream, run)
     return run.start(database.spark, stream.writeStream.outputMode(mode).foreachBatch(write_batch))
