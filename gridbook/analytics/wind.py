@@ -7,7 +7,7 @@ from gridbook.functions.geo import placed
 from gridbook.operators.components import linked_groups
 from gridbook.operators.dedup import first_per_key
 from gridbook.operators.similarity import close_pairs
-from gridbook.operators.skew import salted_join
+from gridbook.operators.skew import pairing_join, salted_join
 from gridbook.operators.spatial import near_pairs, nearest_neighbours, proximity_edges
 from gridbook.workspace import materialize
 
@@ -45,32 +45,58 @@ def replacements(
     turbines: DataFrame, radius_m: float = 1000, days_before: int = 365, days_after: int = 730
 ) -> DataFrame:
     """Pairs of a retired turbine and a stronger one nearby that started around the time of the shutdown."""
-
-    def period(day: str, shift: int) -> str:
-        return f"floor((unix_date({day}) + {shift}) / {days_before + days_after + 1})"
-
-    window = f"sequence({period('decommissioned_on', -days_before)}, {period('decommissioned_on', days_after)})"
-    turbines = turbines.where("gross_kw IS NOT NULL")
-    retired = _points(turbines, "gross_kw", "decommissioned_on", f"explode({window}) AS period")
-    built = _points(turbines, "gross_kw", "commissioned_on", f"{period('commissioned_on', 0)} AS period")
-    return (
-        near_pairs(retired, built, radius_m, equal=["period"])
+    old = _profiled(turbines, "decommissioned_on").selectExpr("profile AS old", "id AS old_unit_no")
+    new = _profiled(turbines, "commissioned_on").selectExpr("profile AS new", "id AS new_unit_no")
+    matches = (
+        replacement_candidates(turbines, radius_m, days_before, days_after)
         .selectExpr(
-            "probe.id AS old_unit_no",
-            "target.id AS new_unit_no",
+            "probe.profile AS old",
+            "target.profile AS new",
             "distance_m",
-            "datediff(target.commissioned_on, probe.decommissioned_on) AS gap_days",
+            "target.day - probe.day AS gap_days",
             "CAST(target.gross_kw AS double) - probe.gross_kw AS gain_kw",
         )
-        .where(f"old_unit_no != new_unit_no AND gain_kw > 0 AND gap_days BETWEEN {-days_before} AND {days_after}")
+        .where(f"gain_kw > 0 AND gap_days BETWEEN {-days_before} AND {days_after}")
     )
+    pairs = pairing_join(new, pairing_join(old, matches, ["old"]), ["new"]).where("old_unit_no != new_unit_no")
+    return pairs.select("old_unit_no", "new_unit_no", "distance_m", "gap_days", "gain_kw")
+
+
+def replacement_candidates(turbines: DataFrame, radius_m: float, days_before: int, days_after: int) -> DataFrame:
+    """The profiles of retired turbines, each with the nearby profiles of those that may have replaced them.
+
+    A profile stands for all turbines of one position, day and power. It visits a cell and period only if their
+    greatest power and their range of days leave room for a match.
+    """
+
+    def period(shift: int) -> str:
+        return f"floor((day + {shift}) / {days_before + days_after + 1})"
+
+    retired = materialize(_profiled(turbines, "decommissioned_on").drop("id").distinct())
+    built = materialize(_profiled(turbines, "commissioned_on").drop("id").distinct())
+    in_time = f"probe.day BETWEEN first_day - {days_after} AND last_day + {days_before}"
+    return near_pairs(
+        retired.selectExpr("*", f"explode(sequence({period(-days_before)}, {period(days_after)})) AS period"),
+        built.selectExpr("*", f"{period(0)} AS period"),
+        radius_m,
+        equal=["period"],
+        summary={"most_kw": "max(gross_kw)", "first_day": "min(day)", "last_day": "max(day)"},
+        promising=f"probe.gross_kw < most_kw AND {in_time}",
+    )
+
+
+def _profiled(turbines: DataFrame, day: str) -> DataFrame:
+    profile = f"concat_ws(' ', CAST(array(longitude, latitude, gross_kw, unix_date({day})) AS array<string>))"
+    dated = turbines.where(f"gross_kw IS NOT NULL AND {day} IS NOT NULL")
+    return _points(dated, "gross_kw", f"unix_date({day}) AS day", f"{profile} AS profile")
 
 
 def canonical_models(turbines: DataFrame, catalog: DataFrame) -> DataFrame:
     """A lookup table from each stated ``manufacturer`` and ``model_name`` to one maker and ``canonical_model``.
 
     A name is read as series letters, a size and an optional power rating, whatever its case and
-    punctuation, so ``abc 82/2300`` and ``ABC-82`` are both ``ABC-82``. A missing or unknown manufacturer
+    punctuation, so ``abc 82/2300`` and ``ABC-82`` are both ``ABC-82``. Whatever else it holds stays in the
+    canonical name, so ``ABC-3.6-120`` and ``ABC-3.6-107`` remain two models. A missing or unknown manufacturer
     is replaced by the one behind most turbines of that series. A rare series is corrected to a common
     one of the same maker that is one edit away. ``method`` names the boldest of these steps that was taken.
     """
@@ -87,6 +113,7 @@ def canonical_models(turbines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     corrections = first_per_key(slips, ["maker", "series"], ["weight DESC", "meant"])
 
+    model = "concat_ws('-', head, coalesce(meant, series), size, tail)"
     method = """CASE WHEN size IS NULL THEN 'unparsed' WHEN meant IS NOT NULL THEN 'series_corrected'
         WHEN inferred THEN 'maker_inferred' ELSE 'normalised' END"""
     return (
@@ -100,7 +127,7 @@ def canonical_models(turbines: DataFrame, catalog: DataFrame) -> DataFrame:
             "model_name",
             "maker AS canonical_manufacturer",
             "maker_name AS manufacturer_name",
-            "IF(size IS NULL, nullif(words, ''), concat_ws('-', coalesce(meant, series), size)) AS canonical_model",
+            f"IF(size IS NULL, nullif(words, ''), {model}) AS canonical_model",
             "rated_kw",
             "units",
             f"{method} AS method",
@@ -109,23 +136,39 @@ def canonical_models(turbines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _read_names(turbines: DataFrame, makers: DataFrame) -> DataFrame:
-    """Each distinct spelling with its ``series``, ``size`` and ``rated_kw``, and its ``maker`` if known."""
-    parts = r"r'(\p{L}+)?[^\p{L}\d]*0*(\d+)(?:[^\p{L}\d.,]+(\d+(?:[.,]\d+)?))?'"
-    rating = f"try_cast(replace(regexp_extract(name, {parts}, 3), ',', '.') AS double)"
+    """Each distinct spelling with its ``series``, ``size``, ``rated_kw`` and other parts, and its known ``maker``."""
+    number, gap = r"\d+(?:[.,]\d+)?", r"[^\p{L}\d]*"
+    parts = rf"r'(?s)\A(.*?)(\p{{L}}*){gap}0*({number})(.*)'"
+    rated = rf"r'(?s)\A{gap}({number})(?:\s*[KM]W)?(.*)'"
+    # A size that is itself a power in megawatts is followed by the rotor's diameter, not by a rating.
+    rating = f"IF(double(size) < {MOST_MEGAWATTS}, '', replace(regexp_extract(rest, {rated}, 1), ',', '.'))"
+
+    def tokens(text: str) -> str:
+        return rf"regexp_extract_all(replace({text}, ',', '.'), r'\p{{L}}+|{number}', 0)"
+
+    unread = f"IF(rating IS NULL, rest, regexp_extract(rest, {rated}, 2))"
     return (
         turbines.where("model_name IS NOT NULL")
         .groupBy("manufacturer", "model_name")
         .agg(F.expr("count(*) AS units"))
         .join(makers, F.expr("manufacturer = maker"), "left")
         .selectExpr("*", "replace(upper(model_name), coalesce(upper(maker_name), '')) AS name")
+        .selectExpr(
+            "*",
+            f"nullif(replace(regexp_extract(name, {parts}, 3), ',', '.'), '') AS size",
+            f"regexp_extract(name, {parts}, 4) AS rest",
+        )
+        .selectExpr("*", f"try_cast({rating} AS double) AS rating")
         .selectExpr(
             "manufacturer",
             "model_name",
             "units",
             "maker",
             r"trim(regexp_replace(name, r'[^\p{L}\d]+', ' ')) AS words",
-            f"nullif(regexp_extract(name, {parts}, 1), '') AS series",
-            f"nullif(regexp_extract(name, {parts}, 2), '') AS size",
-            f"IF({rating} < {MOST_MEGAWATTS}, 1000, 1) * {rating} AS rated_kw",
+            f"{tokens(f'regexp_extract(name, {parts}, 1)')} AS head",
+            f"nullif(regexp_extract(name, {parts}, 2), '') AS series",
+            "size",
+            f"{tokens(unread)} AS tail",
+            f"IF(rating < {MOST_MEGAWATTS}, 1000, 1) * rating AS rated_kw",
         )
     )

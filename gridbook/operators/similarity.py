@@ -1,52 +1,36 @@
 """An exact self-join for texts that are at most two edits apart.
 
-Texts are compared only if they share a signature, and signatures are chosen so that no close pair can
-lack a common one. In a small block all texts have the same signature. In a large block:
-
-* a short text is signed with everything that up to two deletions leave of it;
-* a long text is signed with its three thirds, of which two edits must leave one intact (as in PassJoin,
-  Li et al., VLDB 2011), since its deletions would be too many.
+Two edits leave one of a text's thirds intact, and the rest of the text within two edits of the other's rest (as in
+PassJoin, Li et al., VLDB 2011). So a crowd of texts can be divided by their thirds without losing a pair, and a
+crowd that shares a third can be divided again by the thirds of what is left. Only texts that end up together are
+compared.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridbook.operators.rows import on_all_cores
-from gridbook.operators.skew import pairing_join, salted_join
-from gridbook.workspace import materialize
+from gridbook.operators.rows import union_all
+from gridbook.operators.skew import pairing_join
+from gridbook.workspace import materialize, stage
 
 MAX_EDITS = 2
 SMALL_BLOCK = 200
-SHORT_TEXT = 64
-
-_DELETIONS = """flatten(transform(sequence(1, size + 1), i ->
-    transform(sequence(i, greatest(i, size)), j -> xxhash64(overlay(overlay(text, '', i, 1), '', j, 1)))))"""
-
+CROWD = 32
 
-def _thirds(lengths: str, shifts: str) -> str:
-    """SQL for the signatures that the thirds of texts with these lengths have if found in ``text`` at these shifts."""
-    third = "substr(text, greatest(1, k * n div 3 + 1 + shift), (k + 1) * n div 3 - k * n div 3)"
-    return f"""flatten(flatten(transform({lengths}, n ->
-        transform(sequence(0, 2), k -> transform({shifts}, shift -> xxhash64(n, k, {third}))))))"""
+ENTRY = ["block", "text", "size", "probing", "surplus"]
 
 
-def close_pairs(rows: DataFrame, small_block: int = SMALL_BLOCK, short_text: int = SHORT_TEXT) -> DataFrame:
+def close_pairs(rows: DataFrame, small_block: int = SMALL_BLOCK, crowd: int = CROWD) -> DataFrame:
     """For rows of ``id``, ``block`` and ``text``: each ``id`` < ``other_id`` of one block within two ``edits``."""
     rows = materialize(rows.selectExpr("id", "block", "text", "length(text) AS size"))
-    large_blocks = rows.groupBy("block").agg(F.expr(f"count(*) > {small_block} AS large")).where("large")
     others = rows.toDF("other_id", "block", "other_text", "other_size")
-    if large_blocks.isEmpty():
+    if rows.groupBy("block").count().where(f"count > {small_block}").isEmpty():
         candidates = rows.join(others, "block").where("id < other_id")
         return _within_edits(candidates).select("id", "other_id", "block", "edits")
 
     # Equal texts are searched once, and pairs of texts become pairs of rows at the end.
-    texts = materialize(salted_join(rows.drop("id").distinct(), large_blocks, ["block"], "left", measured_on=rows))
-    own_thirds = _thirds("array(size)", "array(0)")
-    nearby_thirds = _thirds(f"sequence(size - {MAX_EDITS}, size + {MAX_EDITS})", f"sequence(-{MAX_EDITS}, {MAX_EDITS})")
-    indexed = _signed(texts, own_thirds, short_text)
-    probing = _signed(texts, nearby_thirds, short_text).toDF("block", "other_text", "other_size", "signature")
-    candidates = pairing_join(indexed, probing, ["block", "signature"]).where("text < other_text")
-    similar = _within_edits(candidates).select("block", "text", "other_text", "edits").distinct()
+    texts = materialize(rows.select("block", "text").distinct())
+    similar = _within_edits(candidate_texts(texts, crowd)).select("block", "text", "other_text", "edits").distinct()
     equal = texts.selectExpr("block", "text", "text AS other_text", "0 AS edits")
 
     half = materialize(pairing_join(rows.drop("size"), similar.unionByName(equal), ["block", "text"]))
@@ -57,11 +41,62 @@ def close_pairs(rows: DataFrame, small_block: int = SMALL_BLOCK, short_text: int
     )
 
 
-def _signed(texts: DataFrame, thirds: str, short_text: int) -> DataFrame:
-    signatures = f"""IF(large, array_distinct(concat(
-        IF(size <= {short_text + MAX_EDITS}, {_DELETIONS}, array()),
-        IF(size > {short_text}, {thirds}, array()))), array(0L))"""
-    return on_all_cores(texts).selectExpr("block", "text", "size", f"explode({signatures}) AS signature")
+def candidate_texts(texts: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """Among distinct rows of ``block`` and ``text``, every close ``text`` and ``other_text``, and few other pairs.
+
+    Each text is indexed under its length, and probes the lengths that it exceeds by a ``surplus`` of up to two.
+    A ``signature`` is divided until it has at most ``crowd`` indexed or probing entries.
+    """
+    roles = ", ".join(f"true, {surplus}" for surplus in range(MAX_EDITS + 1))
+    entries = texts.selectExpr(
+        "*", "length(text) AS size", f"stack({MAX_EDITS + 2}, false, 0, {roles}) AS (probing, surplus)"
+    ).selectExpr(*ENTRY, "xxhash64(block, size - surplus) AS signature", "text AS rest")
+    settled = []
+    while not (crowds := stage(_crowds(entries, crowd))).isEmpty():
+        settled.append(entries.join(crowds, "signature", "left_anti"))
+        entries = stage(_divided(entries.join(crowds, "signature")))
+    entries = union_all([*settled, entries])
+    indexed = entries.where("NOT probing").select("block", "signature", "text", "size")
+    probing = entries.where("probing").selectExpr("block", "signature", "text AS other_text", "size AS other_size")
+    return pairing_join(indexed, probing, ["block", "signature"]).where("size < other_size OR text < other_text")
+
+
+def _crowds(entries: DataFrame, crowd: int) -> DataFrame:
+    """The signatures to divide, with the lengths of the ``head`` and ``tail`` that all their rests share."""
+    return (
+        entries.groupBy("signature")
+        .agg(
+            F.expr("least(count_if(probing), count_if(NOT probing)) AS fewer"),
+            F.expr("min(length(rest)) AS shortest"),
+            *(F.expr(f"{pick}(rest) AS {pick}_forward") for pick in ("min", "max")),
+            *(F.expr(f"{pick}(reverse(rest)) AS {pick}_back") for pick in ("min", "max")),
+        )
+        .where(f"fewer > {crowd} AND shortest > {MAX_EDITS}")
+        .selectExpr("*", f"{_shared_start('min_forward', 'max_forward')} AS head")
+        .selectExpr("signature", "head", f"least({_shared_start('min_back', 'max_back')}, shortest - head) AS tail")
+    )
+
+
+def _shared_start(first: str, last: str) -> str:
+    """SQL for the number of leading characters that two texts share, and so do all that sort between them."""
+    return f"size(filter(sequence(1, length({first})), n -> startswith({last}, left({first}, n))))"
+
+
+def _divided(entries: DataFrame) -> DataFrame:
+    """Entries for each third of what differs in a crowd. A probe seeks a third wherever edits can have moved it."""
+    shifts = "CASE third WHEN 0 THEN array(0) WHEN 1 THEN sequence(surplus - 1, 1) ELSE array(surplus) END"
+    return (
+        entries.withColumn("rest", F.expr("substr(rest, head + 1, length(rest) - head - tail)"))
+        .selectExpr("*", "length(rest) - surplus AS whole", "explode(sequence(0, 2)) AS third")
+        .selectExpr("*", f"explode(IF(probing, {shifts}, array(0))) AS shift")
+        .selectExpr("*", "third * whole DIV 3 + shift AS start", "(third + 1) * whole DIV 3 + shift AS stop")
+        .where("start >= 0 AND stop <= length(rest)")
+        .selectExpr(
+            *ENTRY,
+            "xxhash64(signature, third, substr(rest, start + 1, stop - start)) AS signature",
+            "left(rest, start) || substr(rest, stop + 1) AS rest",
+        )
+    )
 
 
 def _within_edits(candidates: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ to finer grids instead of comparing every pair in a cell.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,10 +36,18 @@ def _crowded_cells(points: DataFrame, side: float, crowd: int) -> DataFrame:
     return counted.where(f"points > {crowd}").drop("points")
 
 
-def near_pairs(probes: DataFrame, targets: DataFrame, radius: float, equal: Sequence[str] = ()) -> DataFrame:
+def near_pairs(
+    probes: DataFrame,
+    targets: DataFrame,
+    radius: float,
+    equal: Sequence[str] = (),
+    summary: Mapping[str, str] | None = None,
+    promising: str = "true",
+) -> DataFrame:
     """The ``probe`` and ``target`` rows within ``radius`` metres and ``equal`` in some columns, with ``distance_m``.
 
-    Cells are twice the radius wide, so a probe needs to visit at most two along each axis.
+    Cells are twice the radius wide, so a probe needs to visit at most two along each axis. Given
+    SQL aggregates as a ``summary`` of each cell's targets, it skips the cells that are not ``promising``.
     """
     side, reach = 2.0 * radius, radius + TIE_M
     visits = probes.selectExpr("struct(*) AS probe", *equal)
@@ -47,6 +55,10 @@ def near_pairs(probes: DataFrame, targets: DataFrame, radius: float, equal: Sequ
         low, high = (f"floor((probe.{axis} {sign} {reach}D) / {side}D)" for sign in "-+")
         visits = visits.selectExpr("*", f"explode(sequence({low}, {high})) AS cell_{axis}")
     residents = _in_cells(targets, side).selectExpr(f"struct({', '.join(targets.columns)}) AS target", *equal, *CELL)
+    if summary:
+        cells = _in_cells(targets, side).groupBy(*equal, *CELL)
+        cells = cells.agg(*(F.expr(f"{total} AS {name}") for name, total in summary.items()))
+        visits = salted_join(visits, cells, [*equal, *CELL]).where(promising).drop(*summary)
     chord_squared = " + ".join(f"(probe.{a} - target.{a}) * (probe.{a} - target.{a})" for a in AXES)
     return (
         pairing_join(residents, visits, [*equal, *CELL])

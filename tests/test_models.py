@@ -72,6 +72,12 @@ def test_spellings_of_a_model_meet(spark):
         (None, "NOR82"): (1, "NOR-82", None, "maker_inferred"),
         (99, "NOR - 82"): (1, "NOR-82", None, "maker_inferred"),
         (2, "süd-82"): (2, "SÜD-82", None, "normalised"),
+        (2, "ABC-3.6-120"): (2, "ABC-3.6-120", None, "normalised"),
+        (2, "abc 3,6 / 107"): (2, "ABC-3.6-107", None, "normalised"),
+        (2, "ABC-3.0-101"): (2, "ABC-3.0-101", None, "normalised"),
+        (2, "3.4M104"): (2, "3.4-M-104", None, "normalised"),
+        (2, "3.2M114"): (2, "3.2-M-114", None, "normalised"),
+        (1, "NOR-82 E2"): (1, "NOR-82-E-2", None, "normalised"),
         (None, "old mill?"): (None, "OLD MILL", None, "unparsed"),
     }
     turbines = small_frame(spark, [*expected, *[(1, "NOR-82")] * 20, (1, None)], "manufacturer int, model_name string")

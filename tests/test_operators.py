@@ -10,13 +10,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gridbook.analytics.wind import replacement_candidates, replacements
 from gridbook.functions.geo import placed
 from gridbook.operators.components import connected_components
 from gridbook.operators.dedup import first_per_key, matching_few
 from gridbook.operators.ordering import in_sequence
 from gridbook.operators.profiling import compare_tables, frequent_values
 from gridbook.operators.rows import on_all_cores, small_frame
-from gridbook.operators.similarity import close_pairs
+from gridbook.operators.similarity import candidate_texts, close_pairs
 from gridbook.operators.skew import hot_buckets, pairing_join, salted_join
 from gridbook.operators.spatial import near_pairs, nearest_neighbours, proximity_edges
 from gridbook.plans.matching import similar_company_names
@@ -182,8 +183,8 @@ def pairs_by_brute_force(rows) -> list[tuple]:
     return [pair for pair in pairs if pair[3] <= 2]
 
 
-@pytest.mark.parametrize(("small_block", "short_text"), [(1000, 64), (20, 64), (20, 7)])
-def test_close_pairs_miss_nothing(spark, small_block, short_text):
+@pytest.mark.parametrize(("small_block", "crowd"), [(1000, 32), (20, 8), (20, 1)])
+def test_close_pairs_miss_nothing(spark, small_block, crowd):
     chance, letters, texts = random.Random(3), "abäö𝟚", []
     for size in (0, 1, 3, 6, 7, 8, 9, 10, 11, 20, 64, 66):
         base = chance.choices(letters, k=size)
@@ -197,10 +198,29 @@ def test_close_pairs_miss_nothing(spark, small_block, short_text):
         (no, "large" if no % 12 > 0 else "small", text)
         for no, text in zip(chance.sample(range(999), len(texts)), texts)
     ]
-    found = close_pairs(small_frame(spark, rows, "id int, block string, text string"), small_block, short_text)
+    found = close_pairs(small_frame(spark, rows, "id int, block string, text string"), small_block, crowd)
     assert_rows(found, pairs_by_brute_force(rows))
 
 
+def test_long_names_with_a_common_start_are_not_all_compared(spark):
+    name = "IF(id % 100 = 0, 'X', 'W') || repeat('INDPARK', 9) || left(md5(string(id)), 12) || 'GMBH'"
+    assert candidate_texts(spark.range(4000).selectExpr("'one' AS block", f"{name} AS text")).count() < 4000
+
+
+def test_equal_turbines_on_one_spot_are_not_all_compared(spark):
+    turbines = spark.range(10_001).selectExpr(
+        "string(id) AS unit_no",
+        "8F AS longitude",
+        "50F AS latitude",
+        "IF(id = 0, 3000F, 2000F) AS gross_kw",
+        "date'2020-01-01' + int(id % 3) AS commissioned_on",
+        "date'2020-01-01' AS decommissioned_on",
+    )
+    assert replacement_candidates(turbines.where("gross_kw = 2000"), 1000, 365, 730).count() == 0
+    assert replacement_candidates(turbines, 1000, 365, 730).count() == 4
+    assert replacements(turbines).count() == 10_000
+
+
 def test_similar_company_names(spark, registry):
     def plain(name: str) -> str:
         return "".join(letter.upper() if letter.isascii() else letter for letter in name if letter not in " .")
