@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridbook.functions.sql import constant, literal, quoted
-from gridbook.operators.dedup import first_per_key
+from gridbook.operators.dedup import without_repeats
 from gridbook.operators.rows import small_frame, union_all
 from gridbook.sources.tables import LOAD_COLUMNS
 
@@ -27,7 +27,7 @@ def _exports(rows: DataFrame) -> DataFrame:
         .selectExpr("days", "posexplode(days) AS (place, export_date)")
         .selectExpr("export_date", "get(days, place - 1) AS previous_export", "get(days, place + 1) AS next_export")
     )
-    reduced = first_per_key(rows.where("unit_no IS NOT NULL"), ["unit_no", "export_date"], ["row_id"])
+    reduced = without_repeats(rows.where("unit_no IS NOT NULL"), ["unit_no", "export_date"], "row_id")
     return reduced.join(F.broadcast(calendar), "export_date")
 
 

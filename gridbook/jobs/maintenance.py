@@ -16,8 +16,8 @@ def keep_first_rows(rows: DataFrame, database: Database, name: str, key: str, or
     Rows without a key cannot be stored. They go to the log table ``<name>_null_keys`` for review.
     """
     keyed = rows.where(f"{key} IS NOT NULL")
-    repeats = keyed.groupBy(key).agg(F.expr("count(*) - 1 AS ignored_rows"))
-    winners = first_per_key(keyed, [key], [order]).join(repeats.hint("merge"), key)
+    repeats = keyed.groupBy(key).agg(F.expr("count(*) - 1 AS ignored_rows")).where("ignored_rows > 0")
+    winners = first_per_key(keyed, [key], [order]).join(repeats, key, "left").fillna(0, "ignored_rows")
     database.logs.save(f"{name}_null_keys", rows.where(f"{key} IS NULL"))
     return database.save(name, winners, key)
 

@@ -9,6 +9,7 @@ from gridbook.errors import refuse_any
 from gridbook.functions.conversion import INTEGER_TYPES, WHOLE_NUMBER, FlagReading, converted, matches
 from gridbook.functions.routing import NAME_FAULTS, table_name
 from gridbook.functions.sql import constant, literal, quoted
+from gridbook.operators.dedup import matching_few
 from gridbook.operators.rows import small_frame
 from gridbook.sources.archives import ARCHIVE_ORIGIN, list_members, scan_members
 from gridbook.sources.records import Records, can_misfit
@@ -133,12 +134,15 @@ def infer_flag_fields(records: Records) -> DataFrame:
 def key_problems(rows: DataFrame, key: str, within: str, row_id: str, strict: bool = False) -> DataFrame:
     """Null and repeated keys among rows with the same ``within``, and how many ``versions`` the repeats have.
 
-    Equal rows are merged first, by all their columns, so even the versions of a hot key spread evenly.
+    The offending keys are found on two columns, and if they are few only their rows are shuffled whole.
+    Equal rows are then merged, by all their columns, so even the versions of a hot key spread evenly.
     With ``strict``, any problem is an error.
     """
     content = [quoted(column) for column in rows.columns if column != row_id]
+    offenders = materialize(rows.groupBy(within, key).count().where(f"{key} IS NULL OR count > 1"))
     problems = (
-        rows.groupBy(*content)
+        matching_few(rows, offenders, [within, key])
+        .groupBy(*content)
         .agg(F.expr("count(*) AS _rows"), F.min(row_id).alias("_first"), F.max(row_id).alias("_last"))
         .groupBy(within, key)
         .agg(

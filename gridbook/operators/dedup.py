@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridbook.workspace import materialize
+
 BROADCAST_KEYS = 4_000_000
+BROADCAST_REPEATS = 1_000_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -29,3 +32,17 @@ def matching_few(known: DataFrame, offered: DataFrame, keys: Sequence[str], few:
     hashed = f"xxhash64({', '.join(keys)}) AS _hash"
     offered_hashes = F.broadcast(offered.selectExpr(hashed))
     return known.selectExpr("*", hashed).join(offered_hashes, "_hash", "left_semi").drop("_hash")
+
+
+def without_repeats(rows: DataFrame, keys: Sequence[str], order: str, few: int = BROADCAST_REPEATS) -> DataFrame:
+    """``first_per_key`` by the unique column ``order``, for filled keys that seldom repeat.
+
+    The repeats are found on these columns alone. If at most ``few`` keys have any, they are broadcast and
+    the losers are dropped where they lie, so that no whole row is shuffled.
+    """
+    counted = rows.groupBy(*keys).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
+    repeated = materialize(counted.where("_first < _last").drop("_last"))
+    if repeated.count() > few:
+        return first_per_key(rows, keys, [order])
+    marked = rows.join(F.broadcast(repeated), list(keys), "left")
+    return marked.where(f"_first IS NULL OR {order} = _first").drop("_first")
