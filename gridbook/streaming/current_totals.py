@@ -2,7 +2,8 @@
 
 Spark cannot aggregate the result of a streaming aggregate, since it has no way to take back a row that
 a newer one replaces. So accepted versions go to an append-only journal, each with the version that it
-displaces, and the totals move by the difference. A batch writes only what it changes.
+displaces, and the totals move by the difference. A batch writes only what it changes. A maximum
+cannot move back by a difference, so it is looked up in the journal for the groups that have lost it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -16,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from gridbook.database import Database
 from gridbook.operators.dedup import first_per_key, matching_few
 from gridbook.streaming.runner import Run
-from gridbook.streaming.sinks import batch_name, claim_table
+from gridbook.streaming.sinks import KEPT_VERSIONS, batch_name, claim_table
+from gridbook.workspace import scratch_folder, stage
 
 # Beyond this size it pays to look whether a batch is small before shuffling the journal.
 LARGE_JOURNAL_BYTES = 1 << 28
@@ -24,7 +26,7 @@ LARGE_JOURNAL_BYTES = 1 << 28
 
 @dataclass(frozen=True)
 class CurrentTotals:
-    """Keeps table ``name`` at the number of ``units`` and the SQL ``sums`` per SQL ``groups``.
+    """Keeps table ``name`` at the number of ``units`` and the SQL ``sums`` and ``maxima`` per SQL ``groups``.
 
     Per ``key`` the row that is greatest in the ``version`` columns is current, with nulls lowest. It
     contributes if the SQL condition ``counted`` holds. Every ``compact_every`` batches the journal is
@@ -36,6 +38,7 @@ class CurrentTotals:
     version: Sequence[str]
     groups: Mapping[str, str]
     sums: Mapping[str, str] = field(default_factory=dict)
+    maxima: Mapping[str, str] = field(default_factory=dict)
     counted: str = "true"
     compact_every: int = 100
 
@@ -43,11 +46,11 @@ class CurrentTotals:
         versions = self._versions(rows)
         journal = versions.selectExpr("*", "current AS displaced")
         claim_table(database.logs, self.name, journal, run)
-        claim_table(database, self.name, self._movements(journal), run)
+        claim_table(database, self.name, self._totals(self._movements(journal)).drop("doubtful"), run)
         return run.start(database.spark, versions.writeStream.foreachBatch(partial(self._apply, database)))
 
     def _versions(self, rows: DataFrame) -> DataFrame:
-        facts = {**self.groups, **self.sums, "counted": self.counted}
+        facts = {**self.groups, **self.sums, **self.maxima, "counted": self.counted}
         parts = [f"struct({', '.join(self.version)}) AS version", *(f"{sql} AS {name}" for name, sql in facts.items())]
         return rows.where(f"{self.key} IS NOT NULL").selectExpr(self.key, f"struct({', '.join(parts)}) AS current")
 
@@ -57,15 +60,47 @@ class CurrentTotals:
             journal.selectExpr("stack(2, current, 1L, displaced, -1L) AS (facts, units)")
             .where("facts.counted")
             .selectExpr(
-                *(f"facts.{g}" for g in self.groups), "units", *(f"units * facts.{s} AS {s}" for s in self.sums)
+                *(f"facts.{name}" for name in self.groups),
+                "units",
+                *(f"units * facts.{name} AS {name}" for name in self.sums),
+                *(f"facts.{name}" for name in self.maxima),
             )
         )
 
+    def _totals(self, movements: DataFrame) -> DataFrame:
+        """The sum of ``movements`` per group, which is ``doubtful`` if one of its maxima was taken back."""
+        lost = [f"max(IF(units < 0, {name}, NULL)) >= max(IF(units > 0, {name}, NULL))" for name in self.maxima]
+        return (
+            movements.groupBy(*self.groups)
+            .agg(
+                F.expr(f"({' OR '.join(lost) or 'false'}) IS TRUE AS doubtful"),
+                *(F.sum(name).alias(name) for name in ["units", *self.sums]),
+                *(F.expr(f"max(IF(units > 0, {name}, NULL)) AS {name}") for name in self.maxima),
+            )
+            .where("units > 0")
+        )
+
+    def _recounted(self, groups: DataFrame, journal: DataFrame) -> DataFrame:
+        """The totals of some ``groups`` anew, from just the journal entries that lead into or out of them."""
+
+        def group_of(version: str) -> str:
+            return f"struct({', '.join(version + name for name in self.groups)})"
+
+        latest = (
+            journal.selectExpr("*", f"explode(array({group_of('current.')}, {group_of('displaced.')})) AS touched")
+            .join(groups.selectExpr(f"{group_of('')} AS touched"), "touched", "left_semi")
+            .groupBy(self.key, "touched")
+            .agg(F.expr("max(current) AS current"))
+            .where(f"{group_of('current.')} <=> touched")
+        )
+        return self._totals(self._movements(latest.selectExpr("current", "current AS displaced")).where("units > 0"))
+
     def _apply(self, database: Database, versions: DataFrame, batch_id: int) -> None:
         """Every write is named and skipped if it exists, so a batch can be replayed after a failure at any point."""
         logs, name, batch = database.logs, self.name, batch_name(batch_id)
         if batch_id and batch_id % self.compact_every == 0:
             logs.replace(name, first_per_key(logs.read(name), [self.key], ["current DESC"]), f"before-{batch}")
+            logs.prune(KEPT_VERSIONS)
 
         known = logs.read(name).selectExpr(self.key, "current AS stored")
         if logs.size(name) > LARGE_JOURNAL_BYTES:
@@ -78,11 +113,11 @@ class CurrentTotals:
         )
         logs.append(name, accepted, batch)
 
-        totals = (
-            database.read(name)
-            .unionByName(self._movements(logs.read(name, batch=batch)))
-            .groupBy(*self.groups)
-            .agg(*(F.sum(column).alias(column) for column in ["units", *self.sums]))
-            .where("units > 0")
-        )
-        database.replace(name, totals, batch)
+        totals = self._totals(database.read(name).unionByName(self._movements(logs.read(name, batch=batch))))
+        with scratch_folder(database.spark) as scratch:
+            if self.maxima:
+                totals = stage(totals, scratch)
+                if not (doubtful := totals.where("doubtful")).isEmpty():
+                    totals = totals.where("NOT doubtful").unionByName(self._recounted(doubtful, logs.read(name)))
+            database.replace(name, totals, batch)
+        database.prune(KEPT_VERSIONS)

@@ -11,12 +11,12 @@ from gridbook.streaming.current_totals import CurrentTotals
 from gridbook.streaming.runner import Run
 from gridbook.streaming.sinks import append_to_table
 
-# A maximum cannot be taken back, so units are counted per time of change and the maximum is found on reading.
 OPERATOR_ASSIGNMENTS = CurrentTotals(
     name="operator_assignments",
     key="unit_no",
     version=CHANGE_ORDER,
-    groups={"grid_operator_no": "new_grid_operator_no", "changed_at": "changed_at"},
+    groups={"grid_operator_no": "new_grid_operator_no"},
+    maxima={"last_changed_at": "changed_at"},
 )
 
 # Floats of like magnitude add up exactly in a double. Kept apart by magnitude, a power that was
@@ -33,8 +33,7 @@ MUNICIPALITY_POWER = CurrentTotals(
 
 def units_per_operator(database: Database) -> DataFrame:
     """The units now assigned to each grid operator, as far as ``OPERATOR_ASSIGNMENTS`` has read its feed."""
-    assignments = database.read(OPERATOR_ASSIGNMENTS.name).groupBy("grid_operator_no")
-    return assignments.agg(F.expr("sum(units) AS units"), F.expr("max(changed_at) AS last_changed_at"))
+    return database.read(OPERATOR_ASSIGNMENTS.name)
 
 
 def power_per_municipality(database: Database) -> DataFrame:

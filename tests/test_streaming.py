@@ -85,3 +85,17 @@ def test_totals_take_back_replaced_rows_exactly(spark, database, deliver, monkey
     deliver(versions((4, "a", new, "x", 1.0), (5, "b", old, "x", 9.0)), start, crashing_write("replace", table))
     deliver(versions((6, "c", None, None, None)), start, crashing_write("replace", table, afterwards=True))
     assert_rows(feeds.power_per_municipality(database), [("x", 2, 1.25), (None, 1, 0.0)])
+
+
+def test_an_operator_keeps_one_row_and_regains_an_earlier_maximum(spark, database, deliver):
+    def changes(*rows):
+        schema = "unit_no string, new_grid_operator_no string, changed_at int"
+        return small_frame(spark, rows, schema).selectExpr("*", "0 AS registered_at")
+
+    def start(stream, run):
+        return feeds.OPERATOR_ASSIGNMENTS.start(stream, database, run)
+
+    table = feeds.OPERATOR_ASSIGNMENTS.name
+    deliver(changes(("a", "x", 1), ("b", "x", 2), ("c", "x", 3), ("d", None, 4), ("e", None, None)), start)
+    deliver(changes(("c", "y", 5), ("d", "y", 6)), start, crashing_write("replace", table))
+    assert_rows(database.read(table), [("x", 2, 2), ("y", 2, 6), (None, 1, None)])
