@@ -15,8 +15,9 @@ USE_SCHEMA = "table_name string, column_name string, domain string, role string,
 def broken_constraints(tables: Mapping[str, DataFrame], definitions: Iterable[TableDefinition]) -> DataFrame:
     """Each value that is a ``null_key``, a ``repeated_key`` or an ``orphan``, and the rows that hold it.
 
-    References to tables that are not given are passed over. Every table is read once: its keys and
-    referring values go into one long column, grouped by the ``table.column`` that they belong to.
+    Keys and referring values go into one long column, grouped by the ``table.column`` that they belong to.
+    A reference to a table that is not given cannot be checked. It gets one ``missing_table`` row without
+    a value, which counts the rows in which it is filled.
     """
     definitions = [table for table in definitions if table.name in tables]
     referred = {target for table in definitions for target in table.references.values()}
@@ -32,16 +33,22 @@ def broken_constraints(tables: Mapping[str, DataFrame], definitions: Iterable[Ta
         stacked = ", ".join(part for use in uses for part in use)
         return tables[table.name].selectExpr(f"stack({len(uses)}, {stacked}) AS ({', '.join(nothing.columns)})")
 
+    def unchecked(table: TableDefinition, column: str) -> DataFrame:
+        labels = map(literal, (table.name, column, "missing_table", None))
+        return tables[table.name].selectExpr(*labels, f"count({quoted(column)})")
+
+    absent = [(t, column) for t in definitions for column, to in t.references.items() if to.split(".")[0] not in tables]
     nothing = small_frame(next(iter(tables.values())).sparkSession, [], USE_SCHEMA)
     rule = """CASE
         WHEN role = 'key' AND value_text IS NULL THEN 'null_key'
         WHEN role = 'key' AND row_count > 1 THEN 'repeated_key'
         WHEN value_text IS NOT NULL AND bool_and(role = 'refer') OVER (PARTITION BY domain, value_text) THEN 'orphan'
         END"""
-    return (
+    broken = (
         union_all([nothing, *(values_of(table) for table in definitions if uses_of(table))])
         .groupBy(*nothing.columns)
         .agg(F.expr("count(*) AS row_count"))
         .selectExpr("table_name", "column_name", f"{rule} AS rule", "value_text", "row_count")
         .where("rule IS NOT NULL")
     )
+    return union_all([broken, *(unchecked(*reference).toDF(*broken.columns) for reference in absent)])

@@ -64,12 +64,13 @@ def cascade_orphan_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The values in the existing database that break a key or a reference of the specs."""
+    """The values in the existing database that break a key or a reference, and the references that lack a table."""
     tables = {table.row_tag: read_table(spark, data_dir, name) for name, table in STORED_TABLES.items()}
     tables["SolarUnit"] = kept_solar(spark, data_dir)
     return broken_constraints(tables, map(TableDefinition.of_spec, declared_specs(spark, data_dir)))
 
 
+_AUDITED = ("SolarUnit", *(table.row_tag for table in STORED_TABLES.values()))
 _CELLS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{row_tag}' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM {rows})
@@ -87,5 +88,9 @@ UNION ALL
 SELECT c.table_name, c.column_name, 'orphan', c.value_text, c.row_count
 FROM counted c JOIN fields ON row_tag = c.table_name AND field_name = c.column_name
 ANTI JOIN counted p ON p.table_name = ref_table AND p.column_name = ref_field AND p.value_text = c.value_text
-WHERE c.value_text IS NOT NULL AND ref_table IN {("SolarUnit", *(table.row_tag for table in STORED_TABLES.values()))}
+WHERE c.value_text IS NOT NULL AND ref_table IN {_AUDITED}
+UNION ALL
+SELECT row_tag, field_name, 'missing_table', NULL, coalesce(sum(row_count), 0)::BIGINT
+FROM fields LEFT JOIN counted ON row_tag = table_name AND field_name = column_name AND value_text IS NOT NULL
+WHERE row_tag IN {_AUDITED} AND ref_table NOT IN {_AUDITED} GROUP BY row_tag, field_name
 """
