@@ -28,7 +28,7 @@ from gridbook.sources.files import read_xml_folder
 from gridbook.sources.pages import first_links
 from gridbook.sources.records import ParseOptions
 from gridbook.sources.schemas import unpack_documentation
-from gridbook.specs import read_specs
+from gridbook.specs import read_specs, read_table_list
 from gridbook.streaming.loads import load_arriving_archives
 from gridbook.streaming.runner import Run
 
@@ -53,7 +53,7 @@ def _parse_options(args: argparse.Namespace) -> ParseOptions:
 
 def _load_options(args: argparse.Namespace) -> LoadOptions:
     types = PLAIN_TYPES if args.plain_types else DECLARED_TYPES
-    return LoadOptions(_parse_options(args), types, not args.partial, args.steps)
+    return LoadOptions(_parse_options(args), types, not args.partial, args.step_bytes)
 
 
 def _existing_database(spark: SparkSession, location: str) -> Database:
@@ -65,7 +65,8 @@ def _existing_database(spark: SparkSession, location: str) -> Database:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load export archives into a database, and fail if any did not load completely."""
     database, specs = Database(spark, args.database, args.name), read_specs(spark, args.specs)
-    load_archives(args.archives, specs, database, args.census, options=_load_options(args), raise_on_failure=True)
+    settings = {"options": _load_options(args), "raise_on_failure": True, "strict_census": args.strict_census}
+    load_archives(args.archives, specs, database, args.census, **settings)
 
 
 def _load_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,15 +103,19 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the files that many small loads have left in a database."""
-    _existing_database(spark, args.database).compact()
+    """Merge the files that many small loads have left in a database, and print the folders that are now unused."""
+    database = _existing_database(spark, args.database)
+    with database.writing():
+        database.compact()
+        for folder in [*database.dead_folders(), *database.logs.dead_folders()]:
+            print(folder)
 
 
 def _derive_specs(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the specs that a documentation ZIP describes, if they agree with the declared list."""
     release = small_frame(spark, [(1, str(SharedPath(spark, args.documentation)))], "release_id bigint, path string")
     reports = Database.fresh(spark)
-    outcomes = derive_specs(unpack_documentation(release), read_specs(spark, args.specs), reports)
+    outcomes = derive_specs(unpack_documentation(release), read_table_list(spark, args.specs), reports)
     refuse_any(reports.read(LIST_DRIFT).drop("release_id"), f"{args.specs} must be changed first")
     if outcomes.where("outcome = 'saved'").isEmpty():
         raise GridbookError(f"{args.documentation} has no schema bundle, or a broken schema")
@@ -162,11 +167,12 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument("--indented", action="store_true", help="permit white space between elements")
         loading.add_argument("--drop-offsets", action="store_true", help="ignore zone offsets on times")
     for strict in (load, watch):
-        strict.add_argument("--steps", type=int, default=1, help="the number of commits to divide a load into")
+        strict.add_argument("--step-bytes", type=int, help="the unpacked bytes that one commit covers")
         strict.add_argument("--plain-types", action="store_true", help="store only text, integers and doubles")
         strict.add_argument("--partial", action="store_true", help="accept archives that lack tables")
     load.add_argument("archives", nargs="+", help="ZIP files, or folders of them")
     load.add_argument("--census", help="a Parquet file with the census")
+    load.add_argument("--strict-census", action="store_true", help="refuse a census that has an invalid row")
     loose.add_argument("folder", help="a folder of XML files")
     watch.add_argument("folder", help="the download folder")
     watch.add_argument("--checkpoint", required=True, help="where the stream keeps its progress")

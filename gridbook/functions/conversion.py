@@ -48,10 +48,17 @@ def matches(text: str, pattern: str) -> str:
     return rf"{text} RLIKE r'\A{pattern}\z'"
 
 
-def converted(text: str, xsd_type: str, flags: FlagReading = FlagReading.MEANING, drop_offsets: bool = False) -> str:
+def converted(
+    text: str,
+    xsd_type: str,
+    flags: FlagReading = FlagReading.MEANING,
+    drop_offsets: bool = False,
+    bare_days: bool = False,
+) -> str:
     """The value of the expression ``text`` in ``xsd_type``: null if it does not fit.
 
     Times are stored without a zone, so one with an offset does not fit unless ``drop_offsets`` is set.
+    With ``bare_days``, a day fits as its midnight.
     """
     if xsd_type == "dateTime" and drop_offsets:
         text = rf"regexp_replace({text}, r'{OFFSET}\z', '')"
@@ -69,7 +76,7 @@ def converted(text: str, xsd_type: str, flags: FlagReading = FlagReading.MEANING
         fits = matches(text, REAL_NUMBER)
         value = f"CAST(try_cast({text} AS double) AS {SQL_TYPES[xsd_type]})"
     else:
-        fits = matches(text, DAY if xsd_type == "date" else MOMENT)
+        fits = matches(text, DAY if xsd_type == "date" else f"(?:{MOMENT}|{DAY})" if bare_days else MOMENT)
     return f"IF({fits}, {value}, NULL)"
 
 

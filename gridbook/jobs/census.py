@@ -8,6 +8,7 @@ from gridbook.errors import GridbookError, refuse_any
 from gridbook.functions.values import broken_rules
 
 CENSUS = TableDefinition("census", {"ags": "string", "municipality": "string", "population": "bigint"}, "ags")
+LEFT_OUT = "census_left_out"
 RULES = {
     "null_key": "ags IS NULL",
     "repeated_key": "key_rows > 1",
@@ -44,11 +45,13 @@ def valid_census(rows: DataFrame) -> DataFrame:
 def load_census(database: Database, path: object, skip_invalid: bool = False) -> None:
     """Make a census file the content of the census table: all rows or, if any is invalid, none.
 
-    With ``skip_invalid`` the valid rows are loaded alone.
+    With ``skip_invalid`` the valid rows are loaded alone, and the others go to the log table
+    ``census_left_out`` with the rules that they have ``broken``.
     """
     database.create(CENSUS)
     rows = read_census(database.spark, path)
     if skip_invalid:
+        database.logs.save(LEFT_OUT, _checked(rows).where("size(broken) > 0").select(*CENSUS.columns, "broken"))
         rows = valid_census(rows)
     else:
         refuse_any(census_violations(rows), f"the census file {path} breaks constraints")

@@ -13,18 +13,18 @@ from gridbook.operators.rows import union_all
 from gridbook.operators.skew import salted_join
 from gridbook.sources.files import FILE_ORIGIN, scan_files
 from gridbook.sources.schemas import chosen_bundles, chosen_schemas, schema_fields
-from gridbook.specs import SpecList
+from gridbook.specs import SpecList, TableList, table_frame
 from gridbook.workspace import concurrently, materialize
 
 DERIVED_SPECS, LIST_DRIFT, RELEASES = "derived_specs", "list_drift", "releases"
 
 
-def _declared(schemas: DataFrame, specs: SpecList) -> DataFrame:
+def _declared(schemas: DataFrame, specs: TableList) -> DataFrame:
     """The declarations, to be broadcast: they are configuration, whose size is checked when it is read."""
-    return F.broadcast(specs.to_frame(schemas.sparkSession).drop("row_tag"))
+    return F.broadcast(table_frame(schemas.sparkSession, specs).drop("row_tag"))
 
 
-def list_drift(documents: DataFrame, specs: SpecList) -> DataFrame:
+def list_drift(documents: DataFrame, specs: TableList) -> DataFrame:
     """What to ``add`` to or ``remove`` from the declared list, or where a key is no field, per usable release."""
     return _drift(_root_findings(documents, specs))
 
@@ -47,12 +47,13 @@ def field_drift(documents: DataFrame, specs: SpecList) -> DataFrame:
     )
 
 
-def derive_specs(documents: DataFrame, specs: SpecList, database: Database) -> DataFrame:
+def derive_specs(documents: DataFrame, specs: TableList, database: Database) -> DataFrame:
     """Save the specs of each release that agrees with the declared list, and return every release's outcome.
 
     A release is saved whole or not at all. ``derived_specs`` has the columns that ``SpecList.from_frame``
     reads, plus ``release_id``. Load order, keys and references come from the declarations, as schemas
-    have none. ``list_drift`` says what must change before another release can be saved.
+    have none; a bare list of root tags and keys will do. ``list_drift`` says what must change before
+    another release can be saved.
     """
     findings = _root_findings(documents, specs)
     outcomes = findings.groupBy("release_id", "outcome").agg(
@@ -96,24 +97,26 @@ def newest_specs(database: Database) -> SpecList:
 def adoption_effects(files: DataFrame, current: SpecList, proposed: SpecList) -> DataFrame:
     """How many records of each table would be judged differently under the ``proposed`` specs, and how.
 
-    A verdict is a record fault or ``sound``. Only the tables whose spec would change are parsed.
+    A verdict is a record fault or ``sound``. Specs are paired by root tag, and a table keeps its current
+    name even if its row tag would change. Only the tables whose spec would change are parsed.
     """
-    changed = [spec.row_tag for spec in proposed if spec.row_tag in current.names and spec not in current]
+    changed = {spec.root_tag for spec in proposed if spec not in current}
 
     def verdicts(specs: SpecList, name: str) -> DataFrame:
-        records = scan_files(files, specs, changed).frame.where("record_no > 0")
+        tables = [spec.row_tag for spec in specs if spec.root_tag in changed]
+        records = scan_files(files, specs, tables).frame.where("record_no > 0")
         return records.select(*FILE_ORIGIN, table_name(specs), F.expr(f"coalesce(fault, 'sound') AS {name}"))
 
     return (
         verdicts(current, "current_verdict")
-        .join(verdicts(proposed, "proposed_verdict").hint("merge"), [*FILE_ORIGIN, "table_name"])
+        .join(verdicts(proposed, "proposed_verdict").drop("table_name").hint("merge"), list(FILE_ORIGIN))
         .where("current_verdict != proposed_verdict")
         .groupBy("table_name", "current_verdict", "proposed_verdict")
         .agg(F.expr("count(*) AS records"))
     )
 
 
-def _root_findings(documents: DataFrame, specs: SpecList) -> DataFrame:
+def _root_findings(documents: DataFrame, specs: TableList) -> DataFrame:
     """One row per release and root tag, declared or found, with its ``finding`` and the release's ``outcome``."""
     schemas = chosen_schemas(documents)
     keys = _declared(schemas, specs).selectExpr("root_tag", "key_field", "true AS declared")

@@ -5,12 +5,15 @@ declared table, or a table has no member. Otherwise its members load in spec ord
 order, and the first with any fault *stops* it: that member and all later ones add nothing.
 
 The rule reads as if archives were loaded one by one, but where an archive ends depends on nothing
-outside it. So all members are parsed at once, and load order only decides which record wins a key.
+outside it. So many members are parsed at once, and load order only decides which record wins a key.
+
+A large load is committed in steps: runs of members in load order, cut by bytes, also within one archive.
+Each step ends by entering its members in a journal, and a restart goes on with those that are not in it.
 """
 
 import logging
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +24,7 @@ from gridbook.functions.conversion import DECLARED_TYPES, StoredTypes
 from gridbook.functions.routing import table_name
 from gridbook.functions.sql import constant
 from gridbook.jobs.census import load_census
-from gridbook.jobs.store import create_tables, store_records
+from gridbook.jobs.store import StagedRecords, create_tables
 from gridbook.operators.ordering import in_sequence
 from gridbook.operators.rows import union_all
 from gridbook.paths import SharedPath
@@ -52,18 +55,42 @@ OUTCOMES = TableDefinition(
     },
     "archive_id",
 )
+# A member is finished once it has a row here: 'stored', 'faulty' or 'not_reached'.
+JOURNAL = TableDefinition(
+    "member_journal",
+    {
+        "archive_id": "bigint",
+        "member_no": "int",
+        "load_no": "int",
+        "table_name": "string",
+        "state": "string",
+        "rows_added": "bigint",
+        "rows_ignored": "bigint",
+        "bytes_done": "bigint",
+        "run_no": "int",
+        "member_name": "string",
+        "reason": "string",
+        "record_no": "bigint",
+        "detail": "string",
+    },
+)
+MEMBER = ["archive_id", "member_no"]
+
+# Every step scans the stored keys, so by default a load has a bounded number of them, and no small ones.
+MOST_STEPS = 32
+LEAST_STEP_BYTES = 4 << 30
 
 Archives = str | Iterable[str] | DataFrame
 
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """How archives are parsed and stored, whether they may lack tables, and in how many commits they load."""
+    """How archives are parsed and stored, whether they may lack tables, and how much XML one commit covers."""
 
     parsing: ParseOptions = ParseOptions()
     types: StoredTypes = field(default_factory=lambda: DECLARED_TYPES)
     require_all_tables: bool = True
-    steps: int = 1
+    step_bytes: int | None = None
 
 
 def load_archives(
@@ -75,6 +102,7 @@ def load_archives(
     options: LoadOptions = LoadOptions(),
     analyze: bool = True,
     raise_on_failure: bool = False,
+    strict_census: bool = False,
 ) -> DataFrame:
     """Load archives, then the valid rows of the census file if one is given, and gather statistics.
 
@@ -84,14 +112,15 @@ def load_archives(
 
     Returns the outcome of every archive that the database has seen. Given archives that did not load
     completely are logged after all have been tried, or with ``raise_on_failure`` raise an error then.
+    Invalid census rows are logged too. With ``strict_census`` they raise an error and no census row is stored.
     """
-    archives = _numbered(archives, database)
-    for step, _ in enumerate(load_in_steps(archives, specs, database, options), 1):
-        log.info("committed step %d of the load into %s", step, database.location)
-    if census_path:
-        load_census(database, census_path, skip_invalid=True)
-    if analyze:
-        database.analyze()
+    with database.writing():
+        archives = _numbered(archives, database)
+        _load_unfinished(archives, specs, database, options)
+        if census_path:
+            load_census(database, census_path, skip_invalid=not strict_census)
+        if analyze:
+            database.analyze()
 
     outcomes = database.logs.read(OUTCOMES.name)
     failed = outcomes.where("outcome != 'loaded'").join(archives, "archive_id", "left_semi")
@@ -103,24 +132,22 @@ def load_archives(
     return outcomes
 
 
-def load_in_steps(
-    archives: Archives, specs: SpecList, database: Database, options: LoadOptions = LoadOptions()
-) -> Iterator[DataFrame]:
-    """Load unfinished archives and yield all outcomes after each commit. The caller may stop at any of them."""
-    create_tables(database, specs, options.types)
-    database.logs.create(OUTCOMES)
-    archives = _numbered(archives, database)
-    finished = database.logs.read(OUTCOMES.name)
+def load_through(
+    archives: Archives, specs: SpecList, database: Database, last: tuple[int, int], options: LoadOptions = LoadOptions()
+) -> None:
+    """Load up to the member whose ``archive_id`` and ``load_no`` are ``last``. ``load_archives`` does the rest."""
+    with database.writing():
+        _load_unfinished(_numbered(archives, database), specs, database, options, last)
+
 
-    for id_range in _id_ranges(archives, options.steps):
-        pending = archives.where(id_range)
-        if finished.inputFiles():
-            pending = pending.join(finished, "archive_id", "left_anti")
-        first_id = pending.selectExpr("min(archive_id)").first()[0]
-        if first_id is not None:
-            with scratch_folder(database.spark) as scratch:
-                _load_step(pending, first_id, specs, database, options, scratch)
-            yield database.logs.read(OUTCOMES.name)
+def load_queue(members: DataFrame, specs: SpecList, options: LoadOptions = LoadOptions()) -> DataFrame:
+    """The listed members of the archives that are not refused, with their ``load_no`` and the ``bytes_through`` it."""
+    in_order = "OVER (PARTITION BY archive_id ORDER BY table_no, member_no)"
+    return (
+        members.where("member_no > 0")
+        .join(_refusals(members, specs, options), "archive_id", "left_anti")
+        .selectExpr("*", f"row_number() {in_order} AS load_no", f"try_sum(member_bytes) {in_order} AS bytes_through")
+    )
 
 
 def register_deliveries(
@@ -145,47 +172,99 @@ def _numbered(archives: Archives, database: Database) -> DataFrame:
     return register_deliveries(find_archives(database.spark, archives), database)
 
 
-def _id_ranges(archives: DataFrame, steps: int) -> list[str]:
-    """Conditions that cut the archives into runs of about equal length, in load order."""
-    if steps <= 1:
-        return ["true"]
-    cuts = archives.agg(F.percentile_approx("archive_id", [step / steps for step in range(1, steps)])).first()[0] or []
-    lower = ["true", *(f"archive_id > {cut}" for cut in cuts)]
-    upper = [*(f"archive_id <= {cut}" for cut in cuts), "true"]
-    return [f"{above} AND {up_to}" for above, up_to in zip(lower, upper)]
+def _load_unfinished(
+    archives: DataFrame, specs: SpecList, database: Database, options: LoadOptions, last: tuple[int, int] | None = None
+) -> None:
+    logs = database.logs
+    create_tables(database, specs, options.types)
+    logs.create_all([OUTCOMES, JOURNAL])
+    if logs.batches(OUTCOMES.name):
+        archives = archives.join(logs.read(OUTCOMES.name), "archive_id", "left_anti")
+        if archives.isEmpty():
+            return
+    runs = logs.batches(JOURNAL.name) and logs.read(JOURNAL.name).selectExpr("max(run_no)").first()[0]
+    run_no = F.when(F.col("state") == "stored", (runs or 0) + 1)
+
+    with scratch_folder(database.spark) as scratch:
+        members = stage(list_members(archives, specs), scratch)
+        queue = _not_in_journal(load_queue(members, specs, options), database)
+        if last:
+            queue = queue.where("archive_id < {0} OR archive_id = {0} AND load_no <= {1}".format(*last))
+        queue = stage(queue, scratch)
+        for number, step in enumerate(_steps(queue, options.step_bytes, scratch), 1):
+            step = step if number == 1 else _not_in_journal(step, database)
+            with scratch_folder(database.spark) as step_scratch:
+                whole_queue = load_queue(members, specs, options) if last else queue
+                entries = _load_step(step, whole_queue, specs, database, options, step_scratch)
+                logs.append(JOURNAL.name, entries.withColumn("run_no", run_no))
+            log.info("committed step %d of the load into %s", number, database.location)
+        if not last:
+            paths = members.where("member_no = 0").select("archive_id", "path")
+            logs.append(OUTCOMES.name, _outcomes(paths, _refusals(members, specs, options), logs.read(JOURNAL.name)))
+
+
+def _not_in_journal(members: DataFrame, database: Database) -> DataFrame:
+    logs = database.logs
+    return members.join(logs.read(JOURNAL.name), MEMBER, "left_anti") if logs.batches(JOURNAL.name) else members
+
+
+def _steps(queue: DataFrame, step_bytes: int | None, scratch: SharedPath) -> list[DataFrame]:
+    """The queue in runs of about ``step_bytes`` of XML, in load order."""
+    total = queue.selectExpr("sum(CAST(member_bytes AS double))").first()[0]
+    if total is None:
+        return []
+    step_bytes = step_bytes or max(total / MOST_STEPS, LEAST_STEP_BYTES)
+    if total <= step_bytes:
+        return [queue]
+    sized = queue.selectExpr("*", f"member_bytes / {step_bytes} AS share")
+    walked = in_sequence(sized, [], ["archive_id", "load_no"], "place", {"before": "share"})
+    stepped = stage(walked.selectExpr(*queue.columns, "floor(before) AS step"), scratch)
+    return [stepped.where(F.col("step") == step) for (step,) in sorted(stepped.select("step").distinct().collect())]
 
 
 def _load_step(
-    archives: DataFrame, first_id: int, specs: SpecList, database: Database, options: LoadOptions, scratch: SharedPath
-) -> None:
-    members = stage(list_members(archives, specs), scratch)
-    refusals = _refusals(members, specs, required=specs.names if options.require_all_tables else [])
-    parsed = scan_members(members, specs, options=options.parsing, skipped=refusals)
-    rows = stage(parsed.without_texts().frame, scratch)
-
+    step: DataFrame, queue: DataFrame, specs: SpecList, database: Database, options: LoadOptions, scratch: SharedPath
+) -> DataFrame:
+    """Store the members of a ``step``. Returns their journal entries, and those of all that a fault cuts off."""
+    staged = StagedRecords(scan_members(step, specs, options=options.parsing), scratch)
     # Written out, the stops have a known size: Spark broadcasts them if they are few and splits hot archives if not.
-    stops = stage(_stops(rows), scratch)
-    loaded = (
-        rows.join(stops.select("archive_id", "stop"), "archive_id", "left")
-        .where("stop IS NULL OR (table_no, member_no) < stop")
-        .drop("stop", "member_name", "detail")
-    )
-    loaded_members = store_records(replace(parsed, frame=loaded), database, scratch, once=True, types=options.types)
+    stops = stage(_stops(staged.notes), scratch)
+
+    def before_stop(rows: DataFrame) -> DataFrame:
+        stopping = rows.join(stops.select("archive_id", "stop"), "archive_id", "left")
+        return stopping.where("stop IS NULL OR (table_no, member_no) < stop")
+
+    staged.insert_or_ignore(database, once=True, types=options.types, admit=before_stop)
 
     # Added rows are counted in the tables, where they also are if an interrupted attempt stored them.
-    added = database.origins(specs.names).where(f"archive_id >= {first_id}")
     facts = [
-        members.where("member_no = 0").select("archive_id", "path"),
-        refusals,
-        stops.drop("stop"),
-        loaded_members.select("archive_id", "records"),
-        added.groupBy("archive_id").agg(F.expr("count(*) AS rows_added")),
+        queue.selectExpr(*MEMBER, "struct(table_no, load_no, member_name, member_bytes, bytes_through) AS listed"),
+        staged.notes.where("record_no = 0").select(*MEMBER, "records"),
+        database.origins(specs.names).groupBy(*MEMBER).agg(F.expr("count(*) AS added")),
     ]
-    database.logs.append(OUTCOMES.name, _outcomes(union_all(facts)))
+    state = """CASE WHEN stop IS NULL OR (table_no, member_no) < stop THEN 'stored'
+        WHEN member_no = stop.member_no THEN 'faulty' ELSE 'not_reached' END"""
+    at_fault = "max(IF(state = 'faulty', bytes_through - member_bytes, NULL)) OVER (PARTITION BY archive_id)"
+    return (
+        union_all(facts)
+        .groupBy(*MEMBER)
+        .agg(*(F.max(fact).alias(fact) for fact in ("listed", "records", "added")))
+        .where("listed IS NOT NULL")
+        .selectExpr("*", "listed.*", "coalesce(added, 0) AS rows_added")
+        .join(stops, "archive_id", "left")
+        .select("*", F.expr(f"{state} AS state"), table_name(specs))
+        .where("state != 'stored' OR records IS NOT NULL")
+        .selectExpr(
+            "*",
+            "IF(state = 'stored', records - rows_added, 0) AS rows_ignored",
+            f"least(bytes_through, {at_fault}) AS bytes_done",
+        )
+    )
 
 
-def _refusals(members: DataFrame, specs: SpecList, required: list[str]) -> DataFrame:
+def _refusals(members: DataFrame, specs: SpecList, options: LoadOptions) -> DataFrame:
     """The archives that their directory alone rules out."""
+    required = specs.names if options.require_all_tables else []
     foreign = "min(struct(member_no, name_fault, member_name)) FILTER (WHERE member_no > 0 AND name_fault IS NOT NULL)"
     return (
         members.select("*", table_name(specs))
@@ -211,23 +290,28 @@ def _stops(rows: DataFrame) -> DataFrame:
     return (
         rows.where("fault IS NOT NULL")
         .groupBy("archive_id")
-        .agg(F.expr("min(struct(table_no, member_no, record_no, member_name, fault, detail)) AS first_fault"))
+        .agg(F.expr("min(struct(table_no, member_no, record_no, fault, detail)) AS first_fault"))
         .select("archive_id", "first_fault.*")
         .selectExpr(
             "archive_id",
             "struct(table_no, member_no) AS stop",
-            "'stopped' AS outcome",
             "fault AS reason",
-            "member_name",
             "nullif(record_no, 0) AS record_no",
             "detail",
         )
     )
 
 
-def _outcomes(facts: DataFrame) -> DataFrame:
+def _outcomes(paths: DataFrame, refusals: DataFrame, journal: DataFrame) -> DataFrame:
+    stored = journal.where("state = 'stored'").selectExpr(
+        "archive_id", "rows_added", "rows_added + rows_ignored AS records"
+    )
+    stopped = journal.where("state = 'faulty'").selectExpr(
+        "archive_id", "'stopped' AS outcome", "reason", "member_name", "record_no", "detail"
+    )
     return (
-        facts.groupBy("archive_id")
+        union_all([paths, refusals, stopped, stored])
+        .groupBy("archive_id")
         .agg(
             *(F.max(column).alias(column) for column in ("path", "reason", "member_name", "record_no", "detail")),
             F.expr("coalesce(max(outcome), 'loaded') AS outcome"),

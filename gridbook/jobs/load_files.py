@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridbook.database import Database, TableDefinition
 from gridbook.functions.routing import table_name
 from gridbook.jobs.inventory import stored_rows
-from gridbook.jobs.store import create_tables, store_records
+from gridbook.jobs.store import StagedRecords, create_tables
 from gridbook.operators.rows import small_frame, union_all
 from gridbook.sources.files import scan_files
 from gridbook.sources.records import ParseOptions
@@ -49,16 +49,17 @@ def load_files(
     """
     carry = ["file_name", *(column for column in file_order if column not in ("file_id", "file_name"))]
     records = scan_files(files, specs, tables, carry, options)
-    create_tables(database, list(records.layout.tables.values()))
-    database.logs.create(FILE_LOG)
-
-    with scratch_folder(database.spark) as scratch:
-        notes = store_records(records, database, scratch, [*file_order, "record_no"], once)
+    with database.writing(), scratch_folder(database.spark) as scratch:
+        create_tables(database, list(records.layout.tables.values()))
+        database.logs.create(FILE_LOG)
+        staged = StagedRecords(records, scratch)
+        staged.insert_or_ignore(database, [*file_order, "record_no"], once)
+        notes = staged.notes
         if once:
             notes = notes.join(database.logs.read(FILE_LOG.name), ["file_id", "record_no"], "left_anti")
         database.logs.append(FILE_LOG.name, notes.select("*", table_name(specs)))
-    if analyze:
-        database.analyze()
+        if analyze:
+            database.analyze()
 
 
 def quarantine(database: Database) -> DataFrame:

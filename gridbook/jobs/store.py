@@ -1,6 +1,10 @@
-"""Insert-or-ignore: the step that every load ends with."""
+"""Insert-or-ignore: the step that every load ends with.
 
-from collections.abc import Sequence
+A record is written twice. One Spark job cannot write several schemas, so parsed records are first sorted out into
+a folder per table, without a shuffle. Each table's records are then deduplicated straight into that table.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -9,18 +13,15 @@ from gridbook.database import ORIGIN, ORIGIN_FIELDS, Database, TableDefinition
 from gridbook.functions.conversion import DECLARED_TYPES, StoredTypes
 from gridbook.functions.sql import quoted
 from gridbook.operators.dedup import first_per_key, matching_few
-from gridbook.operators.rows import union_all
 from gridbook.paths import SharedPath
-from gridbook.sources.records import IS_SOUND, Records, origin_text
+from gridbook.sources.records import IS_SOUND, Records
 from gridbook.specs import TableSpec
-from gridbook.workspace import concurrently, scratch_folder, stage
+from gridbook.workspace import concurrently, scratch_folder
 
 NO_TABLE = -1
-TARGET = f"IF({IS_SOUND}, table_no, {NO_TABLE}) AS target"
-CLAIM = ["target", "identity"]
 
-# Beyond this size it pays to look whether a batch is small before shuffling all stored keys.
-LARGE_DATABASE_BYTES = 1 << 30
+# Beyond this size it pays to look whether a batch is small before shuffling all of a table's keys.
+LARGE_TABLE_BYTES = 1 << 30
 
 
 def create_tables(database: Database, specs: Sequence[TableSpec], types: StoredTypes = DECLARED_TYPES) -> None:
@@ -28,74 +29,68 @@ def create_tables(database: Database, specs: Sequence[TableSpec], types: StoredT
     database.create_all([TableDefinition.of_spec(spec, types) for spec in specs])
 
 
-def store_records(
-    records: Records,
-    database: Database,
-    scratch: SharedPath,
-    order: Sequence[str] | None = None,
-    once: bool = False,
-    types: StoredTypes = DECLARED_TYPES,
-) -> DataFrame:
-    """Add the first sound record of each unseen key, by ``order``, and all sound records of keyless tables.
-
-    With ``once``, a keyless table skips records whose origin it already holds, which makes the whole
-    step safe to repeat after a failure at any point. All tables share one shuffle, and each receives
-    its rows in one atomic append.
-
-    Returns the rows that belong in no table, the documents and the faulty records, from ``scratch``.
-    """
-    offered = records.without_texts().frame.selectExpr("*", TARGET, f"{records.identity(types)} AS identity")
-    new = first_per_key(offered, CLAIM, order or records.origin)
-    claims = _stored_claims(records, database, once)
-    if claims:
-        known = union_all(claims)
-        if database.location.size() > LARGE_DATABASE_BYTES:
-            new = stage(new, scratch)
-            known = matching_few(known, new, CLAIM)
-        new = new.join(known, CLAIM, "left_anti")
-    return _append_by_target(replace(records, frame=new.drop("identity")), database, scratch, types)
+class StagedRecords:
+    """Records that are parsed once into ``scratch``. The ``notes`` are the documents and the faulty records."""
+
+    def __init__(self, records: Records, scratch: SharedPath):
+        self._records, self._folder = records.without_texts(), scratch.unique_child("records")
+        targeted = self._records.frame.selectExpr("*", f"IF({IS_SOUND}, table_no, {NO_TABLE}) AS target")
+        targeted.write.partitionBy("target").parquet(str(self._folder))
+        self._targets = {int(name.removeprefix("target=")) for name in self._folder.names()}
+        self.notes = self._part(NO_TABLE)
+
+    def insert_or_ignore(
+        self,
+        database: Database,
+        order: Sequence[str] | None = None,
+        once: bool = False,
+        types: StoredTypes = DECLARED_TYPES,
+        admit: Callable[[DataFrame], DataFrame] = lambda records: records,
+    ) -> None:
+        """Add the first record of each unseen key, by ``order``, and all records of keyless tables.
+
+        Only records that ``admit`` passes take part. With ``once``, a keyless table skips records whose origin it
+        already holds, which makes the step safe to repeat after a failure. Each table gets one atomic append.
+        """
+        place = f"struct({', '.join(order or self._records.origin)}) AS _order"
+
+        def store_table(table_no: int) -> None:
+            spec = self._records.layout.tables[table_no]
+            name, claim = spec.row_tag, spec.key or ORIGIN
+            rows = self._typed(admit(self._part(table_no)), name, types, place)
+            if spec.key:
+                rows = first_per_key(rows, [quoted(spec.key)], ["_order"])
+            if (spec.key or once) and database.batches(name):
+                known = database.read(name, origin=True).selectExpr(quoted(claim))
+                if database.size(name) > LARGE_TABLE_BYTES:
+                    offered = self._typed(self._part(table_no), name, types).selectExpr(quoted(claim)).to(known.schema)
+                    known = matching_few(known, offered, [quoted(claim)])
+                rows = rows.join(known, claim, "left_anti")
+            database.append(name, rows)
+
+        concurrently(database.spark, store_table, self._targets - {NO_TABLE})
+
+    def append(self, database: Database) -> None:
+        """Append all sound records to their tables without looking at keys."""
+
+        def append_table(table_no: int) -> None:
+            name = self._records.layout.tables[table_no].row_tag
+            database.append(name, self._typed(self._part(table_no), name, DECLARED_TYPES))
+
+        concurrently(database.spark, append_table, self._targets - {NO_TABLE})
+
+    def _part(self, target: int) -> DataFrame:
+        frame, paths = self._records.frame, [str(self._folder / f"target={target}")] if target in self._targets else []
+        return frame.sparkSession.read.schema(frame.schema).parquet(*paths)
+
+    def _typed(self, part: DataFrame, name: str, types: StoredTypes, *extra: str) -> DataFrame:
+        origin = self._records.origin
+        fields = (f"CAST({f if f in origin else 'NULL'} AS {kind}) AS {f}" for f, kind in ORIGIN_FIELDS.items())
+        extra = f"struct({', '.join(fields)}) AS {ORIGIN}", *extra
+        return replace(self._records, frame=part).table(name, extra=extra, types=types)
 
 
 def append_records(records: Records, database: Database) -> None:
-    """Append the sound records to their tables without looking at keys, for records that are already reduced."""
-    targeted = replace(records, frame=records.without_texts().frame.selectExpr("*", TARGET))
+    """Append the sound records to their tables, for records that are already reduced to one per key."""
     with scratch_folder(database.spark) as scratch:
-        _append_by_target(targeted, database, scratch, DECLARED_TYPES)
-
-
-def _append_by_target(records: Records, database: Database, scratch: SharedPath, types: StoredTypes) -> DataFrame:
-    """One Spark job cannot write several schemas, so the rows are first sorted out into a folder per table."""
-    spark, layout, folder = database.spark, records.layout, scratch.unique_child("new")
-    records.frame.write.partitionBy("target").parquet(str(folder))
-    schema, parts = records.frame.drop("target").schema, folder.names()
-
-    def read_part(target: int) -> DataFrame:
-        paths = [str(folder / part) for part in parts if part == f"target={target}"]
-        return spark.read.schema(schema).parquet(*paths)
-
-    def append_part(table_no: int) -> None:
-        name = layout.tables[table_no].row_tag
-        part = replace(records, frame=read_part(table_no))
-        database.append(name, part.table(name, extra=[_origin_column(records.origin)], types=types))
-
-    concurrently(spark, append_part, [table_no for table_no in layout.tables if f"target={table_no}" in parts])
-    return read_part(NO_TABLE)
-
-
-def _stored_claims(records: Records, database: Database, once: bool) -> list[DataFrame]:
-    """For each table that has rows, the identities under which nothing more may be stored."""
-    stored_origin = origin_text(f"{ORIGIN}.{column}" for column in records.origin)
-
-    def claims_of(table_no: int) -> DataFrame | None:
-        spec = records.layout.tables[table_no]
-        if not (spec.key or once) or not database.batches(spec.row_tag):
-            return None
-        identity = f"CAST({quoted(spec.key)} AS string)" if spec.key else stored_origin
-        return database.read(spec.row_tag, origin=True).selectExpr(f"{table_no} AS target", f"{identity} AS identity")
-
-    return [claims for claims in concurrently(database.spark, claims_of, records.layout.tables) if claims is not None]
-
-
-def _origin_column(origin: Sequence[str]) -> str:
-    fields = (f"CAST({name if name in origin else 'NULL'} AS {kind}) AS {name}" for name, kind in ORIGIN_FIELDS.items())
-    return f"struct({', '.join(fields)}) AS {ORIGIN}"
+        StagedRecords(records, scratch).append(database)

@@ -7,16 +7,23 @@ from gridbook.database import Database, TableDefinition
 from gridbook.functions.conversion import PLAIN_TYPES
 from gridbook.functions.sql import literal
 from gridbook.jobs.census import write_census
-from gridbook.jobs.inventory import describe_tables, stored_rows
-from gridbook.jobs.load_archives import LoadOptions, load_archives, load_in_steps
+from gridbook.jobs.inventory import STATISTICS, describe_tables, keep_up, stored_rows
+from gridbook.jobs.load_archives import JOURNAL, MEMBER, LoadOptions, load_archives, load_queue, load_through
 from gridbook.jobs.load_files import load_files, load_summary
 from gridbook.jobs.store import create_tables
 from gridbook.operators.profiling import distinct_row_counts
 from gridbook.operators.rows import small_frame, union_all
 from gridbook.plans.wiring import archive_files
+from gridbook.sources.archives import list_members, scan_members
 from gridbook.sources.census import census_rows
 from gridbook.sources.tables import STORED_TABLES, declared_specs, read_table
-from gridbook.workspace import concurrently, scratch_folder
+from gridbook.specs import SpecList
+from gridbook.workspace import concurrently, materialize, scratch_folder
+
+_UPKEEP_SCHEMA = (
+    "export_date date, table_name string, column_name string, "
+    "row_count bigint, null_count bigint, distinct_estimate bigint"
+)
 
 
 def archive_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,15 +42,11 @@ def archive_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leave a load after its first commit and finish it from stored state alone. Returns what each archive gave."""
-    specs, archives, database = declared_specs(spark, data_dir), archive_files(spark, data_dir), Database.fresh(spark)
-    options = LoadOptions(steps=2)
-    next(load_in_steps(archives, specs, database, options), None)
-
-    reopened = Database(spark, database.location)
-    load_archives(archives, specs, reopened, options=options, analyze=False)
+    """Leave a load partway and finish it from stored state alone. Returns what each archive gave."""
+    specs, archives = declared_specs(spark, data_dir), archive_files(spark, data_dir)
+    reopened = _loaded_in_two_runs(archives, specs)
     # A scheduler may well start a finished load again. That finds nothing to do.
-    load_archives(archives, specs, reopened, options=options, analyze=False)
+    load_archives(archives, specs, reopened, analyze=False)
     return (
         stored_rows(reopened, specs.names)
         .groupBy("table_name", "archive_id")
@@ -51,6 +54,33 @@ def archive_load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_load_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave the main load inside an archive, finish it and add the census. Returns what became of each member."""
+    specs, archives = declared_specs(spark, data_dir), archive_files(spark, data_dir)
+    with scratch_folder(spark) as scratch:
+        write_census(census_rows(read_table(spark, data_dir, "census_lines")), scratch / "census")
+        database = _loaded_in_two_runs(archives, specs, str(scratch / "census"))
+    return database.logs.read(JOURNAL.name).drop("member_name", "reason", "record_no", "detail")
+
+
+def _loaded_in_two_runs(archives: DataFrame, specs: SpecList, census_path: str | None = None) -> Database:
+    """Stop after the first member of an archive whose second will load too, if there is one, and start again."""
+    spark = archives.sparkSession
+    queue = load_queue(materialize(list_members(archives, specs)), specs)
+    openings = materialize(queue.where("load_no <= 2"))
+    faults = scan_members(openings, specs).frame.where("fault IS NOT NULL").select(*MEMBER)
+    sound = openings.join(faults, MEMBER, "left_anti").groupBy("archive_id")
+    sound = sound.agg(F.expr("count(*) AS members"), F.expr("min(load_no) AS load_no")).where("load_no = 1")
+    stop = sound.orderBy(F.desc("members"), "archive_id").select("archive_id", "load_no").first()
+
+    database = Database.fresh(spark)
+    if stop:
+        load_through(archives, specs, database, stop)
+    reopened = Database(spark, database.location)
+    load_archives(archives, specs, reopened, census_path, analyze=False)
+    return reopened
+
+
 def row_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archives into tables of only text, integer and real columns. Returns the Upgrade table."""
     specs, database = declared_specs(spark, data_dir), Database.fresh(spark)
@@ -112,6 +142,19 @@ def repeat_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def database_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load export after export, each followed by upkeep. Returns the statistics found on reopening each time."""
+    specs, database = declared_specs(spark, data_dir), Database.fresh(spark)
+    files = read_table(spark, data_dir, "export_files")
+    found = [small_frame(spark, [], _UPKEEP_SCHEMA)]
+    for (day,) in sorted(files.select("export_date").distinct().collect()):
+        load_files(files.where(F.col("export_date") == day), specs, database, analyze=False)
+        keep_up(database)
+        statistics = Database(spark, database.location).logs.read(STATISTICS).withColumn("export_date", F.lit(day))
+        found.append(materialize(statistics.select(*found[0].columns)))
+    return union_all(found).withColumnRenamed("column_name", "field_name")
+
+
 def create_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create an empty table for every spec. Returns their columns, keys and references as the catalog has them."""
     database = Database.fresh(spark)

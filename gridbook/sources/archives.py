@@ -1,49 +1,30 @@
 """Export archives: ZIP files with one or more XML members per table. The member is the unit of work."""
 
-import re
 from collections.abc import Iterable, Sequence
 from functools import partial
 
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridbook.functions.routing import routed
 from gridbook.functions.sql import literal
-from gridbook.operators.rows import expand_rows, on_all_cores, small_frame
+from gridbook.operators.rows import expand_rows, on_all_cores
 from gridbook.paths import SharedPath
+from gridbook.sources.listing import find_files, parsing_tasks
 from gridbook.sources.records import ParseOptions, RecordLayout, Records, in_tables
 from gridbook.sources.xml_text import ROW_SCHEMA, document_rows
 from gridbook.sources.zip_access import DIRECTORY_SCHEMA, MemberReader, directory_rows, file_system, write_file
 from gridbook.specs import SpecList
 
 ARCHIVE_ORIGIN = ("archive_id", "member_no", "record_no")
-ARCHIVE_FILE_SCHEMA = "path string, modified_at timestamp, archive_bytes bigint"
-HIDDEN = re.compile(r"/[_.]")
 
-# Small neighbours in an archive travel together, and a task gets about this much unpacked XML.
+# Small neighbours in an archive travel together.
 NEIGHBOUR_BYTES = 1 << 20
-TASK_BYTES = 64 << 20
-MAX_TASKS = 200_000
 
 
 def find_archives(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
-    """The given files and the ``*.zip`` files below the given folders, empty ones too, in ``ARCHIVE_FILE_SCHEMA``."""
-    found = {}
-    for given in [paths] if isinstance(paths, str) else paths:
-        uri = str(SharedPath(spark, given))
-        files, path = file_system(uri)
-        entries = [files.get_file_info(path)]
-        if not entries[0].is_file:
-            below = files.get_file_info(FileSelector(path, recursive=True))
-            entries = [
-                e for e in below if e.is_file and e.extension == "zip" and not HIDDEN.search(e.path[len(path) :])
-            ]
-        for entry in entries:
-            # Hadoop knows milliseconds only, and a file must look the same to a stream.
-            modified_at = entry.mtime_ns // 1_000_000 * 1000
-            found[uri + entry.path[len(path) :]] = modified_at, entry.size
-    return small_frame(spark, ((path, *facts) for path, facts in found.items()), ARCHIVE_FILE_SCHEMA)
+    """``path``, ``modified_at`` and ``file_bytes`` of the given files and the ``*.zip`` below the given folders."""
+    return find_files(spark, paths).where("named OR endswith(path, '.zip')").drop("named").distinct()
 
 
 def save_archives(downloads: DataFrame, folder: SharedPath, file_name: str = "concat(archive_id, '.zip')") -> DataFrame:
@@ -79,11 +60,10 @@ def scan_members(
     specs: SpecList,
     tables: Sequence[str] | None = None,
     options: ParseOptions = ParseOptions(),
-    skipped: DataFrame | None = None,
 ) -> Records:
     """Read listed members of archive files into typed records.
 
-    Members stay packed if their table is not among ``tables`` or their ``archive_id`` is ``skipped``.
+    Members stay packed if their table is not among ``tables``.
     Only the listing is shuffled: each task fetches its members from storage, so one huge archive is
     spread over the cluster as evenly as many small ones.
     """
@@ -94,10 +74,7 @@ def scan_members(
         return document_rows(partial(reader.open, path, member_no), shapes[table_no])
 
     wanted = members.where(f"name_fault IS NULL AND {in_tables(layout.tables)}")
-    xml_bytes = wanted.selectExpr("coalesce(sum(CAST(member_bytes AS double)), 0)").first()[0]
-    tasks = max(members.sparkSession.sparkContext.defaultParallelism, min(int(xml_bytes / TASK_BYTES), MAX_TASKS))
-    if skipped is not None:
-        wanted = wanted.join(skipped, "archive_id", "left_anti")
+    tasks = parsing_tasks(wanted, "member_bytes")
     spread = wanted.repartition(tasks, "archive_id", F.expr(f"bytes_before div {NEIGHBOUR_BYTES}"))
     rows = expand_rows(
         spread.sortWithinPartitions("archive_id", "member_no"),

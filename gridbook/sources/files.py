@@ -1,27 +1,31 @@
-"""Unpacked export files: rows of ``file_id``, ``file_name`` and ``xml_text``, decoded or as raw bytes."""
+"""Unpacked export files: rows of ``file_id``, ``file_name`` and a ``path`` or the ``xml_text``, decoded or not."""
 
 import io
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridbook.functions.routing import NAME_FAULTS, routed
 from gridbook.functions.sql import literal
 from gridbook.operators.rows import expand_rows, on_all_cores
+from gridbook.sources.listing import find_files, parsing_tasks
 from gridbook.sources.records import ParseOptions, RecordLayout, Records, in_tables
 from gridbook.sources.xml_text import ROW_SCHEMA, document_rows, faulty_document_row
+from gridbook.sources.zip_access import open_file
 from gridbook.specs import SpecList
 
 FILE_ORIGIN = ("file_id", "record_no")
 
 
 def read_xml_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files in a folder, of up to 2 GB each. A ``file_id`` stands for a path and a modification time."""
-    return spark.read.load(folder, format="binaryFile").selectExpr(
-        "xxhash64(path, modificationTime) AS file_id",
-        "modificationTime AS received_at",
+    """All files in a folder, of any size, by ``path``. A ``file_id`` stands for a path and a modification time."""
+    files = find_files(spark, folder, recursive=False)
+    return files.repartition(parsing_tasks(files, "file_bytes"), "path").selectExpr(
+        "xxhash64(path, modified_at) AS file_id",
+        "modified_at AS received_at",
         "substring_index(path, '/', -1) AS file_name",
-        "content AS xml_text",
+        "path",
     )
 
 
@@ -39,15 +43,17 @@ def scan_files(
     """
     layout = RecordLayout(specs, tables)
     shapes = layout.shapes(options)
+    stored = "xml_text" not in files.columns
+    source, argument = ("path", "path") if stored else ("xml_text", "CAST(xml_text AS binary)")
     # Once a text is decoded, the encoding named in its declaration no longer applies.
-    encoding = "utf-8" if dict(files.dtypes)["xml_text"] == "string" else None
+    encoding = "utf-8" if dict(files.dtypes).get("xml_text") == "string" else None
 
-    def read_file(table_no: int | None, name_fault: str | None, content: bytes) -> Iterable[tuple]:
+    def read_file(table_no: int | None, name_fault: str | None, content: str | bytes) -> Iterable[tuple]:
         if name_fault:
             return [faulty_document_row(name_fault, NAME_FAULTS[name_fault])]
-        return document_rows(lambda: io.BytesIO(content), shapes[table_no], encoding)
+        return document_rows(partial(open_file if stored else io.BytesIO, content), shapes[table_no], encoding)
 
-    needed = dict.fromkeys(["file_id", "file_name", "xml_text", *carry])
+    needed = dict.fromkeys(["file_id", "file_name", source, *carry])
     documents = routed(files.selectExpr(*needed), specs, "file_name")
     if tables is not None:
         # The prefixes follow from the routing, but only in this form do they reach the scan and skip row groups.
@@ -56,7 +62,7 @@ def scan_files(
     rows = expand_rows(
         on_all_cores(documents),
         read_file,
-        arguments=["table_no", "name_fault", "CAST(xml_text AS binary)"],
+        arguments=["table_no", "name_fault", argument],
         schema=ROW_SCHEMA,
         carry=["file_id", *carry, "table_no"],
         texts=layout.text_columns,

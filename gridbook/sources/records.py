@@ -27,11 +27,12 @@ IS_SOUND = "record_no > 0 AND fault IS NULL"
 
 @dataclass(frozen=True)
 class ParseOptions:
-    """How booleans are read, and whether white space between elements and zone offsets on times are let pass."""
+    """How booleans are read, and whether indentation, zone offsets and days in place of times are let pass."""
 
     flags: FlagReading = FlagReading.MEANING
     indented: bool = False
     drop_offsets: bool = False
+    bare_days: bool = False
 
 
 class RecordLayout:
@@ -116,8 +117,9 @@ class Records:
     @classmethod
     def from_texts(cls, rows: DataFrame, layout: RecordLayout, origin: Sequence[str], options: ParseOptions) -> Records:
         """Convert the rows that ``xml_text`` yields, and add the faults that depend on types and keys."""
+        reading = options.flags, options.drop_offsets, options.bare_days
         values = [
-            f"{converted(f'{column}_text', xsd_type, options.flags, options.drop_offsets)} AS {column}"
+            f"{converted(f'{column}_text', xsd_type, *reading)} AS {column}"
             for column, xsd_type in layout.column_types.items()
         ]
         # Spark would copy all conversions into each filter on the fault, but it moves no filter below a generator.

@@ -91,11 +91,14 @@ class _StoredFile(io.RawIOBase):
         return len(data)
 
 
+def open_file(uri: str) -> BinaryIO:
+    """Open a file on shared storage. Only what is read is fetched."""
+    return io.BufferedReader(_StoredFile(uri), FETCH_BYTES)
+
+
 def open_archive(source: str | bytes) -> ZipFile:
     """Open a ZIP file given by its path or by its content."""
-    if isinstance(source, str):
-        return ZipFile(io.BufferedReader(_StoredFile(source), FETCH_BYTES))
-    return ZipFile(io.BytesIO(source))
+    return ZipFile(open_file(source) if isinstance(source, str) else io.BytesIO(source))
 
 
 def directory_rows(source: str | bytes) -> Iterator[tuple]:

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import astuple, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -99,33 +100,66 @@ class SpecList(Sequence[TableSpec]):
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per table, in ``SPEC_SCHEMA``."""
-        rows = (
-            (no, table.root_tag, table.row_tag, table.key, [astuple(field) for field in table.fields])
-            for no, table in enumerate(self, 1)
-        )
-        return small_frame(spark, rows, SPEC_SCHEMA)
+        return table_frame(spark, self)
 
     @classmethod
     def from_frame(cls, declared: DataFrame) -> SpecList:
         """Read the declarations from a configuration table in ``SPEC_SCHEMA``."""
-        rows = declared.orderBy("spec_no").take(MAX_TABLES + 1)
-        if len(rows) > MAX_TABLES:
-            raise SpecError(f"more than {MAX_TABLES} tables are declared")
-        return cls(TableSpec(r.root_tag, r.row_tag, tuple(map(_stored_field, r.field_list)), r.key_field) for r in rows)
+        return cls(table.spec() for table in listed_tables(declared))
 
 
-def read_specs(spark: SparkSession, path: str) -> SpecList:
-    """Read declarations from a Parquet table in ``SPEC_SCHEMA``, or from a YAML index (see the README)."""
+class ListedTable(NamedTuple):
+    """An entry of the list of tables. Its ``root_tag`` and ``key`` are enough to derive the rest from schemas."""
+
+    root_tag: str
+    key: str | None = None
+    row_tag: str | None = None
+    fields: tuple[FieldSpec, ...] = ()
+
+    def spec(self) -> TableSpec:
+        if self.row_tag is None:
+            raise SpecError(f"the fields of {self.root_tag} are not declared; derive them from the documentation")
+        return TableSpec(self.root_tag, self.row_tag, self.fields, self.key)
+
+
+TableList = Sequence[ListedTable | TableSpec]
+
+
+def table_frame(spark: SparkSession, tables: TableList) -> DataFrame:
+    """One row per table, in ``SPEC_SCHEMA``."""
+    rows = (
+        (no, table.root_tag, table.row_tag, table.key, [astuple(field) for field in table.fields])
+        for no, table in enumerate(tables, 1)
+    )
+    return small_frame(spark, rows, SPEC_SCHEMA)
+
+
+def listed_tables(declared: DataFrame) -> list[ListedTable]:
+    """Read a configuration table in ``SPEC_SCHEMA``, which may lack ``row_tag`` and ``field_list``."""
+    complete = declared.unionByName(small_frame(declared.sparkSession, [], SPEC_SCHEMA), allowMissingColumns=True)
+    rows = complete.orderBy("spec_no").take(MAX_TABLES + 1)
+    if len(rows) > MAX_TABLES:
+        raise SpecError(f"more than {MAX_TABLES} tables are declared")
+    return [ListedTable(r.root_tag, r.key_field, r.row_tag, (*map(_stored_field, r.field_list or ()),)) for r in rows]
+
+
+def read_table_list(spark: SparkSession, path: str) -> list[ListedTable]:
+    """Read the list of tables from Parquet in ``SPEC_SCHEMA``, or from a YAML index (see the README)."""
     if path.endswith((".yaml", ".yml")):
-        return SpecList(_yaml_tables(spark, path))
-    return SpecList.from_frame(spark.read.schema(SPEC_SCHEMA).parquet(path))
+        return list(_yaml_tables(spark, path))
+    return listed_tables(spark.read.schema(SPEC_SCHEMA).parquet(path))
+
+
+def read_specs(spark: SparkSession, path: str) -> SpecList:
+    """Read a list of tables in which all fields are declared."""
+    return SpecList(table.spec() for table in read_table_list(spark, path))
 
 
 def _stored_field(field: Row) -> FieldSpec:
     return FieldSpec(field.field_name, field.xsd_type or "string", field.ref_table, field.ref_field)
 
 
-def _yaml_tables(spark: SparkSession, index_path: str) -> Iterable[TableSpec]:
+def _yaml_tables(spark: SparkSession, index_path: str) -> Iterable[ListedTable]:
     try:
         from yaml import safe_load
     except ImportError as error:
@@ -134,9 +168,12 @@ def _yaml_tables(spark: SparkSession, index_path: str) -> Iterable[TableSpec]:
     index = SharedPath(spark, index_path)
     folder = SharedPath(spark, posixpath.dirname(str(index)))
     for entry in safe_load(index.read_text()):
-        table = safe_load((folder / entry["spec"]).read_text())
-        fields = tuple(map(_yaml_field, table["fields"]))
-        yield TableSpec(table["root"], table["element"], fields, entry.get("primary"))
+        if "spec" in entry and (folder / entry["spec"]).exists():
+            table = safe_load((folder / entry["spec"]).read_text())
+            fields = tuple(map(_yaml_field, table["fields"]))
+            yield ListedTable(table["root"], entry.get("primary"), table["element"], fields)
+        else:
+            yield ListedTable(entry.get("root") or posixpath.splitext(entry["spec"])[0], entry.get("primary"))
 
 
 def _yaml_field(field: dict) -> FieldSpec:

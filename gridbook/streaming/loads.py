@@ -55,9 +55,11 @@ def load_arriving_archives(
 
     def load_batch(batch: DataFrame, _: int) -> None:
         # Spark's file source passes over empty files, but they are failed downloads and belong in the log.
-        empty = find_archives(spark, folder).where("archive_bytes = 0").select(*batch.columns)
-        files = batch.unionByName(empty).selectExpr("*", f"struct({', '.join(arrival)}) AS arrival")
-        archives = register_deliveries(files, database, ["arrival"])
+        finished = database.logs.read(DELIVERIES.name).join(database.logs.read(OUTCOMES.name), "archive_id", "semi")
+        empty = find_archives(spark, folder).where("file_bytes = 0").join(finished, batch.columns, "left_anti")
+        files = batch.unionByName(empty.drop("file_bytes")).selectExpr("*", f"struct({', '.join(arrival)}) AS arrival")
+        with database.writing():
+            archives = register_deliveries(files, database, ["arrival"])
         load_archives(archives, specs, database, analyze=False, options=options)
 
     create_tables(database, specs, options.types)

@@ -2,6 +2,7 @@
 
 from gridbook.cli import main
 from gridbook.jobs.export import read_export
+from gridbook.jobs.load_files import quarantine
 from gridbook.specs import read_specs
 from tests.support.compare import assert_rows
 from tests.support.documents import SPECS, full_export, schema_document, zipped
@@ -39,6 +40,17 @@ def test_from_documentation_and_download_to_csv(spark, tmp_path, capsys):
     assert counts == {"Move": 2, "Owner": 1, "Plant": 2, "census": 1}
 
 
+def test_specs_are_derived_from_a_bare_list(spark, database, tmp_path):
+    index, docs, derived, export = (tmp_path / name for name in ("index.yaml", "docs.zip", "derived", "export.zip"))
+    index.write_text("- {root: Owners, primary: id}\n- {spec: Plants.yaml, primary: 'no'}\n- root: Moves\n")
+    docs.write_bytes(zipped([("xsd.zip", zipped((f"{spec.root_tag}.xsd", schema_of(spec)) for spec in SPECS))]))
+    export.write_bytes(zipped(full_export("owner", "aab")))
+    assert run("load", export, "--specs", index, "--database", database.location) == 1
+    assert run("derive-specs", docs, "--specs", index, "--output", derived) == 0
+    assert run("load", export, "--specs", derived, "--database", database.location) == 0
+    assert [database.read(name).count() for name in SPECS.names] == [1, 2, 3]
+
+
 def test_watching_goes_on_where_a_load_ended(spark, database, tmp_path):
     downloads, common = tmp_path / "down loads", ["--specs", tmp_path / "specs", "--database", database.location]
     SPECS.to_frame(spark).write.parquet(str(tmp_path / "specs"))
@@ -55,9 +67,11 @@ def test_loose_files_are_loaded_restored_and_audited(spark, database, tmp_path,
     (tmp_path / "xml").mkdir()
     for name, text in full_export("Söhne", "ab"):
         (tmp_path / "xml" / name).write_bytes(text.replace("<no>b", "<no>B").encode("utf-16"))
+    (tmp_path / "xml" / "Plants_2.xml").touch()
     for _ in range(2):
         assert run("load-files", tmp_path / "xml", "--specs", tmp_path / "specs", "--database", database.location) == 0
     assert_rows(database.read("Owner"), [(1, "Söhne")])
+    assert_rows(quarantine(database).select("file_name", "fault"), [("Plants_2.xml", "malformed")])
 
     assert run("export", database.location, "--parquet-dir", tmp_path / "parquet") == 0
     assert run("restore", tmp_path / "parquet", "--database", tmp_path / "restored") == 0

@@ -37,6 +37,37 @@ def test_archive_load_resume(spark, registry):
     assert_rows(loading.archive_load_resume(spark, registry.path), [(*key, rows[key], values[key]) for key in rows])
 
 
+def test_archive_load_journal(spark, registry):
+    added, expected = Counter(record.document for record in registry.stored_from(registry.archives)), []
+    for archive in (archive for archive in registry.archives if archive.ending[0] != "refused"):
+        for no, member in enumerate(sorted(archive.members, key=lambda member: member.spec.spec_no), 1):
+            stored = member in archive.loaded
+            state = "stored" if stored else "faulty" if no == len(archive.loaded) + 1 else "not_reached"
+            done = sum(archive.sizes[earlier.member_no - 1] for earlier in archive.loaded[:no])
+            counts = added[member], stored * len(member.records) - added[member], done
+            expected.append((archive.archive_id, member.member_no, no, member.table, state, *counts))
+    journal = loading.archive_load_journal(spark, registry.path).collect()
+    assert_rows([row[:-1] for row in journal], expected)
+    assert all((row.state == "stored") == (row.run_no in (1, 2)) for row in journal)
+    first, second = ({row.archive_id for row in journal if row.run_no == run} for run in (1, 2))
+    assert len(first & second) == any(len(archive.loaded) > 1 for archive in registry.archives)
+
+
+def test_database_upkeep(spark, registry):
+    found, expected = rows_of(loading.database_upkeep(spark, registry.path)), []
+    estimates = {row[:3]: row[-1] for row in found}
+    stored = first_wins(sorted(registry.sound(), key=lambda record: record.source.export_date))
+    for day in {file.source.export_date for file in registry.files}:
+        for spec in registry.specs:
+            records = [record for record in stored if record.table == spec.row_tag and record.source.export_date <= day]
+            for name in spec.types:
+                values = [record[name] for record in records]
+                expected.append((day, spec.row_tag, name, len(values), values.count(None)))
+                distinct = len(set(values) - {None})
+                assert abs(estimates[day, spec.row_tag, name] - distinct) <= max(1, 0.08 * distinct)
+    assert_rows([row[:-1] for row in found], expected)
+
+
 def test_stream_archive_load(spark, registry):
     arrivals = sorted(registry.archives, key=lambda archive: archive.received_at)
     added = Counter(record.source.archive_id for record in registry.stored_from(arrivals))

@@ -1,6 +1,7 @@
 """Loads under failure and repetition, on hand-made exports whose damage is made up for the tests."""
 
 import os
+import zipfile
 
 import pytest
 
@@ -8,8 +9,9 @@ from gridbook.database import Database
 from gridbook.errors import IntegrityError
 from gridbook.functions.conversion import PLAIN_TYPES
 from gridbook.jobs import store
+from gridbook.jobs.census import LEFT_OUT, write_census
 from gridbook.jobs.intake import table_coverage
-from gridbook.jobs.load_archives import OUTCOMES, LoadOptions, load_archives
+from gridbook.jobs.load_archives import JOURNAL, OUTCOMES, LoadOptions, load_archives, load_through
 from gridbook.jobs.load_files import load_files, quarantine
 from gridbook.jobs.references import remove_orphans
 from gridbook.jobs.validation import key_problems
@@ -37,7 +39,7 @@ def downloads(tmp_path):
     return folder
 
 
-@pytest.mark.parametrize("failing_table", ["Plant", OUTCOMES.name])
+@pytest.mark.parametrize("failing_table", ["Plant", JOURNAL.name, OUTCOMES.name])
 def test_a_crashed_load_is_finished_without_loss_or_doubling(spark, database, downloads, failing_table):
     with crashing_write("append", failing_table), pytest.raises(Crash):
         load_archives(str(downloads), SPECS, database)
@@ -51,6 +53,43 @@ def test_a_crashed_load_is_finished_without_loss_or_doubling(spark, database, do
         assert_rows(database.read("Move").select("plant"), zip("abbc"))
 
 
+def test_a_restart_inside_an_archive_parses_only_the_rest(spark, database, tmp_path):
+    path, content = tmp_path / "only.zip", zipped(full_export("old", "ab"), zipfile.ZIP_STORED)
+    (tmp_path / "refused.zip").write_bytes(b"")
+    path.write_bytes(content)
+    given = small_frame(spark, [(1, str(tmp_path / "refused.zip")), (2, str(path))], "archive_id bigint, path string")
+    load_through(given, SPECS, database, (2, 1))
+    assert [database.read(name).count() for name in SPECS.names] == [1, 0, 0]
+
+    path.write_bytes(content.replace(b"<Owners>", b"<Broken>"))
+    outcomes = load_archives(given, SPECS, Database(spark, database.location))
+    assert_rows(outcomes.select(COUNTS), [(1, "refused", 0, 0, 0), (2, "loaded", 3, 5, 5)])
+    assert_rows(database.logs.read(JOURNAL.name).select("load_no", "run_no"), [(1, 1), (2, 2), (3, 2)])
+    statistics = Database(spark, database.location).statistics()
+    assert_rows(statistics, [(name, rows, database.size(name)) for name, rows in zip(SPECS.names, [1, 2, 2])])
+
+
+def test_the_strict_rule_holds_across_steps(database, downloads):
+    faulty = [*full_export("old", "ab"), ("Plants_2.xml", document(PLANTS, {"no": "d"}, {"kw": 1}))]
+    (downloads / "z.zip").write_bytes(zipped(faulty))
+    outcomes = load_archives(str(downloads), SPECS, database, options=LoadOptions(step_bytes=1), analyze=False)
+    assert len(database.logs.batches(JOURNAL.name)) >= 6
+    assert_rows(outcomes.select(COUNTS), [(1, "loaded", 3, 5, 5), (2, "stopped", 2, 3, 1)])
+    assert_rows(database.read("Plant").select("no"), zip("abc"))
+    assert_rows(database.read("Move").select("plant"), zip("bc"))
+
+
+def test_invalid_census_rows_are_logged_or_refused(spark, database, downloads, tmp_path):
+    census = str(tmp_path / "census")
+    write_census(small_frame(spark, [("1", "Au", 5), ("2", "Ost", -1)], "a string, b string, c bigint"), census)
+    with pytest.raises(IntegrityError, match="out_of_range"):
+        load_archives(str(downloads), SPECS, database, census, strict_census=True)
+    assert (database.read("census").count(), database.read("Move").count()) == (0, 4)
+    load_archives(str(downloads), SPECS, database, census, analyze=False)
+    assert_rows(database.read("census"), [("1", "Au", 5)])
+    assert_rows(database.logs.read(LEFT_OUT), [("2", "Ost", -1, ["out_of_range"])])
+
+
 def test_a_new_download_under_an_old_name_is_loaded_and_its_fault_named(database, downloads):
     path, plain = downloads / "z.zip", LoadOptions(types=PLAIN_TYPES)
     load_archives(str(path), SPECS, database, options=plain, raise_on_failure=True)
@@ -83,9 +122,9 @@ def test_a_storage_failure_is_not_blamed_on_the_archive(tmp_path):
         list(directory_rows(str(tmp_path / "gone.zip")))
 
 
-@pytest.mark.parametrize("large_database", [0, store.LARGE_DATABASE_BYTES])
-def test_files_load_once_and_faults_claim_no_key(spark, database, monkeypatch, large_database):
-    monkeypatch.setattr(store, "LARGE_DATABASE_BYTES", large_database)
+@pytest.mark.parametrize("large_table", [0, store.LARGE_TABLE_BYTES])
+def test_files_load_once_and_faults_claim_no_key(spark, database, monkeypatch, large_table):
+    monkeypatch.setattr(store, "LARGE_TABLE_BYTES", large_table)
     files = [("Plants.xml", document(PLANTS, {"no": "b", "kw": "x"})), ("notes.txt", ""), *full_export("old", "ab")]
     for delivery in (files, files + full_export("new", "bc")):
         load_files(files_frame(spark, delivery), SPECS, database, once=True, analyze=False)
