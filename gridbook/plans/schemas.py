@@ -1,9 +1,12 @@
 """The published schemas, held against the declared specs and the data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridbook.database import Database
+from gridbook.jobs.bootstrap import load_by_documentation
 from gridbook.jobs.derive_specs import (
+    DERIVED_SPECS,
     adoption_effects,
     derive_specs,
     field_drift,
@@ -11,10 +14,21 @@ from gridbook.jobs.derive_specs import (
     newest_specs,
     unlisted_codes,
 )
+from gridbook.jobs.load_files import quarantine
+from gridbook.jobs.migrate import migrate
 from gridbook.jobs.validation import infer_flag_fields
+from gridbook.operators.profiling import null_counts
+from gridbook.operators.rows import small_frame
 from gridbook.plans.wiring import export_records
 from gridbook.sources.schemas import chosen_schemas, schema_fields
-from gridbook.sources.tables import declared_specs, read_table
+from gridbook.sources.tables import STORED_TABLES, declared_specs, kept_solar, read_table
+from gridbook.specs import listed_tables
+from gridbook.workspace import concurrently
+
+_FILLED_SCHEMA = (
+    "release_id bigint, root_tag string, table_name string, column_name string, column_no int, column_type string, "
+    "is_key boolean, filled_count bigint, row_count bigint, quarantined bigint"
+)
 
 
 def xsd_to_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +60,39 @@ def spec_adoption_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     return adoption_effects(read_table(spark, data_dir, "export_files"), declared, newest_specs(database))
 
 
+def docs_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports by specs derived from a bare list of tables and keys. Returns how full each column is."""
+    tables = listed_tables(read_table(spark, data_dir, "table_specs").select("spec_no", "root_tag", "key_field"))
+    documents, files = read_table(spark, data_dir, "xsd_files"), read_table(spark, data_dir, "export_files")
+    database, nothing = Database.fresh(spark), small_frame(spark, [], _FILLED_SCHEMA)
+    specs = load_by_documentation(documents, tables, files, database)
+    if not specs:
+        return nothing
+    release = database.logs.read(DERIVED_SPECS).agg(F.max("release_id")).scalar()
+    set_aside = quarantine(database).where("record_no > 0").groupBy("table_name").count()
+    return (
+        null_counts(database.read_all())
+        .join(specs.to_frame(spark).withColumnRenamed("row_tag", "table_name"), "table_name")
+        .join(set_aside, "table_name", "left")
+        .withColumn("release_id", release)
+        .selectExpr("*", "column_name <=> key_field AS is_key", "row_count - null_count AS filled_count")
+        .selectExpr("*", "coalesce(count, 0) AS quarantined")
+        .select(*nothing.columns)
+    )
+
+
+def migrate_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a copy of the database to the specs of the newest usable release. Returns what became of each column."""
+    declared, database = declared_specs(spark, data_dir), Database.fresh(spark)
+    tables = {table.row_tag: read_table(spark, data_dir, name) for name, table in STORED_TABLES.items()}
+    tables["SolarUnit"] = kept_solar(spark, data_dir)
+    keys = {spec.row_tag: spec.key for spec in declared}
+    concurrently(spark, lambda name: database.save(name, tables[name], keys.get(name)), tables)
+    derive_specs(read_table(spark, data_dir, "xsd_files"), declared, database.logs)
+    targets = {old.row_tag: new for old, new in zip(declared, newest_specs(database.logs)) if old.row_tag in tables}
+    return migrate(database, targets)
+
+
 def enumeration_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes in the unit tables that no published schema allows, with the rows that hold them."""
     tables = {

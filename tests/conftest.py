@@ -1,8 +1,12 @@
+import inspect
 import os
+from functools import wraps
 from pathlib import Path
 
 import pytest
+import yaml
 
+from gridbook.cli import all_plans
 from gridbook.database import Database
 from gridbook.session import build_session
 from tests.support import awkward
@@ -39,9 +43,32 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 
+@pytest.fixture(scope="session", autouse=True)
+def plans_keep_their_columns():
+    """Whenever a test runs a plan, the names and types of its columns are checked too."""
+    promised = yaml.safe_load((Path(__file__).parent / "support" / "plan_columns.yaml").read_text())
+
+    def checked(plan):
+        @wraps(plan)
+        def run(*arguments, **settings):
+            result = plan(*arguments, **settings)
+            assert ", ".join(map(" ".join, result.dtypes)) == promised[plan.__name__]
+            return result
+
+        return run
+
+    plans = all_plans()
+    with pytest.MonkeyPatch.context() as patch:
+        for name in promised:
+            patch.setattr(inspect.getmodule(plans[name]), name, checked(plans[name]))
+        yield
+
+
 @pytest.fixture(scope="session")
 def registry(request, sample_dir, tmp_path_factory) -> Registry:
     """A folder of registry tables, with the model of what should be found in it."""

@@ -39,6 +39,8 @@ def typed(text: str, xsd_type: str):
         if xsd_type in ("float", "double", "decimal") and set(text) <= set("0123456789+-.eE \t\r\n"):
             return float(np.float32(float(text))) if xsd_type == "float" else float(text)
         shape = re.sub("[0-9]", "9", text)
+        if xsd_type == "dayOrTime":
+            return typed(f"{text}T00:00:00" if shape == "9999-99-99" else text, "dateTime")
         if xsd_type == "date" and shape == "9999-99-99":
             return date.fromisoformat(text)
         if xsd_type == "dateTime" and re.fullmatch(r"9999-99-99T99:99:99(\.9+)?", shape):

@@ -1,5 +1,6 @@
 """Tables: atomic writes, the catalog, exports and the census constraints."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from types import SimpleNamespace
@@ -10,13 +11,17 @@ import pytest
 
 from gridbook.database import Database, TableDefinition
 from gridbook.errors import GridbookError, IntegrityError, SpecError
+from gridbook.jobs.audit import broken_constraints
 from gridbook.jobs.census import load_census, write_census
 from gridbook.jobs.export import export_database, read_export
 from gridbook.jobs.maintenance import keep_first_rows, upsert
+from gridbook.jobs.migrate import BLOCKERS, migrate
 from gridbook.operators.rows import small_frame
 from gridbook.sources.census import read_census_csv
+from gridbook.specs import FieldSpec, TableSpec
 from gridbook.workspace import new_folder, scratch_folder, shared_folder, stage
 from tests.support.compare import assert_rows
+from tests.support.documents import SPECS
 
 NUMBERS = TableDefinition("Numbers", {"id": "bigint"}, "id")
 TEXTS = [
@@ -65,6 +70,65 @@ def test_a_database_is_found_again_from_its_folder(spark, database):
         Database(spark, database.location / "elsewhere", "found_again")
 
 
+def test_pruning_frees_own_dead_versions_and_no_others(spark, database):
+    Database(spark, database.location).save("Numbers", spark.range(1), "id")
+    for rows in (2, 3, 4):
+        database.replace("Numbers", spark.range(rows))
+    for keep, dead in ((1, 3), (0, 2), (0, 2)):
+        database.prune(keep)
+        assert len(database.dead_folders()) == dead
+        assert Database(spark, database.location).read("Numbers").count() == 4
+
+
+def test_a_second_writer_is_refused_until_the_first_ends_or_is_lost(spark, database, tmp_path):
+    other = Database(spark, database.location)
+    with database.writing():
+        with pytest.raises(GridbookError, match="is writing"), other.writing():
+            pass
+        os.utime(next(tmp_path.glob("*/_leases/[0-9]")), (0, 0))
+        with other.writing(), pytest.raises(GridbookError, match="is writing"), database.writing():
+            pass
+    with other.writing():
+        pass
+
+
+def test_a_store_without_atomic_renames_is_refused(spark):
+    with pytest.raises(GridbookError, match="atomic"):
+        Database(spark, "s3a://bucket/registry")
+
+
+def test_the_audit_names_what_is_broken_and_what_it_could_not_check(spark):
+    plants = small_frame(spark, [("a", 1), ("a", None), (None, 2)], "no string, owner int")
+    assert_rows(
+        broken_constraints({"Plant": plants}, map(TableDefinition.of_spec, SPECS)).drop("table_name"),
+        [("no", "repeated_key", "a", 2), ("no", "null_key", None, 1), ("owner", "missing_table", None, 2)],
+    )
+
+
+def test_a_table_migrates_whole_or_not_at_all(spark, database):
+    schema, day = "no string, kw float, day date, on boolean, gone int", date(2024, 2, 29)
+    tables = {
+        "Fits": [("1", 2.0, day, True, 1), ("2", None, None, False, 1)],
+        "Misfit": [("1", 2.5, day, True, 1), ("2", 300.0, day, True, 1)],
+        "Clash": [("1", 2.0, day, True, 1), ("01", 2.0, day, True, 1)],
+    }
+    for name, rows in tables.items():
+        database.save(name, small_frame(spark, rows, schema), "no")
+    types = {"new": "date", "no": "int", "kw": "byte", "day": "dateTime", "on": "string"}
+    spec = TableSpec("Rows", "Row", tuple(FieldSpec(*field) for field in types.items()), "no")
+    report = migrate(database, dict.fromkeys(tables, spec)).where("column_name = 'kw'")
+    assert_rows(
+        report.select("table_name", "misfits", "blocked", "column_type"),
+        [("Fits", 0, False, "tinyint"), ("Misfit", 2, True, "float"), ("Clash", 0, True, "float")],
+    )
+    reopened = Database(spark, database.location)
+    tables["Fits"] = [(None, 1, 2, datetime(2024, 2, 29), "1"), (None, 2, None, None, "0")]
+    for name, rows in tables.items():
+        assert_rows(reopened.read(name), rows)
+        assert_rows(spark.table(reopened.identifier(name)), rows)
+    assert_rows(reopened.logs.read(BLOCKERS).select("value_text"), zip(["2.5", "300.0", "1"]))
+
+
 def test_an_existing_table_must_fit_its_declaration(database):
     database.create(NUMBERS)
     database.create(TableDefinition("Numbers", {"id": "int"}, "id"))

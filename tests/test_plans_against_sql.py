@@ -1,10 +1,12 @@
 """Every plan that has a ``*_SQL`` constant beside it must return what that SQL does in DuckDB."""
 
 import inspect
+from functools import partial
 
 import pytest
 
 from gridbook.cli import all_plans
+from gridbook.operators import components
 from tests.support.compare import assert_rows
 
 PLANS = all_plans()
@@ -13,6 +15,27 @@ SQL = {name: getattr(inspect.getmodule(plan), f"{name.upper()}_SQL", None) for n
 
 @pytest.mark.parametrize("name", [name for name in PLANS if SQL[name]])
 def test_plan_equals_its_sql(spark, registry, name):
-    result, expected = PLANS[name](spark, registry.path), registry.sql(SQL[name])
+    result, expected = all_plans()[name](spark, registry.path), registry.sql(SQL[name])
     assert result.columns == expected.columns
     assert_rows(result, expected.fetchall())
+
+
+@pytest.mark.parametrize("name", ["connected_locations", "wind_park_clusters", "company_groups"])
+def test_groups_are_the_same_by_parallel_passes(spark, registry, name, monkeypatch):
+    monkeypatch.setattr(components, "connected_components", partial(components.connected_components, last_edges=3))
+    test_plan_equals_its_sql(spark, registry, name)
+
+
+@pytest.mark.parametrize(("name", "shuffles"), [("export_diff", 1), ("key_violations", 0)])
+def test_all_whole_rows_are_shuffled_no_more_than_needed(spark, sample_dir, name, shuffles):
+    def count(node) -> int | None:
+        """The shuffles above the scan of all columns, or None once a semi join has thinned its rows out."""
+        if node.children().isEmpty():
+            return 0 if "unit_name" in node.schema().toDDL() else None
+        below = count(node.children().head())
+        if below is None or "LeftSemi" in node.simpleString(5) and not below:
+            return None
+        return below + (node.nodeName() == "Exchange")
+
+    plan = PLANS[name](spark, str(sample_dir))._jdf.queryExecution().executedPlan().initialPlan()
+    assert (count(plan) or 0) == shuffles

@@ -1,9 +1,15 @@
 """Schema derivation and drift, against a document-by-document model."""
 
 from collections import Counter
+from dataclasses import replace
 
+from gridbook.functions.conversion import SQL_TYPES
+from gridbook.jobs.derive_specs import adoption_effects
 from gridbook.plans import schemas
+from gridbook.sources.tables import STORED_TABLES
+from gridbook.specs import SpecList
 from tests.support.compare import assert_rows
+from tests.support.documents import MOVES, OWNERS, PLANTS, SPECS, files_frame, full_export
 from tests.support.model import Registry
 
 
@@ -77,13 +83,59 @@ def test_enumeration_violations(spark, registry):
     assert_rows(schemas.enumeration_violations(spark, registry.path), [(*code, n) for code, n in violations.items()])
 
 
-def test_spec_adoption_trial(spark, registry):
+def newest_schemas(registry) -> dict:
     releases = [chosen for _, chosen in sorted(registry.releases.items()) if chosen and all(s.types for s in chosen)]
     usable = [chosen for chosen in releases if not findings(registry, chosen)]
-    derived = {schema.root_tag: schema.types for chosen in usable[-1:] for schema in chosen}
+    return {schema.root_tag: schema for chosen in usable[-1:] for schema in chosen}
+
+
+def adopting(registry, derived) -> Registry:
     adopted = Registry(registry.folder)
     for spec in adopted.specs:
-        spec.types = derived.get(spec.root_tag, spec.types)
-    pairs = zip(registry.records, adopted.records)
+        schema = derived.get(spec.root_tag, spec)
+        spec.row_tag, spec.types = schema.row_tag, schema.types
+    return adopted
+
+
+def test_spec_adoption_trial(spark, registry):
+    pairs = zip(registry.records, adopting(registry, newest_schemas(registry)).records)
     changes = Counter((a.table, a.fault or "sound", b.fault or "sound") for a, b in pairs if a.fault != b.fault)
     assert_rows(schemas.spec_adoption_trial(spark, registry.path), [(*change, n) for change, n in changes.items()])
+
+
+def test_a_renamed_row_tag_would_reject_its_table(spark):
+    proposed = SpecList([OWNERS, replace(PLANTS, row_tag="PowerPlant"), MOVES])
+    effects = adoption_effects(files_frame(spark, full_export("owner", "abc")), SPECS, proposed)
+    assert_rows(effects, [("Plant", "sound", "wrong_tag", 3)])
+
+
+def test_docs_to_database(spark, registry):
+    derived, expected = newest_schemas(registry), []
+    adopted = adopting(registry, derived)
+    for spec in adopted.specs:
+        spec.types = {name: kind.replace("dateTime", "dayOrTime") for name, kind in spec.types.items()}
+    for spec in adopted.specs if derived else []:
+        schema, kept = derived[spec.root_tag], adopted.kept(spec.row_tag)
+        faulty = sum(bool(record.fault) for record in adopted.records if record.table == spec.row_tag)
+        for no, (name, kind) in enumerate(schema.types.items(), 1):
+            column = name, no, SQL_TYPES[kind], name == spec.key_field, sum(r[name] is not None for r in kept)
+            expected.append((schema.release_id, spec.root_tag, spec.row_tag, *column, len(kept), faulty))
+    assert_rows(schemas.docs_to_database(spark, registry.path), expected)
+
+
+def test_migrate_database(spark, registry):
+    derived, report = newest_schemas(registry), schemas.migrate_database(spark, registry.path).collect()
+    stored = {table.row_tag: registry.rows(name) for name, table in STORED_TABLES.items()}
+    stored["SolarUnit"] = registry.kept_solar
+    assert {row.table_name for row in report} == set(stored if derived else [])
+    roots = {spec.row_tag: spec.root_tag for spec in registry.specs}
+    for row in report:
+        types = derived[roots[row.table_name]].types
+        values = [vars(old).get(row.column_name) for old in stored[row.table_name]]
+        assert row.row_count == len(values) and (row.blocked or not row.misfits)
+        assert (row.change == "dropped") == (row.column_name not in types)
+        assert (row.column_no is None) == (row.change == ("added" if row.blocked else "dropped"))
+        assert row.filled_count == (row.column_no and len(values) - values.count(None))
+        if row.column_no and not row.blocked:
+            assert list(types)[row.column_no - 1] == row.column_name
+            assert row.column_type == SQL_TYPES[types[row.column_name]]
