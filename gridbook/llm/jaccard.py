@@ -2,11 +2,12 @@
 
 If two sets overlap in o shingles, then their n - o + m rarest ones overlap in at least m. Each text picks the m
 that is cheapest for it (see ``prefixes``). A pair is a candidate if it shares as many prefix tokens as the more
-modest of the two demands, and candidates are verified on the words themselves.
+modest of the two demands, and candidates are verified on the words themselves. A bit sketch rules out early those
+that differ only in frequent shingles, which no prefix shows (Sandes, Teodoro and Melo, 2020).
 
 Groups are found without listing their pairs. Exact copies are one text from the start. Then every text meets only
-the most central holder of each of its tokens, which joins up a crowd of near copies in linear work. Last, all
-pairs that share a token but not yet a group are tried, so no link between groups is lost.
+the most central holder of each of its tokens and sketch words, which joins up a crowd of near copies in linear work.
+Last, all pairs that share a token but not yet a group are tried, so no link between groups is lost.
 """
 
 from collections.abc import Iterator
@@ -18,13 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridbook.llm.frames import column, digest, look_up, releasing_shuffles, spare_names
-from gridbook.llm.prefixes import Similarity, prefix_profiles
+from gridbook.llm.prefixes import SKETCH_WORDS, Similarity, prefix_profiles
 from gridbook.operators.components import connected_components, linked_groups
 from gridbook.operators.skew import pairing_join
 from gridbook.paths import SharedPath
 from gridbook.workspace import scratch_folder, stage
 
 POSTING = ["key", "size", "matches", "place"]
+SKETCH = ["skipped", "sketch"]
 
 
 def group_near_duplicates(
@@ -137,6 +139,7 @@ class PrefixJoin:
             "matches",
             "skipped + offset AS place",
             f"skipped <= {spare} AND skipped + offset < {spare} + matches AS early",
+            *SKETCH,
             *carried,
         )
 
@@ -145,7 +148,13 @@ class PrefixJoin:
         central = F.min(F.struct("place", "key", "size", "matches")).alias("a")
         hubs = stage(self.postings.groupBy("token").agg(central, F.count("*").alias("n")).where("n > 1"), self.scratch)
         met = self.postings.select("token", F.struct(*POSTING).alias("b")).join(hubs, "token")
-        return self._often_matched(met.where("a.key != b.key"))
+        return self._often_matched(met.where("a.key != b.key")).union(self._alike_in_part()).distinct()
+
+    def _alike_in_part(self) -> DataFrame:
+        """Each text with the hubs of its sketch's words. This finds the edited copies of a text that is itself gone."""
+        words = self.linkable.select(F.struct(*SKETCH, "key", "size").alias("b"), F.posexplode("sketch"))
+        hubs = stage(words.groupBy("pos", "col").agg(F.min("b").alias("a")), self.scratch)
+        return self._not_ruled_out(words.join(hubs, ["pos", "col"]).where("a.key != b.key")).select("a.key", "b.key")
 
     def candidates_across(self, postings: DataFrame) -> DataFrame:
         """All candidates whose ``component`` differs. A token's holders in its largest component never meet."""
@@ -155,15 +164,12 @@ class PrefixJoin:
             .agg(F.expr("max_by(component, n) AS largest"), F.expr("count(*) > 1 AND max(early) AS open"))
             .where("open")
         )
-        postings = stage(
-            postings.join(stage(contested, self.scratch), "token").select(
-                "token", "early", F.struct(*POSTING, "component").alias("own"), F.expr("component = largest AS inside")
-            ),
-            self.scratch,
-        )
+        own, inside = F.struct(*POSTING, *SKETCH, "component").alias("own"), F.expr("component = largest AS inside")
+        postings = postings.join(stage(contested, self.scratch), "token")
+        postings = stage(postings.select("token", "early", own, inside), self.scratch)
         smaller = postings.where("early").selectExpr("token", "inside AS side", "own AS a")
         larger = postings.selectExpr("token", "explode(array_distinct(array(false, NOT inside))) AS side", "own AS b")
-        met = pairing_join(larger, smaller, ["token", "side"])
+        met = self._not_ruled_out(pairing_join(larger, smaller, ["token", "side"]))
         return self._often_matched(met.where("a.component != b.component AND (a.size, a.key) < (b.size, b.key)"))
 
     def verified(self, candidates: DataFrame) -> DataFrame:
@@ -182,6 +188,11 @@ class PrefixJoin:
         pairs = pairs.join(texts.toDF("b", "b_text"), "b").join(texts.toDF("a", "a_text"), "a")
         return stage(pairs.mapInArrow(compare, "a binary, b binary, jaccard double"), self.scratch)
 
+    def _not_ruled_out(self, met: DataFrame) -> DataFrame:
+        """The pairs ``a`` and ``b`` whose unique shingles and sketches leave room for enough overlap."""
+        bits = " + ".join(f"bit_count(a.sketch[{word}] ^ b.sketch[{word}])" for word in range(SKETCH_WORDS))
+        return met.where(f"a.skipped + b.skipped + {bits} <= a.size + b.size - 2 * {self._overlap('a.size', 'b.size')}")
+
     def _often_matched(self, met: DataFrame) -> DataFrame:
         """The pairs whose postings ``a`` and ``b`` meet often enough within the prefixes that their sizes allow."""
         overlap, needed = self._overlap("a.size", "b.size"), "least(a.matches, b.matches)"

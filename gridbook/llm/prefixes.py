@@ -32,11 +32,14 @@ MOST_MATCHES = 8
 # Verifying a candidate costs about this much per shingle, where meeting another text under a prefix token costs 1.
 VERIFYING_COST = 0.5
 COUNT = np.uint16
+SKETCH_WORDS = 4
 # An odd constant with well-mixed bits, from SplitMix64.
 MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
 WORD = re.compile(rb"[^ \t-\r]+")
-PROFILE_SCHEMA = "key binary, size bigint, matches int, skipped bigint, prefix array<bigint>, text binary"
+PROFILE_SCHEMA = (
+    "key binary, size bigint, matches int, skipped bigint, prefix array<bigint>, sketch array<bigint>, text binary"
+)
 
 
 @dataclass(frozen=True)
@@ -95,11 +98,17 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[np.append(True, values[1:] != values[:-1])]
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as their sketches do in bits."""
+    flips = np.bincount((shingles % (64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits(flips % 2).view("<i8")
+
+
 def prefix_profiles(texts: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row for each distinct non-null ``text``: its digest ``key`` and the ``size`` of its shingle set.
 
-    A text that could link also has the ``matches`` that it demands, its ``text``, and its ``prefix``, less the
-    ``skipped`` first shingles that no other text has. For all others these are null.
+    A text that could link also has the ``matches`` that it demands, its ``text``, its ``prefix``, less the
+    ``skipped`` first shingles that no other text has, and a ``sketch`` of the rest. For all others these are null.
     """
     spark = texts.sparkSession
     limit_batches(spark)
@@ -156,12 +165,13 @@ class Census:
         unique = np.diff(np.cumulative_sum(holders == 1, include_initial=True)[bounds])
         lengths = self.similarity.prefix_length(sizes)
         alone = (unique >= lengths) | (sizes == 0)
-        matches, prefixes = np.zeros(len(texts), np.int32), [None] * len(texts)
+        matches, prefixes, sketches = np.zeros(len(texts), np.int32), [None] * len(texts), [None] * len(texts)
         for text in np.flatnonzero(~alone):
             own = slice(bounds[text], bounds[text + 1])
             order = np.argsort(holders[own], kind="stable")
             matches[text] = self.similarity.cheapest_matches(holders[own][order].astype(np.int64))
             prefixes[text] = shingles[own][order[unique[text] : lengths[text] + matches[text] - 1]].view(np.int64)
+            sketches[text] = _sketch(shingles[own][holders[own] > 1])
         contents = texts.cast(pa.binary()).to_pylist()
         profiles = {
             "key": [hashlib.sha256(content).digest()[:DIGEST_BYTES] for content in contents],
@@ -169,6 +179,7 @@ class Census:
             "matches": pa.array(matches, mask=alone),
             "skipped": pa.array(unique, mask=alone),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+            "sketch": pa.array(sketches, pa.list_(pa.int64())),
             "text": pa.array(contents, pa.binary(), mask=alone),
         }
         return pa.record_batch(profiles)

@@ -79,6 +79,16 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark):
         assert join.candidates_across(join.postings.withColumn("component", F.lit(0))).count() == 0
 
 
+def test_a_crowd_just_below_the_threshold_is_not_verified_pair_by_pair(spark):
+    words = [f"w{word}" for word in range(52)]
+    texts = {key: " ".join([*words[: 4 + key % 44], f"edit{key}", *words[5 + key % 44 :]]) for key in range(600)}
+    links = len(all_links(texts, 80, 5)[1])
+    with scratch_folder(spark) as scratch:
+        join = PrefixJoin(small_frame(spark, texts.items(), DOCUMENTS), Similarity(5, Fraction(4, 5)), scratch)
+        candidates = join.candidates_across(join.postings.withColumn("component", F.col("key")))
+        assert links <= candidates.count() < 1.2 * links
+
+
 ODD_ROWS = [
     (1, None, 0, 1),
     (2, "", 0, 2),
