@@ -117,7 +117,7 @@ def _field_text(column: str, stored: DataType) -> str:
 def _retyped(column: str, stored: DataType, xsd_type: str) -> str:
     """SQL for a column's value in ``xsd_type``: null if it does not fit."""
     if not (isinstance(stored, NumericType) and xsd_type in INTEGER_TYPES + REAL_TYPES):
-        return converted(_field_text(column, stored), xsd_type, bare_days=True)
+        return f"({converted(_field_text(column, stored), xsd_type, bare_days=True)})"
     value = f"try_cast({quoted(column)} AS {SQL_TYPES[xsd_type]})"
     fits = f"try_cast({value} AS {stored.simpleString()}) = {quoted(column)}"
     if xsd_type == "nonNegativeInteger":
