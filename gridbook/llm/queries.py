@@ -79,12 +79,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a uniform shuffle into shards of equal row counts puts each document, with the text that arrived there."""
+    """Where a uniform shuffle into shards of equal row counts puts each document, with the text that arrived there.
+
+    A null text has no bytes, so its size is 1 and its checksum 0.
+    """
     sharded = shuffle_into_shards(read_table(spark, data_dir, "documents"), SHARDS, ["doc_id", "text"])
     return sharded.selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 1L AS size",
-        "crc32(text) AS text_crc32",
+        "crc32(coalesce(text, '')) AS text_crc32",
         "'rows' AS law",
         "shard",
         "slot",
