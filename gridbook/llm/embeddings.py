@@ -2,8 +2,12 @@
 
 Unit vectors with cosine c lie at squared distance 2 - 2c. If their coordinates are split into blocks, then in at
 least one block they are within that block's proportional share of this budget. A random rotation first spreads
-the variance evenly, so that no block matches everything. Each block is range-joined on a grid, and a candidate
-is verified in the first block that finds it, so every link is counted exactly once.
+the variance evenly, so that no block matches everything. Each block is range-joined on a grid, and the union of
+the candidates is verified, so every link is counted exactly once.
+
+The grid has two levels. A large group is shuffled to the cells of each block, and a candidate belongs to the first
+block that finds it. Each task then lays its own grid over what it got. A smaller group needs only this second
+level, so that one copy of a vector serves all blocks.
 
 Pairs never leave a task. It reports each vector's number of links, and one edge to hold its group together.
 """
@@ -28,9 +32,15 @@ from gridbook.workspace import scratch_folder, stage
 
 # Coordinates are whole multiples of 1 / UNIT. Their sums are exact in doubles, so all tasks agree on every distance.
 UNIT = 2**22
+# Grids are measured in halvings. Shuffling to a coarser one than this repeats vectors more often than tiling does.
+COARSEST_GRID = 8
 FINEST_GRID = 16
+EVERY_BLOCK = -1
 ROWS_PLACED_AT_ONCE = 256
+ROWS_COMPARED_AT_ONCE = 64
+ROWS_PER_TASK_CELL = 24
 CELL = ["group", "block", "cell"]
+TILE = [*CELL, "low", "high"]
 
 
 def dedup_embeddings(
@@ -40,7 +50,7 @@ def dedup_embeddings(
     vector_col: str = "embedding",
     within: Sequence[str] = (),
     block_dimensions: int = 8,
-    tile_rows: int = 1024,
+    tile_rows: int = 4096,
     seed: int = 0,
 ) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept``, where rows link if their cosine is at least ``min_cosine``.
@@ -88,36 +98,27 @@ def _search(distinct: DataFrame, join: "SubspaceJoin", tile_rows: int, scratch:
     """Deal the vectors to grid cells, cut crowded cells into tiles of about ``tile_rows`` squared, and compare."""
     spark = distinct.sparkSession
     limit_batches(spark)
-    halvings = F.expr(f"CAST(least(greatest(log2(count(*) / {tile_rows}), 0), {FINEST_GRID}) AS int) AS halvings")
+    wanted = f"CAST(least(log2(count(*) / {tile_rows}), {FINEST_GRID}) AS int)"
+    halvings = F.expr(f"IF({wanted} < {COARSEST_GRID}, 0, {wanted}) AS halvings")
     gridded = distinct.drop("id").join(stage(distinct.groupBy("group").agg(halvings), scratch), "group")
     placed = gridded.mapInArrow(join.place, f"{gridded.schema.toDDL()}, block int, cell bigint, home boolean")
-    crowded = placed.groupBy(*CELL).agg(
-        F.expr(f"ceil(count_if(home) / {tile_rows}) AS strips"), F.expr(f"ceil(count(*) / {tile_rows}) AS bands")
+    crowded = (
+        placed.groupBy(*CELL)
+        .agg(F.expr("count_if(home) AS residents"), F.expr("count_if(NOT home) AS visitors"))
+        .where(f"residents + visitors > {tile_rows}")
+        .selectExpr(*CELL, f"ceil(residents / {tile_rows}) AS strips", f"ceil(visitors / {tile_rows}) AS bands")
     )
-    # A cell's residents are dealt to strips and all its vectors to bands. Each strip meets each band in one tile.
+    # A cell's residents are dealt to strips and its visitors to bands. A tile joins a strip with a strip or a band.
+    part = "IF(home OR bands = 0, pmod(xxhash64(key), strips), strips + pmod(xxhash64(key), bands)) AS part"
     tiled = (
-        placed.join(stage(crowded.where("bands > 1"), scratch), CELL, "left")
-        .fillna(1, ["strips", "bands"])
+        placed.join(stage(crowded, scratch), CELL, "left")
+        .fillna({"strips": 1, "bands": 0})
         .where("strips > 0")
-        .selectExpr("*", "pmod(xxhash64(key), strips) AS strip", "pmod(xxhash64(key, 1), bands) AS band")
-        .selectExpr(
-            "*",
-            """explode(array_union(
-                sequence(band, (strips - 1) * bands + band, bands),
-                IF(home, sequence(strip * bands, (strip + 1) * bands - 1), array()))) AS tile""",
-        )
-        .selectExpr(
-            *CELL,
-            "tile",
-            "key",
-            "copies",
-            "vector",
-            "home",
-            "home AND tile DIV bands = strip AS in_strip",
-            "tile % bands = band AS in_band",
-        )
+        .selectExpr("*", part, "explode(sequence(0, strips + IF(home, bands, 0) - 1)) AS partner")
+        .withColumns({"low": F.least("part", "partner"), "high": F.greatest("part", "partner")})
+        .select(*TILE, "part", "key", "copies", "vector", "home")
     )
-    tiles = tiled.repartition(shuffle_width(spark), *CELL, "tile").groupBy(*CELL, "tile")
+    tiles = tiled.repartition(shuffle_width(spark), *TILE).groupBy(*TILE)
     return tiles.applyInArrow(lambda tile: join.compare(tile), "key binary, links bigint, root binary")
 
 
@@ -140,28 +141,49 @@ class SubspaceJoin:
                 alike = batch.filter((shapes == shape).all(axis=1))
                 for start in range(0, len(alike), ROWS_PLACED_AT_ONCE):
                     part = alike.slice(start, ROWS_PLACED_AT_ONCE)
-                    for block, (points, budget) in enumerate(self._blocks(_unit_vectors(part["vector"]))):
-                        row, cell, home = _cells_in_reach(points, budget, *shape)
+                    for block, row, cell, home in self._places(part["vector"], *shape):
                         added = {"block": np.full(len(row), block, np.int32), "cell": cell, "home": home}
                         yield pa.record_batch(dict(zip(part.column_names, part.take(row).columns)) | added)
 
+    def _places(self, vectors: pa.Array, size: int, halvings: int) -> Iterator[tuple]:
+        if not halvings:
+            yield EVERY_BLOCK, np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.ones(len(vectors), bool)
+            return
+        for block, (points, budget) in enumerate(self._blocks(_unit_vectors(vectors))):
+            row, cell, home = _cells_in_reach(points, budget, size, halvings)
+            onward = cell >= home[row]
+            yield block, row[onward], cell[onward], (cell == home[row])[onward]
+
     def compare(self, tile: pa.Table) -> pa.Table:
-        """Range-join one tile in its block, verify the candidates that no earlier block has, and sum up the links."""
+        """Each linked vector of one tile, with its number of ``links`` there and the ``root`` that they lead to."""
         tile = tile.sort_by("key")
+        copies, links, root = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for pairs in self._links(tile):
+            np.add.at(links, pairs.ravel(), copies[pairs[::-1]].ravel())
+            root = lowest_linked(root[pairs], len(tile))[root]
+        return pa.table({"key": tile["key"], "links": links, "root": tile["key"].take(root)}).filter(links > 0)
+
+    def _links(self, tile: pa.Table) -> Iterator[np.ndarray]:
+        """Range-join a tile in its blocks, and verify the candidates that no earlier block has, a few rows at once."""
         units, home = _unit_vectors(tile["vector"].combine_chunks()), tile["home"].to_numpy()
-        *earlier, own = self._blocks(units)[: tile["block"][0].as_py() + 1]
-        left, right = np.flatnonzero(tile["in_strip"]), np.flatnonzero(tile["in_band"])
-        close = _within_budget(*own, left, right) & (~home[right] | (left[:, None] < right))
-        for block in earlier:
-            left, right, close = _involved(left, right, close)
-            close &= ~_within_budget(*block, left, right)
-        left, right, close = _involved(left, right, close)
-        rows, columns = np.nonzero(close & (units[left] @ units[right].T >= self.min_cosine))
-
-        pairs, copies = np.stack([left[rows], right[columns]]), tile["copies"].to_numpy()
-        links = np.bincount(pairs.ravel(), copies[pairs[::-1]].ravel(), len(tile)).astype(np.int64)
-        roots = tile["key"].take(lowest_linked(pairs, len(tile)))
-        return pa.table({"key": tile["key"], "links": links, "root": roots}).filter(links > 0)
+        block, low, high = (tile[name][0].as_py() for name in ("block", "low", "high"))
+        blocks, part = self._blocks(units), tile["part"].to_numpy()
+        earlier, own = ([], blocks) if block == EVERY_BLOCK else (blocks[:block], [blocks[block]])
+        residents, others = np.flatnonzero(home & (part == low)), np.flatnonzero(part == high)
+        candidates = np.zeros((len(residents), len(others)), bool)
+        for points, budget in own:
+            for found in _range_join(points[residents], points[others], budget, units.shape[1]):
+                candidates[found] = True
+
+        for rows in _few_at_once(np.flatnonzero(candidates.any(axis=1))):
+            involved = candidates[rows].any(axis=0)
+            left, right, close = residents[rows], others[involved], candidates[rows][:, involved]
+            if low == high:
+                close &= ~home[right] | (left[:, None] < right)
+            for points, budget in earlier:
+                close &= ~_within_budget(points[left], points[right], budget)
+            a, b = np.nonzero(close & (units[left] @ units[right].T >= self.min_cosine))
+            yield np.stack([left[a], right[b]])
 
     def _blocks(self, units: np.ndarray) -> list[tuple[np.ndarray, float]]:
         """Each block's rotated coordinates and its budget, widened by the most that rounding can add."""
@@ -182,7 +204,7 @@ def _unit_vectors(lists: pa.Array) -> np.ndarray:
 
 
 def _cells_in_reach(points: np.ndarray, budget: float, size: int, halvings: int) -> tuple[np.ndarray, ...]:
-    """Rows and the cells that their balls touch, from their own on, among 2^halvings equally likely cells."""
+    """Among 2^halvings equally likely cells: rows with the cells that their balls touch, and each point's own."""
     spread, axes = NormalDist(0, UNIT / math.sqrt(size)), points.shape[1]
     row, used = np.arange(len(points)), np.zeros(len(points))
     cell = home = np.zeros(len(points), np.int64)
@@ -194,16 +216,26 @@ def _cells_in_reach(points: np.ndarray, budget: float, size: int, halvings: int)
         entry, slab = np.nonzero(total <= budget)
         row, used, cell = row[entry], total[entry, slab], cell[entry] * slabs + slab
         home = home * slabs + walls.searchsorted(points[:, axis]) - 1
-    onward = cell >= home[row]
-    return row[onward], cell[onward], (cell == home[row])[onward]
+    return row, cell, home
+
+
+def _range_join(left: np.ndarray, right: np.ndarray, budget: float, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The row numbers of points within ``budget`` of each other. A cell meets only the balls that touch it."""
+    halvings = max((len(left) // ROWS_PER_TASK_CELL).bit_length() - 1, 0)
+    *_, homes = _cells_in_reach(left, 0, size, halvings)
+    visitors, visited, _ = _cells_in_reach(right, budget, size, halvings)
+    for cell in np.unique(homes):
+        near = visitors[visited == cell]
+        for rows in _few_at_once(np.flatnonzero(homes == cell)):
+            a, b = np.nonzero(_within_budget(left[rows], right[near], budget))
+            yield rows[a], near[b]
 
 
-def _within_budget(points: np.ndarray, budget: float, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    squares = (points**2).sum(axis=1)
-    return (2 * points[left]) @ points[right].T >= squares[left, None] + (squares[right] - math.floor(budget))
+def _within_budget(left: np.ndarray, right: np.ndarray, budget: float) -> np.ndarray:
+    slack = (2 * left) @ right.T
+    slack -= np.einsum("ij,ij->i", right, right)
+    return slack >= (np.einsum("ij,ij->i", left, left) - math.floor(budget))[:, None]
 
 
-def _involved(left: np.ndarray, right: np.ndarray, close: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Only the rows and columns of ``close`` that hold a candidate."""
-    rows, columns = close.any(axis=1), close.any(axis=0)
-    return left[rows], right[columns], close[rows][:, columns]
+def _few_at_once(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[start : start + ROWS_COMPARED_AT_ONCE] for start in range(0, len(rows), ROWS_COMPARED_AT_ONCE))

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from gridbook.llm import embeddings
 from gridbook.llm.embeddings import dedup_embeddings
 from gridbook.llm.queries import embedding_groups
 from gridbook.operators.rows import small_frame
@@ -25,8 +26,11 @@ def all_pairs(rows, min_cosine):
     return zip(ids.tolist(), (linked.sum(axis=1) - 1).tolist(), lowest.tolist(), (lowest == ids).tolist())
 
 
-@pytest.mark.parametrize("size, block_dimensions, tile_rows", [(64, 8, 1024), (10, 4, 16), (3, 2, 8)])
-def test_links_equal_those_of_all_pairs(spark, size, block_dimensions, tile_rows):
+@pytest.mark.parametrize(
+    "size, block_dimensions, tile_rows, coarsest_grid", [(64, 8, 1024, 8), (64, 8, 100, 8), (10, 4, 16, 1), (3, 2, 8, 1)]
+)
+def test_links_equal_those_of_all_pairs(spark, monkeypatch, size, block_dimensions, tile_rows, coarsest_grid):
+    monkeypatch.setattr(embeddings, "COARSEST_GRID", coarsest_grid)
     chance = np.random.default_rng(size)
     centres = chance.standard_normal((40, size))
     near_the_threshold = centres[chance.integers(0, 40, 300)] + 0.27 * chance.standard_normal((300, size))
@@ -38,6 +42,21 @@ def test_links_equal_those_of_all_pairs(spark, size, block_dimensions, tile_rows
     assert_rows(found.select(*RESULT), all_pairs(rows, 0.93))
 
 
+def test_the_grid_within_a_task_finds_all_close_points_and_spares_most_comparisons(monkeypatch):
+    left, right = np.rint(np.random.default_rng(1).normal(0, embeddings.UNIT / 8, (2, 2000, 8)))
+    budget, compared, within_budget = 0.14 / 8 * embeddings.UNIT**2, [], embeddings._within_budget
+
+    def counted(some, others, budget):
+        compared.append(len(some) * len(others))
+        return within_budget(some, others, budget)
+
+    monkeypatch.setattr(embeddings, "_within_budget", counted)
+    found = [pair for rows in embeddings._range_join(left, right, budget, 64) for pair in zip(*rows)]
+    close = [((right - point) ** 2).sum(axis=1) <= budget for point in left]
+    assert found and sorted(found) == list(zip(*np.nonzero(close)))
+    assert sum(compared) < len(left) * len(right) / 3
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(key, vector, 1) for key, vector in enumerate(unusable * 2, 10)]
