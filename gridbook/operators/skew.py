@@ -31,14 +31,16 @@ def hot_buckets(rows: DataFrame, keys: Sequence[str], tolerated: int = ROWS_PER_
     return {bucket: math.ceil(count / share) for bucket, count in counts.items() if count > share}
 
 
-def _salted(rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: dict[int, int]) -> tuple[DataFrame, DataFrame]:
+def _salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot: dict[int, int], salt: str = "_salt"
+) -> tuple[DataFrame, DataFrame]:
     """Deal the rows of hot buckets out to salts, and repeat their partners once per salt."""
     if rows.select(*keys).dtypes != other.select(*keys).dtypes:
         raise TypeError(f"the keys {', '.join(keys)} must have the same types on both sides")
     salts = f"{constant([hot.get(bucket, 1) for bucket in range(BUCKETS)], 'array<int>')}[{_bucket(keys)}]"
     return (
-        rows.selectExpr("*", f"CAST(pmod(xxhash64(*), {salts}) AS int) AS _salt"),
-        other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt"),
+        rows.selectExpr("*", f"CAST(pmod(xxhash64(*), {salts}) AS int) AS {salt}"),
+        other.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS {salt}"),
     )
 
 
@@ -63,14 +65,26 @@ def salted_join(
 
 
 def pairing_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], tolerated: int = PAIRED_ROWS_PER_SALT
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    tolerated: int = PAIRED_ROWS_PER_SALT,
+    split_both: bool = False,
 ) -> DataFrame:
-    """An inner many-to-many join that spreads its pairs over the cluster, also those of one hot key."""
-    hot = hot_buckets(rows, keys, tolerated)
+    """An inner many-to-many join that spreads its pairs over the cluster, also those of one hot key.
+
+    A task gets a part of a hot key's ``rows`` and all its partners. With ``split_both`` it gets only a part of
+    those too, for the price of counting the keys of ``other``.
+    """
+    hot, salts = hot_buckets(rows, keys, tolerated), []
+    if split_both and (other_hot := hot_buckets(other, keys, tolerated)):
+        other, rows = _salted(other, rows, keys, other_hot, "_other_salt")
+        salts.append("_other_salt")
     if hot:
         rows, other = _salted(rows, other, keys, hot)
-        keys = [*keys, "_salt"]
+        salts.append("_salt")
+    keys = [*keys, *salts]
     # Spark would run small inputs in few tasks, not knowing that they have large outputs.
     spark = rows.sparkSession
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return other.join(rows.repartition(tasks, *keys).hint("merge"), list(keys)).drop("_salt")
+    return other.join(rows.repartition(tasks, *keys).hint("merge"), keys).drop(*salts)

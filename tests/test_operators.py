@@ -71,6 +71,15 @@ def test_pairing_join_spreads_a_hot_key(skewed):
     assert sum(sizes) == skewed.join(other, "key").count() and max(sizes) < sum(sizes) / 3
 
 
+@pytest.mark.parametrize("probes", [1, 180])
+def test_pairing_join_can_spread_a_key_that_is_hot_among_the_partners(skewed, probes):
+    rows = skewed.where(f"id < {probes}").toDF("probe", "key")
+    pairs = pairing_join(rows, skewed, ["key"], tolerated=20, split_both=True)
+    sizes = [size for _, size in rows_of(pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert max(sizes) < sum(sizes) / 3
+    assert_rows(pairs, rows_of(skewed.join(rows, "key")))
+
+
 def test_matching_few_thins_out_only_for_few_keys(spark, skewed):
     offered = spark.range(5).toDF("key")
     assert_rows(matching_few(skewed, offered, ["key"]), rows_of(skewed.where("key < 5")))
