@@ -118,9 +118,10 @@ def adoption_effects(files: DataFrame, current: SpecList, proposed: SpecList) ->
 
 def _root_findings(documents: DataFrame, specs: TableList) -> DataFrame:
     """One row per release and root tag, declared or found, with its ``finding`` and the release's ``outcome``."""
-    schemas = chosen_schemas(documents)
+    bundles = chosen_bundles(documents)
+    schemas = chosen_schemas(documents, bundles)
     keys = _declared(schemas, specs).selectExpr("root_tag", "key_field", "true AS declared")
-    expected = chosen_bundles(documents).select(
+    expected = bundles.select(
         "release_id", "bundle_name", F.explode(F.lit([spec.root_tag for spec in specs])).alias("root_tag")
     )
     finding = """CASE

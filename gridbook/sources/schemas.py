@@ -14,6 +14,7 @@ from gridbook.functions.conversion import SQL_TYPES
 from gridbook.functions.sql import case, literal
 from gridbook.operators.rows import expand_rows, on_all_cores
 from gridbook.sources.zip_access import open_archive
+from gridbook.workspace import stage
 
 SCHEMA_BUNDLE = "xsd.zip"
 XS = "{http://www.w3.org/2001/XMLSchema}"
@@ -42,20 +43,26 @@ def unpack_documentation(releases: DataFrame) -> DataFrame:
 
 
 def chosen_bundles(documents: DataFrame) -> DataFrame:
-    """Each release with the name of its first schema bundle, which is null if it has none."""
+    """Each release with the name of its first schema bundle, which is null if it has none.
+
+    The table is staged, so Spark broadcasts it only if its true size allows.
+    """
     first = f"min_by(bundle_name, xsd_id) FILTER (WHERE endswith(bundle_name, {literal(SCHEMA_BUNDLE)}))"
-    return documents.groupBy("release_id").agg(F.expr(first).alias("bundle_name"))
+    return stage(documents.groupBy("release_id").agg(F.expr(first).alias("bundle_name")))
 
 
-def chosen_schemas(documents: DataFrame) -> DataFrame:
+def chosen_schemas(documents: DataFrame, bundles: DataFrame | None = None) -> DataFrame:
     """One row per ``.xsd`` file in the first schema bundle of its release.
 
     ``problem`` says why a schema is broken. Otherwise it has a ``root_tag``, a ``row_tag`` and ordered
     ``fields``, each with its ``field_name``, ``xsd_type`` and the values ``allowed`` by enumeration.
+    Files of other bundles are not parsed. A caller who has the ``chosen_bundles`` can pass them as ``bundles``.
     """
+    bundles = chosen_bundles(documents) if bundles is None else bundles
     candidates = documents.where(f"endswith(bundle_name, {literal(SCHEMA_BUNDLE)}) AND endswith(file_name, '.xsd')")
-    place = ["xsd_id", "release_id", "bundle_name"]
-    outlines = expand_rows(on_all_cores(candidates), _outline, ["xsd_text"], OUTLINE_SCHEMA, carry=place)
+    chosen = on_all_cores(candidates).join(bundles, ["release_id", "bundle_name"], "left_semi")
+    place = ["xsd_id", "release_id"]
+    outlines = expand_rows(chosen, _outline, ["xsd_text"], OUTLINE_SCHEMA, carry=place)
 
     is_flag = "array_sort(array_distinct(e.allowed)) = array('0', '1')"
     xsd_type = f"regexp_replace(coalesce(e.type, IF({is_flag}, 'boolean', e.base), ''), '^xs:', '')"
@@ -74,13 +81,9 @@ def chosen_schemas(documents: DataFrame) -> DataFrame:
             name AS field_name,
             element_at(types, -CAST(array_position(reverse(names), name) AS int)) AS xsd_type,
             flatten(filter(elements, e -> e.name = name).allowed) AS allowed)))"""
-    # The join comes last, so that fields are shuffled rather than documents.
-    return (
-        outlines.selectExpr("*", "elements.name AS names", f"transform(elements, e -> {xsd_type}) AS types")
-        .selectExpr(*place, "root_tag", "row_tag", f"inline(array(struct({problem} AS problem, {fields} AS fields)))")
-        .join(chosen_bundles(documents), ["release_id", "bundle_name"])
-        .drop("bundle_name")
-    )
+    typed = outlines.selectExpr("*", "elements.name AS names", f"transform(elements, e -> {xsd_type}) AS types")
+    judged = f"inline(array(struct({problem} AS problem, {fields} AS fields)))"
+    return typed.selectExpr(*place, "root_tag", "row_tag", judged)
 
 
 def schema_fields(schemas: DataFrame) -> DataFrame:

@@ -36,6 +36,12 @@ def test_xsd_field_table(spark, registry):
     assert_rows(schemas.xsd_field_table(spark, registry.path), expected)
 
 
+def test_bundles_are_chosen_before_any_schema_is_parsed(spark, sample_dir, capsys):
+    schemas.xsd_field_table(spark, str(sample_dir)).explain()
+    after_parsing, _, before_parsing = capsys.readouterr().out.partition("MapInArrow")
+    assert "LeftSemi" in before_parsing and "Join" not in after_parsing
+
+
 def test_spec_list_drift(spark, registry):
     expected = [
         (release_id, *finding)
