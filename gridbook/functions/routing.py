@@ -14,6 +14,12 @@ def table_name(specs: SpecList) -> Column:
     return F.expr(f"{constant(specs.names, 'array<string>')}[table_no] AS table_name")
 
 
+def loaded_into(specs: SpecList, name: str) -> int | None:
+    """The ``table_no`` that ``routed`` gives one name, or None if the name has a fault."""
+    matches = (no for no, spec in enumerate(specs) if name.startswith(spec.root_tag))
+    return next(matches, None) if name.endswith(".xml") else None
+
+
 def routed(files: DataFrame, specs: SpecList, name_column: str) -> DataFrame:
     """Add ``table_no``, the first spec whose root tag starts the name, and ``name_fault``.
 

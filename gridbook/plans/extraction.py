@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridbook.analytics.plants import common_columns
 from gridbook.jobs.validation import compare_flag_readings, field_texts, is_flag, sound_rows
-from gridbook.plans.wiring import archive_files, export_records
-from gridbook.sources.archives import list_members, scan_members
+from gridbook.plans.wiring import export_records
+from gridbook.sources.archives import scan_downloads
 from gridbook.sources.files import scan_files
 from gridbook.sources.tables import declared_specs, read_table
 from gridbook.specs import FieldSpec
-from gridbook.workspace import materialize
 
 UNIT_TABLES = ("NuclearUnit", "SolarUnit", "StorageUnit", "WindUnit")
 
@@ -22,9 +21,8 @@ def solar_xml_to_rows(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def archive_table_scan(spark: SparkSession, data_dir: str, table: str = "GridPoint") -> DataFrame:
     """Every sound record of one table in the archives. Members of other tables are not even unpacked."""
-    specs = declared_specs(spark, data_dir)
-    members = materialize(list_members(archive_files(spark, data_dir), specs))
-    return sound_rows(scan_members(members, specs, [table]), table)
+    downloads = read_table(spark, data_dir, "export_archives")
+    return sound_rows(scan_downloads(downloads, declared_specs(spark, data_dir), [table]), table)
 
 
 def name_text_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridbook.functions.routing import routed
+from gridbook.functions.routing import loaded_into, routed
 from gridbook.functions.sql import literal
 from gridbook.operators.rows import expand_rows, on_all_cores
 from gridbook.paths import SharedPath
@@ -85,3 +85,26 @@ def scan_members(
         texts=layout.text_columns,
     )
     return Records.from_texts(rows, layout, ARCHIVE_ORIGIN, options)
+
+
+def scan_downloads(
+    downloads: DataFrame, specs: SpecList, tables: Sequence[str], options: ParseOptions = ParseOptions()
+) -> Records:
+    """Read some ``tables`` into typed records from archives that lie in rows of ``archive_id`` and ``zip_bytes``.
+
+    The task that holds an archive unpacks the wanted members there, so nothing is copied or shuffled. For most
+    of an archive's tables, ``save_archives`` and ``scan_members`` spread the parsing better.
+    """
+    layout = RecordLayout(specs, tables)
+    shapes = layout.shapes(options)
+
+    def read_archive(content: bytes) -> Iterable[tuple]:
+        reader = MemberReader()
+        for member_no, name, *_ in directory_rows(content):
+            if member_no and (table_no := loaded_into(specs, name)) in shapes:
+                for row in document_rows(partial(reader.open, content, member_no), shapes[table_no]):
+                    yield member_no, name, table_no, *row
+
+    schema = f"member_no int, member_name string, table_no int, {ROW_SCHEMA}"
+    rows = expand_rows(downloads, read_archive, ["zip_bytes"], schema, carry=["archive_id"], texts=layout.text_columns)
+    return Records.from_texts(rows, layout, ARCHIVE_ORIGIN, options)

@@ -119,12 +119,12 @@ class MemberReader:
     """Opens members by number. The directory is read once for consecutive members of an archive."""
 
     def __init__(self):
-        self._path = self._archive = None
+        self._source = self._archive = None
 
     @contextmanager
-    def open(self, path: str, member_no: int) -> Iterator[BinaryIO]:
-        if path != self._path:
-            self._archive, self._path = open_archive(path), path
+    def open(self, source: str | bytes, member_no: int) -> Iterator[BinaryIO]:
+        if source != self._source:
+            self._archive, self._source = open_archive(source), source
         try:
             with self._archive.open(self._archive.infolist()[member_no - 1]) as stream:
                 yield stream

@@ -25,6 +25,13 @@ def test_archive_table_scan(spark, registry):
     assert_rows(extraction.archive_table_scan(spark, registry.path), expected)
 
 
+def test_one_table_is_read_where_the_archives_lie(spark, sample_dir, capsys):
+    rows = extraction.archive_table_scan(spark, str(sample_dir))
+    rows.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows.inputFiles() and all("export_archives" in path for path in rows.inputFiles())
+
+
 def test_name_text_extraction(spark, registry):
     expected = [
         (r.source.file_id, r.no, r.table, name, text, r.tags.count(name), len(text))
