@@ -169,7 +169,7 @@ class PrefixJoin:
         postings = stage(postings.select("token", "early", own, inside), self.scratch)
         smaller = postings.where("early").selectExpr("token", "inside AS side", "own AS a")
         larger = postings.selectExpr("token", "explode(array_distinct(array(false, NOT inside))) AS side", "own AS b")
-        met = self._not_ruled_out(pairing_join(larger, smaller, ["token", "side"]))
+        met = self._not_ruled_out(pairing_join(larger, smaller, ["token", "side"], split_both=True))
         return self._often_matched(met.where("a.component != b.component AND (a.size, a.key) < (b.size, b.key)"))
 
     def verified(self, candidates: DataFrame) -> DataFrame:
