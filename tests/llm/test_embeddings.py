@@ -27,7 +27,8 @@ def all_pairs(rows, min_cosine):
 
 
 @pytest.mark.parametrize(
-    "size, block_dimensions, tile_rows, coarsest_grid", [(64, 8, 1024, 8), (64, 8, 100, 8), (10, 4, 16, 1), (3, 2, 8, 1)]
+    "size, block_dimensions, tile_rows, coarsest_grid",
+    [(64, 8, 1024, 8), (64, 8, 100, 8), (10, 4, 16, 1), (3, 2, 8, 1)],
 )
 def test_links_equal_those_of_all_pairs(spark, monkeypatch, size, block_dimensions, tile_rows, coarsest_grid):
     monkeypatch.setattr(embeddings, "COARSEST_GRID", coarsest_grid)
