@@ -13,8 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridbook.llm.draws import break_ties
 from gridbook.llm.frames import column, spare_names
 from gridbook.operators.ordering import in_sequence
+from gridbook.operators.skew import hot_buckets
 from gridbook.workspace import scratch_folder, stage
 
 BISECTIONS = 50
@@ -86,8 +88,9 @@ def mix_sources(
     middle of the document: any range of positions holds the sources at their weights.
 
     The null source is a source like any other. Documents whose tokens are null or not positive are left out, and
-    none is ever cut. Repeated rows and null ids are separate documents. The draw depends on ids, token counts and
-    ``seed`` alone, apart from the choice among rows that tie in all of them.
+    none is ever cut. Repeated rows and null ids are separate documents, and a crowd of them is spread over the
+    blocks. The draw depends on ids, token counts and ``seed`` alone, apart from the choice among rows that tie in
+    all of them.
     """
     if budget_share <= 0 or block_tokens < 1:
         raise ValueError("budget_share and block_tokens must be positive")
@@ -99,6 +102,9 @@ def mix_sources(
 
     with scratch_folder(documents.sparkSession) as scratch:
         sizes = stage(rows.select(source, size, draw).toDF("source", "tokens", "draw"), scratch)
+        if hot_buckets(sizes, ["draw"]):
+            rows, _ = break_ties(rows, draw, scratch)
+            sizes = stage(rows.select(source, size, draw).toDF(*sizes.columns), scratch)
         totals = sizes.groupBy("source").agg(F.sum("tokens").alias("total"))
         totals = stage(totals.withColumn("blocks", F.ceil(F.col("total") / block_tokens)))
         budgets = _budgets(totals, target_entropy, max_epochs, budget_share)

@@ -51,6 +51,13 @@ def test_each_source_spends_its_budget_epoch_by_epoch(spark):
     assert len(drawn) == len(mixed) and set(again) == drawn
 
 
+def test_a_crowd_of_repeated_rows_is_spread_over_the_blocks(spark):
+    documents = spark.range(330_000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "'a' AS source")
+    mixed = mix_sources(documents, F.lit(1), block_tokens=1000)
+    tenths = mixed.groupBy(F.floor(F.col("mix_position") * 10)).agg(F.expr("count_if(doc_id IS NULL)")).collect()
+    assert [repeated for _, repeated in tenths] == pytest.approx([11_000] * 10, rel=0.05)
+
+
 def test_odd_rows(spark):
     drawn = [(1, "a", 5), (1, "a", 5), (None, "a", 2_000_000_000), (None, "a", 2_000_000_000)]
     documents = small_frame(spark, [*drawn, (2, "a", None), (3, "b", 0)], DOCUMENTS)
