@@ -10,6 +10,7 @@ to each boundary: the model's own encoding.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,13 @@ from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from gridbook.errors import GridbookError
 from gridbook.llm.batches import batch_function, character_bounds, code_points, packed, per_word, unpacked
 from gridbook.llm.frames import column, derive
-from gridbook.llm.vocabulary import NO_TOKEN, MergeRules, Trie, in_lockstep, read_vocabulary
+from gridbook.llm.vocabulary import NO_TOKEN, MergeRules, PairTable, Trie, in_lockstep, read_vocabulary
 
 # SentencePiece's sign for a space, and how far below its worst piece it scores an unknown character.
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
+# Longer words are searched in stretches of about this length, side by side.
+LANE_CHARACTERS = 256
 # Python decodes each stray byte to one of these surrogates; SentencePiece shows the replacement character.
 STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
@@ -94,6 +97,7 @@ class PieceEncoder:
             rules = MergeRules(ids, map(list, ids), ranks)
             ids, self.apart = rules.formed, rules.apart
         self.trie = Trie(ids)
+        self._joined = PairTable({pair: True for text in ids for pair in pairwise(map(ord, text))}, False)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Where no piece spans two words, all paths meet between them, so words are reused."""
@@ -103,10 +107,17 @@ class PieceEncoder:
         ids, id_bounds = per_word(data, bounds, np.flatnonzero(blank[1:] & ~blank[:-1]) + 1, self._word_ids, np.int32)
         return pa.ListArray.from_arrays(id_bounds.astype(np.int32), ids, mask=texts.is_null())
 
+    def lanes(self, points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The ``bounds`` of words, and more within long ones: all paths meet between characters that no piece joins."""
+        if np.diff(bounds).max(initial=0) <= LANE_CHARACTERS:
+            return bounds
+        seams = np.flatnonzero(~self._joined(points[:-1], points[1:])) + 1
+        return np.union1d(bounds, seams[np.diff(seams // LANE_CHARACTERS, prepend=0) > 0])
+
     def _word_ids(self, words: pa.Array) -> pa.Array:
         points, bounds = code_points(words)
         tokens, copies = np.zeros(len(points), np.int32), np.zeros(len(points), np.int64)
-        for places, committed in Search(self, points, bounds).run():
+        for places, committed in Search(self, points, self.lanes(points, bounds)).run():
             tokens[places], copies[places] = committed, 1
 
         unknown = tokens == NO_TOKEN

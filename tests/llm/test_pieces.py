@@ -1,4 +1,6 @@
+import base64
 import math
+import random
 from pathlib import Path
 
 import numpy as np
@@ -7,12 +9,19 @@ import pytest
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from gridbook.llm.batches import code_points
-from gridbook.llm.pieces import PieceEncoder, Search, decode_pieces, encode_pieces
+from gridbook.llm.pieces import LANE_CHARACTERS, PieceEncoder, Search, decode_pieces, encode_pieces
 from gridbook.llm.queries import PIECE_MODEL, piece_encodings
 from gridbook.llm.vocabulary import vocabulary_path
 from gridbook.operators.rows import small_frame
 from tests.llm.odd_rows import tangled_texts, with_clashes, without_clashes
 
+# Made-up texts without spaces: an encoded attachment, random ideographs, and odd fragments run together.
+UNSPACED = [
+    base64.b64encode(random.Random(0).randbytes(60_000)).decode(),
+    "".join(map(chr, random.Random(0).choices(range(0x4E00, 0x5200), k=40_000))),
+    "".join(tangled_texts(300)).replace(" ", ""),
+]
+
 
 @pytest.fixture(scope="module")
 def path():
@@ -50,7 +59,7 @@ def test_a_unigram_model_takes_the_best_sum_of_scores(path, byte_fallback):
         piece.score = -round(8 * math.log(number + 2)) / 8
         if piece.type == piece.BYTE and not byte_fallback:
             piece.type = piece.CONTROL
-    texts, content = tangled_texts(1000), model.SerializeToString()
+    texts, content = tangled_texts(1000) + UNSPACED, model.SerializeToString()
     expected = SentencePieceProcessor(model_proto=content).encode(texts)
     assert PieceEncoder(content).encode(pa.array(texts)).to_pylist() == expected
 
@@ -61,6 +70,12 @@ def test_the_window_stays_short_however_long_the_text(path):
     assert max(len(search.window) for _ in search.run()) <= 3 * encoder.longest
 
 
+def test_long_words_are_searched_in_short_lanes(path, library):
+    encoder, texts = PieceEncoder(Path(path).read_bytes()), pa.array(UNSPACED)
+    assert np.diff(encoder.lanes(*code_points(texts))).max() < 2 * LANE_CHARACTERS
+    assert encoder.encode(texts).to_pylist() == library.encode(UNSPACED)
+
+
 def test_no_documents(spark, path):
     assert decode_pieces(encode_pieces(small_frame(spark, [], "text string"), path), path).collect() == []
 
