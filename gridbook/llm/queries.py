@@ -40,8 +40,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     document = F.regexp_extract(url_path(F.col("url")), r"/(\d+)(\.html|/)?\z", 1).try_cast("bigint")
-    labelled = pages.withColumn("doc_id", document).join(read_table(spark, data_dir, "labels"), "doc_id")
-    judged = judge_urls(pages, labelled.selectExpr("url", "quality = 0 OR toxic = 1 AS bad"), URL_RULES)
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 0 OR toxic = 1 AS bad")
+    judged = judge_urls(pages, pages.withColumn("doc_id", document).join(labels, "doc_id"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "bad_share", "bad_bound")
 
 
