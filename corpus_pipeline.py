@@ -17,7 +17,7 @@ from gridbook.llm.pieces import encode_pieces
 from gridbook.llm.queries import MIN_SITES, MIX, PIECE_MODEL
 from gridbook.llm.vocabulary import vocabulary_path
 from gridbook.sources.tables import read_table
-from gridbook.workspace import stage
+from gridbook.workspace import new_folder, stage
 
 
 def _beside(docs: DataFrame, *needed: str) -> DataFrame:
@@ -70,8 +70,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each hands its result to the next as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+    """Apply all stages to ``documents``.
+
+    Each hands its result to the next as Parquet in a new part of the shared folder. That is freed once the next
+    has written its own, so the corpus is never held there more than twice.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, function in STAGES:
+        folder = new_folder(spark, name)
+        docs = stage(function(spark, docs, sf_dir), folder)
+        folder.remove_at_exit()
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
