@@ -5,7 +5,8 @@ import corpus_pipeline
 from gridbook.llm.queries import PIECE_MODEL
 from gridbook.llm.vocabulary import vocabulary_path
 from gridbook.operators.rows import small_frame
-from gridbook.workspace import stage
+from gridbook.paths import SharedPath
+from gridbook.workspace import shared_folder, stage
 from tests.llm.odd_rows import with_clashes, without_clashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, epoch string"
@@ -49,6 +50,8 @@ def test_small_sources_gain_and_everything_mixed_is_encoded(results):
     assert sorted(row.token_ids for row in results["encoding"]) == sorted(expected)
 
 
-def test_an_empty_corpus_passes_through(spark, tmp_path):
+def test_an_empty_corpus_passes_through_and_only_the_last_result_stays(spark, tmp_path):
     small_frame(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    left = {name.partition("-")[0] for name in SharedPath(spark, shared_folder(spark)).names()}
+    assert left & dict(corpus_pipeline.STAGES).keys() == {"encoding"}
