@@ -4,6 +4,9 @@ In a uniform permutation, the numbers of rows that pass from each sending partit
 a multivariate hypergeometric law. Drawing those numbers first, permuting each sender, exchanging that many rows
 and permuting each receiver therefore gives a uniform permutation without a global sort or global numbering.
 
+A sender is permuted by sorting its rows' random draws, and that takes the draws alone. Whole rows learn their
+receiver from the draws at which their sender is cut, so they cross the network once.
+
 Rows are touched by Spark functions only. The matrix alone is drawn in Python, from one count per partition.
 """
 
@@ -14,9 +17,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridbook.llm.draws import break_ties
 from gridbook.llm.frames import column, shuffle_width, spare_names
+from gridbook.workspace import scratch_folder, stage
 
-# The matrix is part of the plan. This bounds it, by using fewer senders where there are many receivers.
+# The matrix and its cuts are broadcast. This bounds both, by using fewer senders where there are many receivers.
 MOST_CELLS = 1 << 22
 
 
@@ -29,8 +34,9 @@ def shuffle_into_shards(
     recomputed partition gives the same rows. The result depends only on those columns, ``seed`` and ``tasks``,
     which defaults to the session's shuffle width. A shard is received by several tasks if there are enough.
 
-    Nulls hash like any value. Repeated rows each get their own independent slot; rows that tie in ``identity``
-    but differ elsewhere may swap slots between runs. With fewer rows than shards, the last shards stay empty.
+    Nulls hash like any value. Repeated rows, however many, each get their own independent sender and slot; rows
+    that tie in ``identity`` but differ elsewhere may swap slots between runs. With fewer rows than shards, the
+    last shards stay empty.
     """
     if not 1 <= shards <= MOST_CELLS:
         raise ValueError(f"shards must be between 1 and {MOST_CELLS}")
@@ -38,31 +44,26 @@ def shuffle_into_shards(
     parts = -(-tasks // shards)
     receivers = shards * parts
     senders = min(tasks, MOST_CELLS // receivers)
-    draw, sender, rank, receiver = spare_names(rows, "draw", "sender", "rank", "receiver")
-
-    dealt = rows.withColumn(draw, F.xxhash64(F.lit(seed), *map(column, identity)))
-    dealt = dealt.withColumn(sender, F.pmod(draw, F.lit(senders)).cast("int"))
-    held = np.zeros(senders, np.int64)
-    for number, count in dealt.groupBy(sender).count().collect():
-        held[number] = count
-    room = np.array([_even_parts(size, parts) for size in _even_parts(held.sum(), shards)])
-    matrix = communication_matrix(held, room.ravel(), np.random.default_rng(seed))
-
-    # Numbering equal rows first keeps them from staying together.
-    copy = F.row_number().over(Window.partitionBy(sender, draw).orderBy(draw))
-    permuted = (
-        dealt.repartitionById(senders, sender)
-        .withColumn(draw, F.xxhash64(draw, copy))
-        .withColumn(rank, _place(sender, F.col(draw)))
-    )
-    exchanged = _addressed(permuted, matrix, F.col(sender), F.col(rank), receiver).repartitionById(receivers, receiver)
+    draw, receiver = spare_names(rows, "draw", "receiver")
+    sender = F.pmod(draw, F.lit(senders)).cast("int")
+
+    with scratch_folder(rows.sparkSession) as scratch:
+        drawn, draws = break_ties(rows.withColumn(draw, F.xxhash64(F.lit(seed), *map(column, identity))), draw, scratch)
+        draws = draws.select(sender, draw).toDF("sender", "draw")
+        held = np.zeros(senders, np.int64)
+        for number, count in draws.groupBy("sender").count().collect():
+            held[number] = count
+        room = np.array([_even_parts(size, parts) for size in _even_parts(held.sum(), shards)])
+        cuts = stage(_cuts(draws, communication_matrix(held, room.ravel(), np.random.default_rng(seed))))
+
+    exchanged = _addressed(drawn, cuts, receivers, sender, F.col(draw), receiver).repartitionById(receivers, receiver)
     first_slot = _numbers(room.cumsum(axis=1) - room)[F.col(receiver)]
     return exchanged.withColumns(
         {
             "shard": F.floor(F.col(receiver) / parts).cast("int"),
-            "slot": first_slot + _place(receiver, F.xxhash64(draw), F.col(sender), F.col(rank)),
+            "slot": first_slot + _place(receiver, F.xxhash64(draw)),
         }
-    ).drop(draw, sender, rank, receiver)
+    ).drop(draw, receiver)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -94,22 +95,38 @@ def _hypergeometric(urn: np.ndarray, draws: int, random: np.random.Generator) ->
     return taken
 
 
-def _addressed(rows: DataFrame, matrix: np.ndarray, sender: Column, rank: Column, receiver: str) -> DataFrame:
-    """Add the ``receiver`` whose stretch of its sender's ranks holds each row, by binary search in the matrix."""
-    width = matrix.shape[1]
-    number, starts = spare_names(rows, "number", "starts")
-    table = F.from_json(F.lit(json.dumps((matrix.cumsum(axis=1) - matrix).tolist())), "array<array<bigint>>")
-    by_sender = rows.sparkSession.range(1).select(F.posexplode(table).alias(number, starts))
-    rows = rows.join(F.broadcast(by_sender), sender == F.col(number)).withColumn(receiver, F.lit(0))
+def _cuts(draws: DataFrame, matrix: np.ndarray) -> DataFrame:
+    """Cut each sender's sorted draws as the matrix says: the first draws of the stretches, and their receivers."""
+    senders, receivers = matrix.shape
+    starts = F.from_json(F.lit(json.dumps((matrix.cumsum(axis=1) - matrix).tolist())), "array<array<bigint>>")
+    by_rank = draws.sparkSession.range(1).select(F.posexplode(starts), F.sequence(F.lit(0), F.lit(receivers - 1)))
+    permuted = draws.repartitionById(senders, "sender").withColumn("rank", _place("sender", F.col("draw")))
+    return (
+        _addressed(permuted, by_rank, receivers, F.col("sender"), F.col("rank"), "receiver")
+        .groupBy("sender", "receiver")
+        .agg(F.min("draw").alias("first"))
+        .groupBy("sender")
+        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("first", "receiver")))
+    )
+
+
+def _addressed(rows: DataFrame, cuts: DataFrame, width: int, sender: Column, value: Column, receiver: str) -> DataFrame:
+    """Add the ``receiver`` whose stretch holds a row's ``value``, by binary search.
+
+    ``cuts`` has a row per sender: its number, the rising starts of at most ``width`` stretches, and their receivers.
+    """
+    number, starts, targets, found = spare_names(rows, "number", "starts", "targets", "found")
+    rows = rows.join(F.broadcast(cuts.toDF(number, starts, targets)), sender == F.col(number))
+    rows = rows.withColumn(found, F.lit(0))
     for bit in reversed(range((width - 1).bit_length())):
-        further = F.col(receiver) + (1 << bit)
-        rows = rows.withColumn(receiver, F.when(F.get(starts, further) <= rank, further).otherwise(F.col(receiver)))
-    return rows.drop(number, starts)
+        further = F.col(found) + (1 << bit)
+        rows = rows.withColumn(found, F.when(F.get(starts, further) <= value, further).otherwise(F.col(found)))
+    return rows.withColumn(receiver, F.get(targets, F.col(found))).drop(number, starts, targets, found)
 
 
-def _place(partition: str, *order: Column) -> Column:
+def _place(partition: str, order: Column) -> Column:
     """The 64-bit position of a row in its partition, from 0."""
-    return F.count("*").over(Window.partitionBy(partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    return F.count("*").over(Window.partitionBy(partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
 
 
 def _even_parts(total: int, parts: int) -> np.ndarray:

@@ -47,6 +47,11 @@ def test_only_the_seed_decides_not_the_layout(spark):
     assert first == relaid != reseeded
 
 
+def test_whole_rows_are_shuffled_once(spark, sample_dir, capsys):
+    shard_slots(spark, str(sample_dir)).explain()
+    assert capsys.readouterr().out.count(" Exchange ") == 1
+
+
 @pytest.mark.parametrize("count, shards", [(0, 8), (5, 8), (5, 1)])
 def test_odd_rows(spark, count, shards):
     rows = [(None, None), (1, ""), (2, "long " * 300_000), (3, "twice"), (3, "twice")][:count]
