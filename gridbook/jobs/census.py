@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridbook.database import Database, TableDefinition
 from gridbook.errors import GridbookError, refuse_any
 from gridbook.functions.values import broken_rules
+from gridbook.workspace import side_by_side
 
 CENSUS = TableDefinition("census", {"ags": "string", "municipality": "string", "population": "bigint"}, "ags")
 LEFT_OUT = "census_left_out"
@@ -51,11 +52,15 @@ def load_census(database: Database, path: object, skip_invalid: bool = False) ->
     database.create(CENSUS)
     rows = read_census(database.spark, path)
     if skip_invalid:
-        database.logs.save(LEFT_OUT, _checked(rows).where("size(broken) > 0").select(*CENSUS.columns, "broken"))
-        rows = valid_census(rows)
+        invalid = _checked(rows).where("size(broken) > 0").select(*CENSUS.columns, "broken")
+        side_by_side(
+            database.spark,
+            lambda: database.logs.save(LEFT_OUT, invalid),
+            lambda: database.replace(CENSUS.name, valid_census(rows)),
+        )
     else:
         refuse_any(census_violations(rows), f"the census file {path} breaks constraints")
-    database.replace(CENSUS.name, rows)
+        database.replace(CENSUS.name, rows)
 
 
 def _checked(rows: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ from gridbook.paths import SharedPath
 from gridbook.sources.archives import find_archives, list_members, scan_members
 from gridbook.sources.records import ParseOptions
 from gridbook.specs import SpecList
-from gridbook.workspace import scratch_folder, stage
+from gridbook.workspace import scratch_folder, side_by_side, stage
 
 log = logging.getLogger(__name__)
 
@@ -114,14 +114,22 @@ def load_archives(
     completely are logged after all have been tried, or with ``raise_on_failure`` raise an error then.
     Invalid census rows are logged too. With ``strict_census`` they raise an error and no census row is stored.
     """
-    with database.writing():
-        archives = _numbered(archives, database)
-        _load_unfinished(archives, specs, database, options)
+
+    def finish_tables() -> None:
         if census_path:
             load_census(database, census_path, skip_invalid=not strict_census)
         if analyze:
             database.analyze()
 
+    with database.writing(), scratch_folder(database.spark) as scratch:
+        archives = _numbered(archives, database)
+        members = _prepare(archives, specs, database, options, scratch)
+        if members is None:
+            finish_tables()
+        else:
+            _load_members(members, specs, database, options, scratch)
+            side_by_side(database.spark, lambda: _record_outcomes(members, specs, database, options), finish_tables)
+
     outcomes = database.logs.read(OUTCOMES.name)
     failed = outcomes.where("outcome != 'loaded'").join(archives, "archive_id", "left_semi")
     failures = failed.select("path", "reason", "member_name", "record_no", "detail")
@@ -136,8 +144,10 @@ def load_through(
     archives: Archives, specs: SpecList, database: Database, last: tuple[int, int], options: LoadOptions = LoadOptions()
 ) -> None:
     """Load up to the member whose ``archive_id`` and ``load_no`` are ``last``. ``load_archives`` does the rest."""
-    with database.writing():
-        _load_unfinished(_numbered(archives, database), specs, database, options, last)
+    with database.writing(), scratch_folder(database.spark) as scratch:
+        members = _prepare(_numbered(archives, database), specs, database, options, scratch)
+        if members is not None:
+            _load_members(members, specs, database, options, scratch, last)
 
 
 def load_queue(members: DataFrame, specs: SpecList, options: LoadOptions = LoadOptions()) -> DataFrame:
@@ -172,35 +182,54 @@ def _numbered(archives: Archives, database: Database) -> DataFrame:
     return register_deliveries(find_archives(database.spark, archives), database)
 
 
-def _load_unfinished(
-    archives: DataFrame, specs: SpecList, database: Database, options: LoadOptions, last: tuple[int, int] | None = None
+def _prepare(
+    archives: DataFrame, specs: SpecList, database: Database, options: LoadOptions, scratch: SharedPath
+) -> DataFrame | None:
+    """Create the absent tables. Returns the members of the unfinished archives, or None if all are finished."""
+    logs = database.logs
+
+    def unfinished_members() -> DataFrame | None:
+        logs.create_all([OUTCOMES, JOURNAL])
+        unfinished = archives
+        if logs.batches(OUTCOMES.name):
+            unfinished = archives.join(logs.read(OUTCOMES.name), "archive_id", "left_anti")
+            if unfinished.isEmpty():
+                return None
+        return stage(list_members(unfinished, specs), scratch)
+
+    _, members = side_by_side(database.spark, lambda: create_tables(database, specs, options.types), unfinished_members)
+    return members
+
+
+def _load_members(
+    members: DataFrame,
+    specs: SpecList,
+    database: Database,
+    options: LoadOptions,
+    scratch: SharedPath,
+    last: tuple[int, int] | None = None,
 ) -> None:
+    """Store, step by step, the loadable ``members`` that the journal lacks, or those of them up to ``last``."""
     logs = database.logs
-    create_tables(database, specs, options.types)
-    logs.create_all([OUTCOMES, JOURNAL])
-    if logs.batches(OUTCOMES.name):
-        archives = archives.join(logs.read(OUTCOMES.name), "archive_id", "left_anti")
-        if archives.isEmpty():
-            return
     runs = logs.batches(JOURNAL.name) and logs.read(JOURNAL.name).selectExpr("max(run_no)").first()[0]
     run_no = F.when(F.col("state") == "stored", (runs or 0) + 1)
 
-    with scratch_folder(database.spark) as scratch:
-        members = stage(list_members(archives, specs), scratch)
-        queue = _not_in_journal(load_queue(members, specs, options), database)
-        if last:
-            queue = queue.where("archive_id < {0} OR archive_id = {0} AND load_no <= {1}".format(*last))
-        queue = stage(queue, scratch)
-        for number, step in enumerate(_steps(queue, options.step_bytes, scratch), 1):
-            step = step if number == 1 else _not_in_journal(step, database)
-            with scratch_folder(database.spark) as step_scratch:
-                whole_queue = load_queue(members, specs, options) if last else queue
-                entries = _load_step(step, whole_queue, specs, database, options, step_scratch)
-                logs.append(JOURNAL.name, entries.withColumn("run_no", run_no))
-            log.info("committed step %d of the load into %s", number, database.location)
-        if not last:
-            paths = members.where("member_no = 0").select("archive_id", "path")
-            logs.append(OUTCOMES.name, _outcomes(paths, _refusals(members, specs, options), logs.read(JOURNAL.name)))
+    whole_queue = load_queue(members, specs, options)
+    queue = _not_in_journal(whole_queue, database)
+    if last:
+        queue = queue.where("archive_id < {0} OR archive_id = {0} AND load_no <= {1}".format(*last))
+    queue = stage(queue, scratch)
+    for number, step in enumerate(_steps(queue, options.step_bytes, scratch), 1):
+        step = step if number == 1 else _not_in_journal(step, database)
+        with scratch_folder(database.spark) as step_scratch:
+            entries = _load_step(step, whole_queue if last else queue, specs, database, options, step_scratch)
+            logs.append(JOURNAL.name, entries.withColumn("run_no", run_no))
+        log.info("committed step %d of the load into %s", number, database.location)
+
+
+def _record_outcomes(members: DataFrame, specs: SpecList, database: Database, options: LoadOptions) -> None:
+    paths, logs = members.where("member_no = 0").select("archive_id", "path"), database.logs
+    logs.append(OUTCOMES.name, _outcomes(paths, _refusals(members, specs, options), logs.read(JOURNAL.name)))
 
 
 def _not_in_journal(members: DataFrame, database: Database) -> DataFrame:

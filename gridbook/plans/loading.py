@@ -18,7 +18,7 @@ from gridbook.sources.archives import list_members, scan_members
 from gridbook.sources.census import census_rows
 from gridbook.sources.tables import STORED_TABLES, declared_specs, read_table
 from gridbook.specs import SpecList
-from gridbook.workspace import concurrently, materialize, scratch_folder
+from gridbook.workspace import concurrently, materialize, scratch_folder, side_by_side
 
 _UPKEEP_SCHEMA = (
     "export_date date, table_name string, column_name string, "
@@ -30,8 +30,12 @@ def archive_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: archives, census and statistics into one database. Returns the origin of every stored row."""
     specs, database = declared_specs(spark, data_dir), Database.fresh(spark)
     with scratch_folder(spark) as scratch:
-        write_census(census_rows(read_table(spark, data_dir, "census_lines")), scratch / "census")
-        load_archives(archive_files(spark, data_dir), specs, database, str(scratch / "census"))
+        archives, _ = side_by_side(
+            spark,
+            lambda: archive_files(spark, data_dir),
+            lambda: write_census(census_rows(read_table(spark, data_dir, "census_lines")), scratch / "census"),
+        )
+        load_archives(archives, specs, database, str(scratch / "census"))
     return stored_rows(database, specs.names).drop("file_id")
 
 

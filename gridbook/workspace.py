@@ -1,6 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive lost executors."""
 
 import logging
+import operator
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -83,3 +84,8 @@ def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent ``steps``. If one fails, the others still run to their end."""
+    return concurrently(spark, operator.call, steps)
