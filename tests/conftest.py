@@ -82,3 +82,16 @@ def registry(request, sample_dir, tmp_path_factory) -> Registry:
 @pytest.fixture
 def database(spark, tmp_path) -> Database:
     return Database(spark, tmp_path / "a database")
+
+
+@pytest.fixture
+def reopened(spark, monkeypatch):
+    """A function that opens the database that a plan made last, from its folder alone."""
+    made, fresh = [], Database.fresh
+
+    def recorded(session):
+        made.append(fresh(session))
+        return made[-1]
+
+    monkeypatch.setattr(Database, "fresh", recorded)
+    return lambda: Database(spark, made[-1].location)

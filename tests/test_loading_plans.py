@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from gridbook.jobs.census import CENSUS, LEFT_OUT
+from gridbook.jobs.load_files import quarantine
 from gridbook.plans import intake, loading, publishing, streams
 from gridbook.sources.tables import KEPT_SOLAR_SQL, STORED_TABLES
 from tests.support.compare import assert_rows, rows_of
@@ -15,13 +17,26 @@ def read_count(archive) -> int:
     return sum(len(member.records) for member in archive.loaded)
 
 
-def test_archive_to_database(spark, registry):
-    expected = [
-        (r.table, r.source.archive_id, r.document.member_no, r.no, r.key_text, len(r.texts))
-        for r in registry.stored_from(registry.archives)
-    ]
+def assert_declared_and_counted(database, registry, records):
+    """Every declared table is there with its columns and key, and the stored statistics count its ``records``."""
+    counts = Counter(record.table for record in records)
+    statistics = {row.table_name: row.row_count for row in database.statistics().collect()}
+    for spec in registry.specs:
+        table = database.definition(spec.row_tag)
+        assert (list(table.columns), table.key) == (list(spec.types), spec.key_field)
+        assert statistics[spec.row_tag] == counts[spec.row_tag]
+
+
+def test_archive_to_database(spark, registry, reopened):
+    stored = registry.stored_from(registry.archives)
+    expected = [(r.table, r.source.archive_id, r.document.member_no, r.no, r.key_text, len(r.texts)) for r in stored]
     assert_rows(loading.archive_to_database(spark, registry.path), expected)
 
+    database = reopened()
+    assert_declared_and_counted(database, registry, stored)
+    census_rows = database.read(CENSUS.name).count() + database.logs.read(LEFT_OUT).count()
+    assert census_rows == len(registry.rows("census_lines")[1:])
+
 
 def test_archive_load_outcomes(spark, registry):
     added = Counter(record.source.archive_id for record in registry.stored_from(registry.archives))
@@ -87,13 +102,18 @@ def test_archive_member_listing(spark, registry):
     assert_rows(intake.archive_member_listing(spark, registry.path), expected)
 
 
-def test_row_store_load(spark, registry):
+def test_row_store_load(spark, registry, reopened):
     def plain(value):
         return str(value) if hasattr(value, "isoformat") else int(value) if isinstance(value, bool) else value
 
     stored = [record for record in registry.stored_from(registry.archives) if record.table == "Upgrade"]
     assert_rows(loading.row_store_load(spark, registry.path), [map(plain, record.values.values()) for record in stored])
 
+    database = reopened()
+    assert_declared_and_counted(database, registry, registry.stored_from(registry.archives))
+    types = {kind for name in database.tables() for kind in database.definition(name).columns.values()}
+    assert types <= {"string", "bigint", "double"}
+
 
 def test_archive_to_folders(spark, registry):
     stored, expected = registry.stored_from(registry.archives), []
@@ -107,7 +127,7 @@ def test_archive_to_folders(spark, registry):
     assert_rows(publishing.archive_to_folders(spark, registry.path), expected)
 
 
-def test_files_to_database(spark, registry):
+def test_files_to_database(spark, registry, reopened):
     expected = []
     for table in (spec.row_tag for spec in registry.specs):
         files = [file for file in registry.files if file.table == table]
@@ -117,6 +137,12 @@ def test_files_to_database(spark, registry):
         expected.append((table, len(files), rejected, records, records - sound, sound - len(kept), len(kept), filled))
     assert_rows(loading.files_to_database(spark, registry.path), expected)
 
+    database = reopened()
+    assert_declared_and_counted(database, registry, registry.kept())
+    faults = [(file.source.file_id, 0, file.fault) for file in registry.files if file.fault]
+    faults += [(r.source.file_id, r.no, r.fault) for file in registry.files for r in file.records if r.fault]
+    assert_rows(quarantine(database).select("file_id", "record_no", "fault"), faults)
+
 
 def test_ingest_report(spark, registry):
     stored, expected = Counter(record.document for record in registry.kept()), []

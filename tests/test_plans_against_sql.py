@@ -2,10 +2,12 @@
 
 import inspect
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
 from gridbook.cli import all_plans
+from gridbook.database import Database
 from gridbook.operators import components
 from tests.support.compare import assert_rows
 
@@ -26,8 +28,7 @@ def test_groups_are_the_same_by_parallel_passes(spark, registry, name, monkeypat
     test_plan_equals_its_sql(spark, registry, name)
 
 
-@pytest.mark.parametrize(("name", "shuffles"), [("export_diff", 1), ("key_violations", 0)])
-def test_all_whole_rows_are_shuffled_no_more_than_needed(spark, sample_dir, name, shuffles):
+def shuffles_of_whole_rows(frame) -> int:
     def count(node) -> int | None:
         """The shuffles above the scan of all columns, or None once a semi join has thinned its rows out."""
         if node.children().isEmpty():
@@ -37,5 +38,21 @@ def test_all_whole_rows_are_shuffled_no_more_than_needed(spark, sample_dir, name
             return None
         return below + (node.nodeName() == "Exchange")
 
-    plan = PLANS[name](spark, str(sample_dir))._jdf.queryExecution().executedPlan().initialPlan()
-    assert (count(plan) or 0) == shuffles
+    return count(frame._jdf.queryExecution().executedPlan().initialPlan()) or 0
+
+
+@pytest.mark.parametrize(("name", "shuffles"), [("export_diff", 1), ("key_violations", 0)])
+def test_all_whole_rows_are_shuffled_no_more_than_needed(spark, sample_dir, name, shuffles):
+    assert shuffles_of_whole_rows(PLANS[name](spark, str(sample_dir))) == shuffles
+
+
+def test_first_rows_are_written_whole_after_one_shuffle_and_null_keys_logged(spark, sample_dir, reopened):
+    with patch.object(Database, "save", autospec=True, side_effect=Database.save) as save:
+        PLANS["first_row_wins"](spark, str(sample_dir))
+    _, _, winners, _ = save.call_args.args
+    assert shuffles_of_whole_rows(winners) == 1
+
+    database, given = reopened(), spark.read.parquet(str(sample_dir / "solar_units.parquet"))
+    assert set(database.read("solar_units").columns) == {*given.columns, "ignored_rows"}
+    keyless = given.where("unit_no IS NULL").select("row_id").collect()
+    assert keyless and sorted(database.logs.read("solar_units_null_keys").select("row_id").collect()) == sorted(keyless)
